@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spinmart.functions.calendar import day_of
-from spinmart.operators.basics import stack
+from spinmart.operators.basics import on_days_of, stack
 from spinmart.operators.constraints import REJECTION, accepted, rejected
 from spinmart.plans.inserts import quarantine_name
 from spinmart.schemas import STAGING_EVENTS
@@ -21,11 +21,9 @@ def _with_day(events: DataFrame) -> DataFrame:
     return events.select(*STAGING_EVENTS.columns, day_of("ts").alias("event_day"))
 
 
-def _on_days_of(dated: DataFrame) -> Column:
-    """A filter of literal days, which prunes partitions before any of them is listed."""
-    days = {day for (day,) in dated.select("event_day").distinct().collect()}
-    known = F.col("event_day").isin(sorted(days - {None}))
-    return known | F.col("event_day").isNull() if None in days else known
+def create_event_store(warehouse: Warehouse) -> None:
+    """Create the empty table unless it exists."""
+    warehouse.ensure(EVENTS_BY_DAY, STAGING_EVENTS.schema.add("event_day", "date"), ["event_day"])
 
 
 def store_events(warehouse: Warehouse, events: DataFrame) -> None:
@@ -38,10 +36,8 @@ def unseen_events(warehouse: Warehouse, events: DataFrame) -> DataFrame:
 
     Grouping both sides together treats nulls as equal, and collapses copies before the shuffle.
     """
-    if not warehouse.exists(EVENTS_BY_DAY):
-        return events.select(*STAGING_EVENTS.columns).distinct()
     offered = _with_day(events)
-    stored = warehouse.read(EVENTS_BY_DAY).where(_on_days_of(offered))
+    stored = warehouse.read(EVENTS_BY_DAY).where(on_days_of(offered, "event_day"))
     both = stack([offered.withColumn("is_stored", F.lit(False)), stored.withColumn("is_stored", F.lit(True))])
     requests = both.groupBy(*STAGING_EVENTS.columns).agg(F.max("is_stored").alias("is_stored"))
     return requests.where(~F.col("is_stored")).drop("is_stored")
@@ -59,7 +55,7 @@ def merge_late_events(warehouse: Warehouse, delivery: JsonSource) -> DataFrame:
     records = materialize(delivery.rows().select(*STAGING_EVENTS.columns, REJECTION))
     warehouse.append(quarantine_name(EVENTS_BY_DAY), rejected(records), delivery.fingerprint())
     offered = _with_day(accepted(records))
-    warehouse.ensure(EVENTS_BY_DAY, offered.schema, ["event_day"])
+    create_event_store(warehouse)
     before = checkpoint(_per_day(warehouse.read(EVENTS_BY_DAY), "n_before"))
     inserted = checkpoint(unseen_events(warehouse, offered))
     store_events(warehouse, inserted)

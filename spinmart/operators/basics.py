@@ -31,3 +31,28 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     Adaptive execution sizes tasks by their input, and would leave a small one to a single task.
     """
     return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+
+
+def expand_range(rows: DataFrame, name: str, first: Column, last: Column, run_length: int = 10_000) -> DataFrame:
+    """One row for each whole number from ``first`` to ``last``, in the column ``name``.
+
+    A long range is cut into runs that are dealt out to other tasks before they are expanded.
+    """
+    ranged = rows.withColumns({"_first": first.cast("long"), "_last": last.cast("long")})
+    span = F.col("_last") - F.col("_first")
+    run_starts = F.explode(F.sequence("_first", "_last", F.lit(run_length)))
+    runs = spread(ranged.where(span >= run_length).withColumn("_first", run_starts), "_first")
+    numbers = F.explode(F.sequence("_first", F.least("_last", F.col("_first") + run_length - 1)))
+    short = ranged.where(span.between(0, run_length - 1))
+    return stack([short, runs]).withColumn(name, numbers).drop("_first", "_last")
+
+
+def on_days_of(rows: DataFrame, column: str) -> Column:
+    """A filter for the dates, null included, that ``rows`` has in ``column``.
+
+    The dates are fetched, as the calendar bounds them. Being literals, they prune partitions and row groups.
+    """
+    days = {day for (day,) in rows.select(column).distinct().select(F.col(column).cast("string")).collect()}
+    listed = ", ".join(f"DATE '{day}'" for day in sorted(days - {None}))
+    known = F.expr(f"`{column}` IN ({listed})") if listed else F.lit(False)
+    return known | F.col(column).isNull() if None in days else known

@@ -144,6 +144,12 @@ class Warehouse:
             self._settle_replacement(name)
         return self.read(name)
 
+    def upsert(self, name: str, rows: DataFrame, key: str) -> None:
+        """Put ``rows`` in place of all stored rows with one of their keys. This rewrites the table."""
+        if self.exists(name):
+            rows = rows.unionByName(self.read(name).join(rows.select(key).distinct(), key, "left_anti"))
+        self.replace(name, rows.hint("rebalance"))
+
     def write_partitions(self, name: str, rows: DataFrame, partition_by: Sequence[str], *, overwrite: bool) -> None:
         """Add ``rows`` to a partitioned table, or overwrite just the partitions that they fall in.
 
