@@ -5,7 +5,8 @@ WITH counted AS (
            count(reason) FILTER (table_name = 'staging_events') AS log_invalid,
            count(*) FILTER (table_name = 'staging_songs') AS song_records,
            count(reason) FILTER (table_name = 'staging_songs') AS song_invalid
-    FROM ${checked_records}
+    FROM (SELECT delivered_at FROM log_lines UNION SELECT delivered_at FROM song_files)
+    LEFT JOIN ${checked_records} USING (delivered_at)
     GROUP BY delivery_day
 ), loads (delivery_day, table_name, status, n_records, n_invalid) AS (
     SELECT delivery_day, 'staging_events', if(log_invalid > 0, 'failed', 'committed'), log_records, log_invalid

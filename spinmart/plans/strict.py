@@ -79,8 +79,10 @@ def load_daily(warehouse: Warehouse, delivery: Delivery, *, run_id: str | None =
     failed_days = {day for day, (_, n_invalid) in log_days.items() if n_invalid}
     catalogue_days = _load_clean_days(warehouse, delivery.catalogue, run_id, skip=failed_days)
 
+    # A day that brought only blank bodies has no records, but it is still a run.
+    all_days = stack(source.records.select(day_of("delivered_at").alias("day")) for source in delivery).distinct()
     outcomes = []
-    for day in sorted({*log_days, *catalogue_days}):
+    for (day,) in sorted(all_days.collect()):
         for source, days, skip in ((delivery.log, log_days, set()), (delivery.catalogue, catalogue_days, failed_days)):
             n_records, n_invalid = days.get(day, (0, 0))
             status = SKIPPED if day in skip else FAILED if n_invalid else COMMITTED

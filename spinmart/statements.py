@@ -10,13 +10,14 @@ from __future__ import annotations
 import re
 from pathlib import Path
 
-_PACKAGE_FOLDER = Path(__file__).parent
+_FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
+
+
+def has_statement(name: str) -> bool:
+    return name in _FILES
 
 
 def statement(name: str) -> str:
     """The complete SQL text of the statement called ``name``."""
-    paths = list(_PACKAGE_FOLDER.glob(f"*/sql/{name}.sql"))
-    if len(paths) != 1:
-        raise KeyError(f"Expected one SQL statement called {name}, found {len(paths)}")
-    text = paths[0].read_text(encoding="utf-8")
+    text = _FILES[name].read_text(encoding="utf-8")
     return re.sub(r"\$\{(\w+)\}", lambda used: f"(\n{statement(used[1])})", text)

@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from spinmart.scratch import new_folder
-from spinmart.session import shuffle_partitions
+from spinmart.session import shuffle_partitions, temporary_settings
 from spinmart.sources.filesystem import StoragePath
 
 # State that is never evicted outgrows the heap, so it is kept on disk and checkpointed by its changes.
@@ -33,28 +32,13 @@ def each_batch(stream: DataFrame, store: Callable[[DataFrame, str], None], outpu
     return stream.writeStream.outputMode(output_mode).foreachBatch(store_under_id)
 
 
-@contextmanager
-def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def start(spark: SparkSession, writer: DataStreamWriter, checkpoint_folder: str, partitions: int | None = None) -> StreamingQuery:
     """Start a job, or resume it from its checkpoint. Its first start fixes the ``partitions`` of its state."""
     settings = {key: spark.conf.get(key, None) or value for key, value in _STATE_SETTINGS.items()}
     if partitions:
         settings["spark.sql.shuffle.partitions"] = str(partitions)
     # A query copies the session's settings as it starts, so the caller's session is left as it was.
-    with _settings(spark, settings):
+    with temporary_settings(spark, settings):
         return writer.option("checkpointLocation", checkpoint_folder).start()
 
 
