@@ -11,14 +11,15 @@ from spinmart.functions.requests import SESSION
 from spinmart.operators.joins import skew_join
 from spinmart.operators.pagerank import pagerank
 from spinmart.operators.ranking import top_rows
-from spinmart.operators.timeline import AT, first_after, look_along, total_before
+from spinmart.operators.timeline import AT, Look, first_after, look_along, total_before
 from spinmart.scratch import materialize
 
 
-def _plays(facts: DataFrame, *columns: str) -> DataFrame:
-    """One ``play`` per session and instant. Of the several facts that it can make, the smallest stands for it."""
-    instants = facts.where(present(*SESSION)).groupBy(*SESSION, epoch_micros("start_time").alias(AT))
-    return instants.agg(F.min(F.struct(*columns)).alias("play"))
+def _plays(facts: DataFrame, columns: list[str], **looks: Look) -> DataFrame:
+    """One ``play`` per session and instant, for which the smallest of its facts stands, with looks along the session."""
+    in_session = facts.where(present(*SESSION))
+    plays = in_session.groupBy(*SESSION, epoch_micros("start_time").alias(AT)).agg(F.min(F.struct(*columns)).alias("play"))
+    return look_along(plays, SESSION, rows_like=in_session, **looks).drop(AT)
 
 
 def nearby_plays(facts: DataFrame, reach: int) -> DataFrame:
@@ -26,8 +27,7 @@ def nearby_plays(facts: DataFrame, reach: int) -> DataFrame:
 
     Both are structs of ``song_id`` and ``artist_id``. The result grows with the plays, however long a session is.
     """
-    numbered = look_along(_plays(facts, "song_id", "artist_id"), SESSION, position=total_before(F.lit(1)))
-    numbered = materialize(numbered.drop(AT))
+    numbered = materialize(_plays(facts, ["song_id", "artist_id"], position=total_before(F.lit(1))))
     ahead = numbered.withColumn("position", F.explode(F.sequence(F.col("position") + 1, F.col("position") + reach)))
     pairs = ahead.join(numbered.withColumnRenamed("play", "other"), [*SESSION, "position"])
     backwards = F.struct(F.col("other").alias("play"), F.col("play").alias("other"))
@@ -36,7 +36,7 @@ def nearby_plays(facts: DataFrame, reach: int) -> DataFrame:
 
 def transition_counts(facts: DataFrame) -> DataFrame:
     """How often each song is directly followed by each other song."""
-    followed = look_along(_plays(facts, "song_id"), SESSION, next_song_id=first_after(F.col("play.song_id")))
+    followed = _plays(facts, ["song_id"], next_song_id=first_after(F.col("play.song_id")))
     steps = followed.select("play.song_id", "next_song_id").where(F.col("song_id") != F.col("next_song_id"))
     return steps.groupBy("song_id", "next_song_id").agg(F.count("*").alias("n_transitions"))
 

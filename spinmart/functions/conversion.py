@@ -33,10 +33,15 @@ def to_decimal(text: Column, target: T.DecimalType) -> Column:
 
 def to_integer(text: Column, target: T.DataType) -> Column:
     """The whole number in ``text``, such as 7, 7.0 or 7e2; null if there is none that fits."""
+
+    def if_whole(number: Column) -> Column:
+        nearest = to_decimal(number, T.DecimalType(19, 0))
+        return F.when(_significant_digits(nearest.cast("string")) == _significant_digits(number), nearest.try_cast(target))
+
+    # Spark generates no code for a lambda. With the rare spellings inlined for every column, the
+    # method that converts a record grows too long for the JVM to compile, and runs several times slower.
     number = F.trim(text)
-    nearest = to_decimal(text, T.DecimalType(19, 0))
-    is_whole = _significant_digits(nearest.cast("string")) == _significant_digits(number)
-    return F.when(_is_wholly(number, _INTEGER), number.try_cast(target)).when(is_whole, nearest.try_cast(target))
+    return F.when(_is_wholly(number, _INTEGER), number.try_cast(target)).otherwise(F.transform(F.array(number), if_whole)[0])
 
 
 def convert(text: Column, field: Field) -> Column:
@@ -50,9 +55,9 @@ def convert(text: Column, field: Field) -> Column:
     return to_integer(text, field.type)
 
 
-def is_bad_number(text: Column, converted: Column) -> Column:
-    """Whether ``text`` held something, other than spaces, that did not convert."""
-    return converted.isNull() & (F.trim(text) != "")
+def holds_value(text: Column) -> Column:
+    """Whether the text for a number is more than spaces, which stand for null."""
+    return F.trim(text) != ""
 
 
 def is_too_wide(value: Column, field: Field) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spinmart.functions.calendar import day_of
-from spinmart.operators.basics import on_days_of, stack
+from spinmart.operators.basics import distinct_except, on_days_of, stack
 from spinmart.operators.constraints import REJECTION, accepted, rejected
 from spinmart.plans.inserts import quarantine_name
 from spinmart.schemas import STAGING_EVENTS
@@ -32,15 +32,9 @@ def store_events(warehouse: Warehouse, events: DataFrame) -> None:
 
 
 def unseen_events(warehouse: Warehouse, events: DataFrame) -> DataFrame:
-    """One copy of each event that equals no stored one, found by reading only the days that they fall on.
-
-    Grouping both sides together treats nulls as equal, and collapses copies before the shuffle.
-    """
+    """One copy of each event that equals no stored one, found by reading only the days that they fall on."""
     offered = _with_day(events)
-    stored = warehouse.read(EVENTS_BY_DAY).where(on_days_of(offered, "event_day"))
-    both = stack([offered.withColumn("is_stored", F.lit(False)), stored.withColumn("is_stored", F.lit(True))])
-    requests = both.groupBy(*STAGING_EVENTS.columns).agg(F.max("is_stored").alias("is_stored"))
-    return requests.where(~F.col("is_stored")).drop("is_stored")
+    return distinct_except(offered, warehouse.read(EVENTS_BY_DAY).where(on_days_of(offered, "event_day")))
 
 
 def _per_day(dated: DataFrame, name: str) -> DataFrame:
@@ -61,5 +55,5 @@ def merge_late_events(warehouse: Warehouse, delivery: JsonSource) -> DataFrame:
     store_events(warehouse, inserted)
 
     after = _per_day(warehouse.read(EVENTS_BY_DAY), "n_after")
-    counts = stack([before, _per_day(offered, "n_offered"), _per_day(_with_day(inserted), "n_inserted"), after])
+    counts = stack([before, _per_day(offered, "n_offered"), _per_day(inserted, "n_inserted"), after])
     return counts.groupBy("event_day").agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts.columns[1:]])

@@ -54,6 +54,16 @@ def backfill(warehouse: Warehouse, events: DataFrame, catalogue: DataFrame, deli
     return batch_id
 
 
+def _closest_recordings(plays: DataFrame, listed: DataFrame, songs: DataFrame) -> DataFrame:
+    """For ``songs``, the recording whose duration is closest to each length with which they were played."""
+
+    def known_lengths(rows: DataFrame) -> DataFrame:
+        return skew_join(rows.where(present(AT)), songs, SONG_NAME, "left_semi")
+
+    heard = known_lengths(plays.select(*SONG_NAME, AT))
+    return nearest(heard, known_lengths(listed), SONG_NAME, width=_DURATIONS_PER_SLICE).drop("distance")
+
+
 def one_fact_per_play(events: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Every timed play of a known user once, with the recording closest to it in length, if any is listed.
 
@@ -67,21 +77,19 @@ def one_fact_per_play(events: DataFrame, catalogue: DataFrame) -> DataFrame:
         .where(present("song_id", "artist_id"))
         .select(*SONG_NAME, F.col("duration").cast("long").alias(AT), F.struct("song_id", "artist_id").alias("value"))
     )
-    songs = listed.groupBy(*SONG_NAME).agg(
-        F.min("value").alias("smallest"), F.count_distinct("value.song_id").alias("n_recordings")
-    )
-    heard = materialize(plays.where(present(*SONG_NAME)).select(*SONG_NAME, AT).distinct())
-    closest = nearest(heard.where(present(AT)), listed.where(present(AT)), SONG_NAME, width=_DURATIONS_PER_SLICE)
-
-    # Inside a struct, unknown lengths equal each other.
-    as_heard = F.struct(*SONG_NAME, AT).alias("as_heard")
-    choices = materialize(
-        skew_join(heard, songs, SONG_NAME)
-        .join(closest, [*SONG_NAME, AT], "left")
-        .select(as_heard, F.coalesce("value", "smallest").alias("recording"), "n_recordings")
+    songs = materialize(
+        listed.groupBy(*SONG_NAME).agg(
+            F.min("value").alias("smallest"),
+            (F.min("value") != F.max("value")).alias("has_choice"),
+            F.count_distinct("value.song_id").alias("n_recordings"),
+        )
     )
-    chosen = skew_join(plays.select("*", as_heard).drop(*SONG_NAME, AT), choices, ["as_heard"], "left")
-    return chosen.select("*", "recording.*").select(*star.FACT_COLUMNS, "n_recordings").fillna({"n_recordings": 0})
+    closest = materialize(_closest_recordings(plays, listed, songs.where("has_choice").select(*SONG_NAME)))
+
+    matched = skew_join(plays, songs, SONG_NAME, "left")
+    chosen = skew_join(matched, closest, [*SONG_NAME, AT], "left", left_like=plays)
+    ids = {name: F.coalesce("value", "smallest")[name] for name in ("song_id", "artist_id")}
+    return chosen.withColumns(ids).select(*star.FACT_COLUMNS, "n_recordings").fillna({"n_recordings": 0})
 
 
 def distinct_facts(facts: DataFrame) -> DataFrame:

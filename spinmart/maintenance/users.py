@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spinmart.functions.calendar import epoch_micros, from_epoch_micros
+from spinmart.functions.calendar import epoch_micros, from_epoch_micros, week_start
 from spinmart.functions.nulls import present
 from spinmart.functions.requests import is_play
+from spinmart.operators.joins import skew_join
 from spinmart.operators.ranking import first_row
 from spinmart.operators.timeline import AT, first_after, last_before, look_along, total_before
 from spinmart.schemas import USERS
-from spinmart.scratch import checkpoint
+from spinmart.scratch import checkpoint, materialize
 from spinmart.sources.warehouse import Warehouse
 
 # A user's details, in the order in which the greatest value settles a tie between two rows.
@@ -42,18 +43,23 @@ def upsert_users(warehouse: Warehouse, events: DataFrame, table_name: str = "cur
     warehouse.replace(table_name, merged_users(stored, events))
 
 
+def _telling_observations(seen: DataFrame) -> DataFrame:
+    """The observations that can begin a period. Of a week that a user spent on one plan, that is only the first."""
+    user_week = ["user_id", "week"]
+    seen = seen.withColumn("week", week_start("ts"))
+    firsts = materialize(seen.groupBy(*user_week, "level").agg(F.min("ts").alias("ts")))
+    mixed_weeks = firsts.groupBy(*user_week).count().where(F.col("count") > 1)
+    return firsts.unionByName(skew_join(seen, mixed_weeks, user_week, "left_semi"))
+
+
 def level_history(facts: DataFrame, events: DataFrame) -> DataFrame:
     """One row per user and unbroken period on one plan, valid until the next period begins.
 
     Of several observations at one instant, the greatest level counts.
     """
-    observations = (
-        facts.select("user_id", F.col("start_time").alias("ts"), "level")
-        .unionByName(events.select("user_id", "ts", "level"))
-        .where(present("user_id", "ts", "level"))
-        .groupBy("user_id", epoch_micros("ts").alias(AT))
-        .agg(F.max("level").alias("level"))
-    )
+    seen = facts.select("user_id", F.col("start_time").alias("ts"), "level").unionByName(events.select("user_id", "ts", "level"))
+    telling = _telling_observations(seen.where(present("user_id", "ts", "level")))
+    observations = checkpoint(telling.groupBy("user_id", epoch_micros("ts").alias(AT)).agg(F.max("level").alias("level")))
     compared = look_along(observations, ["user_id"], previous=last_before(F.col("level")))
     changes = checkpoint(compared.where(~F.col("level").eqNullSafe(F.col("previous"))).drop("previous"))
     periods = look_along(changes, ["user_id"], n_earlier=total_before(F.lit(1)), until=first_after(F.col(AT)))

@@ -22,8 +22,8 @@ def listening_times(facts: DataFrame) -> DataFrame:
 
 def fit_centres(users: DataFrame, n_segments: int = 6) -> DataFrame:
     """One row per ``segment`` with its centre; fewer if the users have fewer distinct points."""
-    centres = []
-    if not users.isEmpty():
+    centres = sorted(users.select(*SHARES).distinct().take(n_segments + 1))
+    if len(centres) > n_segments:
         points = users.select(array_to_vector(F.array(*SHARES)).alias("features"))
         centres = KMeans(k=n_segments, maxIter=50, tol=2e-3, seed=0).fit(points).clusterCenters()
     schema = pa.schema({"segment": pa.int32()} | dict.fromkeys(SHARES, pa.float64()))

@@ -16,6 +16,15 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), frames)
 
 
+def distinct_except(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """One copy of each row that equals none of ``others``, with nulls equal.
+
+    SQL's ``EXCEPT`` joins first, and sends all copies of a row to one task. Grouping collapses them beforehand.
+    """
+    both = stack([rows.withColumn("_is_other", F.lit(False)), others.withColumn("_is_other", F.lit(True))])
+    return both.groupBy(*rows.columns).agg(F.max("_is_other").alias("_is_other")).where("NOT _is_other").drop("_is_other")
+
+
 def with_computed_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
     """Add a column that is evaluated once per row, however often later steps use it.
 

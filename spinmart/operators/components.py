@@ -1,12 +1,12 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
+"""Connected components by local contraction (Łącki, Mirrokni and Włodarczyk 2018).
 
-In each pass every node merges into whichever of itself and its neighbours has the smallest hash. The
-graph shrinks by a constant factor per pass, so even a long chain takes a logarithmic number of them.
+In each pass every node merges into the one with the smallest hash within two edges of it. The graph
+shrinks by a constant factor per pass, so even a long chain takes a logarithmic number of them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spinmart.operators.joins import skew_join
@@ -14,9 +14,14 @@ from spinmart.scratch import materialize
 
 
 def _leaders(edges: DataFrame, seed: str) -> DataFrame:
-    ends = [F.struct(F.xxhash64(end, F.lit(seed)).alias("priority"), F.col(end).alias("node")) for end in ("src", "dst")]
-    offers = edges.select(F.explode(F.array("src", "dst")).alias("node"), F.least(*ends).alias("offer"))
-    return offers.groupBy("node").agg(F.min("offer")["node"].alias("leader"))
+    """For each node, the node with the smallest hash at most two edges away."""
+    arcs = edges.select(F.inline(F.array(F.struct("src", "dst"), F.struct(F.col("dst").alias("src"), F.col("src").alias("dst")))))
+
+    def ticket(end: str) -> Column:
+        return F.struct(F.xxhash64(end, F.lit(seed)).alias("hash"), F.col(end).alias("node"))
+
+    near = arcs.groupBy("dst").agg(F.min(F.least(ticket("src"), ticket("dst"))).alias("best"))
+    return skew_join(arcs, near, ["dst"]).groupBy(F.col("src").alias("node")).agg(F.min("best")["node"].alias("leader"))
 
 
 def _follow(rows: DataFrame, column: str, leaders: DataFrame, rows_like: DataFrame) -> DataFrame:

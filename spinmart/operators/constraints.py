@@ -33,11 +33,10 @@ Check = tuple[Column, str, str | None]
 
 def first_fault(checks: Iterable[Check]) -> Column:
     """The ``reason`` and ``column_name`` of the first check that a row fails, or null."""
-    faults = [
-        F.when(failed, F.struct(F.lit(reason).alias("reason"), F.lit(column).cast("string").alias("column_name")))
-        for failed, reason, column in checks
-    ]
-    return F.coalesce(*faults, F.lit(None).cast("struct<reason: string, column_name: string>"))
+    fault = F.when(F.lit(False), F.lit(None).cast("struct<reason: string, column_name: string>"))
+    for failed, reason, column in checks:
+        fault = fault.when(failed, F.expr(f"named_struct('reason', '{reason}', 'column_name', {repr(column) if column else 'NULL'})"))
+    return fault
 
 
 def reject(rows: DataFrame, checks: Iterable[Check]) -> DataFrame:

@@ -7,75 +7,13 @@ join to an aggregated dimension, so hot keys are salted explicitly.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
-from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spinmart.session import shuffle_partitions
-
-# The sample only decides how rows are spread over tasks, never which rows are returned.
-_SAMPLE_FRACTION = 0.02
-_PIECES_PER_PARTITION = 4
-
-
-def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's own estimate of the size of ``rows``, from file sizes. It runs no job."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether ``rows`` is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
-
-
-@dataclass(frozen=True)
-class HotKeys:
-    """The keys that are too frequent for one task, and into how many pieces each is cut.
-
-    A key is hot if it would fill a quarter of a shuffle partition by itself. There are thus at most
-    four per partition, whatever the size of the data, which makes ``pieces`` safe to broadcast.
-    """
-
-    keys: Sequence[str]
-    pieces: DataFrame
-
-    @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
-        """Look for hot keys in a sample of ``rows``; None if there are none."""
-        spark = rows.sparkSession
-        shares = _PIECES_PER_PARTITION * shuffle_partitions(spark)
-        sample = rows.select(*keys).sample(_SAMPLE_FRACTION, seed=0).select(F.xxhash64(*keys).alias("key_hash"))
-        counts = sample.rollup("key_hash").count().orderBy(F.desc("count"), "key_hash").take(shares + 1)
-        if not counts:
-            return None
-        (_, total), *frequent = counts
-        hot = {key_hash: math.ceil(count * shares / total) for key_hash, count in frequent if count * shares > total}
-        if not hot:
-            return None
-        return cls(keys, spark.createDataFrame(pa.table({"_key_hash": list(hot), "_pieces": list(hot.values())})))
-
-    def _with_pieces(self, rows: DataFrame) -> DataFrame:
-        matched = rows.withColumn("_key_hash", F.xxhash64(*self.keys)).join(F.broadcast(self.pieces), "_key_hash", "left")
-        return matched.withColumn("_pieces", F.coalesce("_pieces", F.lit(1))).drop("_key_hash")
-
-    def scatter(self, rows: DataFrame, salt: str) -> DataFrame:
-        """Give each row one piece of its key.
-
-        The piece depends on the row's values and input partition but not on row order, so a retried
-        task repeats its choice, and identical rows from different partitions still part.
-        """
-        choice = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), F.col("_pieces"))
-        return self._with_pieces(rows).withColumn(salt, choice).drop("_pieces")
-
-    def replicate(self, rows: DataFrame, salt: str) -> DataFrame:
-        """Copy each row to every piece of its key."""
-        every = F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1))
-        return self._with_pieces(rows).withColumn(salt, every).drop("_pieces")
+from spinmart.operators.hot_keys import HotKeys
+from spinmart.sizes import fits_broadcast
 
 
 def skew_join(

@@ -1,17 +1,33 @@
-"""Weighted PageRank, iterated until every single score is provably close."""
+"""Weighted PageRank, iterated until every single score is provably close.
+
+Teleporting and dead ends give every node the same amount, the base. Up to their scale, the scores
+therefore solve ``x = base + damping * P'x``. Any vector solves that equation for some base per node,
+and if those bases lie within a factor of each other, so do the vector's errors. That is the test to stop.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from itertools import combinations_with_replacement, count
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spinmart.operators.basics import stack
-from spinmart.operators.joins import HotKeys, fits_broadcast, skew_join
+from spinmart.operators.hot_keys import HotKeys
+from spinmart.operators.joins import skew_join
 from spinmart.scratch import materialize
+from spinmart.sizes import fits_broadcast
 
 # The steps of one job all read the same shuffle of the links, and lineage is cut between jobs.
 _STEPS_PER_JOB = 8
 
+# A node's latest scores, oldest first.
+_TRAIL = [f"score_{age}" for age in range(_STEPS_PER_JOB, 0, -1)] + ["score"]
+
+# Extrapolation usually halves the work, but only plain iteration is sure to converge, so that takes over in the end.
+_EXTRAPOLATED_JOBS = 6
+
 
 def _links(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
     """The share of its score that ``node`` passes to ``dst``. A shareless link to itself keeps each node present."""
@@ -22,36 +38,46 @@ def _links(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
     return stack([passing, nodes.select("node", F.col("node").alias("dst"))])
 
 
-def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 0.0009) -> DataFrame:
-    """Each ``node``'s ``score``, within ``tolerance`` of its true value, over edges ``src``, ``dst``, ``weight``.
+def _iterate(links: DataFrame, hubs: HotKeys | None, scores: DataFrame) -> DataFrame:
+    """Take a job's steps with a base of 1, and return each node's trail of scores."""
+    handed_down = [F.max(F.when(F.col("share").isNull(), F.col(name))) for name in _TRAIL[1:]]
+    received = 1 + F.coalesce(F.sum(F.col("score") * F.col("share")), F.lit(0.0))
+    trails = scores.select("node", *[F.col("score").alias(name) for name in _TRAIL])
+    for _ in range(_STEPS_PER_JOB):
+        offered = hubs.replicate(trails, "piece") if hubs else trails
+        flows = links.join(offered.hint("shuffle_hash"), ["node", "piece"] if hubs else "node")
+        trails = flows.groupBy("dst").agg(*handed_down, received).toDF("node", *_TRAIL)
+    return trails
 
-    Teleporting and dead ends give every node the same amount, the base, so up to their scale the
-    scores solve ``x = base + damping * P'x``. Any vector solves that equation for some base per node.
-    If those bases lie within a factor of each other, so do the vector's errors, and that is the test to stop.
-    """
+
+def _flattest_blend(trails: DataFrame, bases: list[Column]) -> np.ndarray:
+    """The weights of the steps whose blend has a base closest to 1 everywhere, by least squares."""
+    pairs = list(combinations_with_replacement(range(len(bases)), 2))
+    products = F.array(*[F.sum(bases[i] * bases[j]) for i, j in pairs])
+    sums, targets = trails.agg(products, F.array(*map(F.sum, bases))).first()
+    gram = np.zeros((len(bases), len(bases)))
+    for (i, j), value in zip(pairs, sums):
+        gram[i, j] = gram[j, i] = value
+    return np.linalg.lstsq(gram, targets, rcond=None)[0]
+
+
+def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 0.00099) -> DataFrame:
+    """Each ``node``'s ``score``, off by at most the share ``tolerance``, over edges ``src``, ``dst``, ``weight``."""
     links = materialize(_links(nodes, edges, damping))
-    scores = links.where(F.col("share").isNull()).select("node", F.lit(1.0).alias("score"))
+    scores = links.where(F.col("share").isNull()).select("node", F.lit(1 / (1 - damping)).alias("score"))
+    if scores.isEmpty():
+        return scores
     hubs = None if fits_broadcast(links) else HotKeys.find(links, ["node"])
     if hubs:
         links = materialize(hubs.scatter(links, "piece"))
 
-    def step(scores: DataFrame) -> DataFrame:
-        offered = hubs.replicate(scores, "piece") if hubs else scores
-        flows = links.join(offered.hint("shuffle_hash"), ["node", "piece"] if hubs else "node")
-        return flows.groupBy(F.col("dst").alias("node")).agg(
-            (F.max("base") + F.coalesce(F.sum(F.col("score") * F.col("share")), F.lit(0.0))).alias("score"),
-            F.max(F.when(F.col("share").isNull(), F.col("score"))).alias("previous"),
-            F.max("base").alias("base"),
-        )
-
-    base = 1 - damping
-    while True:
-        scores = scores.withColumn("base", F.lit(base))
-        for _ in range(_STEPS_PER_JOB):
-            scores = step(scores)
-        scores = materialize(scores)
-        implied = F.col("base") + F.col("previous") - F.col("score")
-        # Going on from the mean implied base keeps the total steady, which is otherwise the slowest thing to settle.
-        least, base, most, total = scores.agg(F.min(implied), F.avg(implied), F.max(implied), F.sum("score")).first()
-        if total is None or most <= least * (1 + tolerance):
-            return scores.select("node", (F.col("score") / F.lit(total)).alias("score"))
+    bases = [1 + F.col(before) - F.col(after) for before, after in zip(_TRAIL, _TRAIL[1:])]
+    for job_no in count():
+        trails = materialize(_iterate(links, hubs, scores))
+        weights = _flattest_blend(trails, bases) if job_no < _EXTRAPOLATED_JOBS else np.eye(len(bases))[-1]
+        base = sum(weight * base for weight, base in zip(weights.tolist(), bases))
+        blend = sum(weight * F.col(name) for weight, name in zip(weights.tolist(), _TRAIL))
+        least, most, total = trails.agg(F.min(base), F.max(base), F.sum(blend)).first()
+        if most <= least * (1 + tolerance):
+            return trails.select("node", (blend / total).alias("score"))
+        scores = trails.select("node", (blend - base + 1).alias("score"))

@@ -1,14 +1,13 @@
-"""What came before or after each row of its key, computed without a window over the whole key.
+"""What came before or after each row of its key, also where one key is too large for a window.
 
-``Window.partitionBy(key)`` gives one task all rows of a key. Here the axis is cut into slices. One
-window runs inside each slice of a key, and a second one, over a single summary row per slice,
-carries the result across. With one input row per key and position, the first is bounded by the
-slice's width and the second by the length of the axis, however many rows the key has.
+``Window.partitionBy(key)`` gives one task all rows of a key. Here a hot key's axis is cut into slices.
+One window runs inside each slice, and a second one, over a single summary row per slice, carries
+the result across. With one input row per key and position, the first is bounded by the slice's
+width and the second by the length of the axis, however many rows the key has.
 """
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -16,13 +15,19 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from spinmart.functions.calendar import HOUR, slot_of
+from spinmart.operators.basics import stack
+from spinmart.operators.hot_keys import HotKeys
 
 AT = "at"
 
 
 @dataclass(frozen=True)
 class Look:
-    """An aggregate over the rows on one side of the current row, which itself is left out."""
+    """An aggregate over the rows on one side of the current row, which itself is left out.
+
+    ``of_slice`` sums up a whole slice. ``merge`` takes the result within the row's own slice and the
+    one carried over from other slices, which may be null.
+    """
 
     value: Column
     backwards: bool
@@ -45,7 +50,7 @@ def _running_nearest(value: Column, frame: WindowSpec) -> Column:
 
 def total_before(value: Column) -> Look:
     """The sum over earlier rows, 0 if there are none."""
-    return Look(value, True, _running_total, F.sum(value), operator.add)
+    return Look(value, True, _running_total, F.sum(value), lambda near, far: near + F.coalesce(far, F.lit(0)))
 
 
 def greatest_before(value: Column) -> Look:
@@ -69,26 +74,33 @@ def _frame(look: Look, partition: Sequence[str], position: str) -> WindowSpec:
     return Window.partitionBy(*partition).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def look_along(rows: DataFrame, keys: Sequence[str], *, width: int = HOUR, **looks: Look) -> DataFrame:
+def look_along(
+    rows: DataFrame, keys: Sequence[str], *, width: int = HOUR, rows_like: DataFrame | None = None, **looks: Look
+) -> DataFrame:
     """Add one column per named look, along the integer column ``at`` within each key.
 
     ``rows`` holds at most one row per key and position, and neither is null. The default ``width``
-    of a slice suits epoch microseconds.
+    of a slice suits epoch microseconds. ``rows_like`` is a cheaper frame in which to find the hot
+    keys, such as the one from which ``rows`` were aggregated.
     """
+
+    def along(look: Look, partition: Sequence[str]) -> Column:
+        return look.running(look.value, _frame(look, partition, AT))
+
+    if not keys:
+        is_hot = F.lit(True)
+    elif hot_keys := HotKeys.find(rows if rows_like is None else rows_like, keys):
+        is_hot = hot_keys.is_hot()
+    else:
+        return rows.withColumns({name: along(look, keys) for name, look in looks.items()})
+
     slice_keys = [*keys, "_slice"]
-    sliced = rows.withColumn("_slice", slot_of(AT, width))
-    summaries = sliced.groupBy(*slice_keys).agg(*[look.of_slice.alias(name) for name, look in looks.items()])
-    carried = summaries.select(
-        *slice_keys,
-        *[look.running(F.col(name), _frame(look, keys, "_slice")).alias(f"_{name}") for name, look in looks.items()],
-    )
-    return sliced.join(carried, slice_keys).select(
-        *rows.columns,
-        *[
-            look.merge(look.running(look.value, _frame(look, slice_keys, AT)), F.col(f"_{name}")).alias(name)
-            for name, look in looks.items()
-        ],
-    )
+    sliced = rows.withColumn("_slice", F.when(is_hot, slot_of(AT, width)).otherwise(0))
+    summaries = sliced.where(is_hot).groupBy(*slice_keys).agg(*[looks[name].of_slice.alias(name) for name in looks])
+    carries = {f"_{name}": look.running(F.col(name), _frame(look, keys, "_slice")) for name, look in looks.items()}
+    merged = {name: look.merge(along(look, slice_keys), F.col(f"_{name}")) for name, look in looks.items()}
+    carried = summaries.withColumns(carries).drop(*looks)
+    return sliced.join(carried, slice_keys, "left").withColumns(merged).select(*rows.columns, *looks)
 
 
 def nearest(probes: DataFrame, candidates: DataFrame, keys: Sequence[str], *, width: int = HOUR) -> DataFrame:
@@ -97,14 +109,10 @@ def nearest(probes: DataFrame, candidates: DataFrame, keys: Sequence[str], *, wi
     ``distance`` says how far away it is. Ties, in whichever direction, go to the smallest value.
     A probe whose key has no candidate gives no row.
     """
-    points = (
-        candidates.select(*keys, AT, "value", F.lit(False).alias("is_probe"))
-        .unionByName(probes.select(*keys, AT, F.lit(True).alias("is_probe")), allowMissingColumns=True)
-        .groupBy(*keys, AT)
-        .agg(F.min("value").alias("value"), F.max("is_probe").alias("is_probe"))
-    )
+    both = stack([candidates.select(*keys, AT, "value"), probes.select(*keys, AT, F.lit(True).alias("is_probe"))])
+    points = both.groupBy(*keys, AT).agg(F.min("value").alias("value"), F.max("is_probe").alias("is_probe"))
     here = F.when(F.col("value").isNotNull(), F.struct(AT, "value"))
-    around = look_along(points, keys, width=width, below=last_before(here), above=first_after(here))
+    around = look_along(points, keys, width=width, rows_like=both, below=last_before(here), above=first_after(here))
     options = [
         F.when(point.isNotNull(), F.struct(F.abs(point[AT] - F.col(AT)).alias("distance"), point["value"].alias("value")))
         for point in (F.col("below"), here, F.col("above"))

@@ -68,7 +68,7 @@ def _up_to(phases: Sequence[Phase], last_table: str) -> list[Phase]:
     raise ValueError(f"No step writes a table called {last_table}")
 
 
-def _run(warehouse: Warehouse, phases: Sequence[Phase], run_id: str | None, strict: bool) -> str:
+def run_phases(warehouse: Warehouse, phases: Sequence[Phase], run_id: str | None, strict: bool) -> str:
     """Run a phase's steps side by side, or one by one if strict, where a failure must hold back the next."""
     run_id = run_id or new_batch_id()
     _log.info("Run %s starts", run_id)
@@ -89,7 +89,7 @@ def _run(warehouse: Warehouse, phases: Sequence[Phase], run_id: str | None, stri
 
 def load_staging(warehouse: Warehouse, delivery: Delivery, *, run_id: str | None = None, strict: bool = False) -> str:
     """Append a delivery to the two staging tables, and return the run's id."""
-    return _run(warehouse, staging_phases(delivery), run_id, strict)
+    return run_phases(warehouse, staging_phases(delivery), run_id, strict)
 
 
 def build_star(
@@ -101,7 +101,7 @@ def build_star(
     strict: bool = False,
 ) -> str:
     """Append everything in staging to the five star tables, and return the run's id."""
-    return _run(warehouse, star_phases(warehouse, events, catalogue), run_id, strict)
+    return run_phases(warehouse, star_phases(warehouse, events, catalogue), run_id, strict)
 
 
 def run_etl(
@@ -118,7 +118,7 @@ def run_etl(
     instead, and earlier steps stay committed. ``stop_after`` names the last table to write for now.
     """
     phases = staging_phases(delivery) + star_phases(warehouse)
-    return _run(warehouse, _up_to(phases, stop_after) if stop_after else phases, run_id, strict)
+    return run_phases(warehouse, _up_to(phases, stop_after) if stop_after else phases, run_id, strict)
 
 
 def committed_steps(warehouse: Warehouse, run_id: str) -> list[str]:

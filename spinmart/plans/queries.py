@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spinmart.operators.basics import stack
-from spinmart.plans import etl, star, strict, time_layout
+from spinmart.plans import etl, incremental, star, strict, time_layout
 from spinmart.plans.inserts import insert
 from spinmart.schemas import (
     ARTISTS,
@@ -143,6 +143,15 @@ def resume_etl_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     return reopened.read(SONGPLAY.name)
 
 
+def extend_star(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the star from staging, add the raw delivery without repeating any earlier row, and count the rows."""
+    data = Dataset(spark, folder)
+    warehouse = Warehouse.scratch(spark, staging_events=data.events, staging_songs=data.catalogue)
+    etl.build_star(warehouse)
+    incremental.extend_star(warehouse, data.delivery())
+    return etl.table_counts(warehouse, STAR_TABLES)
+
+
 def append_songplay(spark: SparkSession, folder: str) -> DataFrame:
     """Append the staged plays to the existing facts, continuing their ids without gaps."""
     data = Dataset(spark, folder)

@@ -157,11 +157,11 @@ def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
 def check_string_width(spark: SparkSession, folder: str) -> DataFrame:
     """The well-formed log records, each with the first column for which its text is too wide, if any."""
     fault = first_fault(
-        (is_too_wide(convert(F.col(f"texts.{field.name}"), field), field), TOO_WIDE, field.name)
+        (is_too_wide(convert(F.col(field.name), field), field), TOO_WIDE, field.name)
         for field in STAGING_EVENTS.fields
         if field.width
     )
-    records = Dataset(spark, folder).raw_log().texts().where(present("texts"))
+    records = Dataset(spark, folder).raw_log().texts().where("well_formed")
     return records.select("file_path", "line_no", fault["column_name"].alias("too_wide_column"))
 
 

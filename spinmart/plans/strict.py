@@ -16,7 +16,7 @@ from spinmart.plans.etl import star_phases
 from spinmart.plans.inserts import ACCEPTED_FOLDER, IS_REJECTED, RejectedRowError, checked_rows, insert
 from spinmart.sources.delivery import Delivery
 from spinmart.sources.json_records import JsonSource
-from spinmart.sources.warehouse import Warehouse, new_batch_id
+from spinmart.sources.warehouse import Warehouse, batch_id_column, new_batch_id
 
 COMMITTED = "committed"
 FAILED = "failed"
@@ -61,7 +61,7 @@ def _load_clean_days(warehouse: Warehouse, source: JsonSource, run_id: str, skip
 
 
 def _stored_per_day(warehouse: Warehouse, table_name: str, run_id: str) -> DataFrame:
-    batch_id = F.element_at(F.split("_metadata.file_path", "/"), -2)
+    batch_id = batch_id_column()
     day = F.substring_index(batch_id, ".", -1).try_cast("date")
     stored = warehouse.read(table_name).where(batch_id == F.concat(F.lit(f"{run_id}."), day.cast("string")))
     counts = stored.groupBy(day.alias("delivery_day")).agg(F.count("*").alias("n_loaded"))

@@ -22,8 +22,8 @@ def load_errors(delivery: Delivery) -> DataFrame:
 
 def _widths(source: JsonSource) -> DataFrame:
     fields = [field for field in source.table.fields if field.width]
-    lengths = source.texts().select(
-        *[F.octet_length(convert(F.col(f"texts.{field.name}"), field)).alias(field.name) for field in fields]
+    lengths = source.texts().where("well_formed").select(
+        *[F.octet_length(convert(F.col(field.name), field)).alias(field.name) for field in fields]
     )
     summaries = [
         F.struct(

@@ -59,7 +59,8 @@ def heavy_songs(events: DataFrame, share: float = 0.002) -> DataFrame:
         .groupBy("merge_group")
         .agg(F.count("*").alias("n_plays"), F.expr(f"approx_top_k_accumulate(name, {tracked})").alias("sketch"))
     )
-    merged = sketches.agg(F.sum("n_plays").alias("total_plays"), F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"))
+    # Unlike a global aggregate, a constant group never has to merge no sketch at all, which Spark cannot.
+    merged = sketches.groupBy(F.lit("all")).agg(F.sum("n_plays").alias("total_plays"), F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"))
     leaders = merged.select("total_plays", F.inline(F.expr(f"approx_top_k_estimate(sketch, {reported})")))
     parts = F.split("item", ":", 2)
     artist_length, both = parts[0].cast("int"), parts[1]

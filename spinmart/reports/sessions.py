@@ -45,7 +45,7 @@ def skip_rates(events: DataFrame) -> DataFrame:
     plays = events.where(is_play() & present(*SESSION, "ts")).select(
         *SESSION, epoch_micros("ts").alias(AT), *SONG_NAME, F.col("length").cast("long")
     )
-    instants = look_along(plays.select(*SESSION, AT).distinct(), SESSION, next_at=first_after(F.col(AT)))
+    instants = look_along(plays.select(*SESSION, AT).distinct(), SESSION, rows_like=plays, next_at=first_after(F.col(AT)))
     judged = skew_join(plays.where(present(*SONG_NAME) & (F.col("length") > 0)), instants.where(present("next_at")), [*SESSION, AT])
     # Lengths are whole seconds, so comparing whole seconds is exact, and it cannot overflow.
     skipped = slot_of(2 * (F.col("next_at") - F.col(AT)), SECOND) < F.col("length")

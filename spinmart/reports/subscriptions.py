@@ -54,7 +54,7 @@ def listening_before_plan_changes(events: DataFrame, recent: int = WEEK) -> Data
     instants = stack([plays, marks]).groupBy("user_id", AT).agg(
         F.count("play").alias("n_plays"), F.min("play").alias("play"), F.collect_list("change").alias("changes")
     )
-    seen = look_along(instants, ["user_id"], n_before=total_before(F.col("n_plays")), last_play=last_before(F.col("play")))
+    seen = look_along(instants, ["user_id"], rows_like=timed, n_before=total_before(F.col("n_plays")), last_play=last_before(F.col("play")))
     last_play = F.max_by("last_play", AT)
     return seen.select("*", F.inline("changes")).groupBy("user_id", "ts", "page").agg(
         last_play["ts"].alias("played_at"),

@@ -37,7 +37,7 @@ def _load_at_starts(rows: DataFrame, keys: list[str], points: list[Column]) -> D
         .groupBy(*keys, AT)
         .agg(F.sum("change").alias("change"), F.sum("n_started").alias("n_started"))
     )
-    summed = look_along(instants, keys, earlier=total_before(F.col("change")))
+    summed = look_along(instants, keys, rows_like=rows, earlier=total_before(F.col("change")))
     return summed.where(F.col("n_started") > 0).withColumn("load", F.col("earlier") + F.col("change"))
 
 
@@ -60,12 +60,9 @@ def overlapping_plays(events: DataFrame) -> DataFrame:
     parts is then the number of locations that are playing.
     """
     place = ["user_id", "location"]
-    starts = checkpoint(
-        _running_plays(events, *place)
-        .groupBy(*place, AT)
-        .agg(F.max("until").alias("until"), F.count_distinct("length").alias("plays"))
-    )
-    reached = checkpoint(look_along(starts, place, covered=greatest_before(F.col("until"))))
+    plays = _running_plays(events, *place)
+    starts = plays.groupBy(*place, AT).agg(F.max("until").alias("until"), F.count_distinct("length").alias("plays"))
+    reached = checkpoint(look_along(starts, place, rows_like=plays, covered=greatest_before(F.col("until"))))
     points = [
         _point(F.col(AT), started=F.col("plays")),
         _point(F.greatest(AT, "covered"), change=1),
@@ -77,7 +74,7 @@ def overlapping_plays(events: DataFrame) -> DataFrame:
         .groupBy("user_id")
         .agg(F.sum("n_started").alias("n_clashing"), from_epoch_micros(F.min(AT)).alias("first_clash"))
     )
-    totals = starts.groupBy("user_id").agg(F.sum("plays").alias("n_plays"), F.count_distinct("location").alias("n_locations"))
+    totals = reached.groupBy("user_id").agg(F.sum("plays").alias("n_plays"), F.count_distinct("location").alias("n_locations"))
     return totals.join(clashes, "user_id")
 
 

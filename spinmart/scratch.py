@@ -7,6 +7,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spinmart.sizes import fits_broadcast
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -35,7 +37,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into Parquet, so that later plans know their size and can prune them."""
+    """Compute ``rows`` once, in such a way that later plans have a usable estimate of their size.
+
+    A checkpoint inherits the estimate of the plan before it, so it serves only if that is already small.
+    """
+    if fits_broadcast(rows):
+        return checkpoint(rows)
     spark = rows.sparkSession
     folder = new_folder(spark, "rows")
     rows.write.parquet(folder)

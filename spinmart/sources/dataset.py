@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from spinmart.schemas import SONGPLAY, STAGING_EVENTS, STAGING_SONGS, USERS
 from spinmart.sources.delivery import Delivery
+from spinmart.sources.files import fill_cores
 from spinmart.sources.json_records import JsonSource, PathMapping
 
 
@@ -58,10 +59,10 @@ class Dataset:
         return PathMapping.from_rows(STAGING_EVENTS, self._read("log_jsonpaths", "column_no bigint, json_path string"))
 
     def raw_log(self) -> JsonSource:
-        return JsonSource(self.log_lines, self.log_mapping())
+        return JsonSource(fill_cores(self.log_lines), self.log_mapping())
 
     def raw_catalogue(self) -> JsonSource:
-        return JsonSource(self.song_files, PathMapping.by_name(STAGING_SONGS))
+        return JsonSource(fill_cores(self.song_files), PathMapping.by_name(STAGING_SONGS))
 
     def delivery(self) -> Delivery:
         return Delivery(self.raw_log(), self.raw_catalogue())

@@ -17,6 +17,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spinmart.functions.calendar import from_epoch_micros
+from spinmart.sizes import estimated_bytes
+
+_SMALLEST_TASK_BYTES = 256 * 1024
+_SPLIT_BYTES = 64 * 1024**2
 
 
 class Framing(Enum):
@@ -28,7 +32,7 @@ class Framing(Enum):
 
 def is_record() -> Column:
     """Whether ``body`` holds more than spaces, tabs and line ends."""
-    return F.col("body").rlike(r"[^ \t\r\n]")
+    return F.col("body").startswith("{") | F.col("body").rlike(r"[^ \t\r\n]")
 
 
 def _as_glob(location: str) -> str:
@@ -79,6 +83,17 @@ def stream_records(spark: SparkSession, location: str, framing: Framing, files_p
     return reader.text(_as_glob(location), **_text_options(framing)).select(*_record_columns(framing))
 
 
+def fill_cores(records: DataFrame) -> DataFrame:
+    """Deal records out to all cores, if their files are too small to be split that often.
+
+    Raw text compresses so well that a single Parquet row group can be minutes of parsing. A large
+    input has splits enough, and is not shuffled.
+    """
+    cores, size = records.sparkSession.sparkContext.defaultParallelism, estimated_bytes(records)
+    tasks = min(cores, size // _SMALLEST_TASK_BYTES)
+    return records.repartition(tasks) if tasks > 1 and size < cores * _SPLIT_BYTES else records
+
+
 def covered_files(records: DataFrame, locations: Sequence[str]) -> DataFrame:
     """List the files with records under each location, with their record and byte counts."""
     files = (

@@ -10,15 +10,15 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spinmart.functions.conversion import convert, is_bad_number, is_too_wide
+from spinmart.functions.conversion import convert, holds_value, is_too_wide
 from spinmart.operators.basics import with_computed_once
-from spinmart.operators.constraints import BAD_NUMBER, MALFORMED, TOO_WIDE, Check, accepted, reject
+from spinmart.operators.constraints import BAD_NUMBER, MALFORMED, REJECTION, TOO_WIDE, Check, accepted, reject
 from spinmart.schemas import TEXT, Table
 from spinmart.sources.files import is_record
 from spinmart.sources.filesystem import StoragePath
@@ -72,6 +72,29 @@ class PathMapping:
         first_steps = [re.match(_PATH_STEP, path[1:]) for path in self.paths]
         return [step[step.lastindex] for step in first_steps if step.lastindex]
 
+    @cached_property
+    def extractions(self) -> list[Column]:
+        """Each column's text, out of a ``wrapped`` record."""
+        return [
+            F.try_variant_get("wrapped", "$[0]" + path[1:], "string").alias(name)
+            for name, path in zip(self.table.columns, self.paths)
+        ]
+
+    @cached_property
+    def conversions(self) -> list[Column]:
+        """Each column's value, out of its text."""
+        return [convert(F.col(field.name), field).alias(field.name) for field in self.table.fields]
+
+    @cached_property
+    def checks(self) -> list[Check]:
+        """What makes a converted record invalid, in the order in which faults are reported."""
+        return [(~F.col("well_formed"), MALFORMED, None)] + [
+            (is_too_wide(F.col(field.name), field), TOO_WIDE, field.name)
+            if field.type == TEXT
+            else (F.col(field.name).isNull() & F.col(f"has_{field.name}"), BAD_NUMBER, field.name)
+            for field in self.table.fields
+        ]
+
 
 @dataclass(frozen=True)
 class JsonSource:
@@ -92,41 +115,35 @@ class JsonSource:
 
     def _parsed(self) -> DataFrame:
         wrapped = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(f',"{_END_MARK}"]')))
+        body = F.col("body")
         well_formed = (
             F.try_variant_get("wrapped", "$[1]", "string").eqNullSafe(_END_MARK)
-            & F.col("body").rlike(r"\A[ \t\r\n]*\{")
-            & F.is_valid_utf8("body")
+            & (body.startswith("{") | body.rlike(r"\A[ \t\r\n]*\{"))
+            & F.is_valid_utf8(body)
         )
         parsed = with_computed_once(self.records.where(is_record()), "wrapped", wrapped)
         return parsed.withColumn("well_formed", well_formed)
 
     def entries(self) -> DataFrame:
         """One row per top-level ``json_key`` of each well-formed record, with its variant ``json_value``."""
-        entries = F.explode(F.try_variant_get("wrapped", "$[0]", "map<string, variant>"))
-        return self._parsed().where("well_formed").select(*self.records.columns, entries.alias("json_key", "json_value"))
+        entry = F.explode(F.try_variant_get("wrapped", "$[0]", "map<string, variant>")).alias("json_key", "json_value")
+        return self._parsed().where("well_formed").select(*self.records.columns, entry)
 
     def texts(self) -> DataFrame:
-        """Each record with ``texts``, a struct of every column's value as text; null if it is malformed."""
-        texts = [
-            F.try_variant_get("wrapped", "$[0]" + path[1:], "string").alias(name)
-            for name, path in zip(self.table.columns, self.mapping.paths)
-        ]
-        extracted = with_computed_once(self._parsed(), "texts", F.when(F.col("well_formed"), F.struct(*texts)))
-        return extracted.drop("wrapped", "well_formed")
-
-    def _checks(self) -> Iterator[Check]:
-        yield F.col("texts").isNull(), MALFORMED, None
-        for field in self.table.fields:
-            if field.type == TEXT:
-                yield is_too_wide(F.col(field.name), field), TOO_WIDE, field.name
-            else:
-                yield is_bad_number(F.col(f"texts.{field.name}"), F.col(field.name)), BAD_NUMBER, field.name
+        """Each record with the table's columns as plain text. They mean something only if it is ``well_formed``."""
+        return self._parsed().select("*", *self.mapping.extractions).drop("wrapped")
 
     def rows(self) -> DataFrame:
         """Each record with the table's typed columns, and a ``rejection`` that names its first fault."""
-        values = [convert(F.col(f"texts.{field.name}"), field).alias(field.name) for field in self.table.fields]
-        typed = with_computed_once(self.texts(), "values", F.struct(*values))
-        return reject(typed.select(*self.records.columns, "texts", "values.*"), self._checks()).drop("texts")
+        numbers = [field.name for field in self.table.fields if field.type != TEXT]
+        converted = self.texts().select(
+            *self.records.columns,
+            *self.mapping.conversions,
+            *[holds_value(F.col(name)).alias(f"has_{name}") for name in numbers],
+            "well_formed",
+        )
+        judged = reject(converted, self.mapping.checks).select(*self.records.columns, *self.table.columns, REJECTION)
+        return with_computed_once(judged, REJECTION, F.col(REJECTION))
 
     def valid_rows(self) -> DataFrame:
         """The rows that a load would store, still with the columns of their raw record."""

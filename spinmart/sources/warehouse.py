@@ -14,7 +14,8 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spinmart.concurrency import side_by_side
@@ -30,6 +31,11 @@ def new_batch_id() -> str:
     return f"run-{uuid.uuid4().hex}"
 
 
+def batch_id_column() -> Column:
+    """For a row read from a table, the id of the append that stored it. A filter on it skips whole files."""
+    return F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
+
+
 def _checked(name: str, pattern: str = r"[A-Za-z]\w*") -> str:
     if not re.fullmatch(pattern, name, re.ASCII):
         raise ValueError(f"The name {name!r} does not have the form {pattern}")
@@ -98,6 +104,10 @@ class Warehouse:
         """The rows that one append stored."""
         return self.spark.read.schema(self.read(name).schema).parquet(str(self._batch_folder(name, batch_id)))
 
+    def read_except_batch(self, name: str, batch_id: str) -> DataFrame:
+        """The rows that all other appends stored."""
+        return self.read(name).where(batch_id_column() != batch_id)
+
     @contextmanager
     def pending(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> Iterator[StoragePath]:
         """Write ``rows`` where the table's readers do not see them. What the block does not commit is discarded."""

@@ -9,6 +9,7 @@ from spinmart.maintenance.events import create_event_store, store_events, unseen
 from spinmart.plans import star
 from spinmart.plans.inserts import insert
 from spinmart.schemas import SONGPLAY, STAGING_EVENTS, TEXT, TIME, Field, Table
+from spinmart.sources.files import fill_cores
 from spinmart.sources.json_records import JsonSource
 from spinmart.sources.warehouse import Warehouse
 from spinmart.streaming.runner import each_batch
@@ -18,8 +19,12 @@ LANDED_EVENTS = Table("landed_events", (Field("file_path", TEXT), *STAGING_EVENT
 
 def load_events(log: JsonSource, warehouse: Warehouse) -> DataStreamWriter:
     """Load a streaming log into ``landed_events``, staging's columns beside each record's file, and quarantine the rest."""
+
+    def store(records: DataFrame, batch_id: str) -> None:
+        insert(warehouse, LANDED_EVENTS, JsonSource(fill_cores(records), log.mapping).rows(), batch_id=batch_id)
+
     warehouse.ensure(LANDED_EVENTS.name, LANDED_EVENTS.schema)
-    return each_batch(log.rows(), lambda rows, batch_id: insert(warehouse, LANDED_EVENTS, rows, batch_id=batch_id))
+    return each_batch(log.records, store)
 
 
 def dedupe_events(events: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
