@@ -40,7 +40,8 @@ def scenes(facts: DataFrame, reach: int = 3) -> DataFrame:
     heard_together = nearby_plays(facts, reach).select("play.artist_id", "other.artist_id").toDF("src", "dst")
     edges = heard_together.where(F.col("src") != F.col("dst")).groupBy("src", "dst").agg(F.count("*").alias("weight"))
     artists = facts.groupBy("artist_id").agg(F.count("*").alias("n_plays"))
-    return _grouped(artists, louvain(edges), "community").select("artist_id", "community_id", "community_size", "n_plays")
+    grouped = _grouped(artists, louvain(edges), "community")
+    return grouped.select("artist_id", "community_id", "community_size", "n_plays")
 
 
 def nearest_artists(catalogue: DataFrame, limit: int = 3, within_m: int = 50_000) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from spinmart.functions.calendar import epoch_micros
 from spinmart.functions.nulls import present
 from spinmart.functions.requests import SESSION
-from spinmart.operators.joins import skew_join
+from spinmart.operators.basics import both_ways
 from spinmart.operators.pagerank import pagerank
 from spinmart.operators.ranking import top_rows
 from spinmart.operators.timeline import AT, Look, first_after, look_along, total_before
@@ -16,9 +16,10 @@ from spinmart.scratch import materialize
 
 
 def _plays(facts: DataFrame, columns: list[str], **looks: Look) -> DataFrame:
-    """One ``play`` per session and instant, for which the smallest of its facts stands, with looks along the session."""
+    """One ``play`` per session and instant, the smallest of its facts, with ``looks`` along the session."""
     in_session = facts.where(present(*SESSION))
-    plays = in_session.groupBy(*SESSION, epoch_micros("start_time").alias(AT)).agg(F.min(F.struct(*columns)).alias("play"))
+    instants = in_session.groupBy(*SESSION, epoch_micros("start_time").alias(AT))
+    plays = instants.agg(F.min(F.struct(*columns)).alias("play"))
     return look_along(plays, SESSION, rows_like=in_session, **looks).drop(AT)
 
 
@@ -30,8 +31,7 @@ def nearby_plays(facts: DataFrame, reach: int) -> DataFrame:
     numbered = materialize(_plays(facts, ["song_id", "artist_id"], position=total_before(F.lit(1))))
     ahead = numbered.withColumn("position", F.explode(F.sequence(F.col("position") + 1, F.col("position") + reach)))
     pairs = ahead.join(numbered.withColumnRenamed("play", "other"), [*SESSION, "position"])
-    backwards = F.struct(F.col("other").alias("play"), F.col("play").alias("other"))
-    return pairs.select(F.inline(F.array(F.struct("play", "other"), backwards)))
+    return both_ways(pairs.select("play", "other"), ["play"], ["other"])
 
 
 def transition_counts(facts: DataFrame) -> DataFrame:

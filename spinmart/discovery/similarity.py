@@ -40,5 +40,7 @@ def frequent_song_sets(facts: DataFrame, min_sessions: int = 5) -> DataFrame:
 def similar_listeners(events: DataFrame, threshold: float = 0.5, min_songs: int = 10) -> DataFrame:
     """The pairs of users whose sets of played songs largely agree. A few may be missed; none is wrong."""
     plays = named_plays(events).where(present("user_id"))
-    contents = materialize(plays.select(F.col("user_id").alias("owner"), F.xxhash64(*SONG_NAME).alias("item")).distinct())
+    contents = materialize(
+        plays.select(F.col("user_id").alias("owner"), F.xxhash64(*SONG_NAME).alias("item")).distinct()
+    )
     return similar_sets(contents, threshold, min_songs).withColumnsRenamed({"owner_a": "user_a", "owner_b": "user_b"})

@@ -1,7 +1,8 @@
 -- Every pair of users with ten songs or more whose sets of songs have a Jaccard index of at least a half.
 WITH heard AS (
     SELECT *, count(*) OVER (PARTITION BY user_id) AS n_songs
-    FROM (SELECT DISTINCT user_id, artist_name, song FROM ${filter_and} WHERE artist_name IS NOT NULL AND song IS NOT NULL)
+    FROM (SELECT DISTINCT user_id, artist_name, song FROM ${filter_and})
+    WHERE artist_name IS NOT NULL AND song IS NOT NULL
     QUALIFY n_songs >= 10
 )
 SELECT a.user_id AS user_a, b.user_id AS user_b, count(*) AS n_shared,

@@ -36,12 +36,14 @@ def to_integer(text: Column, target: T.DataType) -> Column:
 
     def if_whole(number: Column) -> Column:
         nearest = to_decimal(number, T.DecimalType(19, 0))
-        return F.when(_significant_digits(nearest.cast("string")) == _significant_digits(number), nearest.try_cast(target))
+        is_whole = _significant_digits(nearest.cast("string")) == _significant_digits(number)
+        return F.when(is_whole, nearest.try_cast(target))
 
     # Spark generates no code for a lambda. With the rare spellings inlined for every column, the
     # method that converts a record grows too long for the JVM to compile, and runs several times slower.
     number = F.trim(text)
-    return F.when(_is_wholly(number, _INTEGER), number.try_cast(target)).otherwise(F.transform(F.array(number), if_whole)[0])
+    from_rare_spelling = F.transform(F.array(number), if_whole)[0]
+    return F.when(_is_wholly(number, _INTEGER), number.try_cast(target)).otherwise(from_rare_spelling)
 
 
 def convert(text: Column, field: Field) -> Column:

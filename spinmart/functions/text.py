@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 def normalised(text: Column | str) -> Column:
     """Text in Unicode NFC and lower case, with single spaces between words and none at its ends."""
 
-    # Spark has no Unicode normalisation. A nested function travels by value, so executors need not install this package.
+    # Spark has no Unicode normalisation. A nested function travels by value, so executors need no install.
     @F.pandas_udf("string")
     def composed_lower_case(texts: pd.Series) -> pd.Series:
         return texts.str.normalize("NFC").str.lower()

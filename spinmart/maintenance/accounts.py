@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from spinmart.concurrency import side_by_side
 from spinmart.functions.nulls import present
 from spinmart.functions.requests import CLOSE_ACCOUNT, on_page
-from spinmart.operators.basics import stack
+from spinmart.operators.basics import stack, sum_up
 from spinmart.operators.joins import skew_join
 from spinmart.plans.inserts import quarantine_name
 from spinmart.schemas import SONGPLAY, STAGING_EVENTS, USERS
@@ -22,7 +22,12 @@ TABLES_WITH_USERS = (STAGING_EVENTS.name, SONGPLAY.name, USERS.name)
 
 
 def _record_closures(warehouse: Warehouse) -> DataFrame:
-    closed = warehouse.read(STAGING_EVENTS.name).where(on_page(CLOSE_ACCOUNT) & present("user_id")).select("user_id").distinct()
+    closed = (
+        warehouse.read(STAGING_EVENTS.name)
+        .where(on_page(CLOSE_ACCOUNT) & present("user_id"))
+        .select("user_id")
+        .distinct()
+    )
     if warehouse.exists(CLOSED_ACCOUNTS):
         closed = closed.join(warehouse.read(CLOSED_ACCOUNTS), "user_id", "left_anti")
     warehouse.append(CLOSED_ACCOUNTS, closed)
@@ -54,8 +59,7 @@ def erase_closed_accounts(warehouse: Warehouse, table_names: Sequence[str] = TAB
     closed = _record_closures(warehouse)
     quarantines = [name for name in map(quarantine_name, table_names) if warehouse.exists(name)]
     reports = side_by_side(warehouse.spark, lambda name: _erase(warehouse, name, closed), [*table_names, *quarantines])
-    counts = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("n_before", "n_deleted", "n_after", "n_users")]
-    return stack(reports).groupBy("table_name").agg(*counts)
+    return sum_up(reports, ["table_name"], ["n_before", "n_deleted", "n_after", "n_users"])
 
 
 def is_sampled(one_in: int) -> Column:
@@ -75,5 +79,5 @@ def sample_users(warehouse: Warehouse, tables: Mapping[str, DataFrame], one_in:
 
 def rows_per_user(**tables: DataFrame) -> DataFrame:
     """Each user's row count in every table, in a column named as the argument."""
-    tagged = stack(rows.select("user_id", F.lit(1).alias(name)) for name, rows in tables.items())
-    return tagged.groupBy("user_id").agg(*[F.count(name).alias(name) for name in tables])
+    ones = [rows.select("user_id", F.lit(1).alias(name)) for name, rows in tables.items()]
+    return sum_up(ones, ["user_id"], list(tables))

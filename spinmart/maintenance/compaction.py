@@ -23,7 +23,9 @@ _FILE_IDENTITY = ["file_path", "delivered_at"]
 
 def pack_files(warehouse: Warehouse, files: DataFrame, bundle_bytes: int = 512 * 1024**2) -> None:
     """Add the files that are neither blank nor packed yet, in bundles of about ``bundle_bytes`` of text."""
-    fresh = files.where(is_record()).select(*_FILE_IDENTITY, "body", F.octet_length("body").cast("long").alias("n_bytes"))
+    fresh = files.where(is_record()).select(
+        *_FILE_IDENTITY, "body", F.octet_length("body").cast("long").alias("n_bytes")
+    )
     warehouse.ensure(SONG_BUNDLES, fresh.schema)
     if warehouse.batches(SONG_BUNDLES):
         fresh = fresh.join(warehouse.read(SONG_BUNDLES), _FILE_IDENTITY, "left_anti")

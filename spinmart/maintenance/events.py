@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spinmart.functions.calendar import day_of
-from spinmart.operators.basics import distinct_except, on_days_of, stack
+from spinmart.operators.basics import distinct_except, on_days_of, sum_up
 from spinmart.operators.constraints import REJECTION, accepted, rejected
 from spinmart.plans.inserts import quarantine_name
 from spinmart.schemas import STAGING_EVENTS
@@ -55,5 +55,5 @@ def merge_late_events(warehouse: Warehouse, delivery: JsonSource) -> DataFrame:
     store_events(warehouse, inserted)
 
     after = _per_day(warehouse.read(EVENTS_BY_DAY), "n_after")
-    counts = stack([before, _per_day(offered, "n_offered"), _per_day(inserted, "n_inserted"), after])
-    return counts.groupBy("event_day").agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts.columns[1:]])
+    counts = [before, _per_day(offered, "n_offered"), _per_day(inserted, "n_inserted"), after]
+    return sum_up(counts, ["event_day"], ["n_before", "n_offered", "n_inserted", "n_after"])

@@ -98,7 +98,9 @@ def distinct_facts(facts: DataFrame) -> DataFrame:
     Facts that were repaired before bring their ``n_copies`` along.
     """
     copies = F.coalesce("n_copies", F.lit(1)) if "n_copies" in facts.columns else F.lit(1)
-    kept = facts.groupBy(*star.FACT_COLUMNS).agg(F.min("songplay_id").alias("songplay_id"), F.sum(copies).alias("n_copies"))
+    kept = facts.groupBy(*star.FACT_COLUMNS).agg(
+        F.min("songplay_id").alias("songplay_id"), F.sum(copies).alias("n_copies")
+    )
     return kept.select(*SONGPLAY.columns, "n_copies")
 
 

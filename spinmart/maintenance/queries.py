@@ -35,7 +35,8 @@ def merge_catalogue(spark: SparkSession, folder: str) -> DataFrame:
 
 def artists_one_per_id(spark: SparkSession, folder: str) -> DataFrame:
     """Store one consolidated row per artist id."""
-    return Warehouse.scratch(spark).replace("current_artists", catalogue.consolidated_artists(Dataset(spark, folder).catalogue))
+    artists = catalogue.consolidated_artists(Dataset(spark, folder).catalogue)
+    return Warehouse.scratch(spark).replace("current_artists", artists)
 
 
 def compact_song_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,8 @@ WITH batch AS ${load_staging_events}, tagged AS (
     UNION ALL
     SELECT ts, 'inserted' FROM (SELECT * FROM batch EXCEPT SELECT * FROM staging_events)
 )
-SELECT ts::DATE AS event_day, count(*) FILTER (tag = 'before') AS n_before, count(*) FILTER (tag = 'offered') AS n_offered,
+SELECT ts::DATE AS event_day, count(*) FILTER (tag = 'before') AS n_before,
+       count(*) FILTER (tag = 'offered') AS n_offered,
        count(*) FILTER (tag = 'inserted') AS n_inserted, n_before + n_inserted AS n_after
 FROM tagged
 GROUP BY event_day

@@ -7,4 +7,6 @@ SELECT ts AS start_time, user_id, level, song_id, artist_id, session_id, locatio
 FROM plays
 LEFT JOIN staging_songs AS listed
   ON listed.artist_name = plays.artist_name AND title = song AND song_id IS NOT NULL AND artist_id IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY play_no ORDER BY abs(duration::HUGEINT - length::HUGEINT), song_id, artist_id) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY play_no ORDER BY abs(duration::HUGEINT - length::HUGEINT), song_id, artist_id
+) = 1

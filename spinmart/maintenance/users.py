@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from spinmart.functions.calendar import epoch_micros, from_epoch_micros, week_start
 from spinmart.functions.nulls import present
 from spinmart.functions.requests import is_play
+from spinmart.operators.basics import stack
 from spinmart.operators.joins import skew_join
 from spinmart.operators.ranking import first_row
 from spinmart.operators.timeline import AT, first_after, last_before, look_along, total_before
@@ -33,7 +34,9 @@ def merged_users(stored: DataFrame, events: DataFrame) -> DataFrame:
     old = first_row(held, ["user_id"], best_first).select("user_id", details.alias("old"))
 
     origin = F.when(F.col("old").isNull(), "inserted").when(F.col("new").isNull(), "kept").otherwise("updated")
-    chosen = new.join(old, "user_id", "full").select("user_id", F.coalesce("new", "old").alias("user"), origin.alias("origin"))
+    chosen = new.join(old, "user_id", "full").select(
+        "user_id", F.coalesce("new", "old").alias("user"), origin.alias("origin")
+    )
     return chosen.select("user_id", "user.*", "origin").select(*USERS.columns, "origin")
 
 
@@ -57,9 +60,10 @@ def level_history(facts: DataFrame, events: DataFrame) -> DataFrame:
 
     Of several observations at one instant, the greatest level counts.
     """
-    seen = facts.select("user_id", F.col("start_time").alias("ts"), "level").unionByName(events.select("user_id", "ts", "level"))
-    telling = _telling_observations(seen.where(present("user_id", "ts", "level")))
-    observations = checkpoint(telling.groupBy("user_id", epoch_micros("ts").alias(AT)).agg(F.max("level").alias("level")))
+    sources = [facts.withColumnRenamed("start_time", "ts"), events]
+    seen = stack(rows.select("user_id", "ts", "level") for rows in sources).where(present("user_id", "ts", "level"))
+    instants = _telling_observations(seen).groupBy("user_id", epoch_micros("ts").alias(AT))
+    observations = checkpoint(instants.agg(F.max("level").alias("level")))
     compared = look_along(observations, ["user_id"], previous=last_before(F.col("level")))
     changes = checkpoint(compared.where(~F.col("level").eqNullSafe(F.col("previous"))).drop("previous"))
     periods = look_along(changes, ["user_id"], n_earlier=total_before(F.lit(1)), until=first_after(F.col(AT)))

@@ -46,7 +46,7 @@ def _numbered(counts: DataFrame, column: str) -> DataFrame:
     return materialize(sorted_with_consecutive_ids(totals, [column], f"{column}_no"))
 
 
-def song_vectors(facts: DataFrame, dimensions: int = 24, reach: int = 3, iterations: int = 6) -> DataFrame:
+def song_vectors(facts: DataFrame, dimensions: int = 24, reach: int = 3, iterations: int = 5) -> DataFrame:
     """One ``vector`` of unit length per played song, so that a dot product is a cosine similarity."""
     counts = materialize(_context_counts(facts, reach))
     n_pairs = counts.count()
@@ -61,7 +61,7 @@ def song_vectors(facts: DataFrame, dimensions: int = 24, reach: int = 3, iterati
         maxIter=iterations,
         implicitPrefs=True,
         alpha=20.0,
-        regParam=0.1,
+        regParam=1.0,
         userCol="context_no",
         itemCol="song_id_no",
         numUserBlocks=n_blocks,

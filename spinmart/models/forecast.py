@@ -20,11 +20,11 @@ WEEK_HOURS = 7 * 24
 
 def forecast_week(history: np.ndarray) -> np.ndarray:
     """The next week's 168 hourly counts, from those of earlier weeks, one row each and oldest first."""
-    totals = history.sum(axis=1)
-    if not totals.any():
+    if not history.any():
         return np.zeros(WEEK_HOURS)
-    # Weeks from before the log began, or that it mostly missed, say nothing about demand.
-    weeks = np.flatnonzero(totals >= np.quantile(totals[totals > 0], 0.5, method="lower") / 2)
+    # Weeks from before the log began, or that it partly missed, say nothing about demand.
+    hours_with_plays = np.count_nonzero(history, axis=1)
+    weeks = np.flatnonzero(hours_with_plays >= 0.7 * hours_with_plays.max())
     counts = history[weeks]
     # Nor does a one-off burst.
     typical = np.median(counts, axis=0)
@@ -46,11 +46,12 @@ def forecast_week(history: np.ndarray) -> np.ndarray:
     return rhythm * max(1 + growth * (len(history) - weeks.mean()) / levels.mean(), 0.0)
 
 
-def forecast_hourly_plays(events: DataFrame, cutoff: datetime, n_weeks: int = 10) -> DataFrame:
+def forecast_hourly_plays(events: DataFrame, cutoff: datetime, n_weeks: int = 26) -> DataFrame:
     """The 168 hours from ``cutoff``: their plays so far, those of a week earlier, and a forecast from before it."""
     start, end = cutoff - timedelta(weeks=n_weeks), cutoff + timedelta(weeks=1)
     plays = events.where(is_play() & (F.col("ts") >= instant(start)) & (F.col("ts") < instant(end)))
-    hourly = checkpoint(plays.groupBy(slot_of(epoch_micros("ts") - epoch_micros(instant(cutoff)), HOUR).alias("hour")).count())
+    hours_after_cutoff = slot_of(epoch_micros("ts") - epoch_micros(instant(cutoff)), HOUR)
+    hourly = checkpoint(plays.groupBy(hours_after_cutoff.alias("hour")).count())
 
     history = np.zeros(n_weeks * WEEK_HOURS)
     for hour, count in hourly.where(F.col("hour") < 0).collect():

@@ -96,11 +96,15 @@ class PropensityModel:
     coefficients: dict[str, float]
 
     @classmethod
-    def fit(cls, events: DataFrame, outcome: Outcome, cutoff: datetime, history: timedelta = timedelta(days=28)) -> PropensityModel:
+    def fit(
+        cls, events: DataFrame, outcome: Outcome, cutoff: datetime, history: timedelta = timedelta(days=28)
+    ) -> PropensityModel:
         """Learn from the outcomes in the ``history`` before ``cutoff``, one horizon after another."""
         earlier = [cutoff - outcome.horizon * back for back in range(1, max(history // outcome.horizon, 1) + 1)]
         examples = stack(labelled_examples(events, outcome, moment) for moment in earlier)
-        examples = checkpoint(examples.select("label", array_to_vector(F.array(*map(_scaled, outcome.features))).alias("features")))
+        examples = checkpoint(
+            examples.select("label", array_to_vector(F.array(*map(_scaled, outcome.features))).alias("features"))
+        )
         n_positive, n_negative = examples.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first()
         if not (n_positive and n_negative):
             return cls(math.log((n_positive + 0.5) / (n_negative + 0.5)), {})
@@ -118,5 +122,11 @@ class PropensityModel:
 
     def predict(self, events: DataFrame, outcome: Outcome, cutoff: datetime) -> DataFrame:
         """The behaviour before ``cutoff`` of the users concerned, with the outcome's ``probability``."""
-        log_odds = sum((weight * _scaled(feature) for feature, weight in self.coefficients.items()), F.lit(self.intercept))
-        return recent_behaviour(events, cutoff).where(outcome.concerns()).withColumn("probability", 1 / (1 + F.exp(-log_odds)))
+        log_odds = sum(
+            (weight * _scaled(feature) for feature, weight in self.coefficients.items()), F.lit(self.intercept)
+        )
+        return (
+            recent_behaviour(events, cutoff)
+            .where(outcome.concerns())
+            .withColumn("probability", 1 / (1 + F.exp(-log_odds)))
+        )

@@ -63,7 +63,8 @@ def impute_song_year(spark: SparkSession, folder: str) -> DataFrame:
     """Estimate every song's release year. Dated songs whose id ends in 0 or 1 are kept out of training, as a check."""
     songs = materialize(release_years.catalogue_songs(Dataset(spark, folder).catalogue))
     songs = songs.withColumn("held_out", present("known_year") & F.right("song_id", F.lit(1)).isin("0", "1"))
-    model = Warehouse.scratch(spark).replace("release_year_model", release_years.fit_years(songs.where(~F.col("held_out"))))
+    fitted = release_years.fit_years(songs.where(~F.col("held_out")))
+    model = Warehouse.scratch(spark).replace("release_year_model", fitted)
     return release_years.predict_years(songs, model).select("song_id", "known_year", "held_out", "predicted_year")
 
 

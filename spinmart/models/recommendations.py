@@ -108,11 +108,13 @@ class TasteModel:
         depth = F.col("n_heard") + limit - 1
 
         def scored(rates: DataFrame, position: str, first: Column, last: Column) -> DataFrame:
-            wanted = expand_range(spread(rates, *rates.columns), position, first, last).select("user_id", "rate", position)
-            found = skew_join(wanted, self.songs.select(position, "song_id", "listeners"), [position])
+            wanted = expand_range(spread(rates, *rates.columns), position, first, last)
+            songs = self.songs.select(position, "song_id", "listeners")
+            found = skew_join(wanted.select("user_id", "rate", position), songs, [position])
             return found.select("user_id", "song_id", (F.col("rate") * F.col("listeners")).alias("score"))
 
-        familiar = scored(self.tastes, "shelf_no", F.col("shelf_start"), F.least("shelf_end", F.col("shelf_start") + depth))
+        shelf_start = F.col("shelf_start")
+        familiar = scored(self.tastes, "shelf_no", shelf_start, F.least("shelf_end", shelf_start + depth))
         popular = scored(self.users, "chart_no", F.lit(0), depth)
         unheard = (
             stack([familiar, popular, self.heard])

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spinmart.functions.nulls import present
-from spinmart.operators.basics import stack
 from spinmart.operators.joins import skew_join
 from spinmart.scratch import materialize
 

@@ -17,7 +17,9 @@ SHARES = ["night_share", "morning_share", "afternoon_share", "evening_share", "w
 def listening_times(facts: DataFrame) -> DataFrame:
     """The share of each user's plays in each part of the day, and at weekends."""
     moments = [F.floor(F.hour("start_time") / 6) == part for part in range(4)] + [weekday("start_time").isin(0, 6)]
-    return facts.groupBy("user_id").agg(*[(F.count_if(moment) / F.count("*")).alias(name) for name, moment in zip(SHARES, moments)])
+    return facts.groupBy("user_id").agg(
+        *[(F.count_if(moment) / F.count("*")).alias(name) for name, moment in zip(SHARES, moments)]
+    )
 
 
 def fit_centres(users: DataFrame, n_segments: int = 6) -> DataFrame:

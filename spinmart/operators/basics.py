@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -22,7 +22,20 @@ def distinct_except(rows: DataFrame, others: DataFrame) -> DataFrame:
     SQL's ``EXCEPT`` joins first, and sends all copies of a row to one task. Grouping collapses them beforehand.
     """
     both = stack([rows.withColumn("_is_other", F.lit(False)), others.withColumn("_is_other", F.lit(True))])
-    return both.groupBy(*rows.columns).agg(F.max("_is_other").alias("_is_other")).where("NOT _is_other").drop("_is_other")
+    distinct = both.groupBy(*rows.columns).agg(F.max("_is_other").alias("_is_other"))
+    return distinct.where(~F.col("_is_other")).drop("_is_other")
+
+
+def both_ways(pairs: DataFrame, one_side: Sequence[str], other_side: Sequence[str]) -> DataFrame:
+    """Each pair as it is and with its two sides swapped. Unlike a union, this computes ``pairs`` once."""
+    sides = [*one_side, *other_side]
+    swapped = [F.col(source).alias(name) for source, name in zip([*other_side, *one_side], sides)]
+    return pairs.select(*pairs.drop(*sides).columns, F.inline(F.array(F.struct(*sides), F.struct(*swapped))))
+
+
+def sum_up(frames: Iterable[DataFrame], keys: Sequence[str], counts: Iterable[str]) -> DataFrame:
+    """Put counts that come from different frames into one row per key, with 0 for a count that is missing."""
+    return stack(frames).groupBy(*keys).agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts])
 
 
 def with_computed_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:

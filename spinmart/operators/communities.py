@@ -49,7 +49,11 @@ def _sweep(edges: DataFrame, labels: DataFrame, total_weight: float, seed: str)
     others_there = F.col("volume") - F.col("is_own") * F.col("degree")
     gain = F.col("weight") - F.col("degree") / total_weight * others_there
     best = F.max(F.struct(gain, "is_own", "community"))["community"]
-    return skew_join(options, volumes, ["community"], left_like=labels).groupBy("node", "degree").agg(best.alias("community"))
+    return (
+        skew_join(options, volumes, ["community"], left_like=labels)
+        .groupBy("node", "degree")
+        .agg(best.alias("community"))
+    )
 
 
 def _settled(edges: DataFrame, labels: DataFrame, total_weight: float, seeds: Sequence[str]) -> DataFrame:
@@ -76,4 +80,5 @@ def louvain(edges: DataFrame, sweeps_per_level: Sequence[int] = (7, 4), final_sw
             merged = found.select(F.col("node").alias("part"), "community")
             found = materialize(skew_join(labels.withColumnRenamed("community", "part"), merged, ["part"]).drop("part"))
         labels = found
-    return _settled(edges, labels, total_weight, [f"final.{sweep}" for sweep in range(final_sweeps)]).select("node", "community")
+    refined = _settled(edges, labels, total_weight, [f"final.{sweep}" for sweep in range(final_sweeps)])
+    return refined.select("node", "community")

@@ -9,13 +9,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spinmart.operators.basics import both_ways
 from spinmart.operators.joins import skew_join
 from spinmart.scratch import materialize
 
 
 def _leaders(edges: DataFrame, seed: str) -> DataFrame:
     """For each node, the node with the smallest hash at most two edges away."""
-    arcs = edges.select(F.inline(F.array(F.struct("src", "dst"), F.struct(F.col("dst").alias("src"), F.col("src").alias("dst")))))
+    arcs = both_ways(edges, ["src"], ["dst"])
 
     def ticket(end: str) -> Column:
         return F.struct(F.xxhash64(end, F.lit(seed)).alias("hash"), F.col(end).alias("node"))
@@ -40,7 +41,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         leaders = materialize(_leaders(edges, seed=str(len(passes))))
         passes.append(leaders)
         merged = _follow(_follow(edges, "src", leaders, edges), "dst", leaders, edges).where(links)
-        edges = materialize(merged.select(F.least("src", "dst"), F.greatest("src", "dst")).toDF("src", "dst").distinct())
+        oriented = merged.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
+        edges = materialize(oriented.distinct())
 
     # Going back from the last pass keeps each join as small as that pass's graph.
     final = passes.pop()

@@ -22,6 +22,8 @@ REJECTION_TYPE = (
     .add("body", "string")
 )
 
+_FAULT_TYPE = "struct<reason: string, column_name: string>"
+
 MALFORMED = "malformed"
 TOO_WIDE = "too_wide"
 BAD_NUMBER = "bad_number"
@@ -33,9 +35,9 @@ Check = tuple[Column, str, str | None]
 
 def first_fault(checks: Iterable[Check]) -> Column:
     """The ``reason`` and ``column_name`` of the first check that a row fails, or null."""
-    fault = F.when(F.lit(False), F.lit(None).cast("struct<reason: string, column_name: string>"))
+    fault = F.when(F.lit(False), F.lit(None).cast(_FAULT_TYPE))
     for failed, reason, column in checks:
-        fault = fault.when(failed, F.expr(f"named_struct('reason', '{reason}', 'column_name', {repr(column) if column else 'NULL'})"))
+        fault = fault.when(failed, F.struct(F.lit(reason), F.lit(column)).cast(_FAULT_TYPE))
     return fault
 
 

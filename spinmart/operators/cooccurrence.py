@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spinmart.operators.basics import spread, stack
+from spinmart.operators.basics import both_ways, spread, stack
 from spinmart.operators.joins import skew_join
 from spinmart.operators.ranking import top_rows
 from spinmart.scratch import materialize
@@ -31,7 +31,9 @@ def _as_side(rows: DataFrame, columns: Sequence[str], suffix: str) -> DataFrame:
     return rows.withColumnsRenamed(dict(zip(columns, _suffixed(columns, suffix))))
 
 
-def tiled_pairs(members: DataFrame, group: Sequence[str], member: Sequence[str], block_size: int = BLOCK_SIZE) -> DataFrame:
+def tiled_pairs(
+    members: DataFrame, group: Sequence[str], member: Sequence[str], block_size: int = BLOCK_SIZE
+) -> DataFrame:
     """The pairs of members in each group, as columns ending in ``_a`` and ``_b`` with the smaller member first.
 
     A large group is hashed into blocks, and every two blocks meet in a task of their own.
@@ -102,8 +104,7 @@ def most_similar(
     first, second = _suffixed(_ITEM, "_a"), _suffixed(_ITEM, "_b")
     counted = tiled_pairs(baskets.members, ["basket"], _ITEM, block_size).groupBy(*first, *second).count()
     n_shared = F.col("count") + _giants_with_all("mask_a", "mask_b")
-    swapped = [F.col(source).alias(name) for source, name in zip(second + first, first + second)]
-    pairs = counted.where(n_shared >= min_shared).select("count", F.inline(F.array(F.struct(*first, *second), F.struct(*swapped))))
+    pairs = both_ways(counted.where(n_shared >= min_shared), first, second)
     if baskets.n_giants >= min_shared:
         candidates = stack([pairs, _partners_from_giants(baskets, min_shared, limit)])
         pairs = candidates.groupBy(*first, *second).agg(F.max("count").alias("count"))
@@ -134,7 +135,8 @@ def frequent_sets(contents: DataFrame, min_baskets: int, block_size: int = BLOCK
 
     kept = skew_join(meetings, pairs.select("item_a", "item_b"), ["item_a", "item_b"], "left_semi")
     rarest = _suffixed(_ITEM, "_rarest")
-    beside_rarest = kept.select("basket", *_suffixed(_ITEM, "_a"), *_suffixed(_ITEM, "_b")).toDF("basket", *rarest, *_ITEM)
+    renamed = dict(zip(_suffixed(_ITEM, "_a") + _suffixed(_ITEM, "_b"), rarest + _ITEM))
+    beside_rarest = kept.withColumnsRenamed(renamed)
     extended = tiled_pairs(materialize(beside_rarest), ["basket", *rarest], _ITEM, block_size)
     triples = _frequent(extended, ["_rarest", "_a", "_b"], min_baskets)
 

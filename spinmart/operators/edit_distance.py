@@ -14,18 +14,19 @@ from pyspark.sql import functions as F
 from spinmart.operators.basics import spread, stack
 from spinmart.operators.joins import skew_join
 from spinmart.operators.ranking import first_row
-from spinmart.scratch import materialize
+from spinmart.scratch import materialize, write_scratch
 
 
 def _segment_hash(key: str, text: str, entry_length: Column, shift: Column, max_edits: int) -> Column:
     """Hash the part of ``text`` that lies ``shift`` away from where such an entry has segment ``_segment_no``."""
-    start, end = [F.floor(entry_length * (F.col("_segment_no") + edge) / (max_edits + 1)).cast("int") for edge in (0, 1)]
-    return F.xxhash64(key, entry_length, "_segment_no", F.col(text).substr(start + shift + 1, end - start))
+    number = F.col("_segment_no")
+    start, end = (F.floor(entry_length * edge / (max_edits + 1)).cast("int") for edge in (number, number + 1))
+    return F.xxhash64(key, entry_length, number, F.col(text).substr(start + shift + 1, end - start)).alias("_segment")
 
 
 def _entry_segments(entries: DataFrame, key: str, max_edits: int) -> DataFrame:
     numbered = entries.withColumn("_segment_no", F.explode(F.sequence(F.lit(0), F.lit(max_edits))))
-    return numbered.select(*entries.columns, _segment_hash(key, "entry", F.length("entry"), F.lit(0), max_edits).alias("_segment"))
+    return numbered.select(*entries.columns, _segment_hash(key, "entry", F.length("entry"), F.lit(0), max_edits))
 
 
 def _probe_segments(probes: DataFrame, key: str, max_edits: int) -> DataFrame:
@@ -39,7 +40,7 @@ def _probe_segments(probes: DataFrame, key: str, max_edits: int) -> DataFrame:
     ]
     entry_length = F.length("probe") - F.col("_growth")
     placed = probes.select("*", F.inline(F.array(*placements))).where(entry_length >= 0)
-    return placed.select(key, "probe", _segment_hash(key, "probe", entry_length, F.col("_shift"), max_edits).alias("_segment"))
+    return placed.select(key, "probe", _segment_hash(key, "probe", entry_length, F.col("_shift"), max_edits))
 
 
 def _patterns(rows: DataFrame, text: str, max_edits: int) -> DataFrame:
@@ -57,7 +58,9 @@ def _patterns(rows: DataFrame, text: str, max_edits: int) -> DataFrame:
     return stack(levels)
 
 
-def nearest_text(probes: DataFrame, entries: DataFrame, key: str, max_edits: int, crowded_above: int = 500) -> DataFrame:
+def nearest_text(
+    probes: DataFrame, entries: DataFrame, key: str, max_edits: int, crowded_above: int = 500
+) -> DataFrame:
     """For each text in ``probe``, the nearest text in ``entry`` with the same ``key``, if within ``max_edits``.
 
     Both sides hold each key and text once. An edit inserts, deletes or replaces one code point, and
@@ -75,7 +78,9 @@ def nearest_text(probes: DataFrame, entries: DataFrame, key: str, max_edits: int
     sparse = skew_join(indexed, crowded, ["_segment"], "left_anti")
     candidates = [skew_join(asked, sparse, [key, "_segment"])]
     if not crowded.isEmpty():
-        best_of_pattern = first_row(in_crowds(indexed, "entry"), [key, "_pattern"], preferred)
+        best_of_pattern = write_scratch(first_row(in_crowds(indexed, "entry"), [key, "_pattern"], preferred))
         candidates.append(skew_join(in_crowds(asked, "probe"), best_of_pattern, [key, "_pattern"]))
-    measured = stack(candidates).select(key, "probe", *preferred, F.levenshtein("probe", "entry", max_edits).alias("n_edits"))
+    measured = stack(candidates).select(
+        key, "probe", *preferred, F.levenshtein("probe", "entry", max_edits).alias("n_edits")
+    )
     return first_row(measured.where(F.col("n_edits") >= 0), [key, "probe"], ["n_edits", *preferred])

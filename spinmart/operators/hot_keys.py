@@ -37,8 +37,12 @@ class HotKeys:
         sample = rows.select(*keys).sample(_SAMPLE_FRACTION, seed=0).select(F.xxhash64(*keys).alias("key_hash"))
         counts = dict(sample.rollup("key_hash").count().orderBy(F.desc("count")).take(2 * partitions + 1))
         rows_per_partition = counts.pop(None, 0) / partitions
-        loads = {key_hash: count / rows_per_partition for key_hash, count in counts.items()}
-        pieces = {key_hash: math.ceil(load * _PIECES_PER_PARTITION) for key_hash, load in loads.items() if load > 0.5}
+        # With no more pieces than sampled rows, the other side's copies stay few beside the join's result.
+        pieces = {
+            key_hash: min(math.ceil(count / rows_per_partition * _PIECES_PER_PARTITION), count)
+            for key_hash, count in counts.items()
+            if count > max(rows_per_partition / 2, 1)
+        }
         return cls(keys, pieces) if pieces else None
 
     def is_hot(self) -> Column:

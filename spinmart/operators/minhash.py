@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from spinmart.operators.basics import spread, stack
 from spinmart.operators.cooccurrence import tiled_pairs
 from spinmart.operators.joins import skew_join
-from spinmart.scratch import materialize
+from spinmart.scratch import materialize, write_scratch
 
 # What two unrelated sets are taken to have in common, through items that nearly every set holds.
 _CHANCE_SIMILARITY = 0.03
@@ -52,7 +52,7 @@ def _candidates(members: DataFrame, n_bands: int, band_length: int, threshold: f
         .groupBy("set_id", "size", "band")
         .agg(F.xxhash64("band", *minima).alias("bucket"))
     )
-    pairs = tiled_pairs(materialize(buckets.drop("band")), ["bucket"], ["size", "set_id"])
+    pairs = tiled_pairs(write_scratch(buckets.drop("band")), ["bucket"], ["size", "set_id"])
     return pairs.where(F.col("size_a") / F.col("size_b") >= threshold).drop("bucket").distinct()
 
 
@@ -72,7 +72,8 @@ def similar_sets(contents: DataFrame, threshold: float, min_size: int = 1, recal
     shared = skew_join(offered, larger, ["set_id_b", "item"], "left_semi")
     measured = shared.groupBy(*candidates.columns).agg(F.count("*").alias("n_shared"))
     jaccard = F.col("n_shared") / (F.col("size_a") + F.col("size_b") - F.col("n_shared"))
-    similar = measured.select("set_id_a", "set_id_b", "n_shared", jaccard.alias("jaccard")).where(F.col("jaccard") >= threshold)
+    scored = measured.select("set_id_a", "set_id_b", "n_shared", jaccard.alias("jaccard"))
+    similar = scored.where(F.col("jaccard") >= threshold)
 
     copied = owners.where(F.col("owner") != F.col("set_id")).select("set_id", "size").distinct()
     equal = copied.select("set_id", "set_id", "size", F.lit(1.0)).toDF(*similar.columns)

@@ -17,7 +17,7 @@ from spinmart.functions.geo import cartesian_metres, great_circle_metres
 from spinmart.operators.basics import spread
 from spinmart.operators.joins import skew_join
 from spinmart.operators.ranking import top_rows
-from spinmart.scratch import materialize
+from spinmart.scratch import materialize, write_scratch
 
 _POINT = ["latitude", "longitude"]
 _AXES = ["x", "y", "z"]
@@ -60,7 +60,7 @@ def nearest_places(places: DataFrame, limit: int, within_m: int) -> DataFrame:
     levels = F.explode(F.sequence(F.lit(0), F.lit(n_levels - 1)))
     gridded = materialize(sites).withColumn("level", levels).withColumn("cube", _cube(coarsest_side))
 
-    probes = materialize(_search_cubes(gridded, n_wanted, coarsest_side))
+    probes = write_scratch(_search_cubes(gridded, n_wanted, coarsest_side))
     others = gridded.select("cube", "id", *_POINT).toDF("cube", "neighbour_id", "other_latitude", "other_longitude")
     distance = F.round(great_circle_metres(*map(F.col, [*_POINT, "other_latitude", "other_longitude"]))).cast("int")
     in_reach = (
@@ -71,4 +71,5 @@ def nearest_places(places: DataFrame, limit: int, within_m: int) -> DataFrame:
     order = ["distance_m", "neighbour_id"]
     per_point = materialize(top_rows(in_reach, _POINT, order, n_wanted, "place"))
     neighbours = skew_join(places, per_point, _POINT).where(F.col("id") != F.col("neighbour_id"))
-    return top_rows(neighbours, ["id"], order, limit, "neighbour_rank").select("id", "neighbour_rank", "neighbour_id", "distance_m")
+    ranked = top_rows(neighbours, ["id"], order, limit, "neighbour_rank")
+    return ranked.select("id", "neighbour_rank", "neighbour_id", "distance_m")

@@ -113,9 +113,11 @@ def nearest(probes: DataFrame, candidates: DataFrame, keys: Sequence[str], *, wi
     points = both.groupBy(*keys, AT).agg(F.min("value").alias("value"), F.max("is_probe").alias("is_probe"))
     here = F.when(F.col("value").isNotNull(), F.struct(AT, "value"))
     around = look_along(points, keys, width=width, rows_like=both, below=last_before(here), above=first_after(here))
-    options = [
-        F.when(point.isNotNull(), F.struct(F.abs(point[AT] - F.col(AT)).alias("distance"), point["value"].alias("value")))
-        for point in (F.col("below"), here, F.col("above"))
-    ]
-    chosen = around.where("is_probe").select(*keys, AT, F.least(*options).alias("best"))
+
+    def option(point: Column) -> Column:
+        distance = F.abs(point[AT] - F.col(AT))
+        return F.when(point.isNotNull(), F.struct(distance.alias("distance"), point["value"].alias("value")))
+
+    best = F.least(option(F.col("below")), option(here), option(F.col("above")))
+    chosen = around.where("is_probe").select(*keys, AT, best.alias("best"))
     return chosen.where(F.col("best").isNotNull()).select(*keys, AT, "best.value", "best.distance")

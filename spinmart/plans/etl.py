@@ -40,7 +40,9 @@ def staging_phases(delivery: Delivery) -> list[Phase]:
     return [[Step(source.table, source.rows) for source in delivery]]
 
 
-def star_phases(warehouse: Warehouse, events: DataFrame | None = None, catalogue: DataFrame | None = None) -> list[Phase]:
+def star_phases(
+    warehouse: Warehouse, events: DataFrame | None = None, catalogue: DataFrame | None = None
+) -> list[Phase]:
     """The five star steps, fed by the warehouse's staging tables unless others are given."""
 
     def staged_events() -> DataFrame:
@@ -87,6 +89,11 @@ def run_phases(warehouse: Warehouse, phases: Sequence[Phase], run_id: str | None
     return run_id
 
 
+def load_source(warehouse: Warehouse, source: JsonSource, *, run_id: str | None = None, strict: bool = False) -> str:
+    """Append the valid records of the log or the catalogue to its staging table, and return the run's id."""
+    return run_phases(warehouse, [[Step(source.table, source.rows)]], run_id, strict)
+
+
 def load_staging(warehouse: Warehouse, delivery: Delivery, *, run_id: str | None = None, strict: bool = False) -> str:
     """Append a delivery to the two staging tables, and return the run's id."""
     return run_phases(warehouse, staging_phases(delivery), run_id, strict)

@@ -58,24 +58,22 @@ def checked_rows(table: Table, rows: DataFrame, *extra_columns: str) -> DataFram
     return require(rows, table.required_columns).select(*values, REJECTION, verdict, *extra_columns)
 
 
-def _next_id(warehouse: Warehouse, table: Table) -> int:
-    if not warehouse.batches(table.name):
-        return 0
-    greatest = warehouse.read(table.name).agg(F.max(table.identity)).first()[0]
+def next_id(table: Table, stored: DataFrame) -> int:
+    """The id after the greatest one in ``stored``, or 0 if there is none."""
+    greatest = stored.agg(F.max(table.identity)).first()[0]
     return 0 if greatest is None else greatest + 1
 
 
-def _arranged(warehouse: Warehouse, table: Table, rows: DataFrame, consecutive_ids: bool) -> DataFrame:
+def _arranged(table: Table, rows: DataFrame, first_id: int, consecutive_ids: bool) -> DataFrame:
     """Sort and number ``rows``. Rejected rows sort last, so that they leave no gap in the ids."""
     order = [IS_REJECTED, *map(F.asc_nulls_last, table.sort_by)]
     if not table.identity:
         return range_sorted(rows, order) if table.sort_by else rows
-    first = _next_id(warehouse, table)
     if consecutive_ids:
         order += [F.asc_nulls_last(field.name) for field in table.supplied_fields if field.name not in table.sort_by]
-        numbered = sorted_with_consecutive_ids(rows, order, table.identity, first).sortWithinPartitions(*order)
+        numbered = sorted_with_consecutive_ids(rows, order, table.identity, first_id).sortWithinPartitions(*order)
     else:
-        numbered = sorted_with_unique_ids(rows, order, table.identity, max(first, 0))
+        numbered = sorted_with_unique_ids(rows, order, table.identity, max(first_id, 0))
     return numbered.withColumn(table.identity, F.when(~F.col(IS_REJECTED), F.col(table.identity)))
 
 
@@ -87,6 +85,7 @@ def insert(
     batch_id: str | None = None,
     strict: bool = False,
     consecutive_ids: bool = False,
+    first_id: int | None = None,
 ) -> None:
     """Append ``rows`` to ``table``, which is created if need be. Columns are matched by name.
 
@@ -95,14 +94,18 @@ def insert(
     An insert whose ``batch_id`` is already committed does nothing.
 
     Generated ids are unique across inserts. With ``consecutive_ids`` they also follow the stored
-    ones without gaps, ascending with the rows' values, at the price of one more pass.
+    ones without gaps, ascending with the rows' values, at the price of one more pass. A caller that
+    knows the first free id passes it as ``first_id``, which saves reading the stored ones.
     """
     batch_id = batch_id or new_batch_id()
     warehouse.ensure(table.name, table.schema)
     if warehouse.has_batch(table.name, batch_id):
         return
-    arranged = _arranged(warehouse, table, checked_rows(table, rows), consecutive_ids)
-    with warehouse.pending(table.name, arranged.select(*table.columns, REJECTION, IS_REJECTED), [IS_REJECTED]) as folder:
+    if table.identity and first_id is None and warehouse.batches(table.name):
+        first_id = next_id(table, warehouse.read(table.name))
+    arranged = _arranged(table, checked_rows(table, rows), first_id or 0, consecutive_ids)
+    written = arranged.select(*table.columns, REJECTION, IS_REJECTED)
+    with warehouse.pending(table.name, written, [IS_REJECTED]) as folder:
         if (folder / REJECTED_FOLDER).exists():
             if strict:
                 raise RejectedRowError.citing(warehouse.spark, table, folder / REJECTED_FOLDER)

@@ -10,27 +10,23 @@ from pyspark.sql import functions as F
 from spinmart.operators.basics import stack
 from spinmart.plans import etl, incremental, star, strict, time_layout
 from spinmart.plans.inserts import insert
-from spinmart.schemas import (
-    ARTISTS,
-    SONGPLAY,
-    SONGS,
-    STAGING_EVENTS,
-    STAGING_SONGS,
-    STAGING_TABLES,
-    STAR_TABLES,
-    TIME,
-    USERS,
-    Table,
-)
+from spinmart.schemas import ARTISTS, SONGPLAY, SONGS, STAGING_TABLES, STAR_TABLES, TIME, USERS, Table
 from spinmart.scratch import checkpoint, new_folder
 from spinmart.sources.dataset import Dataset
 from spinmart.sources.files import covered_files
+from spinmart.sources.json_records import JsonSource
 from spinmart.sources.warehouse import Warehouse
 
 SOURCE_LOCATIONS = ("activity/", "activity/2021/01/2", "catalogue")
 REPORTING_MONTH = (datetime(2020, 9, 1), datetime(2020, 10, 1))
 
 
+def _loaded(spark: SparkSession, source: JsonSource) -> DataFrame:
+    warehouse = Warehouse.scratch(spark)
+    etl.load_source(warehouse, source)
+    return warehouse.read(source.table.name)
+
+
 def _inserted(spark: SparkSession, table: Table, rows: DataFrame) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     insert(warehouse, table, rows)
@@ -52,12 +48,12 @@ def scan_prefix(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_staging_events(spark: SparkSession, folder: str) -> DataFrame:
     """Load the raw request log into its staging table, through the path mapping."""
-    return _inserted(spark, STAGING_EVENTS, Dataset(spark, folder).raw_log().rows())
+    return _loaded(spark, Dataset(spark, folder).raw_log())
 
 
 def load_staging_songs(spark: SparkSession, folder: str) -> DataFrame:
     """Load the raw catalogue into its staging table, by key name."""
-    return _inserted(spark, STAGING_SONGS, Dataset(spark, folder).raw_catalogue().rows())
+    return _loaded(spark, Dataset(spark, folder).raw_catalogue())
 
 
 def load_staging(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spinmart.functions.calendar import day_of
-from spinmart.operators.basics import stack
+from spinmart.operators.basics import stack, sum_up
 from spinmart.plans.etl import star_phases
 from spinmart.plans.inserts import ACCEPTED_FOLDER, IS_REJECTED, RejectedRowError, checked_rows, insert
 from spinmart.sources.delivery import Delivery
@@ -35,7 +35,9 @@ _LOAD_OUTCOME = pa.schema(
 )
 
 
-def _load_clean_days(warehouse: Warehouse, source: JsonSource, run_id: str, skip: Set[date]) -> dict[date, tuple[int, int]]:
+def _load_clean_days(
+    warehouse: Warehouse, source: JsonSource, run_id: str, skip: Set[date]
+) -> dict[date, tuple[int, int]]:
     """Commit each delivery day that has no invalid record; return every day's record and invalid counts.
 
     All days are parsed and written in one pass. Each then commits alone, by the move of its folder.
@@ -113,9 +115,10 @@ def build_star_strictly(
             except RejectedRowError as error:
                 _log.warning("The star build stops. %s", error)
                 status = FAILED
-        offered = checked_rows(table, rows).agg(F.count("*").alias("n_offered"), F.count_if(IS_REJECTED).alias("n_violations"))
+        offered = checked_rows(table, rows).agg(
+            F.count("*").alias("n_offered"), F.count_if(IS_REJECTED).alias("n_violations")
+        )
         stored = warehouse.read(table.name).agg(F.count("*").alias("n_rows"))
         labels = {"step_no": F.lit(step_no), "table_name": F.lit(table.name), "status": F.lit(status)}
         reports.append(stack([offered, stored]).withColumns(labels))
-    counts = [F.max(name).alias(name) for name in ("n_offered", "n_violations", "n_rows")]
-    return stack(reports).groupBy("step_no", "table_name", "status").agg(*counts)
+    return sum_up(reports, ["step_no", "table_name", "status"], ["n_offered", "n_violations", "n_rows"])

@@ -57,7 +57,9 @@ def missing_required_values(events: DataFrame, catalogue: DataFrame) -> DataFram
 
     reports = [_null_report(SONGPLAY, matches, F.sum(F.col("n_plays") * F.col("n_records")), null_facts)]
     for table, rows in ((SONGS, star.song_rows(catalogue)), (ARTISTS, star.artist_rows(catalogue))):
-        reports.append(_null_report(table, rows, F.count("*"), {name: nulls_in(name) for name in table.required_columns}))
+        reports.append(
+            _null_report(table, rows, F.count("*"), {name: nulls_in(name) for name in table.required_columns})
+        )
     return stack(reports)
 
 
@@ -66,10 +68,16 @@ def orphans(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
 
     def unknown(key: str, dimension: DataFrame) -> DataFrame:
         used = facts.groupBy(key).agg(
-            F.count("*").alias("n_facts"), F.min("start_time").alias("first_seen"), F.max("start_time").alias("last_seen")
+            F.count("*").alias("n_facts"),
+            F.min("start_time").alias("first_seen"),
+            F.max("start_time").alias("last_seen"),
         )
         return used.join(dimension.select(key).distinct(), key, "left_anti").select(
-            F.lit(key).alias("column_name"), F.col(key).cast("string").alias("key_value"), "n_facts", "first_seen", "last_seen"
+            F.lit(key).alias("column_name"),
+            F.col(key).cast("string").alias("key_value"),
+            "n_facts",
+            "first_seen",
+            "last_seen",
         )
 
     return stack(unknown(key, dimension) for key, dimension in dimensions.items())
@@ -84,7 +92,9 @@ def profile(rows: DataFrame) -> DataFrame:
     def value_counts(name: str) -> DataFrame:
         n_bytes = F.octet_length(name) if rows.schema[name].dataType == TEXT else F.lit(None).cast("int")
         counts = rows.groupBy(name).agg(F.count("*").alias("n"))
-        return counts.select(F.lit(name).alias("column_name"), "n", present(name).alias("is_value"), n_bytes.alias("n_bytes"))
+        return counts.select(
+            F.lit(name).alias("column_name"), "n", present(name).alias("is_value"), n_bytes.alias("n_bytes")
+        )
 
     every_column = rows.sparkSession.range(0, 1, 1, 1).select(F.explode(F.lit(rows.columns)).alias("column_name"))
     profiles = stack([*map(value_counts, rows.columns), every_column]).groupBy("column_name").agg(

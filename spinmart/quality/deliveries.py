@@ -17,7 +17,9 @@ from spinmart.sources.json_records import JsonSource
 def load_errors(delivery: Delivery) -> DataFrame:
     """Every record that a load refuses, with its place, its first fault and its text."""
     columns = ["file_path", "line_no", "rejection.reason", "rejection.column_name", "body"]
-    return stack(rejected(source.rows()).select(F.lit(source.table.name).alias("table_name"), *columns) for source in delivery)
+    return stack(
+        rejected(source.rows()).select(F.lit(source.table.name).alias("table_name"), *columns) for source in delivery
+    )
 
 
 def _widths(source: JsonSource) -> DataFrame:
@@ -35,7 +37,9 @@ def _widths(source: JsonSource) -> DataFrame:
         )
         for field in fields
     ]
-    return lengths.agg(F.array(*summaries).alias("columns")).select(F.lit(source.table.name).alias("table_name"), F.inline("columns"))
+    return lengths.agg(F.array(*summaries).alias("columns")).select(
+        F.lit(source.table.name).alias("table_name"), F.inline("columns")
+    )
 
 
 def text_widths(delivery: Delivery) -> DataFrame:
@@ -51,7 +55,10 @@ def key_drift(source: JsonSource) -> DataFrame:
         F.substring_index(F.schema_of_variant("json_value"), "<", 1).alias("json_type"),
     )
     kinds = {"n_strings": "STRING", "n_numbers": "BIGINT|DECIMAL|DOUBLE", "n_nulls": "VOID"}
-    counts = [F.sum(F.when(F.col("json_type").rlike(types), F.col("count")).otherwise(0)).alias(name) for name, types in kinds.items()]
+    counts = [
+        F.sum(F.when(F.col("json_type").rlike(types), F.col("count")).otherwise(0)).alias(name)
+        for name, types in kinds.items()
+    ]
     is_mapped = F.col("json_key").isin(source.mapping.top_level_keys).alias("is_mapped")
     return typed.count().groupBy("delivery_day", "json_key", is_mapped).agg(F.sum("count").alias("n_records"), *counts)
 

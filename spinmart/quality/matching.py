@@ -97,4 +97,5 @@ def rematch_misspelt(events: DataFrame, catalogue: DataFrame, max_edits: int = 2
     )
     probes = missing.select("artist_name", F.col("song").alias("probe"))
     nearest = nearest_text(probes, materialize(titles), "artist_name", max_edits)
-    return nearest.withColumnsRenamed({"probe": "song", "entry_id": "song_id", "entry": "title"}).join(missing, SONG_NAME)
+    suggested = nearest.withColumnsRenamed({"probe": "song", "entry_id": "song_id", "entry": "title"})
+    return suggested.join(missing, SONG_NAME)

@@ -7,7 +7,8 @@ WITH repeated AS (
     GROUP BY artist_name, title
     HAVING count(*) > 1
 ), played AS (
-    SELECT *, (SELECT count(*) FROM ${filter_equals} WHERE artist_name = repeated.artist_name AND song = title) AS n_plays
+    SELECT *,
+           (SELECT count(*) FROM ${filter_equals} WHERE artist_name = repeated.artist_name AND song = title) AS n_plays
     FROM repeated
 )
 SELECT *, n_plays * (n_records - 1) AS surplus_rows FROM played

@@ -80,7 +80,9 @@ def cohort_retention(facts: DataFrame) -> DataFrame:
     active = visits.groupBy("cohort_month", "month").agg(F.count("*").alias("n_users"))
     # Everyone is active in their own first month, so a cohort's busiest month gives its size.
     size = F.max("n_users").over(Window.partitionBy("cohort_month"))
-    return active.select("cohort_month", months_since, size.alias("cohort_size"), "n_users", (F.col("n_users") / size).alias("retention"))
+    return active.select(
+        "cohort_month", months_since, size.alias("cohort_size"), "n_users", (F.col("n_users") / size).alias("retention")
+    )
 
 
 def _activity(facts: DataFrame) -> DataFrame:

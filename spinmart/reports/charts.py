@@ -67,8 +67,12 @@ def artist_listening_share(facts: DataFrame, catalogue: DataFrame) -> DataFrame:
         .groupBy("play_month", "user_id", "artist_id")
         .agg(F.count("*").alias("plays"), F.sum("duration").alias("seconds"))
     )
-    listeners = listening.groupBy("play_month", "user_id").agg(F.sum(F.col("seconds").cast("double")).alias("own_seconds"))
-    months = listeners.groupBy("play_month").agg(F.sum("own_seconds").alias("all_seconds"), F.count("*").alias("n_listeners"))
+    listeners = listening.groupBy("play_month", "user_id").agg(
+        F.sum(F.col("seconds").cast("double")).alias("own_seconds")
+    )
+    months = listeners.groupBy("play_month").agg(
+        F.sum("own_seconds").alias("all_seconds"), F.count("*").alias("n_listeners")
+    )
     artists = skew_join(listening, listeners, ["play_month", "user_id"]).groupBy("play_month", "artist_id").agg(
         F.sum("plays").alias("n_plays"),
         F.sum("seconds").alias("total_seconds"),

@@ -34,7 +34,9 @@ def artist_listeners(summaries: DataFrame) -> DataFrame:
     )
 
 
-def session_length_quantiles(events: DataFrame, percents: Sequence[int] = (50, 90, 99), rank_error: float = 0.0005) -> DataFrame:
+def session_length_quantiles(
+    events: DataFrame, percents: Sequence[int] = (50, 90, 99), rank_error: float = 0.0005
+) -> DataFrame:
     """Percentiles of session length in whole seconds, by the week in which sessions start."""
     sessions = events.where(present(*SESSION, "ts")).groupBy(*SESSION).agg(
         week_start(F.min("ts")).alias("week_start"), (F.max("ts") - F.min("ts")).cast("long").alias("seconds")
@@ -60,7 +62,9 @@ def heavy_songs(events: DataFrame, share: float = 0.002) -> DataFrame:
         .agg(F.count("*").alias("n_plays"), F.expr(f"approx_top_k_accumulate(name, {tracked})").alias("sketch"))
     )
     # Unlike a global aggregate, a constant group never has to merge no sketch at all, which Spark cannot.
-    merged = sketches.groupBy(F.lit("all")).agg(F.sum("n_plays").alias("total_plays"), F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"))
+    merged = sketches.groupBy(F.lit("all")).agg(
+        F.sum("n_plays").alias("total_plays"), F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch")
+    )
     leaders = merged.select("total_plays", F.inline(F.expr(f"approx_top_k_estimate(sketch, {reported})")))
     parts = F.split("item", ":", 2)
     artist_length, both = parts[0].cast("int"), parts[1]

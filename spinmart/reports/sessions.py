@@ -32,7 +32,9 @@ def attribute_anonymous(events: DataFrame, within: int = 30 * MINUTE) -> DataFra
     timed = events.withColumn(AT, epoch_micros("ts"))
     anonymous = timed.where(F.col("user_id").isNull()).select("session_id", "item_in_session", "ts", "page", AT)
     probes = anonymous.where(present("session_id", AT))
-    known = timed.where(present("user_id", "session_id", "ts")).select("session_id", AT, F.col("user_id").alias("value"))
+    known = timed.where(present("user_id", "session_id", "ts")).select(
+        "session_id", AT, F.col("user_id").alias("value")
+    )
     nearby = skew_join(known, probes.select("session_id").distinct(), ["session_id"], "left_semi")
     found = materialize(nearest(probes, nearby, ["session_id"]).where(F.col("distance") <= within))
     return skew_join(anonymous, found, ["session_id", AT], "left").select(
@@ -45,8 +47,9 @@ def skip_rates(events: DataFrame) -> DataFrame:
     plays = events.where(is_play() & present(*SESSION, "ts")).select(
         *SESSION, epoch_micros("ts").alias(AT), *SONG_NAME, F.col("length").cast("long")
     )
-    instants = look_along(plays.select(*SESSION, AT).distinct(), SESSION, rows_like=plays, next_at=first_after(F.col(AT)))
-    judged = skew_join(plays.where(present(*SONG_NAME) & (F.col("length") > 0)), instants.where(present("next_at")), [*SESSION, AT])
+    instants = plays.select(*SESSION, AT).distinct()
+    followed = look_along(instants, SESSION, rows_like=plays, next_at=first_after(F.col(AT))).where(present("next_at"))
+    judged = skew_join(plays.where(present(*SONG_NAME) & (F.col("length") > 0)), followed, [*SESSION, AT])
     # Lengths are whole seconds, so comparing whole seconds is exact, and it cannot overflow.
     skipped = slot_of(2 * (F.col("next_at") - F.col(AT)), SECOND) < F.col("length")
     counts = judged.groupBy(*SONG_NAME).agg(F.count("*").alias("n_judged"), F.count_if(skipped).alias("n_skipped"))

@@ -6,7 +6,8 @@ WITH hours AS (
     WHERE ts IS NOT NULL AND status IS NOT NULL
     GROUP BY hour_start
 )
-SELECT *, n_errors / n_requests AS error_rate, sum(n_errors) OVER earlier / sum(n_requests) OVER earlier AS baseline_rate,
+SELECT *, n_errors / n_requests AS error_rate,
+       sum(n_errors) OVER earlier / sum(n_requests) OVER earlier AS baseline_rate,
        (n_errors >= 5 AND n_errors * sum(n_requests) OVER earlier > 3 * n_requests * sum(n_errors) OVER earlier)
        IS TRUE AS is_spike
 FROM hours

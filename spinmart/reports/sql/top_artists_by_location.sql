@@ -8,7 +8,8 @@ WITH names AS (
     GROUP BY location, artist_id
 )
 SELECT location,
-       (row_number() OVER (PARTITION BY location ORDER BY n_users DESC, n_plays DESC, artist_id))::INTEGER AS artist_rank,
+       (row_number() OVER (PARTITION BY location ORDER BY n_users DESC, n_plays DESC, artist_id))::INTEGER
+           AS artist_rank,
        artist_id, artist_name, n_users, n_plays
 FROM counts LEFT JOIN names USING (artist_id)
 QUALIFY artist_rank <= 5

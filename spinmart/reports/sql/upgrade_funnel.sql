@@ -5,10 +5,12 @@ WITH entrants AS (
     WHERE page = 'Plans' AND user_id IS NOT NULL AND ts IS NOT NULL
     GROUP BY user_id
 ), checkouts AS (
-    SELECT *, (SELECT min(ts) FROM staging_events WHERE user_id = entrant AND page = 'Checkout' AND ts >= entered) AS paid
+    SELECT *,
+           (SELECT min(ts) FROM staging_events WHERE user_id = entrant AND page = 'Checkout' AND ts >= entered) AS paid
     FROM entrants
 ), upgrades AS (
-    SELECT *, (SELECT min(ts) FROM staging_events WHERE user_id = entrant AND page = 'Upgraded' AND ts >= paid) AS upgraded
+    SELECT *,
+           (SELECT min(ts) FROM staging_events WHERE user_id = entrant AND page = 'Upgraded' AND ts >= paid) AS upgraded
     FROM checkouts
 )
 SELECT date_trunc('week', entered)::DATE AS week_start, count(*) AS n_entered,

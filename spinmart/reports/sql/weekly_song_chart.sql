@@ -9,5 +9,6 @@ WITH chart AS (
 )
 SELECT week_start, chart_rank, song_id, title, n_plays, n_users, previous_rank
 FROM chart
-LEFT JOIN (SELECT week_start + 7 AS week_start, song_id, chart_rank AS previous_rank FROM chart) USING (week_start, song_id)
+LEFT JOIN (SELECT week_start + 7 AS week_start, song_id, chart_rank AS previous_rank FROM chart)
+    USING (week_start, song_id)
 LEFT JOIN (SELECT song_id, min(title) AS title FROM staging_songs GROUP BY song_id) USING (song_id)

@@ -7,8 +7,17 @@ from pyspark.sql import functions as F
 
 from spinmart.functions.calendar import WEEK, duration, epoch_micros, week_start
 from spinmart.functions.nulls import nulls_last, present
-from spinmart.functions.requests import CHECKOUT, CLOSE_ACCOUNT, DOWNGRADED, PLANS, SONG_NAME, UPGRADED, is_play, on_page
-from spinmart.operators.basics import stack
+from spinmart.functions.requests import (
+    CHECKOUT,
+    CLOSE_ACCOUNT,
+    DOWNGRADED,
+    PLANS,
+    SONG_NAME,
+    UPGRADED,
+    is_play,
+    on_page,
+)
+from spinmart.operators.basics import stack, sum_up
 from spinmart.operators.joins import skew_join
 from spinmart.operators.timeline import AT, last_before, look_along, total_before
 from spinmart.scratch import materialize
@@ -22,17 +31,20 @@ def upgrade_funnel(events: DataFrame, within: int = WEEK) -> DataFrame:
 
     def advance(users: DataFrame, page: str) -> DataFrame:
         in_time = F.col("ts").between(F.col("reached"), F.col("entered") + duration(within))
-        return skew_join(views(page), users, ["user_id"]).where(in_time).groupBy("user_id", "entered").agg(F.min("ts").alias("reached"))
+        return (
+            skew_join(views(page), users, ["user_id"])
+            .where(in_time)
+            .groupBy("user_id", "entered")
+            .agg(F.min("ts").alias("reached"))
+        )
 
-    entered = materialize(views(PLANS).groupBy("user_id").agg(F.min("ts").alias("entered"), F.min("ts").alias("reached")))
+    first_views = views(PLANS).groupBy("user_id").agg(F.min("ts").alias("entered"))
+    entered = materialize(first_views).withColumn("reached", F.col("entered"))
     checked_out = materialize(advance(entered, CHECKOUT))
     stages = {"n_entered": entered, "n_checked_out": checked_out, "n_upgraded": advance(checked_out, UPGRADED)}
-    return (
-        stack(users.select("entered", F.lit(1).alias(name)) for name, users in stages.items())
-        .groupBy(week_start("entered").alias("week_start"))
-        .agg(*[F.count(name).alias(name) for name in stages])
-        .withColumn("conversion", F.col("n_upgraded") / F.col("n_entered"))
-    )
+    week = week_start("entered").alias("week_start")
+    weeks = sum_up([users.select(week, F.lit(1).alias(name)) for name, users in stages.items()], ["week_start"], stages)
+    return weeks.withColumn("conversion", F.col("n_upgraded") / F.col("n_entered"))
 
 
 def listening_before_plan_changes(events: DataFrame, recent: int = WEEK) -> DataFrame:
@@ -42,9 +54,13 @@ def listening_before_plan_changes(events: DataFrame, recent: int = WEEK) -> Data
     recent plays are the difference between the running play counts at those marks.
     """
     timed = events.where(present("user_id", "ts"))
-    changes = materialize(timed.where(on_page(UPGRADED, DOWNGRADED, CLOSE_ACCOUNT)).select("user_id", "ts", "page").distinct())
+    changes = materialize(
+        timed.where(on_page(UPGRADED, DOWNGRADED, CLOSE_ACCOUNT)).select("user_id", "ts", "page").distinct()
+    )
     marks = changes.select(
-        "user_id", F.struct("ts", "page").alias("change"), F.explode(F.array(epoch_micros("ts") - recent, epoch_micros("ts"))).alias(AT)
+        "user_id",
+        F.struct("ts", "page").alias("change"),
+        F.explode(F.array(epoch_micros("ts") - recent, epoch_micros("ts"))).alias(AT),
     )
     plays = timed.where(is_play()).select("user_id", "ts", *SONG_NAME)
     plays = skew_join(plays, changes.select("user_id").distinct(), ["user_id"], "left_semi").select(
@@ -54,7 +70,13 @@ def listening_before_plan_changes(events: DataFrame, recent: int = WEEK) -> Data
     instants = stack([plays, marks]).groupBy("user_id", AT).agg(
         F.count("play").alias("n_plays"), F.min("play").alias("play"), F.collect_list("change").alias("changes")
     )
-    seen = look_along(instants, ["user_id"], rows_like=timed, n_before=total_before(F.col("n_plays")), last_play=last_before(F.col("play")))
+    seen = look_along(
+        instants,
+        ["user_id"],
+        rows_like=timed,
+        n_before=total_before(F.col("n_plays")),
+        last_play=last_before(F.col("play")),
+    )
     last_play = F.max_by("last_play", AT)
     return seen.select("*", F.inline("changes")).groupBy("user_id", "ts", "page").agg(
         last_play["ts"].alias("played_at"),

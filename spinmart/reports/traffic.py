@@ -27,7 +27,9 @@ def _running_plays(events: DataFrame, *columns: str) -> DataFrame:
 
 def _point(at: Column, change: Column | int = 0, started: Column | int = 0) -> Column:
     """An instant at which the load changes by ``change`` and ``started`` plays begin."""
-    return F.struct(at.alias(AT), F.lit(change).cast("long").alias("change"), F.lit(started).cast("long").alias("n_started"))
+    return F.struct(
+        at.alias(AT), F.lit(change).cast("long").alias("change"), F.lit(started).cast("long").alias("n_started")
+    )
 
 
 def _load_at_starts(rows: DataFrame, keys: list[str], points: list[Column]) -> DataFrame:
@@ -50,7 +52,9 @@ def peak_concurrent_plays(events: DataFrame) -> DataFrame:
         F.max("load").alias("peak_plays"),
         from_epoch_micros(F.min(F.struct(-F.col("load"), AT))[AT]).alias("peak_at"),
     )
-    return hours.select(from_epoch_micros(F.col("hour") * HOUR).alias("hour_start"), "n_started", "peak_plays", "peak_at")
+    return hours.select(
+        from_epoch_micros(F.col("hour") * HOUR).alias("hour_start"), "n_started", "peak_plays", "peak_at"
+    )
 
 
 def overlapping_plays(events: DataFrame) -> DataFrame:
@@ -74,7 +78,9 @@ def overlapping_plays(events: DataFrame) -> DataFrame:
         .groupBy("user_id")
         .agg(F.sum("n_started").alias("n_clashing"), from_epoch_micros(F.min(AT)).alias("first_clash"))
     )
-    totals = reached.groupBy("user_id").agg(F.sum("plays").alias("n_plays"), F.count_distinct("location").alias("n_locations"))
+    totals = reached.groupBy("user_id").agg(
+        F.sum("plays").alias("n_plays"), F.count_distinct("location").alias("n_locations")
+    )
     return totals.join(clashes, "user_id")
 
 
@@ -88,7 +94,8 @@ def error_spike_hours(events: DataFrame, baseline_hours: int = 168, factor: int
     # This window has no partitions, but it sees only one row per hour.
     before = Window.orderBy(slot_of(epoch_micros("hour_start"), HOUR)).rangeBetween(-baseline_hours, -1)
     errors_before, requests_before = (F.sum(name).over(before) for name in ("n_errors", "n_requests"))
-    exceeds = F.col("n_errors") * requests_before.cast("decimal(38,0)") > F.col("n_requests") * errors_before.cast("decimal(38,0)") * factor
+    errors, requests = (F.col(name).cast("decimal(38,0)") for name in ("n_errors", "n_requests"))
+    exceeds = errors * requests_before > factor * requests * errors_before
     return hours.withColumns(
         {
             "error_rate": F.col("n_errors") / F.col("n_requests"),

@@ -8,6 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from spinmart.sizes import fits_broadcast
+from spinmart.sources.filesystem import StoragePath
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -36,14 +37,18 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, in such a way that later plans have a usable estimate of their size.
-
-    A checkpoint inherits the estimate of the plan before it, so it serves only if that is already small.
-    """
-    if fits_broadcast(rows):
-        return checkpoint(rows)
+def write_scratch(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into Parquet files, which tell later plans their true size."""
     spark = rows.sparkSession
     folder = new_folder(spark, "rows")
     rows.write.parquet(folder)
+    StoragePath(spark, folder).remove_at_exit()
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, in such a way that later plans have a usable estimate of their size.
+
+    A checkpoint is quicker but inherits the estimate of the plan before it, so it serves only if that is small.
+    """
+    return checkpoint(rows) if fits_broadcast(rows) else write_scratch(rows)

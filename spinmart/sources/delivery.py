@@ -36,4 +36,5 @@ def delivery_at(
     catalogue_framing: Framing = Framing.WHOLE_FILE,
 ) -> Delivery:
     """Both sources, as JSON files in nested folders."""
-    return Delivery(log_at(spark, log_location, mapping_file), catalogue_at(spark, catalogue_location, catalogue_framing))
+    log = log_at(spark, log_location, mapping_file)
+    return Delivery(log, catalogue_at(spark, catalogue_location, catalogue_framing))

@@ -22,6 +22,10 @@ class StoragePath:
     def __truediv__(self, name: str) -> StoragePath:
         return StoragePath(self._spark, f"{self._text}/{name}")
 
+    def uri(self) -> str:
+        """The absolute path, with its file system."""
+        return self._files.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
@@ -41,8 +45,13 @@ class StoragePath:
             raise OSError(f"Could not move {self} to {target}")
 
     def remove(self) -> None:
+        """Discard a working folder. Only for one that this run made under a name of its own."""
         self._files.delete(self._path, True)
 
+    def remove_at_exit(self) -> None:
+        """Like ``remove``, but when the application ends."""
+        self._files.deleteOnExit(self._path)
+
     def read_text(self) -> str:
         with closing(self._files.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode("utf-8")

@@ -13,6 +13,7 @@ import re
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,13 +47,29 @@ def _quoted(text: object) -> str:
     return "'" + re.sub(r"['\\]", r"\\\g<0>", str(text)) + "'"
 
 
+class _Definition(NamedTuple):
+    """What it takes to register a table. It is kept in the table's folder, and marks that as a table."""
+
+    schema: StructType
+    partition_by: list[str]
+
+    def to_json(self) -> str:
+        return json.dumps({"schema": self.schema.jsonValue(), "partition_by": self.partition_by})
+
+    @classmethod
+    def from_json(cls, text: str) -> _Definition:
+        content = json.loads(text)
+        return cls(StructType.fromJson(content["schema"]), content["partition_by"])
+
+
 class Warehouse:
     """The database ``database``, which is created if need be, in ``location`` or Spark's default place."""
 
     def __init__(self, spark: SparkSession, database: str, location: str | None = None):
         self.spark = spark
         self.database = _checked(database)
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`" + (f" LOCATION {_quoted(location)}" if location else ""))
+        place = f"LOCATION {_quoted(StoragePath(spark, location).uri())}" if location else ""
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` {place}")
         self.root = StoragePath(spark, spark.catalog.getDatabase(database).locationUri)
         stored = [name for name in self.root.names() if (self.root / name / _DEFINITION_FILE).exists()]
         self._attach([name for name in stored if not self.exists(name)])
@@ -79,14 +96,16 @@ class Warehouse:
 
     def create(self, name: str, schema: StructType, partition_by: Sequence[str] = ()) -> None:
         """Create an empty table. It is an error if the table exists."""
-        self._register(name, schema, partition_by)
-        definition = {"schema": schema.jsonValue(), "partition_by": list(partition_by)}
-        (self._folder(name) / _DEFINITION_FILE).write_text(json.dumps(definition))
+        definition = _Definition(schema.toNullable(), list(partition_by))
+        self._register(name, definition)
+        (self._folder(name) / _DEFINITION_FILE).write_text(definition.to_json())
 
     def ensure(self, name: str, schema: StructType, partition_by: Sequence[str] = ()) -> None:
-        """Create an empty table unless it exists."""
+        """Create an empty table, or check that the existing one is laid out for such writes."""
         if not self.exists(name):
             self.create(name, schema, partition_by)
+        elif self._definition(name).partition_by != list(partition_by):
+            raise ValueError(f"The table {name} is not partitioned by {list(partition_by)}")
 
     def drop(self, name: str) -> None:
         """Drop a table with its data, if it exists."""
@@ -102,7 +121,7 @@ class Warehouse:
 
     def read_batch(self, name: str, batch_id: str) -> DataFrame:
         """The rows that one append stored."""
-        return self.spark.read.schema(self.read(name).schema).parquet(str(self._batch_folder(name, batch_id)))
+        return self.spark.read.schema(self._definition(name).schema).parquet(str(self._batch_folder(name, batch_id)))
 
     def read_except_batch(self, name: str, batch_id: str) -> DataFrame:
         """The rows that all other appends stored."""
@@ -132,7 +151,7 @@ class Warehouse:
         batch_id = batch_id or new_batch_id()
         self.ensure(name, rows.schema)
         if not self.has_batch(name, batch_id):
-            with self.pending(name, rows.to(self.read(name).schema)) as folder:
+            with self.pending(name, rows.to(self._definition(name).schema)) as folder:
                 self.commit(name, batch_id, folder)
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
@@ -182,8 +201,14 @@ class Warehouse:
     def _rename(self, name: str, new_name: str) -> None:
         self.spark.sql(f"ALTER TABLE {self.qualified(name)} RENAME TO {self.qualified(new_name)}")
 
-    def _register(self, name: str, schema: StructType, partition_by: Sequence[str]) -> None:
-        table, schema = self.qualified(name), schema.toNullable()
+    def _definition(self, name: str) -> _Definition:
+        file = self._folder(name) / _DEFINITION_FILE
+        if not file.exists():
+            raise ValueError(f"The table {name} was not created by a Warehouse, and would not show appended batches")
+        return _Definition.from_json(file.read_text())
+
+    def _register(self, name: str, definition: _Definition) -> None:
+        table, (schema, partition_by) = self.qualified(name), definition
         if partition_by:
             self.spark.sql(
                 f"CREATE TABLE {table} ({schema.toDDL()}) USING parquet "
@@ -211,10 +236,10 @@ class Warehouse:
         self.spark.sql(f"ALTER DATABASE `{self.database}` SET LOCATION {_quoted(elsewhere)}")
         try:
             for name in names:
-                definition = json.loads((self._folder(name) / _DEFINITION_FILE).read_text())
-                self._register(name, StructType.fromJson(definition["schema"]), definition["partition_by"])
+                definition = self._definition(name)
+                self._register(name, definition)
                 self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION {_quoted(self._folder(name))}")
-                if definition["partition_by"]:
+                if definition.partition_by:
                     self.spark.catalog.recoverPartitions(self.qualified(name))
         finally:
             self.spark.sql(f"ALTER DATABASE `{self.database}` SET LOCATION {_quoted(self.root)}")

@@ -31,11 +31,20 @@ def _new_pairs(seen: DataFrame, batch_id: str) -> DataFrame:
     slot = slot_of(epoch_micros("ts"), _LONGEST_DELAY)
     is_new = F.col("batch_id") == batch_id
     plays = seen.where(is_play()).select(
-        *SESSION, *SONG_NAME, slot.alias("slot"), F.col("ts").alias("played_at"), F.col("count").alias("n_plays"), is_new.alias("new_play")
+        *SESSION,
+        *SONG_NAME,
+        slot.alias("slot"),
+        F.col("ts").alias("played_at"),
+        F.col("count").alias("n_plays"),
+        is_new.alias("new_play"),
     )
     # A like's plays began in its own slot of time or the one before, so a long session is never paired with itself.
     likes = seen.where(on_page(LIKE)).select(
-        *SESSION, F.explode(F.array(slot - 1, slot)).alias("slot"), F.col("ts").alias("liked_at"), F.col("count").alias("n_likes"), is_new.alias("new_like")
+        *SESSION,
+        F.explode(F.array(slot - 1, slot)).alias("slot"),
+        F.col("ts").alias("liked_at"),
+        F.col("count").alias("n_likes"),
+        is_new.alias("new_like"),
     )
     in_time = (F.col("liked_at") - F.col("played_at")).between(duration(0), duration(_LONGEST_DELAY))
     pairs = skew_join(plays, likes, [*SESSION, "slot"]).where(in_time & (F.col("new_play") | F.col("new_like")))
@@ -43,15 +52,17 @@ def _new_pairs(seen: DataFrame, batch_id: str) -> DataFrame:
 
 
 def pair_likes_with_plays(plays: DataFrame, likes: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Append to ``liked_plays`` each play and like of one session at most five minutes later, whichever arrives first."""
+    """Append each play with each like up to five minutes later to ``liked_plays``, whichever arrives first."""
 
     def store(requests: DataFrame, batch_id: str) -> None:
-        counted = requests.groupBy(*requests.columns).count().withColumns({"day": day_of("ts"), "batch_id": F.lit(batch_id)})
-        warehouse.append(PLAYS_AND_LIKES, counted.sortWithinPartitions("day"), batch_id)
+        counted = requests.groupBy(*requests.columns).count()
+        dated = counted.withColumns({"day": day_of("ts"), "batch_id": F.lit(batch_id)})
+        warehouse.append(PLAYS_AND_LIKES, dated.sortWithinPartitions("day"), batch_id)
         reach = F.array(*[day_of(F.col("ts") + duration(side * _LONGEST_DELAY)) for side in (-1, 1)])
         days = warehouse.read_batch(PLAYS_AND_LIKES, batch_id).select(F.explode(reach).alias("day"))
         pairs = checkpoint(_new_pairs(warehouse.read(PLAYS_AND_LIKES).where(on_days_of(days, "day")), batch_id))
-        warehouse.append(LIKED_PLAYS, expand_range(pairs, "copy", F.lit(1), F.col("n_copies")).select(*_PAIR_COLUMNS), batch_id)
+        copies = expand_range(pairs, "copy", F.lit(1), F.col("n_copies"))
+        warehouse.append(LIKED_PLAYS, copies.select(*_PAIR_COLUMNS), batch_id)
 
     sides = stack(
         [

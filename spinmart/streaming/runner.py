@@ -14,13 +14,17 @@ from spinmart.sources.filesystem import StoragePath
 
 # State that is never evicted outgrows the heap, so it is kept on disk and checkpointed by its changes.
 _STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
-def each_batch(stream: DataFrame, store: Callable[[DataFrame, str], None], output_mode: str = "append") -> DataStreamWriter:
+def each_batch(
+    stream: DataFrame, store: Callable[[DataFrame, str], None], output_mode: str = "append"
+) -> DataStreamWriter:
     """A writer that calls ``store`` with each batch's rows and a batch id for the warehouse.
 
     The id is the same when a batch is run again, and differs between checkpoints, which all count from 0.
@@ -33,7 +37,9 @@ def each_batch(stream: DataFrame, store: Callable[[DataFrame, str], None], outpu
     return stream.writeStream.outputMode(output_mode).foreachBatch(store_under_id)
 
 
-def start(spark: SparkSession, writer: DataStreamWriter, checkpoint_folder: str, partitions: int | None = None) -> StreamingQuery:
+def start(
+    spark: SparkSession, writer: DataStreamWriter, checkpoint_folder: str, partitions: int | None = None
+) -> StreamingQuery:
     """Start a job, or resume it from its checkpoint. Its first start fixes the ``partitions`` of its state."""
     settings = {key: spark.conf.get(key, None) or value for key, value in _STATE_SETTINGS.items()}
     if partitions:

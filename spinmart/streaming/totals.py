@@ -49,11 +49,15 @@ def hourly_plays(events: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
 
     def totals(per_user: DataFrame) -> DataFrame:
         return per_user.groupBy("hour_start", "level").agg(
-            F.sum("plays").alias("n_plays"), F.count_distinct("user_id").alias("n_users"), F.sum("seconds").alias("total_seconds")
+            F.sum("plays").alias("n_plays"),
+            F.count_distinct("user_id").alias("n_users"),
+            F.sum("seconds").alias("total_seconds"),
         )
 
     def store(rows: DataFrame, batch_id: str) -> None:
-        per_user = rows.groupBy("hour_start", "level", "user_id").agg(F.sum("plays").alias("plays"), F.sum("seconds").alias("seconds"))
+        per_user = rows.groupBy("hour_start", "level", "user_id").agg(
+            F.sum("plays").alias("plays"), F.sum("seconds").alias("seconds")
+        )
         dated = per_user.withColumn("day", day_of("hour_start")).sortWithinPartitions("day")
         warehouse.append(HOURLY_USER_PLAYS, dated, batch_id)
         added = warehouse.read_batch(HOURLY_USER_PLAYS, batch_id)
@@ -73,13 +77,19 @@ def hourly_plays(events: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     return each_batch(plays, store)
 
 
-def trending_songs(events: DataFrame, warehouse: Warehouse, places: int = 10, forget_after: str | None = None) -> DataStreamWriter:
+def trending_songs(
+    events: DataFrame, warehouse: Warehouse, places: int = 10, forget_after: str | None = None
+) -> DataStreamWriter:
     """Keep the most played songs of every 24-hour window, in steps of six hours, in ``trending_songs``.
 
     Counts only grow, so a window's new chart lies among its old chart and the songs just played.
     ``forget_after``, such as "14 days", bounds the state at the price of ignoring plays that are later still.
     """
-    plays = named_plays(events).where(present("ts")).select(*SONG_NAME, F.timestamp_micros(epoch_micros("ts")).alias("played"))
+    plays = (
+        named_plays(events)
+        .where(present("ts"))
+        .select(*SONG_NAME, F.timestamp_micros(epoch_micros("ts")).alias("played"))
+    )
     if forget_after:
         plays = plays.withWatermark("played", forget_after)
     counts = (
@@ -94,7 +104,8 @@ def trending_songs(events: DataFrame, warehouse: Warehouse, places: int = 10, fo
 
     def store(changed: DataFrame, _: str) -> None:
         contenders = chart(changed).unionByName(warehouse.read(TRENDING_SONGS))
-        warehouse.replace(TRENDING_SONGS, chart(contenders.groupBy("window_start", *SONG_NAME).agg(F.max("n_plays").alias("n_plays"))))
+        latest = contenders.groupBy("window_start", *SONG_NAME).agg(F.max("n_plays").alias("n_plays"))
+        warehouse.replace(TRENDING_SONGS, chart(latest))
 
     warehouse.ensure(TRENDING_SONGS, chart(counts).schema)
     return each_batch(counts, store, "update")

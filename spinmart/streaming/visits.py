@@ -74,13 +74,17 @@ def track_visits(events: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
 
     def store(requests: DataFrame, batch_id: str) -> None:
         if not warehouse.has_batch(VISIT_CHANGES, batch_id):
-            warehouse.append(VISIT_CHANGES, _changes(warehouse.read(VISITS), requests).sortWithinPartitions("end_week"), batch_id)
-        touched = warehouse.read(VISIT_CHANGES).where(on_days_of(warehouse.read_batch(VISIT_CHANGES, batch_id), "end_week"))
+            changes = _changes(warehouse.read(VISITS), requests)
+            warehouse.append(VISIT_CHANGES, changes.sortWithinPartitions("end_week"), batch_id)
+        in_touched_week = on_days_of(warehouse.read_batch(VISIT_CHANGES, batch_id), "end_week")
+        touched = warehouse.read(VISIT_CHANGES).where(in_touched_week)
         warehouse.write_partitions(VISITS, _netted(touched), ["end_week"], overwrite=True)
         emptied = touched.groupBy("end_week").agg(F.sum("change").alias("n_visits")).where(F.col("n_visits") == 0)
         for week, _ in emptied.collect():
             warehouse.drop_partition(VISITS, "end_week", week)
 
-    requests = events.where(present("user_id", "ts")).select("user_id", "ts", F.coalesce(is_play(), F.lit(False)).alias("is_play"))
+    requests = events.where(present("user_id", "ts")).select(
+        "user_id", "ts", F.coalesce(is_play(), F.lit(False)).alias("is_play")
+    )
     warehouse.ensure(VISITS, _with_week(_pieces(requests)).schema, ["end_week"])
     return each_batch(requests, store)

@@ -39,7 +39,7 @@ ROW_COUNTS = {"staging_events": 8, "staging_songs": 5, "songplay": 5, "users": 5
 
 
 def write_delivery(folder: Path, more_log=(), more_songs=()) -> tuple[str, str, str]:
-    """Write the delivery to nested folders; return the log's location, its mapping file and the catalogue's location."""
+    """Write the delivery to nested folders; return the locations of log, mapping and catalogue."""
     write_file(folder / "log/2018/11/a.json", *LOG[:4], "\t")
     write_file(folder / "log/2021/b.json", *LOG[4:], *more_log)
     for number, song in enumerate([*CATALOGUE, *more_songs]):

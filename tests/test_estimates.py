@@ -23,14 +23,16 @@ def test_a_listener_sketch_stays_small_and_counts_a_user_once(spark):
     )
     summaries = estimates.daily_artist_summaries(facts)
     assert summaries.agg(F.max(F.length("listener_sketch"))).first()[0] < 9000
-    assert [row.listeners for row in estimates.artist_listeners(summaries).collect()] == [pytest.approx(200_000, rel=0.04)] * 2
+    in_january, for_all_time = tuples(estimates.artist_listeners(summaries).select("listeners"))
+    assert in_january == for_all_time == pytest.approx((200_000,), rel=0.04)
 
 
 def test_session_length_quantiles_are_close_in_rank(spark, any_folder):
     lengths = run_sql(
         any_folder,
         """SELECT week, list(seconds) FROM (
-               SELECT date_trunc('week', min(ts))::DATE AS week, (epoch_us(max(ts)) - epoch_us(min(ts))) // 1000000 AS seconds
+               SELECT date_trunc('week', min(ts))::DATE AS week,
+                      (epoch_us(max(ts)) - epoch_us(min(ts))) // 1000000 AS seconds
                FROM staging_events WHERE ts IS NOT NULL AND user_id IS NOT NULL AND session_id IS NOT NULL
                GROUP BY user_id, session_id
            ) GROUP BY week""",
@@ -54,13 +56,20 @@ def assert_heavy_songs(found, counts):
 
 
 def test_heavy_songs_are_found(spark, any_folder):
-    counts = run_sql(any_folder, "SELECT artist_name, song, count(*) FROM staging_events WHERE page = 'NextSong' GROUP BY ALL")
+    counts = run_sql(
+        any_folder, "SELECT artist_name, song, count(*) FROM staging_events WHERE page = 'NextSong' GROUP BY ALL"
+    )
     named = {row[:2]: row[2] for row in tuples(counts) if None not in row}
     assert_heavy_songs(queries.approx_heavy_join_keys(spark, any_folder), named)
 
 
 def test_heavy_songs_survive_a_flood_of_rare_ones(spark):
-    song = F.when(F.col("id") < 610, -1).when(F.col("id") % 490 == 0, -2).when(F.col("id") % 1100 == 1, -3).otherwise(F.col("id"))
+    song = (
+        F.when(F.col("id") < 610, -1)
+        .when(F.col("id") % 490 == 0, -2)
+        .when(F.col("id") % 1100 == 1, -3)
+        .otherwise(F.col("id"))
+    )
     events = spark.range(0, 300_000, numPartitions=3).select(
         F.lit("NextSong").alias("page"), F.lit("1:é").alias("artist_name"), song.cast("string").alias("song")
     )

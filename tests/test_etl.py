@@ -78,8 +78,12 @@ def test_tables_are_described_from_the_catalog(spark, small_folder):
     assert ("artists", 4, "latitude", "decimal(7,4)", False, 0) in described
 
     data = Dataset(spark, small_folder)
-    for step, name, rows in ((steps.create_table, "staging_songs", data.catalogue), (steps.drop_table, "users", data.users)):
-        assert tuples(step(spark, small_folder).select("table_name", "n_rows")) == [(name, rows.count())] * len(rows.columns)
+    for step, name, rows in (
+        (steps.create_table, "staging_songs", data.catalogue),
+        (steps.drop_table, "users", data.users),
+    ):
+        described = step(spark, small_folder).select("table_name", "n_rows")
+        assert tuples(described) == [(name, rows.count())] * len(rows.columns)
 
 
 # The broken line below is made up for the test.
@@ -113,7 +117,9 @@ def test_a_strict_build_reports_every_step(warehouse, deliver):
 
 
 @pytest.mark.parametrize("cut_off_in", ["staging_events", "songplay", "time"])
-def test_a_run_cut_off_before_a_commit_resumes_without_loss_or_doubles(spark, warehouse, deliver, monkeypatch, cut_off_in):
+def test_a_run_cut_off_before_a_commit_resumes_without_loss_or_doubles(
+    spark, warehouse, deliver, monkeypatch, cut_off_in
+):
     delivery = deliver(more_log=[{"status": "none"}, ANONYMOUS_PLAY])
     commit = warehouse.commit
 
@@ -148,7 +154,9 @@ def test_stored_and_rejected_songs_add_up(spark, warehouse, awkward_folder):
 
 
 @pytest.mark.parametrize("consecutive_ids", [False, True])
-def test_facts_are_stored_in_time_order_under_unique_ids(spark, warehouse, tmp_path, small_folder, many_files, consecutive_ids):
+def test_facts_are_stored_in_time_order_under_unique_ids(
+    spark, warehouse, tmp_path, small_folder, many_files, consecutive_ids
+):
     facts = Dataset(spark, small_folder).facts
     insert(warehouse, SONGPLAY, facts, consecutive_ids=consecutive_ids)
     assert_stored_in_order(tmp_path, "start_time")

@@ -31,7 +31,9 @@ def solved_pagerank(nodes, edges):
     for src, dst, weight in edges:
         flow[place[dst], place[src]] += weight
     flow[:, flow.sum(axis=0) == 0] = 1
-    scores = np.linalg.solve(np.eye(len(nodes)) - 0.85 * flow / flow.sum(axis=0), np.full(len(nodes), 0.15 / len(nodes)))
+    scores = np.linalg.solve(
+        np.eye(len(nodes)) - 0.85 * flow / flow.sum(axis=0), np.full(len(nodes), 0.15 / len(nodes))
+    )
     return pytest.approx(dict(zip(nodes, scores)), rel=1e-3)
 
 

@@ -32,12 +32,16 @@ def area_under_curve(scores: pd.Series, happened: pd.Series) -> float:
 
 def test_recommendations_beat_the_most_popular_songs(spark, large_folder):
     heard, later = (
-        songs_by_user(run_sql(large_folder, f"SELECT user_id, song_id FROM past_songplay WHERE start_time {side} '2020-09-01'"))
+        songs_by_user(
+            run_sql(large_folder, f"SELECT user_id, song_id FROM past_songplay WHERE start_time {side} '2020-09-01'")
+        )
         for side in ("<", ">=")
     )
     listeners = Counter(song for songs in heard.values() for song in songs)
     chart = sorted(listeners, key=lambda song: (-listeners[song], song))
-    popular = {user: [song for song in chart[: len(songs) + 10] if song not in songs][:10] for user, songs in heard.items()}
+    popular = {
+        user: [song for song in chart[: len(songs) + 10] if song not in songs][:10] for user, songs in heard.items()
+    }
     recommended = songs_by_user(queries.recommend_songs(spark, large_folder).select("user_id", "song_id"))
 
     def hits(offered):
@@ -75,7 +79,9 @@ def test_churn_scores_rank_and_are_calibrated(spark, large_folder):
     )
     assert tuples(users.select("user_id", "active_days")) == tuples(active_days)
     users = users.toPandas()
-    returned = run_sql(large_folder, "SELECT user_id FROM staging_events WHERE ts >= '2021-01-11' AND ts < '2021-01-25'")
+    returned = run_sql(
+        large_folder, "SELECT user_id FROM staging_events WHERE ts >= '2021-01-11' AND ts < '2021-01-25'"
+    )
     churned = ~users.user_id.isin(returned["user_id"].to_pylist())
     assert area_under_curve(users.churn_score, churned) > area_under_curve(-users.active_days, churned) - 0.02
     assert users.churn_score.mean() == pytest.approx(churned.mean(), abs=0.06)
@@ -105,7 +111,9 @@ def test_later_rows_do_not_reach_a_model(spark, small_folder, tmp_path):
     model.save(spark, str(tmp_path / "model.json"))
     assert PropensityModel.load(spark, str(tmp_path / "model.json")) == model
 
-    with_later, without = (tuples(forecast_hourly_plays(rows, cutoff).drop("actual_plays")) for rows in (events, earlier))
+    with_later, without = (
+        tuples(forecast_hourly_plays(rows, cutoff).drop("actual_plays")) for rows in (events, earlier)
+    )
     assert with_later == without
 
 
@@ -134,21 +142,26 @@ def test_equal_listeners_share_a_segment(spark):
     saturday_night, monday_noon = datetime(2020, 3, 7, 2, 30), datetime(2020, 3, 9, 12)
     plays = [{"user_id": user, "start_time": moment} for user in (1, 2) for moment in (saturday_night, monday_noon)]
     users = segments.listening_times(frame(spark, SONGPLAY, plays))
-    assert tuples(segments.assign_segments(users, segments.fit_centres(users))) == [(n, 0.5, 0, 0.5, 0, 0.5, 0) for n in (1, 2)]
+    segmented = segments.assign_segments(users, segments.fit_centres(users))
+    assert tuples(segmented) == [(user, 0.5, 0, 0.5, 0, 0.5, 0) for user in (1, 2)]
 
 
 def test_release_years_beat_the_mean(spark, small_folder):
     songs = queries.impute_song_year(spark, small_folder).toPandas()
     held_out, trained_on = songs[songs.held_out], songs.known_year[~songs.held_out].dropna()
     assert songs.predicted_year.between(trained_on.min(), trained_on.max()).all()
-    error, error_of_mean = ((held_out.known_year - guess).abs().mean() for guess in (held_out.predicted_year, trained_on.mean()))
+    error, error_of_mean = (
+        (held_out.known_year - guess).abs().mean() for guess in (held_out.predicted_year, trained_on.mean())
+    )
     assert error < 0.5 * error_of_mean
 
 
 def test_release_years_fall_back_from_id_to_name_to_everyone(spark):
     rows = [("a", "AR1", "Aster", 1980), ("b", "AR2", "Béla", 2000), ("c", "AR1", None, 0), ("d", "AR3", "Béla", -1)]
     rows += [("e", None, "", None)]
-    catalogue = frame(spark, STAGING_SONGS, [dict(zip(("song_id", "artist_id", "artist_name", "year"), row)) for row in rows])
+    catalogue = frame(
+        spark, STAGING_SONGS, [dict(zip(("song_id", "artist_id", "artist_name", "year"), row)) for row in rows]
+    )
     songs = release_years.catalogue_songs(catalogue)
 
     def predicted(training):
@@ -161,10 +174,14 @@ def test_release_years_fall_back_from_id_to_name_to_everyone(spark):
 def test_the_forecast_beats_last_week(spark, large_folder):
     hours = queries.forecast_hourly_plays(spark, large_folder).toPandas().set_index("hour_start").sort_index()
     plays = run_sql(large_folder, "SELECT ts FROM staging_events WHERE page = 'NextSong'")["ts"].to_pandas()
-    counts = plays.dt.floor("h").value_counts().reindex(pd.date_range("2021-01-11", periods=336, freq="h"), fill_value=0)
+    counts = (
+        plays.dt.floor("h").value_counts().reindex(pd.date_range("2021-01-11", periods=336, freq="h"), fill_value=0)
+    )
     assert list(hours.index) == list(counts.index[168:])
     assert [*hours.last_week_plays, *hours.actual_plays] == list(counts)
-    error, last_weeks = ((hours.actual_plays - hours[name]).abs().mean() for name in ("forecast_plays", "last_week_plays"))
+    error, last_weeks = (
+        (hours.actual_plays - hours[name]).abs().mean() for name in ("forecast_plays", "last_week_plays")
+    )
     assert error < 0.9 * last_weeks
 
 

@@ -98,7 +98,9 @@ def test_nearest_equals_a_search_of_all_candidates(spark):
 
 
 def test_consecutive_ids_follow_the_order_across_partitions(spark, unmerged_partitions):
-    numbered = tuples(sorted_with_consecutive_ids(skewed(spark).dropna(), ["key"], "no", first=5, step=2).select("no", "key"))
+    numbered = tuples(
+        sorted_with_consecutive_ids(skewed(spark).dropna(), ["key"], "no", first=5, step=2).select("no", "key")
+    )
     numbers, keys = map(list, zip(*numbered))
     assert numbers == list(range(5, 5 + 2 * len(numbers), 2))
     assert keys == sorted(keys)

@@ -143,7 +143,14 @@ def test_a_bad_mapping_is_refused_before_any_data_is_read(spark, tmp_path, paths
     ],
 )
 def test_a_location_is_a_literal_prefix_at_any_depth(spark, tmp_path, prefix, covered):
-    for name in ["log/01/2.json", "log/01/25/a b+c.json", "log/01/3/a.json", "log/[0]1/a.json", "logs.json", "log/_t/a"]:
+    for name in [
+        "log/01/2.json",
+        "log/01/25/a b+c.json",
+        "log/01/3/a.json",
+        "log/[0]1/a.json",
+        "logs.json",
+        "log/_t/a",
+    ]:
         write_file(tmp_path / name, "{}")
     records = read_records(spark, f"{tmp_path}/{prefix}", Framing.LINES)
     assert [path.split(f"{tmp_path}/")[1] for (path,) in tuples(records.select("file_path"))] == covered

@@ -41,7 +41,9 @@ def test_songs_are_rematched_by_their_normal_form(spark, any_folder):
     ids = defaultdict(set)
     for artist, title, song_id in listed:
         ids[plain(artist, title)].add(song_id)
-    expected = [(*name, min(found), len(found), n_plays) for *name, n_plays in unmatched if (found := ids[plain(*name)])]
+    expected = [
+        (*name, min(found), len(found), n_plays) for *name, n_plays in unmatched if (found := ids[plain(*name)])
+    ]
     assert tuples(rematch_normalized(spark, any_folder)) == expected != []
 
 
@@ -50,7 +52,9 @@ def test_songs_are_rematched_by_their_nearest_title(spark, any_folder):
     expected = []
     for artist, song, n_plays in unmatched:
         same_artist = [(song_id, title) for name, title, song_id in listed if name == artist]
-        near = [(edits(song, title), song_id, title) for song_id, title in same_artist if abs(len(song) - len(title)) <= 2]
+        near = [
+            (edits(song, title), song_id, title) for song_id, title in same_artist if abs(len(song) - len(title)) <= 2
+        ]
         if near and min(near)[0] <= 2:
             n_edits, song_id, title = min(near)
             expected.append((artist, song, song_id, title, n_edits, n_plays))
@@ -62,15 +66,21 @@ def test_nearest_text_by_segments_and_by_patterns(spark, crowded_above):
     make = random.Random(1)
 
     def texts(n):
-        return sorted({(make.randrange(6), "".join(make.choices("ab?é\U0001f3b5", k=make.randrange(8)))) for _ in range(n)})
+        return sorted(
+            {(make.randrange(6), "".join(make.choices("ab?é\U0001f3b5", k=make.randrange(8)))) for _ in range(n)}
+        )
 
     probes, entries = texts(400), [(key, text, make.randrange(20)) for key, text in texts(200)]
     expected = []
     for key, probe in probes:
-        n_edits, entry_id, entry = min((edits(probe, text), number, text) for other, text, number in entries if other == key)
+        n_edits, entry_id, entry = min(
+            (edits(probe, text), number, text) for other, text, number in entries if other == key
+        )
         if n_edits <= 2:
             expected.append((key, probe, entry_id, entry, n_edits))
-    found = nearest_text(columns(spark, "key probe", probes), columns(spark, "key entry entry_id", entries), "key", 2, crowded_above)
+    found = nearest_text(
+        columns(spark, "key probe", probes), columns(spark, "key entry entry_id", entries), "key", 2, crowded_above
+    )
     assert tuples(found) == expected
 
 
@@ -128,7 +138,9 @@ def test_nearest_places_in_dense_and_sparse_regions(spark, no_broadcast):
     expected = []
     for number, point in enumerate(points):
         others = sorted((metres(point, other), other_no) for other_no, other in enumerate(points) if other_no != number)
-        expected += [(number, rank, other_no, far) for rank, (far, other_no) in enumerate(others[:3], 1) if far <= 50_000]
+        expected += [
+            (number, rank, other_no, far) for rank, (far, other_no) in enumerate(others[:3], 1) if far <= 50_000
+        ]
     places = columns(spark, "id latitude longitude", [(number, *point) for number, point in enumerate(points)])
     assert tuples(nearest_places(places, 3, 50_000)) == expected
 

@@ -33,7 +33,8 @@ def every_batch_fails_once(monkeypatch, tmp_path):
     def replay(rows, job):
         spark, landing = rows.sparkSession, str(tmp_path / "landing")
         for half in (0, 1):
-            rows.where(F.hash(F.monotonically_increasing_id()).bitwiseAND(1) == half).write.mode("append").parquet(landing)
+            arrived = rows.where(F.hash(F.monotonically_increasing_id()).bitwiseAND(1) == half)
+            arrived.write.mode("append").parquet(landing)
             stream = spark.readStream.schema(rows.schema).parquet(landing)
             with pytest.raises(StreamingQueryException, match="cut off"):
                 run_until_idle(spark, job(stream), tmp_path / "progress")
@@ -55,13 +56,15 @@ def test_a_late_request_joins_two_visits_across_a_week(spark, warehouse):
     arrivals = [{"user_id": 1, "ts": midnight + steps * half_hour, "page": "NextSong"} for steps in (-1, 1, 0)]
     runner.replay(frame(spark, STAGING_EVENTS, arrivals), lambda events: visits.track_visits(events, warehouse))
     assert len(warehouse.batches(visits.VISIT_CHANGES)) == 3
-    assert tuples(warehouse.read(visits.VISITS).drop("end_week")) == [(1, midnight - half_hour, midnight + half_hour, 3, 3)]
+    stored = warehouse.read(visits.VISITS).drop("end_week")
+    assert tuples(stored) == [(1, midnight - half_hour, midnight + half_hour, 3, 3)]
 
 
 def test_streamed_facts_bring_their_time_rows_and_rejects(spark, warehouse, awkward_folder):
     events, catalogue = (spark.read.parquet(f"{awkward_folder}/staging_{name}.parquet") for name in ("events", "songs"))
     runner.replay(events, lambda stream: loads.build_songplay(stream, catalogue, warehouse))
-    assert tuples(warehouse.read("time").select("start_time")) == tuples(warehouse.read("songplay").select("start_time"))
+    of_time, of_facts = (tuples(warehouse.read(name).select("start_time")) for name in ("time", "songplay"))
+    assert of_time == of_facts
     n_pairs = run_sql(awkward_folder, statement("join_inner_two_keys")).num_rows
     assert warehouse.read("songplay").count() + warehouse.read("songplay_rejects").count() == n_pairs
 
