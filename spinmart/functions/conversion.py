@@ -1,67 +1,75 @@
-"""Conversion of a JSON value, given as text, to a declared column type.
+"""Conversion of JSON values, given as text, to declared column types.
 
-A plain cast is too forgiving here: it takes ``+5``, ``007`` and ``1d``, and it can cut off a fraction.
+A plain cast is too forgiving here: it takes ``+5`` and ``007``, and it can cut off a fraction.
+
+The functions return SQL, each over the column of its field's name. A load needs hundreds of such
+terms, and building them one call at a time takes longer than running a small load.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from datetime import datetime, timedelta
+
+from pyspark.sql.types import DecimalType
 
-from spinmart.functions.calendar import from_epoch_millis
-from spinmart.schemas import BIGINT, TEXT, TIMESTAMP, Field
+from spinmart.schemas import TEXT, TIMESTAMP, Field
 
 # JSON's number grammar. An exponent of over four digits fits no type and is costly to evaluate.
 _INTEGER = r"-?(?:0|[1-9][0-9]*)"
 _NUMBER = _INTEGER + r"(?:\.[0-9]+)?(?:[eE][+-]?0*[0-9]{1,4})?"
 
+_FIRST_MILLIS = (datetime.min - datetime(1970, 1, 1)) // timedelta(milliseconds=1)
+_LAST_MILLIS = (datetime.max - datetime(1970, 1, 1)) // timedelta(milliseconds=1)
+
+
+def _spelt_as(text: str, pattern: str) -> str:
+    return rf"{text} RLIKE r'\A{pattern}\z'"
 
-def _is_wholly(text: Column, pattern: str) -> Column:
-    return text.rlike(rf"\A{pattern}\z")
 
+def _significant_digits(number: str) -> str:
+    return f"btrim(regexp_replace({number}, '[eE].*|[-.]', ''), '0')"
 
-def _significant_digits(number: Column) -> Column:
-    return F.btrim(F.regexp_replace(number, r"[eE].*|[-.]", ""), F.lit("0"))
 
+def _where(name: str, value: str, result: str) -> str:
+    """``result``, in which ``name`` stands for ``value``.
 
-def to_decimal(text: Column, target: T.DecimalType) -> Column:
-    """The number in ``text``, with halves taken away from zero; null if there is none that fits."""
-    number = F.trim(text)
-    return F.when(_is_wholly(number, _NUMBER), number.try_cast(target))
+    Spark generates no code for a lambda. With the rare cases inlined for every column, the method
+    that converts a record grows too long for the JVM to compile, and runs several times slower.
+    """
+    return f"transform(array({value}), {name} -> {result})[0]"
 
 
-def to_integer(text: Column, target: T.DataType) -> Column:
-    """The whole number in ``text``, such as 7, 7.0 or 7e2; null if there is none that fits."""
+def _to_decimal(number: str, target: str) -> str:
+    """The number with halves taken away from zero; null if it is none, or does not fit."""
+    return f"if({_spelt_as(number, _NUMBER)}, try_cast({number} AS {target}), NULL)"
 
-    def if_whole(number: Column) -> Column:
-        nearest = to_decimal(number, T.DecimalType(19, 0))
-        is_whole = _significant_digits(nearest.cast("string")) == _significant_digits(number)
-        return F.when(is_whole, nearest.try_cast(target))
 
-    # Spark generates no code for a lambda. With the rare spellings inlined for every column, the
-    # method that converts a record grows too long for the JVM to compile, and runs several times slower.
-    number = F.trim(text)
-    from_rare_spelling = F.transform(F.array(number), if_whole)[0]
-    return F.when(_is_wholly(number, _INTEGER), number.try_cast(target)).otherwise(from_rare_spelling)
+def _to_integer(number: str, target: str) -> str:
+    """The number if it is whole, like 7, 7.0 or 7e2, and fits; else null."""
+    nearest = _to_decimal("rare", "decimal(19, 0)")
+    is_whole = f"{_significant_digits(f'string({nearest})')} = {_significant_digits('rare')}"
+    from_rare_spelling = _where("rare", number, f"if({is_whole}, try_cast({nearest} AS {target}), NULL)")
+    return f"if({_spelt_as(number, _INTEGER)}, try_cast({number} AS {target}), {from_rare_spelling})"
 
 
-def convert(text: Column, field: Field) -> Column:
-    """The value that ``field`` takes from ``text``. Timestamps arrive as epoch milliseconds."""
+def converted(field: Field) -> str:
+    """The value that the field takes from its text. Timestamps arrive as epoch milliseconds."""
     if field.type == TEXT:
-        return F.rtrim(text)
+        return f"rtrim({field.name})"
+    number = f"trim({field.name})"
     if field.type == TIMESTAMP:
-        return from_epoch_millis(to_integer(text, BIGINT))
-    if isinstance(field.type, T.DecimalType):
-        return to_decimal(text, field.type)
-    return to_integer(text, field.type)
+        moment = "timestampadd(MILLISECOND, millis, TIMESTAMP_NTZ '1970-01-01')"
+        in_range = f"millis >= {_FIRST_MILLIS} AND millis <= {_LAST_MILLIS}"
+        return _where("millis", _to_integer(number, "bigint"), f"if({in_range}, {moment}, NULL)")
+    to_number = _to_decimal if isinstance(field.type, DecimalType) else _to_integer
+    return to_number(number, field.type.simpleString())
 
 
-def holds_value(text: Column) -> Column:
+def holds_value(field: Field) -> str:
     """Whether the text for a number is more than spaces, which stand for null."""
-    return F.trim(text) != ""
+    return f"trim({field.name}) <> ''"
 
 
-def is_too_wide(value: Column, field: Field) -> Column:
-    """Whether text exceeds the field's width, which counts bytes rather than characters."""
-    return F.octet_length(value) > F.lit(field.width)
+def is_too_wide(field: Field) -> str:
+    """Whether converted text exceeds the field's width, which counts bytes rather than characters."""
+    return f"octet_length({field.name}) > {field.width}" if field.width else "false"

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spinmart.functions.calendar import day_of
+from spinmart.functions.requests import SESSION
 from spinmart.operators.basics import distinct_except, on_days_of, sum_up
 from spinmart.operators.constraints import REJECTION, accepted, rejected
+from spinmart.operators.joins import skew_join
 from spinmart.plans.inserts import quarantine_name
 from spinmart.schemas import STAGING_EVENTS
 from spinmart.scratch import checkpoint, materialize
@@ -32,9 +34,16 @@ def store_events(warehouse: Warehouse, events: DataFrame) -> None:
 
 
 def unseen_events(warehouse: Warehouse, events: DataFrame) -> DataFrame:
-    """One copy of each event that equals no stored one, found by reading only the days that they fall on."""
+    """One copy of each event that equals no stored one.
+
+    Only the events' own days are read. A few late events still touch many days, so of those days only
+    the rows that share an event's time and session are shuffled and compared in full.
+    """
     offered = _with_day(events)
-    return distinct_except(offered, warehouse.read(EVENTS_BY_DAY).where(on_days_of(offered, "event_day")))
+    mark = F.xxhash64("ts", *SESSION).alias("mark")
+    stored = warehouse.read(EVENTS_BY_DAY).where(on_days_of(offered, "event_day")).select("*", mark)
+    shared_marks = materialize(stored.select("mark").distinct().join(offered.select(mark).distinct(), "mark"))
+    return distinct_except(offered, skew_join(stored, shared_marks, ["mark"], "left_semi"))
 
 
 def _per_day(dated: DataFrame, name: str) -> DataFrame:

@@ -44,7 +44,8 @@ def fit_years(songs: DataFrame) -> DataFrame:
         F.try_divide(F.sum(F.when(by_id, n * F.col("variance"))), F.sum(F.when(by_id, n - 1))),
     ).fillna(0).first()
     prior_songs = within_artists / max(total_variance - within_artists, 1e-6)
-    return groups.select("clue", "value", (mean + (F.col("mean") - mean) * (n / (n + prior_songs))).alias("year"))
+    pull = prior_songs / (n + prior_songs)
+    return groups.select("clue", "value", (F.col("mean") + pull * (mean - F.col("mean"))).alias("year"))
 
 
 def predict_years(songs: DataFrame, model: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ null for a good row, so that a single write can store the good rows and quaranti
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,16 +30,22 @@ TOO_WIDE = "too_wide"
 BAD_NUMBER = "bad_number"
 MISSING_VALUE = "missing_value"
 
-Check = tuple[Column, str, str | None]
-"""When a row is bad, the reason to give, and the column at fault if there is one."""
+
+class Check(NamedTuple):
+    """An SQL condition under which a row is bad, the reason to give, and the column at fault if there is one."""
+
+    fails_if: str
+    reason: str
+    column_name: str | None = None
 
 
 def first_fault(checks: Iterable[Check]) -> Column:
     """The ``reason`` and ``column_name`` of the first check that a row fails, or null."""
-    fault = F.when(F.lit(False), F.lit(None).cast(_FAULT_TYPE))
-    for failed, reason, column in checks:
-        fault = fault.when(failed, F.struct(F.lit(reason), F.lit(column)).cast(_FAULT_TYPE))
-    return fault
+    cases = [
+        f"WHEN {fails_if} THEN struct({reason!r}, {repr(column_name) if column_name else 'NULL'})"
+        for fails_if, reason, column_name in checks
+    ]
+    return F.expr(f"CASE {' '.join(cases)} END" if cases else "NULL").cast(_FAULT_TYPE)
 
 
 def reject(rows: DataFrame, checks: Iterable[Check]) -> DataFrame:
@@ -54,7 +61,7 @@ def reject(rows: DataFrame, checks: Iterable[Check]) -> DataFrame:
 
 def require(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Reject the rows in which one of ``columns`` is null."""
-    return reject(rows, [(F.col(name).isNull(), MISSING_VALUE, name) for name in columns])
+    return reject(rows, [Check(f"{name} IS NULL", MISSING_VALUE, name) for name in columns])
 
 
 def accepted(rows: DataFrame) -> DataFrame:

@@ -8,10 +8,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spinmart.functions.conversion import convert, is_too_wide
+from spinmart.functions.conversion import converted, is_too_wide
 from spinmart.functions.nulls import present
 from spinmart.functions.requests import is_play
-from spinmart.operators.constraints import REJECTION, TOO_WIDE, first_fault, repeated_keys, require
+from spinmart.operators.constraints import REJECTION, TOO_WIDE, Check, first_fault, repeated_keys, require
 from spinmart.operators.ordering import sorted_with_consecutive_ids
 from spinmart.plans import etl, star
 from spinmart.plans.inserts import insert
@@ -156,12 +156,10 @@ def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_string_width(spark: SparkSession, folder: str) -> DataFrame:
     """The well-formed log records, each with the first column for which its text is too wide, if any."""
-    fault = first_fault(
-        (is_too_wide(convert(F.col(field.name), field), field), TOO_WIDE, field.name)
-        for field in STAGING_EVENTS.fields
-        if field.width
-    )
-    records = Dataset(spark, folder).raw_log().texts().where("well_formed")
+    fields = [field for field in STAGING_EVENTS.fields if field.width]
+    fault = first_fault(Check(is_too_wide(field), TOO_WIDE, field.name) for field in fields)
+    texts = Dataset(spark, folder).raw_log().texts().where("well_formed")
+    records = texts.withColumns({field.name: F.expr(converted(field)) for field in fields})
     return records.select("file_path", "line_no", fault["column_name"].alias("too_wide_column"))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spinmart.functions.calendar import SECOND, day_of, epoch_micros
-from spinmart.functions.conversion import convert
+from spinmart.functions.conversion import converted
 from spinmart.functions.nulls import present
 from spinmart.operators.basics import stack
 from spinmart.operators.constraints import rejected
@@ -24,9 +24,8 @@ def load_errors(delivery: Delivery) -> DataFrame:
 
 def _widths(source: JsonSource) -> DataFrame:
     fields = [field for field in source.table.fields if field.width]
-    lengths = source.texts().where("well_formed").select(
-        *[F.octet_length(convert(F.col(field.name), field)).alias(field.name) for field in fields]
-    )
+    n_bytes = [f"octet_length({converted(field)}) AS {field.name}" for field in fields]
+    lengths = source.texts().where("well_formed").selectExpr(*n_bytes)
     summaries = [
         F.struct(
             F.lit(field.name).alias("column_name"),

@@ -10,13 +10,13 @@ from __future__ import annotations
 import json
 import re
 import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spinmart.functions.conversion import convert, holds_value, is_too_wide
+from spinmart.functions.conversion import converted, holds_value, is_too_wide
 from spinmart.operators.basics import with_computed_once
 from spinmart.operators.constraints import BAD_NUMBER, MALFORMED, REJECTION, TOO_WIDE, Check, accepted, reject
 from spinmart.schemas import TEXT, Table
@@ -72,29 +72,6 @@ class PathMapping:
         first_steps = [re.match(_PATH_STEP, path[1:]) for path in self.paths]
         return [step[step.lastindex] for step in first_steps if step.lastindex]
 
-    @cached_property
-    def extractions(self) -> list[Column]:
-        """Each column's text, out of a ``wrapped`` record."""
-        return [
-            F.try_variant_get("wrapped", "$[0]" + path[1:], "string").alias(name)
-            for name, path in zip(self.table.columns, self.paths)
-        ]
-
-    @cached_property
-    def conversions(self) -> list[Column]:
-        """Each column's value, out of its text."""
-        return [convert(F.col(field.name), field).alias(field.name) for field in self.table.fields]
-
-    @cached_property
-    def checks(self) -> list[Check]:
-        """What makes a converted record invalid, in the order in which faults are reported."""
-        return [(~F.col("well_formed"), MALFORMED, None)] + [
-            (is_too_wide(F.col(field.name), field), TOO_WIDE, field.name)
-            if field.type == TEXT
-            else (F.col(field.name).isNull() & F.col(f"has_{field.name}"), BAD_NUMBER, field.name)
-            for field in self.table.fields
-        ]
-
 
 @dataclass(frozen=True)
 class JsonSource:
@@ -131,18 +108,26 @@ class JsonSource:
 
     def texts(self) -> DataFrame:
         """Each record with the table's columns as plain text. They mean something only if it is ``well_formed``."""
-        return self._parsed().select("*", *self.mapping.extractions).drop("wrapped")
+        texts = [
+            F.try_variant_get("wrapped", "$[0]" + path[1:], "string").alias(name)
+            for name, path in zip(self.table.columns, self.mapping.paths)
+        ]
+        return self._parsed().select("*", *texts).drop("wrapped")
+
+    def _checks(self) -> Iterator[Check]:
+        yield Check("NOT well_formed", MALFORMED)
+        for field in self.table.fields:
+            if field.type == TEXT:
+                yield Check(is_too_wide(field), TOO_WIDE, field.name)
+            else:
+                yield Check(f"has_{field.name} AND {field.name} IS NULL", BAD_NUMBER, field.name)
 
     def rows(self) -> DataFrame:
         """Each record with the table's typed columns, and a ``rejection`` that names its first fault."""
-        numbers = [field.name for field in self.table.fields if field.type != TEXT]
-        converted = self.texts().select(
-            *self.records.columns,
-            *self.mapping.conversions,
-            *[holds_value(F.col(name)).alias(f"has_{name}") for name in numbers],
-            "well_formed",
-        )
-        judged = reject(converted, self.mapping.checks).select(*self.records.columns, *self.table.columns, REJECTION)
+        values = [f"{converted(field)} AS {field.name}" for field in self.table.fields]
+        given = [f"{holds_value(field)} AS has_{field.name}" for field in self.table.fields]
+        typed = self.texts().selectExpr(*self.records.columns, "well_formed", *values, *given)
+        judged = reject(typed, self._checks()).select(*self.records.columns, *self.table.columns, REJECTION)
         return with_computed_once(judged, REJECTION, F.col(REJECTION))
 
     def valid_rows(self) -> DataFrame:

@@ -159,6 +159,8 @@ class Warehouse:
 
         A failure leaves the table as it was.
         """
+        if self.exists(name) and self._definition(name).partition_by:
+            raise ValueError(f"The table {name} is partitioned; overwrite its partitions instead")
         incoming = name + _INCOMING
         self.drop(incoming)
         try:
@@ -204,7 +206,7 @@ class Warehouse:
     def _definition(self, name: str) -> _Definition:
         file = self._folder(name) / _DEFINITION_FILE
         if not file.exists():
-            raise ValueError(f"The table {name} was not created by a Warehouse, and would not show appended batches")
+            raise ValueError(f"The table {name} was not created by a Warehouse, so it cannot be written to")
         return _Definition.from_json(file.read_text())
 
     def _register(self, name: str, definition: _Definition) -> None:

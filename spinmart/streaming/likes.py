@@ -6,7 +6,7 @@ Here both sides go to the table ``plays_and_likes``, of which a batch reads only
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -26,28 +26,31 @@ _LONGEST_DELAY = 5 * MINUTE
 _PAIR_COLUMNS = [*SESSION, "played_at", "liked_at", *SONG_NAME]
 
 
-def _new_pairs(seen: DataFrame, batch_id: str) -> DataFrame:
-    """The pairs of which at least one side came in this batch, with the number of their copies."""
-    slot = slot_of(epoch_micros("ts"), _LONGEST_DELAY)
-    is_new = F.col("batch_id") == batch_id
-    plays = seen.where(is_play()).select(
-        *SESSION,
-        *SONG_NAME,
-        slot.alias("slot"),
-        F.col("ts").alias("played_at"),
-        F.col("count").alias("n_plays"),
-        is_new.alias("new_play"),
-    )
-    # A like's plays began in its own slot of time or the one before, so a long session is never paired with itself.
-    likes = seen.where(on_page(LIKE)).select(
-        *SESSION,
-        F.explode(F.array(slot - 1, slot)).alias("slot"),
-        F.col("ts").alias("liked_at"),
-        F.col("count").alias("n_likes"),
-        is_new.alias("new_like"),
-    )
+def _slot() -> Column:
+    return slot_of(epoch_micros("ts"), _LONGEST_DELAY)
+
+
+def _plays(requests: DataFrame) -> DataFrame:
+    plays = requests.where(is_play()).select(*SESSION, _slot().alias("slot"), *SONG_NAME, "ts", "count")
+    return plays.withColumnsRenamed({"ts": "played_at", "count": "n_plays"})
+
+
+def _likes(requests: DataFrame) -> DataFrame:
+    """A like's plays began in its own slot of time or the one before, so a long session never meets itself whole."""
+    slots = F.explode(F.array(_slot() - 1, _slot())).alias("slot")
+    likes = requests.where(on_page(LIKE)).select(*SESSION, slots, "ts", "count")
+    return likes.withColumnsRenamed({"ts": "liked_at", "count": "n_likes"})
+
+
+def _new_pairs(earlier: DataFrame, new: DataFrame) -> DataFrame:
+    """The pairs of which at least one side is new, with the number of their copies."""
+    reach = F.array(*[day_of(F.col("ts") + duration(side * _LONGEST_DELAY)) for side in (-1, 1)])
+    earlier = earlier.where(on_days_of(new.select(F.explode(reach).alias("day")), "day"))
+    keys = [*SESSION, "slot"]
+    of_new_likes = skew_join(_plays(earlier.unionByName(new)), _likes(new), keys)
+    of_earlier_likes = skew_join(_likes(earlier), _plays(new), keys, right_skewed=True)
     in_time = (F.col("liked_at") - F.col("played_at")).between(duration(0), duration(_LONGEST_DELAY))
-    pairs = skew_join(plays, likes, [*SESSION, "slot"]).where(in_time & (F.col("new_play") | F.col("new_like")))
+    pairs = of_new_likes.unionByName(of_earlier_likes).where(in_time)
     return pairs.select(*_PAIR_COLUMNS, (F.col("n_plays") * F.col("n_likes")).alias("n_copies"))
 
 
@@ -55,12 +58,10 @@ def pair_likes_with_plays(plays: DataFrame, likes: DataFrame, warehouse: Warehou
     """Append each play with each like up to five minutes later to ``liked_plays``, whichever arrives first."""
 
     def store(requests: DataFrame, batch_id: str) -> None:
-        counted = requests.groupBy(*requests.columns).count()
-        dated = counted.withColumns({"day": day_of("ts"), "batch_id": F.lit(batch_id)})
-        warehouse.append(PLAYS_AND_LIKES, dated.sortWithinPartitions("day"), batch_id)
-        reach = F.array(*[day_of(F.col("ts") + duration(side * _LONGEST_DELAY)) for side in (-1, 1)])
-        days = warehouse.read_batch(PLAYS_AND_LIKES, batch_id).select(F.explode(reach).alias("day"))
-        pairs = checkpoint(_new_pairs(warehouse.read(PLAYS_AND_LIKES).where(on_days_of(days, "day")), batch_id))
+        counted = requests.groupBy(*requests.columns).count().withColumn("day", day_of("ts"))
+        warehouse.append(PLAYS_AND_LIKES, counted.sortWithinPartitions("day"), batch_id)
+        earlier = warehouse.read_except_batch(PLAYS_AND_LIKES, batch_id)
+        pairs = checkpoint(_new_pairs(earlier, warehouse.read_batch(PLAYS_AND_LIKES, batch_id)))
         copies = expand_range(pairs, "copy", F.lit(1), F.col("n_copies"))
         warehouse.append(LIKED_PLAYS, copies.select(*_PAIR_COLUMNS), batch_id)
 

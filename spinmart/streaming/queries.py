@@ -7,9 +7,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from spinmart.functions.requests import LIKE, is_play, on_page
+from spinmart.functions.requests import LIKE, SESSION, SONG_NAME, is_play, on_page
 from spinmart.maintenance.events import EVENTS_BY_DAY
-from spinmart.schemas import SONGPLAY, STAGING_EVENTS
+from spinmart.schemas import SONGPLAY, STAGING_EVENTS, USERS
 from spinmart.sources.dataset import Dataset
 from spinmart.sources.json_records import JsonSource
 from spinmart.sources.warehouse import Warehouse
@@ -40,7 +40,8 @@ def stream_songplay(spark: SparkSession, folder: str) -> DataFrame:
     def job(events: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
         return loads.build_songplay(events, data.catalogue, warehouse)
 
-    return _replayed(data.events, job, SONGPLAY.name)
+    events = data.events.select("page", "ts", *SESSION, *SONG_NAME, "level", "location", "user_agent")
+    return _replayed(events, job, SONGPLAY.name)
 
 
 def stream_dedupe_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,22 +51,26 @@ def stream_dedupe_events(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_upsert_users(spark: SparkSession, folder: str) -> DataFrame:
     """Keep one current row per user, which a late event never sets back."""
-    return _replayed(Dataset(spark, folder).events, totals.upsert_users, totals.LIVE_USERS)
+    events = Dataset(spark, folder).events.select("ts", *USERS.columns)
+    return _replayed(events, totals.upsert_users, totals.LIVE_USERS)
 
 
 def stream_hourly_plays(spark: SparkSession, folder: str) -> DataFrame:
     """Keep hourly totals of plays, listeners and listening time for each plan."""
-    return _replayed(Dataset(spark, folder).events, totals.hourly_plays, totals.HOURLY_PLAYS)
+    events = Dataset(spark, folder).events.select("page", "ts", "user_id", "level", "length")
+    return _replayed(events, totals.hourly_plays, totals.HOURLY_PLAYS)
 
 
 def stream_trending_songs(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the ten most played songs of every 24-hour window."""
-    return _replayed(Dataset(spark, folder).events, totals.trending_songs, totals.TRENDING_SONGS)
+    events = Dataset(spark, folder).events.select("page", "ts", *SONG_NAME)
+    return _replayed(events, totals.trending_songs, totals.TRENDING_SONGS)
 
 
 def stream_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Group each user's requests into visits that end after 30 idle minutes."""
-    return _replayed(Dataset(spark, folder).events, visits.track_visits, visits.VISITS).select(*visits.VISIT_COLUMNS)
+    events = Dataset(spark, folder).events.select("page", "ts", "user_id")
+    return _replayed(events, visits.track_visits, visits.VISITS).select(*visits.VISIT_COLUMNS)
 
 
 def stream_likes_after_plays(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,4 +79,5 @@ def stream_likes_after_plays(spark: SparkSession, folder: str) -> DataFrame:
     def job(events: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
         return likes.pair_likes_with_plays(events.where(is_play()), events.where(on_page(LIKE)), warehouse)
 
-    return _replayed(Dataset(spark, folder).events, job, likes.LIKED_PLAYS)
+    events = Dataset(spark, folder).events.select("page", "ts", *SESSION, *SONG_NAME)
+    return _replayed(events, job, likes.LIKED_PLAYS)

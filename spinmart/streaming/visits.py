@@ -62,9 +62,10 @@ def _netted(changes: DataFrame) -> DataFrame:
 def _changes(stored: DataFrame, requests: DataFrame) -> DataFrame:
     """The visits that ``requests`` add, with a ``change`` of 1, and those that they supersede, with -1."""
     pieces = checkpoint(_pieces(requests))
-    first_week = pieces.agg(week_start(F.min("started") - duration(_LONGEST_PAUSE)).cast("string")).first()[0]
+    users = pieces.groupBy("user_id").agg((F.min("started") - duration(_LONGEST_PAUSE)).alias("reach"))
+    first_week = users.agg(week_start(F.min("reach")).cast("string")).first()[0]
     recent = stored.where(F.col("end_week") >= F.lit(first_week).cast("date"))
-    in_reach = recent.join(pieces.select("user_id").distinct(), "user_id", "left_semi").select(*VISIT_COLUMNS)
+    in_reach = recent.join(users, "user_id").where(F.col("ended") >= F.col("reach")).select(*VISIT_COLUMNS)
     joined = _joined(in_reach.unionByName(pieces))
     return _netted(stack([joined.withColumn("change", F.lit(1)), in_reach.withColumn("change", F.lit(-1))]))
 
