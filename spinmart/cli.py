@@ -159,7 +159,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     _log.setLevel(logging.INFO)
     try:
         args.action(args)
-    except RejectedRowError as error:
+    except (RejectedRowError, FileNotFoundError) as error:
         _log.error("%s", error)
         return 1
     return 0

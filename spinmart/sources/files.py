@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from spinmart.functions.calendar import from_epoch_micros
 from spinmart.sizes import estimated_bytes
+from spinmart.sources.filesystem import StoragePath
 
 _SMALLEST_TASK_BYTES = 256 * 1024
 _SPLIT_BYTES = 64 * 1024**2
@@ -35,9 +36,12 @@ def is_record() -> Column:
     return F.col("body").startswith("{") | F.col("body").rlike(r"[^ \t\r\n]")
 
 
+def _escaped(path: str) -> str:
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def _as_glob(location: str) -> str:
-    literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", location)
-    return literal if location.endswith("/") else literal + "*"
+    return _escaped(location) + ("" if location.endswith("/") else "*")
 
 
 def _text_options(framing: Framing) -> dict[str, object]:
@@ -45,6 +49,15 @@ def _text_options(framing: Framing) -> dict[str, object]:
     return {"recursiveFileLookup": True, "wholetext": framing is Framing.WHOLE_FILE, "lineSep": "\n"}
 
 
+def _read_text(spark: SparkSession, location: str, framing: Framing) -> DataFrame:
+    # Spark logs a stack trace for every pattern that it is given, so it gets the matches where they are few.
+    matches = StoragePath(spark, _as_glob(location)).matches(limit=1000)
+    if matches == []:
+        raise FileNotFoundError(f"No path starts with {location}")
+    paths = list(map(_escaped, matches)) if matches else _as_glob(location)
+    return spark.read.text(paths, **_text_options(framing))
+
+
 def _record_columns(framing: Framing) -> list[Column]:
     return [
         F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))).alias("file_path"),
@@ -56,7 +69,7 @@ def _record_columns(framing: Framing) -> list[Column]:
 
 def read_records(spark: SparkSession, location: str, framing: Framing) -> DataFrame:
     """Read the bodies under ``location``, blank ones too, in one pass that leaves lines unnumbered."""
-    return spark.read.text(_as_glob(location), **_text_options(framing)).select(*_record_columns(framing))
+    return _read_text(spark, location, framing).select(*_record_columns(framing))
 
 
 def read_numbered_lines(spark: SparkSession, location: str) -> DataFrame:
@@ -64,7 +77,7 @@ def read_numbered_lines(spark: SparkSession, location: str) -> DataFrame:
 
     Large files are still read in blocks by many tasks. The first pass counts each block's lines.
     """
-    lines = spark.read.text(_as_glob(location), **_text_options(Framing.LINES)).select(
+    lines = _read_text(spark, location, Framing.LINES).select(
         *_record_columns(Framing.LINES),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("position"),

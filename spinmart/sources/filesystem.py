@@ -35,6 +35,11 @@ class StoragePath:
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._path))
 
+    def matches(self, limit: int) -> list[str] | None:
+        """The paths that this one stands for as a glob pattern, or None if they are more than ``limit``."""
+        found = self._files.globStatus(self._path) or []
+        return [status.getPath().toString() for status in found] if len(found) <= limit else None
+
     def make_folder(self) -> None:
         if not self._files.mkdirs(self._path):
             raise OSError(f"Could not make {self}")

@@ -14,6 +14,7 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,7 +71,7 @@ class Warehouse:
         self.database = _checked(database)
         place = f"LOCATION {_quoted(StoragePath(spark, location).uri())}" if location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` {place}")
-        self.root = StoragePath(spark, spark.catalog.getDatabase(database).locationUri)
+        self.root = StoragePath(spark, unquote(spark.catalog.getDatabase(database).locationUri))
         stored = [name for name in self.root.names() if (self.root / name / _DEFINITION_FILE).exists()]
         self._attach([name for name in stored if not self.exists(name)])
         for name in stored:

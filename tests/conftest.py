@@ -35,7 +35,8 @@ def no_broadcast(spark):
 
 @pytest.fixture
 def warehouse(spark, tmp_path):
-    return Warehouse(spark, f"test_{uuid.uuid4().hex}", str(tmp_path / "warehouse"))
+    """An empty database, in a folder whose name needs escaping in URIs and in SQL."""
+    return Warehouse(spark, f"test_{uuid.uuid4().hex}", str(tmp_path / "the team's 100% warehouse"))
 
 
 @pytest.fixture(scope="session")

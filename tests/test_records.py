@@ -156,6 +156,11 @@ def test_a_location_is_a_literal_prefix_at_any_depth(spark, tmp_path, prefix, co
     assert [path.split(f"{tmp_path}/")[1] for (path,) in tuples(records.select("file_path"))] == covered
 
 
+def test_a_location_that_covers_nothing_is_an_error(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="absent"):
+        read_records(spark, str(tmp_path / "absent"), Framing.LINES)
+
+
 def test_a_whole_file_is_one_record_and_bad_bytes_are_not_hidden(spark, tmp_path):
     write_file(tmp_path / "a.json", "{", '"title": "Dawn"', "}")
     (tmp_path / "b.json").write_bytes(b'{"title": "\xff"}')
