@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -33,16 +32,14 @@ class HotKeys:
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
         """Look for hot keys in a sample of ``rows``; None if there are none."""
-        partitions = shuffle_partitions(rows.sparkSession)
-        sample = rows.select(*keys).sample(_SAMPLE_FRACTION, seed=0).select(F.xxhash64(*keys).alias("key_hash"))
-        counts = dict(sample.rollup("key_hash").count().orderBy(F.desc("count")).take(2 * partitions + 1))
-        rows_per_partition = counts.pop(None, 0) / partitions
+        sample = rows.select(*keys).sample(_SAMPLE_FRACTION, seed=0)
+        counts = sample.groupBy(F.xxhash64(*keys).alias("key_hash")).count()
+        total = counts.agg(F.sum("count")).scalar()
+        loads = counts.withColumn("partitions", F.col("count") / total * shuffle_partitions(rows.sparkSession))
+        hot = loads.where((F.col("partitions") > 0.5) & (F.col("count") > 1))
         # With no more pieces than sampled rows, the other side's copies stay few beside the join's result.
-        pieces = {
-            key_hash: min(math.ceil(count / rows_per_partition * _PIECES_PER_PARTITION), count)
-            for key_hash, count in counts.items()
-            if count > max(rows_per_partition / 2, 1)
-        }
+        n_pieces = F.least(F.ceil(F.col("partitions") * _PIECES_PER_PARTITION), "count")
+        pieces = dict(hot.select("key_hash", n_pieces).collect())
         return cls(keys, pieces) if pieces else None
 
     def is_hot(self) -> Column:

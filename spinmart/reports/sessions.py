@@ -14,16 +14,29 @@ from spinmart.scratch import materialize
 
 
 def session_summary(events: DataFrame) -> DataFrame:
-    """One row per logged session. ``n_missing`` counts the gaps in its request numbers: requests that were lost."""
+    """One row per logged session. ``n_missing`` counts the gaps in its request numbers: requests that were lost.
+
+    The numbers seen are gathered as bits, 64 to a word, so a session is shuffled as a few rows.
+    """
     item = F.col("item_in_session").cast("long")
-    return events.where(present(*SESSION)).groupBy(*SESSION).agg(
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod("item_in_session", F.lit(64)))
+    words = events.where(present(*SESSION)).groupBy(*SESSION, slot_of(item, 64)).agg(
         F.count("*").alias("n_requests"),
         F.count_if(is_play()).alias("n_plays"),
         F.count_if(is_error()).alias("n_errors"),
-        F.min("ts").alias("started"),
+        F.min(nulls_last("ts", "item_in_session", "page")).alias("entry"),
         F.max("ts").alias("ended"),
-        F.min(nulls_last("ts", "item_in_session", "page"))["page"].alias("entry_page"),
-        F.coalesce(F.max(item) - F.min(item) + 1 - F.count_distinct(item), F.lit(0)).alias("n_missing"),
+        F.min(item).alias("first_item"),
+        F.max(item).alias("last_item"),
+        F.bit_count(F.bit_or(bit)).alias("n_items"),
+    )
+    n_missing = F.max("last_item") - F.min("first_item") + 1 - F.sum("n_items")
+    return words.groupBy(*SESSION).agg(
+        *[F.sum(name).alias(name) for name in ("n_requests", "n_plays", "n_errors")],
+        F.min("entry")["ts"].alias("started"),
+        F.max("ended").alias("ended"),
+        F.min("entry")["page"].alias("entry_page"),
+        F.coalesce(n_missing, F.lit(0)).alias("n_missing"),
     )
 
 
