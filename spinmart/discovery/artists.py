@@ -16,9 +16,12 @@ from spinmart.scratch import materialize
 
 
 def _grouped(artists: DataFrame, labels: DataFrame, kind: str) -> DataFrame:
-    """Add ``<kind>_id``, the group's smallest artist id, and ``<kind>_size``. An unlabelled artist is alone."""
-    labelled = artists.join(labels.toDF("artist_id", "label"), "artist_id", "left")
-    labelled = materialize(labelled.withColumn("label", F.coalesce("label", "artist_id")))
+    """Group artists by the label of their ``node``; one without a label is alone.
+
+    This adds ``<kind>_id``, the group's smallest artist id, and ``<kind>_size``.
+    """
+    labelled = artists.join(labels.toDF("node", "label"), "node", "left")
+    labelled = materialize(labelled.withColumn("label", F.coalesce("label", "node")).drop("node"))
     groups = labelled.groupBy("label").agg(F.min("artist_id").alias(f"{kind}_id"), F.count("*").alias(f"{kind}_size"))
     return skew_join(labelled, groups, ["label"]).drop("label")
 
@@ -32,14 +35,17 @@ def identity_groups(catalogue: DataFrame) -> DataFrame:
     named = credits.where(F.col("artist_name") != "")
     first_ids = named.groupBy("artist_name").agg(F.min("artist_id").alias("dst"))
     links = skew_join(named, first_ids, ["artist_name"]).select(F.col("artist_id").alias("src"), "dst")
-    return _grouped(credits.select("artist_id").distinct(), connected_components(links), "group")
+    artists = credits.select("artist_id").distinct().withColumn("node", F.col("artist_id"))
+    return _grouped(artists, connected_components(links), "group")
 
 
 def scenes(facts: DataFrame, reach: int = 3) -> DataFrame:
     """Divide the played artists into communities that are heard within ``reach`` plays of each other."""
-    heard_together = nearby_plays(facts, reach).select("play.artist_id", "other.artist_id").toDF("src", "dst")
+    # Numbers join and sort faster than text, and a collision would only put two artists in one scene.
+    nodes = [F.xxhash64(f"{side}.artist_id") for side in ("play", "other")]
+    heard_together = nearby_plays(facts, reach).select(*nodes).toDF("src", "dst")
     edges = heard_together.where(F.col("src") != F.col("dst")).groupBy("src", "dst").agg(F.count("*").alias("weight"))
-    artists = facts.groupBy("artist_id").agg(F.count("*").alias("n_plays"))
+    artists = facts.groupBy("artist_id").agg(F.count("*").alias("n_plays")).withColumn("node", F.xxhash64("artist_id"))
     grouped = _grouped(artists, louvain(edges), "community")
     return grouped.select("artist_id", "community_id", "community_size", "n_plays")
 

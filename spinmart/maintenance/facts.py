@@ -9,6 +9,7 @@ from spinmart.functions.calendar import month_start
 from spinmart.functions.nulls import present
 from spinmart.functions.requests import SONG_NAME, is_play
 from spinmart.operators.joins import skew_join
+from spinmart.operators.ordering import range_sorted
 from spinmart.operators.ranking import most_frequent
 from spinmart.operators.timeline import AT, nearest
 from spinmart.plans import star
@@ -105,8 +106,13 @@ def distinct_facts(facts: DataFrame) -> DataFrame:
 
 
 def dedupe(warehouse: Warehouse) -> None:
-    """Replace the stored fact table by its distinct facts."""
-    warehouse.replace(SONGPLAY.name, distinct_facts(warehouse.read(SONGPLAY.name)))
+    """Replace the stored fact table by its distinct facts, in its declared order."""
+    warehouse.replace(SONGPLAY.name, range_sorted(distinct_facts(warehouse.read(SONGPLAY.name)), SONGPLAY.sort_by))
+
+
+def distinct_times(facts: DataFrame) -> DataFrame:
+    """A time dimension with one row per timestamp, which is safe to join to the facts."""
+    return star.time_rows(facts.select("start_time").distinct())
 
 
 def wide_facts(facts: DataFrame, users: DataFrame, catalogue: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spinmart.maintenance import accounts, catalogue, compaction, events, facts, users
+from spinmart.maintenance import accounts, catalogue, compaction, events, facts, recovery, users
 from spinmart.plans.star import FACT_COLUMNS, song_rows
 from spinmart.schemas import SONGPLAY
 from spinmart.sources.dataset import Dataset
@@ -25,6 +25,12 @@ def user_level_history(spark: SparkSession, folder: str) -> DataFrame:
     return Warehouse.scratch(spark).replace("user_level_history", users.level_history(data.facts, data.events))
 
 
+def songplay_plan_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """Tie each fact to the period of its user's plan history in which it falls."""
+    keys = Dataset(spark, folder).facts.select("songplay_id", "user_id", "start_time")
+    return users.with_plan_period(keys, user_level_history(spark, folder))
+
+
 def merge_catalogue(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert the delivered catalogue files into the staged songs, leaving one row per song id."""
     data = Dataset(spark, folder)
@@ -73,6 +79,17 @@ def dedupe_songplay(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.read(SONGPLAY.name)
 
 
+def recover_lost_plays(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the facts of plays that were lost to a missing user id or to a song name's spelling."""
+    data = Dataset(spark, folder)
+    return Warehouse.scratch(spark).replace("recovered_facts", recovery.recovered_facts(data.events, data.catalogue))
+
+
+def time_one_per_instant(spark: SparkSession, folder: str) -> DataFrame:
+    """Store a time dimension whose key is unique."""
+    return Warehouse.scratch(spark).replace("distinct_times", facts.distinct_times(Dataset(spark, folder).facts))
+
+
 def songplay_wide(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the facts with their user, song and artist details, by month."""
     data, warehouse = Dataset(spark, folder), Warehouse.scratch(spark)

@@ -75,3 +75,20 @@ def level_history(facts: DataFrame, events: DataFrame) -> DataFrame:
         from_epoch_micros("until").alias("valid_to"),
         F.col("until").isNull().alias("is_current"),
     )
+
+
+def with_plan_period(facts: DataFrame, history: DataFrame) -> DataFrame:
+    """Add to each fact the ``version``, ``period_level`` and ``valid_from`` of its user's period at that time.
+
+    A join on the user alone would pair each fact with all of that user's periods. Instead, the start
+    of each period is carried forward along the user's timeline.
+    """
+    timed = facts.withColumn(AT, epoch_micros("start_time"))
+    period = F.struct("version", F.col("level").alias("period_level"), "valid_from").alias("period")
+    points = stack(
+        [timed.select("user_id", AT), history.select("user_id", epoch_micros("valid_from").alias(AT), period)]
+    )
+    instants = points.groupBy("user_id", AT).agg(F.max("period").alias("begun"))
+    carried = look_along(instants, ["user_id"], rows_like=points, running=last_before(F.col("begun")))
+    current = carried.select("user_id", AT, F.coalesce("begun", "running").alias("period"))
+    return skew_join(timed, current, ["user_id", AT], "left").select(*facts.columns, "period.*")

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Callable
 from dataclasses import asdict, dataclass
 from datetime import datetime, timedelta
 
@@ -49,28 +48,30 @@ def recent_behaviour(events: DataFrame, cutoff: datetime) -> DataFrame:
 
 @dataclass(frozen=True)
 class Outcome:
-    """What to predict: for whom, how far ahead, from what, and how to tell from the requests then that it happened."""
+    """Something that may happen within ``horizon`` to the users whose recent behaviour meets ``concerns``.
+
+    ``label`` is an SQL condition on ``n_later``, the user's number of requests in that time that meet ``evidence``.
+    """
 
     horizon: timedelta
     features: tuple[str, ...]
-    concerns: Callable[[], Column]
-    evidence: Callable[[], Column]
-    happens_without_evidence: bool = False
+    label: str
+    concerns: str = "true"
+    evidence: str = "true"
 
 
 CHURN = Outcome(
     horizon=timedelta(days=14),
     features=("active_days", "days_away", "n_requests", "has_closed", "is_free"),
-    concerns=lambda: F.lit(True),
-    evidence=lambda: F.lit(True),
-    happens_without_evidence=True,
+    label="n_later = 0",
 )
 
 UPGRADE = Outcome(
     horizon=timedelta(days=28),
     features=("plan_views", "checkouts", "active_days", "days_away", "n_requests"),
-    concerns=lambda: F.col("is_free"),
-    evidence=lambda: on_page(UPGRADED),
+    label="n_later > 0",
+    concerns="is_free",
+    evidence=f"page = '{UPGRADED}'",
 )
 
 
@@ -81,11 +82,10 @@ def _scaled(feature: str) -> Column:
 
 def labelled_examples(events: DataFrame, outcome: Outcome, cutoff: datetime) -> DataFrame:
     """The behaviour before ``cutoff`` of the users concerned, with a ``label`` of 1 if the outcome followed."""
-    evidence = events.where(_between(cutoff, cutoff + outcome.horizon) & outcome.evidence())
-    shown = evidence.select("user_id", F.lit(True).alias("shown")).distinct()
-    label = (F.col("shown").isNull() == outcome.happens_without_evidence).cast("double")
-    users = recent_behaviour(events, cutoff).where(outcome.concerns())
-    return users.join(shown, "user_id", "left").withColumn("label", label).drop("shown")
+    evidence = events.where(_between(cutoff, cutoff + outcome.horizon)).where(outcome.evidence)
+    later = evidence.groupBy("user_id").agg(F.count("*").alias("n_later"))
+    users = recent_behaviour(events, cutoff).where(outcome.concerns).join(later, "user_id", "left")
+    return users.fillna({"n_later": 0}).withColumn("label", F.expr(outcome.label).cast("double")).drop("n_later")
 
 
 @dataclass(frozen=True)
@@ -110,7 +110,9 @@ class PropensityModel:
             return cls(math.log((n_positive + 0.5) / (n_negative + 0.5)), {})
         # This penalty is a fixed prior on the coefficients, so it fades as the examples grow.
         fitted = LogisticRegression(regParam=2 / (n_positive + n_negative), maxIter=50, tol=1e-5).fit(examples)
-        return cls(fitted.intercept, dict(zip(outcome.features, fitted.coefficients.toArray().tolist())))
+        # The last digits depend on the order of the rows. Without them, the same history gives the same model.
+        coefficients = fitted.coefficients.toArray().round(6).tolist()
+        return cls(round(fitted.intercept, 6), dict(zip(outcome.features, coefficients)))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model to a new JSON file."""
@@ -127,6 +129,6 @@ class PropensityModel:
         )
         return (
             recent_behaviour(events, cutoff)
-            .where(outcome.concerns())
+            .where(outcome.concerns)
             .withColumn("probability", 1 / (1 + F.exp(-log_odds)))
         )

@@ -4,6 +4,6 @@ WITH growth (table_name, factor) AS (
            ('artists', 2), ('time', 6)
 ), runs AS (
     SELECT unnest([1, 2]) AS run_no, table_name, unnest([n_rows, n_rows * factor]) AS n_rows
-    FROM ${run_etl} JOIN growth USING (table_name)
+    FROM ${counts_after_one_run} JOIN growth USING (table_name)
 )
 SELECT *, if(table_name = 'songplay', n_rows, NULL) AS n_ids FROM runs

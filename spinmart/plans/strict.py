@@ -74,7 +74,7 @@ def load_daily(warehouse: Warehouse, delivery: Delivery, *, run_id: str | None =
     """Load each day's log and then that day's catalogue, each wholly or not at all.
 
     One invalid record fails its load, and a failed log load skips the day's catalogue. Days do not
-    affect each other. Run again under the same ``run_id`` to add just the days that were repaired.
+    affect each other. A stopped run over the same delivery is resumed by its ``run_id``.
     """
     run_id = run_id or new_batch_id()
     log_days = _load_clean_days(warehouse, delivery.log, run_id, skip=set())

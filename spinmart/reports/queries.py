@@ -66,7 +66,7 @@ def session_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def attribute_anonymous_events(spark: SparkSession, folder: str) -> DataFrame:
     """Assign anonymous requests to the user seen nearest in the same session."""
-    return sessions.attribute_anonymous(Dataset(spark, folder).events)
+    return sessions.attribute_anonymous(Dataset(spark, folder).events, ["session_id", "item_in_session", "ts", "page"])
 
 
 def song_skip_rates(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,19 +42,21 @@ def session_summary(events: DataFrame) -> DataFrame:
     )
 
 
-def attribute_anonymous(events: DataFrame, within: int = 30 * MINUTE) -> DataFrame:
-    """Each anonymous request, with the user seen nearest in time under its session id, if ``within`` reach."""
+def attribute_anonymous(events: DataFrame, columns: Sequence[str], within: int = 30 * MINUTE) -> DataFrame:
+    """The ``columns`` of each anonymous request, and as ``attributed_user_id`` the user nearest to it in time.
+
+    Only users under the same session id and ``within`` that time count, and ties go to the smallest id.
+    """
     timed = events.withColumn(AT, epoch_micros("ts"))
-    anonymous = timed.where(F.col("user_id").isNull()).select("session_id", "item_in_session", "ts", "page", AT)
+    anonymous = timed.where(F.col("user_id").isNull()).select("session_id", AT, F.struct(*columns).alias("request"))
     probes = anonymous.where(present("session_id", AT))
     known = timed.where(present("user_id", "session_id", "ts")).select(
         "session_id", AT, F.col("user_id").alias("value")
     )
     nearby = skew_join(known, probes.select("session_id").distinct(), ["session_id"], "left_semi")
     found = materialize(nearest(probes, nearby, ["session_id"]).where(F.col("distance") <= within))
-    return skew_join(anonymous, found, ["session_id", AT], "left").select(
-        "session_id", "item_in_session", "ts", "page", F.col("value").alias("attributed_user_id")
-    )
+    attributed = skew_join(anonymous, found, ["session_id", AT], "left")
+    return attributed.select("request.*", F.col("value").alias("attributed_user_id"))
 
 
 def skip_rates(events: DataFrame) -> DataFrame:

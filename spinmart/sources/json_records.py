@@ -127,8 +127,8 @@ class JsonSource:
         values = [f"{converted(field)} AS {field.name}" for field in self.table.fields]
         given = [f"{holds_value(field)} AS has_{field.name}" for field in self.table.fields]
         typed = self.texts().selectExpr(*self.records.columns, "well_formed", *values, *given)
-        judged = reject(typed, self._checks()).select(*self.records.columns, *self.table.columns, REJECTION)
-        return with_computed_once(judged, REJECTION, F.col(REJECTION))
+        checked = reject(typed, self._checks()).select(*self.records.columns, *self.table.columns, REJECTION)
+        return with_computed_once(checked, REJECTION, F.col(REJECTION))
 
     def valid_rows(self) -> DataFrame:
         """The rows that a load would store, still with the columns of their raw record."""

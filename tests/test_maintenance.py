@@ -6,10 +6,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from spinmart.maintenance import accounts, catalogue, compaction, events, facts, queries, users
+from spinmart.maintenance import accounts, catalogue, compaction, events, facts, queries, recovery, users
 from spinmart.plans.inserts import insert
 from spinmart.plans.star import song_rows
-from spinmart.schemas import SONGPLAY, STAGING_EVENTS
+from spinmart.schemas import SONGPLAY, STAGING_EVENTS, STAGING_SONGS
 from spinmart.sources.dataset import Dataset
 from tests.support import frame, raw_source, run_sql, tuples
 
@@ -67,6 +67,29 @@ def test_a_second_repair_removes_nothing(data, warehouse):
     assert sum(row[-1] for row in first) == data.facts.count()
 
 
+def test_only_plays_with_one_certain_repair_are_recovered(spark):
+    listed = [("SO1", "Dawn"), ("SO2", "Dusk"), ("SO3", "DUSK")]
+    songs = [
+        {"artist_id": "AR1", "artist_name": "Aster", "song_id": song_id, "title": title} for song_id, title in listed
+    ]
+    plays = [
+        ("matched", 1, 1, "Dawn"),
+        ("anonymous", None, 1, "Dawn"),
+        ("anonymous and alone", None, 2, "Dawn"),
+        ("respelt", 1, 1, " dawn"),
+        ("ambiguous", 1, 1, "dusk"),
+        ("both", None, 1, "dawn"),
+        ("unnamed", None, 1, None),
+    ]
+    common = {"page": "NextSong", "artist_name": "Aster", "ts": datetime(2021, 1, 1)}
+    requests = [common | dict(zip(("location", "user_id", "session_id", "song"), play)) for play in plays]
+    recovered = recovery.recovered_facts(frame(spark, STAGING_EVENTS, requests), frame(spark, STAGING_SONGS, songs))
+    assert tuples(recovered.select("location", "user_id", "song_id", "recovered_by")) == [
+        ("anonymous", 1, "SO1", "session"),
+        ("respelt", 1, "SO1", "spelling"),
+    ]
+
+
 def test_late_events_are_written_only_to_days_that_gain_rows(spark, warehouse):
     stored = [{"user_id": 1, "ts": datetime(1970, 1, day)} for day in (1, 1, 2, 3)]
     events.store_events(warehouse, frame(spark, STAGING_EVENTS, stored))
