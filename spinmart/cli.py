@@ -85,7 +85,7 @@ def _errors(args: Namespace) -> None:
 
 
 def _erase(args: Namespace) -> None:
-    """Delete all rows of the users who closed their account."""
+    """Delete the users who closed their account from every table with a user_id."""
     erase_closed_accounts(_warehouse(args)).orderBy("table_name").show(truncate=False)
 
 

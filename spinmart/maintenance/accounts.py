@@ -12,13 +12,11 @@ from spinmart.functions.nulls import present
 from spinmart.functions.requests import CLOSE_ACCOUNT, on_page
 from spinmart.operators.basics import stack, sum_up
 from spinmart.operators.joins import skew_join
-from spinmart.plans.inserts import quarantine_name
-from spinmart.schemas import SONGPLAY, STAGING_EVENTS, USERS
+from spinmart.schemas import STAGING_EVENTS
 from spinmart.scratch import checkpoint
 from spinmart.sources.warehouse import Warehouse
 
 CLOSED_ACCOUNTS = "closed_accounts"
-TABLES_WITH_USERS = (STAGING_EVENTS.name, SONGPLAY.name, USERS.name)
 
 
 def _record_closures(warehouse: Warehouse) -> DataFrame:
@@ -50,15 +48,18 @@ def _erase(warehouse: Warehouse, table_name: str, closed: DataFrame) -> DataFram
     return stack([before, after]).withColumn("table_name", F.lit(table_name))
 
 
-def erase_closed_accounts(warehouse: Warehouse, table_names: Sequence[str] = TABLES_WITH_USERS) -> DataFrame:
-    """Rewrite the tables and their quarantines without the users who closed their account; count the rows.
+def erase_closed_accounts(warehouse: Warehouse, table_names: Sequence[str] | None = None) -> DataFrame:
+    """Rewrite tables without the users who closed their account, and count the rows.
 
-    The closing requests are erased too. So the ids go to ``closed_accounts`` first, where a restart
-    finds them, as does a later run that meets late rows of the same users.
+    By default that is every table with a ``user_id``, quarantines included. The closing requests are
+    erased too, so the ids go to ``closed_accounts`` first. A restart finds them there, as does a later
+    run that meets late rows of the same users.
     """
     closed = _record_closures(warehouse)
-    quarantines = [name for name in map(quarantine_name, table_names) if warehouse.exists(name)]
-    reports = side_by_side(warehouse.spark, lambda name: _erase(warehouse, name, closed), [*table_names, *quarantines])
+    if table_names is None:
+        others = [name for name in warehouse.tables() if name != CLOSED_ACCOUNTS]
+        table_names = [name for name in others if "user_id" in warehouse.read(name).columns]
+    reports = side_by_side(warehouse.spark, lambda name: _erase(warehouse, name, closed), table_names)
     return sum_up(reports, ["table_name"], ["n_before", "n_deleted", "n_after", "n_users"])
 
 

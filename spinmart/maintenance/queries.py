@@ -100,8 +100,8 @@ def songplay_wide(spark: SparkSession, folder: str) -> DataFrame:
 def erase_closed_accounts(spark: SparkSession, folder: str) -> DataFrame:
     """Delete every row of the users who closed their account, and count what went."""
     data = Dataset(spark, folder)
-    tables = {"staging_events": data.events, "past_songplay": data.facts, "past_users": data.users}
-    return accounts.erase_closed_accounts(Warehouse.scratch(spark, **tables), list(tables))
+    warehouse = Warehouse.scratch(spark, staging_events=data.events, past_songplay=data.facts, past_users=data.users)
+    return accounts.erase_closed_accounts(warehouse)
 
 
 def sample_users(spark: SparkSession, folder: str) -> DataFrame:

@@ -33,8 +33,9 @@ def sorted_with_unique_ids(rows: DataFrame, order: Sequence[Column | str], name:
 
     The partitions take turns at the ids, so none needs to know another's size and one pass is enough.
     """
-    stride = shuffle_partitions(rows.sparkSession)
-    return range_sorted(rows, order).withColumn(name, _place_in_partition() * stride + F.spark_partition_id() + first)
+    stride, partition = shuffle_partitions(rows.sparkSession), F.spark_partition_id()
+    turn = F.when(partition < stride, partition).otherwise(F.raise_error("Shuffle partitions grew after planning"))
+    return range_sorted(rows, order).withColumn(name, _place_in_partition() * stride + turn + first)
 
 
 def sorted_with_consecutive_ids(

@@ -69,7 +69,9 @@ def _record_columns(framing: Framing) -> list[Column]:
 
 def read_records(spark: SparkSession, location: str, framing: Framing) -> DataFrame:
     """Read the bodies under ``location``, blank ones too, in one pass that leaves lines unnumbered."""
-    return _read_text(spark, location, framing).select(*_record_columns(framing))
+    records = _read_text(spark, location, framing).select(*_record_columns(framing))
+    # A task opens only a few dozen files, and would write as tiny a file for them in turn.
+    return records.hint("rebalance") if framing is Framing.WHOLE_FILE else records
 
 
 def read_numbered_lines(spark: SparkSession, location: str) -> DataFrame:

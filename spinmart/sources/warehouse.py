@@ -72,7 +72,7 @@ class Warehouse:
         place = f"LOCATION {_quoted(StoragePath(spark, location).uri())}" if location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` {place}")
         self.root = StoragePath(spark, unquote(spark.catalog.getDatabase(database).locationUri))
-        stored = [name for name in self.root.names() if (self.root / name / _DEFINITION_FILE).exists()]
+        stored = self._table_folders()
         self._attach([name for name in stored if not self.exists(name)])
         for name in stored:
             if name.endswith(_RETIRED):
@@ -89,6 +89,10 @@ class Warehouse:
         """The table's name for use in SQL."""
         return f"`{self.database}`.`{_checked(name)}`"
 
+    def tables(self) -> list[str]:
+        """The tables that were created through a warehouse, in this session or an earlier one."""
+        return [name for name in self._table_folders() if not name.endswith((_INCOMING, _RETIRED))]
+
     def exists(self, name: str) -> bool:
         return self.spark.catalog.tableExists(self.qualified(name))
 
@@ -160,16 +164,18 @@ class Warehouse:
 
         A failure leaves the table as it was.
         """
-        if self.exists(name) and self._definition(name).partition_by:
-            raise ValueError(f"The table {name} is partitioned; overwrite its partitions instead")
+        partition_by = self._definition(name).partition_by if self.exists(name) else []
         incoming = name + _INCOMING
         self.drop(incoming)
         try:
-            self.append(incoming, rows, "replacement")
-            if self.exists(name):
+            if partition_by:
+                self.write_partitions(incoming, rows, partition_by, overwrite=False)
+            else:
+                self.append(incoming, rows, "replacement")
                 # Committed appends stay on record, so that a restarted run does not repeat them.
                 for batch_id in self.batches(name):
                     (self._folder(incoming) / batch_id).make_folder()
+            if self.exists(name):
                 self._rename(name, name + _RETIRED)
             self._rename(incoming, name)
         finally:
@@ -195,6 +201,9 @@ class Warehouse:
     def drop_partition(self, name: str, column: str, value: object) -> None:
         self.spark.sql(f"ALTER TABLE {self.qualified(name)} DROP IF EXISTS PARTITION (`{column}` = {_quoted(value)})")
 
+    def _table_folders(self) -> list[str]:
+        return [name for name in self.root.names() if (self.root / name / _DEFINITION_FILE).exists()]
+
     def _folder(self, name: str) -> StoragePath:
         return self.root / _checked(name).lower()
 

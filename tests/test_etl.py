@@ -12,7 +12,7 @@ from spinmart.plans.inserts import RejectedRowError, insert, quarantined
 from spinmart.schemas import ALL_TABLES, SONGPLAY, SONGS, STAGING_EVENTS, USERS
 from spinmart.session import temporary_settings
 from spinmart.sources.dataset import Dataset
-from spinmart.sources.delivery import delivery_at
+from spinmart.sources.delivery import catalogue_at, delivery_at
 from spinmart.sources.warehouse import Warehouse
 from tests.golden import ROW_COUNTS, play, write_delivery
 from tests.support import physical_plan, tuples, write_file
@@ -59,6 +59,14 @@ def test_one_run_builds_the_expected_star(warehouse, deliver):
     ]
 
 
+def test_many_tiny_files_load_into_one(spark, warehouse, tmp_path):
+    for number in range(200):
+        write_file(tmp_path / f"songs/{number}.json", {"song_id": f"SO{number}"})
+    etl.load_source(warehouse, catalogue_at(spark, str(tmp_path / "songs")))
+    stored = warehouse.read("staging_songs")
+    assert (stored.count(), len(stored.inputFiles())) == (200, 1)
+
+
 def test_a_reset_empties_its_own_tables_only(spark, warehouse, deliver):
     etl.run_etl(warehouse, deliver(more_log=[ANONYMOUS_PLAY]))
     warehouse.append("other", spark.range(3))

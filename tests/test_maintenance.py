@@ -126,15 +126,16 @@ def test_bundles_follow_bytes_and_hold_no_file_twice(spark, small_folder, wareho
 def test_erasure_finishes_after_the_closing_requests_are_gone(spark, warehouse, tmp_path):
     requests = [{"user_id": 1, "page": "Close Account"}, {"user_id": 1}, {"user_id": 2}, {"page": "Close Account"}]
     warehouse.append("staging_events", frame(spark, STAGING_EVENTS, requests))
+    events.store_events(warehouse, warehouse.read("staging_events"))
     warehouse.append("users", spark.range(1, 3).toDF("user_id"))
     complete = {"start_time": datetime(2020, 1, 1), "song_id": "SO1", "artist_id": "AR1"}
     insert(warehouse, SONGPLAY, frame(spark, SONGPLAY, [complete | {"user_id": 1}, {"user_id": 1}]))
 
     accounts.erase_closed_accounts(warehouse, ["staging_events"])
     deleted = dict(tuples(accounts.erase_closed_accounts(warehouse).select("table_name", "n_deleted")))
-    assert deleted == {"staging_events": 0, "songplay": 1, "songplay_rejects": 1, "users": 1}
+    assert deleted == {"staging_events": 0, "events_by_day": 2, "songplay": 1, "songplay_rejects": 1, "users": 1}
     files = [path for path in tmp_path.rglob("*.parquet") if accounts.CLOSED_ACCOUNTS not in path.parts]
-    assert {user for path in files for user in pq.read_table(path)["user_id"].to_pylist()} == {2, None}
+    assert {user for path in files for user in pq.ParquetFile(path).read()["user_id"].to_pylist()} == {2, None}
 
 
 def test_sampled_users_are_taken_whole(spark, small_folder):
