@@ -110,7 +110,7 @@ class TasteModel:
         def scored(rates: DataFrame, position: str, first: Column, last: Column) -> DataFrame:
             wanted = expand_range(spread(rates, *rates.columns), position, first, last)
             songs = self.songs.select(position, "song_id", "listeners")
-            found = skew_join(wanted.select("user_id", "rate", position), songs, [position])
+            found = skew_join(wanted.select("user_id", "rate", position), songs, [position], left_exploded=True)
             return found.select("user_id", "song_id", (F.col("rate") * F.col("listeners")).alias("score"))
 
         shelf_start = F.col("shelf_start")

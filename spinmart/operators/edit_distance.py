@@ -2,8 +2,8 @@
 
 An entry that is cut into ``k + 1`` segments keeps one of them intact under ``k`` edits, so only
 texts that share a segment are compared (Li, Deng, Wang and Feng, "Pass-Join", VLDB 2011). Where very
-many entries share a segment, such as "(Live)", they are matched through wildcard patterns instead,
-which need no comparison. Both ways are exact.
+many entries share a segment, such as "(Live)", they are matched through what is left of them after
+up to ``k`` deletions (Bocek, Hunt and Stiller, "FastSS", 2007). Both ways are exact.
 """
 
 from __future__ import annotations
@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 
 from spinmart.operators.basics import spread, stack
 from spinmart.operators.joins import skew_join
+from spinmart.operators.ordering import sorted_with_consecutive_ids
 from spinmart.operators.ranking import first_row
 from spinmart.scratch import materialize, write_scratch
 
+_PREFERRED = ["entry_id", "entry"]
+
 
 def _segment_hash(key: str, text: str, entry_length: Column, shift: Column, max_edits: int) -> Column:
     """Hash the part of ``text`` that lies ``shift`` away from where such an entry has segment ``_segment_no``."""
@@ -43,44 +46,53 @@ def _probe_segments(probes: DataFrame, key: str, max_edits: int) -> DataFrame:
     return placed.select(key, "probe", _segment_hash(key, "probe", entry_length, F.col("_shift"), max_edits))
 
 
-def _patterns(rows: DataFrame, text: str, max_edits: int) -> DataFrame:
-    """Every way to put up to ``max_edits`` wildcards on or between characters, as the pieces around them.
+def _variants(rows: DataFrame, key: str, text: str, max_edits: int) -> DataFrame:
+    """Every way to delete up to ``max_edits`` characters, as hashes of what is left and of the places cut."""
+    levels = [spread(rows, key, text).withColumns({"_left": F.col(text), "_cut": F.lit(0), "_cuts": F.lit(0)})]
+    for _ in range(max_edits):
+        later_places = F.explode(F.sequence("_cut", F.length("_left") - 1))
+        cut = levels[-1].where(F.col("_cut") < F.length("_left")).withColumn("_cut", later_places)
+        shorter = F.overlay("_left", F.lit(""), F.col("_cut") + 1, 1)
+        levels.append(cut.withColumns({"_left": shorter, "_cuts": F.xxhash64("_cuts", "_cut")}))
+    return stack(levels).withColumns({"_variant": F.xxhash64(key, "_left"), "_cuts": F.xxhash64("_cuts", key, "_left")})
+
 
-    Two texts share a pattern with ``n`` wildcards exactly if they are at most ``n`` edits apart.
+def _candidates_in_crowds(probes: DataFrame, entries: DataFrame, key: str, max_edits: int) -> DataFrame:
+    """Pair the texts that have a variant in common.
+
+    Entries that differ only in the places cut are equally near by that variant, so the preferred one
+    stands for them all, and a probe's candidates do not grow with the crowd.
     """
-    levels = [rows.withColumn("_pattern", F.array(text))]
-    for n_done in range(max_edits):
-        rest = F.col("_pattern")[n_done]
-        cut, covered = F.shiftright("_spot", 1), F.col("_spot") % 2
-        pieces = F.array(F.left(rest, cut), F.substr(rest, cut + covered + 1))
-        spots = levels[-1].withColumn("_spot", F.explode(F.sequence(F.lit(0), 2 * F.length(rest))))
-        levels.append(spots.withColumn("_pattern", F.concat(F.slice("_pattern", 1, n_done), pieces)).drop("_spot"))
-    return stack(levels)
+    ranked = materialize(sorted_with_consecutive_ids(entries, _PREFERRED, "_rank"))
+    preferred = (
+        _variants(ranked, key, "entry", max_edits).groupBy("_variant", "_cuts").agg(F.min("_rank").alias("_rank"))
+    )
+    asked = _variants(probes, key, "probe", max_edits).select(key, "probe", "_variant")
+    # Both sides are hundreds of times larger than Spark would estimate, and must not be broadcast for it.
+    found = skew_join(write_scratch(asked), write_scratch(preferred.drop("_cuts")), ["_variant"])
+    return skew_join(write_scratch(found.drop("_variant").distinct()), ranked, [key, "_rank"])
 
 
 def nearest_text(
-    probes: DataFrame, entries: DataFrame, key: str, max_edits: int, crowded_above: int = 500
+    probes: DataFrame, entries: DataFrame, key: str, max_edits: int, crowded_above: int = 200
 ) -> DataFrame:
     """For each text in ``probe``, the nearest text in ``entry`` with the same ``key``, if within ``max_edits``.
 
     Both sides hold each key and text once. An edit inserts, deletes or replaces one code point, and
     ``n_edits`` counts them. Ties go to the smallest ``entry_id``, then the smallest entry.
     """
-    preferred = ["entry_id", "entry"]
-    indexed = _entry_segments(entries.select(key, *preferred), key, max_edits)
+    indexed = _entry_segments(entries.select(key, *_PREFERRED), key, max_edits)
     asked = _probe_segments(probes, key, max_edits)
     crowded = materialize(indexed.groupBy("_segment").count().where(F.col("count") > crowded_above).select("_segment"))
 
-    def in_crowds(rows: DataFrame, text: str) -> DataFrame:
-        texts = skew_join(rows, crowded, ["_segment"], "left_semi").drop("_segment").distinct()
-        return _patterns(spread(texts, key, text), text, max_edits)
+    def in_crowds(rows: DataFrame) -> DataFrame:
+        return materialize(skew_join(rows, crowded, ["_segment"], "left_semi").drop("_segment").distinct())
 
     sparse = skew_join(indexed, crowded, ["_segment"], "left_anti")
-    candidates = [skew_join(asked, sparse, [key, "_segment"])]
+    candidates = [skew_join(asked, sparse, [key, "_segment"], left_exploded=True)]
     if not crowded.isEmpty():
-        best_of_pattern = write_scratch(first_row(in_crowds(indexed, "entry"), [key, "_pattern"], preferred))
-        candidates.append(skew_join(in_crowds(asked, "probe"), best_of_pattern, [key, "_pattern"]))
+        candidates.append(_candidates_in_crowds(in_crowds(asked), in_crowds(indexed), key, max_edits))
     measured = stack(candidates).select(
-        key, "probe", *preferred, F.levenshtein("probe", "entry", max_edits).alias("n_edits")
+        key, "probe", *_PREFERRED, F.levenshtein("probe", "entry", max_edits).alias("n_edits")
     )
-    return first_row(measured.where(F.col("n_edits") >= 0), [key, "probe"], ["n_edits", *preferred])
+    return first_row(measured.where(F.col("n_edits") >= 0), [key, "probe"], ["n_edits", *_PREFERRED])

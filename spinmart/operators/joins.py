@@ -23,13 +23,15 @@ def skew_join(
     how: str = "inner",
     *,
     left_like: DataFrame | None = None,
+    left_exploded: bool = False,
     right_skewed: bool = False,
 ) -> DataFrame:
     """Return the rows of ``left.join(right, keys, how)`` without giving one task a whole hot key.
 
     A right side within the broadcast threshold needs no shuffle. Beyond it, the left side's hot
     keys are salted, and so are the right side's if ``right_skewed``. ``left_like`` is a cheaper
-    frame with the left side's distribution of keys, to search in its place.
+    frame with the left side's distribution of keys, to search in its place. Spark's estimates ignore
+    the rows that an explode adds, so ``left_exploded`` keeps it from broadcasting that side.
     """
     if how not in ("inner", "left", "left_semi", "left_anti") or (right_skewed and how != "inner"):
         raise ValueError(f"A salted {how} join would repeat the rows that it copies")
@@ -47,4 +49,6 @@ def skew_join(
     if hot_right:
         left, right = hot_right.replicate(left, "_right_salt"), hot_right.scatter(right, "_right_salt")
         salts.append("_right_salt")
+    if left_exploded:
+        left = left.hint("merge")
     return left.join(right, [*keys, *salts], how).drop(*salts)

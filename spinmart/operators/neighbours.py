@@ -64,7 +64,7 @@ def nearest_places(places: DataFrame, limit: int, within_m: int) -> DataFrame:
     others = gridded.select("cube", "id", *_POINT).toDF("cube", "neighbour_id", "other_latitude", "other_longitude")
     distance = F.round(great_circle_metres(*map(F.col, [*_POINT, "other_latitude", "other_longitude"]))).cast("int")
     in_reach = (
-        skew_join(spread(others, "neighbour_id"), probes, ["cube"], left_like=others)
+        skew_join(spread(others, "neighbour_id"), probes, ["cube"], left_like=others, left_exploded=True)
         .select(*_POINT, "neighbour_id", distance.alias("distance_m"))
         .where(F.col("distance_m") <= within_m)
     )

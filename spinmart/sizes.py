@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 
 def estimated_bytes(rows: DataFrame) -> int:
-    """The estimated size of ``rows``. It errs on the large side, by far after a join."""
+    """The estimated size of ``rows``. It is far too large after a join, and too small after an explode."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 

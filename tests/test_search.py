@@ -62,7 +62,7 @@ def test_songs_are_rematched_by_their_nearest_title(spark, any_folder):
 
 
 @pytest.mark.parametrize("crowded_above", [0, 2, 500])
-def test_nearest_text_by_segments_and_by_patterns(spark, crowded_above):
+def test_nearest_text_by_segments_and_by_deletions(spark, crowded_above):
     make = random.Random(1)
 
     def texts(n):
