@@ -8,15 +8,22 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spinmart.operators.basics import stack
 from spinmart.operators.joins import skew_join
 from spinmart.scratch import materialize
 
-# If all nodes moved at once, two neighbours would keep trading places.
-_MOVING_PERCENT = 75
+# If all nodes moved at once, two neighbours would keep trading places. Whole communities move more
+# sparingly still, because two that join a third in the same sweep are merged for good.
+_MOVING_NODES = 0.75
+_MOVING_COMMUNITIES = 0.5
+
+
+def _turns(name: str, n_sweeps: int, share: float) -> list[Column]:
+    """For each sweep, whether a node may move in it: a repeatable random choice of that share of them."""
+    return [F.pmod(F.xxhash64("node", F.lit(f"{name} {sweep}")), F.lit(100)) < 100 * share for sweep in range(n_sweeps)]
 
 
 def _labelled(edges: DataFrame, end: str, labels: DataFrame, edges_like: DataFrame) -> DataFrame:
@@ -35,11 +42,10 @@ def _singletons(edges: DataFrame) -> DataFrame:
     return degrees.withColumn("community", F.col("node"))
 
 
-def _sweep(edges: DataFrame, labels: DataFrame, total_weight: float, seed: str) -> DataFrame:
-    """Let most nodes move to the neighbouring community that raises the modularity the most."""
+def _sweep(edges: DataFrame, labels: DataFrame, total_weight: float, may_move: Column) -> DataFrame:
+    """Let nodes move to the neighbouring community that raises the modularity the most."""
     ties = _labelled(edges.where(F.col("src") != F.col("dst")), "dst", labels, edges)
     ties = ties.select(F.col("src").alias("node"), "degree", F.col("dst").alias("community"), "weight")
-    may_move = F.pmod(F.xxhash64("node", F.lit(seed)), F.lit(100)) < _MOVING_PERCENT
     options = (
         stack([ties.where(may_move), labels.withColumns({"weight": F.lit(0), "is_own": F.lit(1)})])
         .groupBy("node", "degree", "community")
@@ -56,11 +62,11 @@ def _sweep(edges: DataFrame, labels: DataFrame, total_weight: float, seed: str)
     )
 
 
-def _settled(edges: DataFrame, labels: DataFrame, total_weight: float, seeds: Sequence[str]) -> DataFrame:
+def _settled(edges: DataFrame, labels: DataFrame, total_weight: float, turns: Sequence[Column]) -> DataFrame:
     labels = materialize(labels)
     edges = materialize(skew_join(edges, labels.select(F.col("node").alias("src"), "degree"), ["src"]))
-    for seed in seeds:
-        labels = materialize(_sweep(edges, labels, total_weight, seed))
+    for may_move in turns:
+        labels = materialize(_sweep(edges, labels, total_weight, may_move))
     return labels
 
 
@@ -75,10 +81,11 @@ def louvain(edges: DataFrame, sweeps_per_level: Sequence[int] = (7, 4), final_sw
     labels = None
     for level, n_sweeps in enumerate(sweeps_per_level):
         graph = edges if labels is None else materialize(_contracted(edges, labels))
-        found = _settled(graph, _singletons(graph), total_weight, [f"{level}.{sweep}" for sweep in range(n_sweeps)])
+        turns = _turns(f"level {level}", n_sweeps, _MOVING_COMMUNITIES if level else _MOVING_NODES)
+        found = _settled(graph, _singletons(graph), total_weight, turns)
         if labels is not None:
             merged = found.select(F.col("node").alias("part"), "community")
             found = materialize(skew_join(labels.withColumnRenamed("community", "part"), merged, ["part"]).drop("part"))
         labels = found
-    refined = _settled(edges, labels, total_weight, [f"final.{sweep}" for sweep in range(final_sweeps)])
+    refined = _settled(edges, labels, total_weight, _turns("final", final_sweeps, _MOVING_NODES))
     return refined.select("node", "community")

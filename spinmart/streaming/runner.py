@@ -67,6 +67,7 @@ def replay(rows: DataFrame, job: Callable[[DataFrame], DataStreamWriter], n_batc
     waiting, landing = root / "waiting", root / "landing"
     _write_in_batches(rows, waiting, n_batches)
     landing.make_folder()
+    landing.remove_at_exit()
     batches = [name for name in (f"batch={number}" for number in range(n_batches)) if (waiting / name).exists()]
     partitions = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
 
