@@ -61,6 +61,7 @@ class TasteModel:
 
     @classmethod
     def fit(cls, facts: DataFrame) -> TasteModel:
+        """Learn the songs' popularity and every listener's taste from ``facts``."""
         # Each doubling of a song's plays adds one to its weight. Whole weights make the fit repeatable.
         weight = F.length(F.bin(F.count("*"))).alias("weight")
         listens = materialize(facts.groupBy("user_id", "song_id").agg(F.min("artist_id").alias("artist_id"), weight))

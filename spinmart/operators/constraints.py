@@ -65,10 +65,12 @@ def require(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def accepted(rows: DataFrame) -> DataFrame:
+    """The rows without a ``rejection``, and without that column."""
     return rows.where(F.col(REJECTION).isNull()).drop(REJECTION)
 
 
 def rejected(rows: DataFrame) -> DataFrame:
+    """The rows that carry a ``rejection``."""
     return rows.where(F.col(REJECTION).isNotNull())
 
 

@@ -43,6 +43,7 @@ class HotKeys:
         return cls(keys, pieces) if pieces else None
 
     def is_hot(self) -> Column:
+        """Whether a row holds one of the hot keys."""
         return F.xxhash64(*self.keys).isin(list(self.pieces))
 
     def _with_pieces(self, rows: DataFrame) -> DataFrame:

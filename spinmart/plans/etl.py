@@ -37,6 +37,7 @@ Phase = Sequence[Step]
 
 
 def staging_phases(delivery: Delivery) -> list[Phase]:
+    """The two loads, the log first."""
     return [[Step(source.table, source.rows) for source in delivery]]
 
 

@@ -56,12 +56,15 @@ class Dataset:
         return files.select("file_path", F.lit(1).cast("long").alias("line_no"), "delivered_at", "body")
 
     def log_mapping(self) -> PathMapping:
+        """The log's JSON paths, read and checked at once."""
         return PathMapping.from_rows(STAGING_EVENTS, self._read("log_jsonpaths", "column_no bigint, json_path string"))
 
     def raw_log(self) -> JsonSource:
+        """The delivered log, ready to load."""
         return JsonSource(fill_cores(self.log_lines), self.log_mapping())
 
     def raw_catalogue(self) -> JsonSource:
+        """The delivered catalogue, ready to load."""
         return JsonSource(fill_cores(self.song_files), PathMapping.by_name(STAGING_SONGS))
 
     def delivery(self) -> Delivery:

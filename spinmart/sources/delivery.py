@@ -12,6 +12,8 @@ from spinmart.sources.json_records import JsonSource, PathMapping
 
 
 class Delivery(NamedTuple):
+    """Both sources, in the order in which they are loaded."""
+
     log: JsonSource
     catalogue: JsonSource
 

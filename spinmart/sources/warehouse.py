@@ -199,6 +199,7 @@ class Warehouse:
         self.spark.catalog.refreshTable(self.qualified(name))
 
     def drop_partition(self, name: str, column: str, value: object) -> None:
+        """Drop one partition with its data, if it exists."""
         self.spark.sql(f"ALTER TABLE {self.qualified(name)} DROP IF EXISTS PARTITION (`{column}` = {_quoted(value)})")
 
     def _table_folders(self) -> list[str]:
