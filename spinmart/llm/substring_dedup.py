@@ -37,16 +37,19 @@ class Reference:
 
     def __init__(self, block: Block):
         tokens = block.tokens
-        words, passage = tokens.ids(), arrays.owners(tokens.offsets)
-        depth = int(tokens.counts().max())
-        self._text = sliding_window_view(np.concatenate([words, np.full(depth, -1, words.dtype)]), depth)
-        self._remaining = tokens.offsets[passage + 1] - np.arange(len(words))
-        self._order = suffix_array(words, depth)[0]
+        passage, counts = arrays.owners(tokens.offsets), tokens.counts()
+        depth = int(counts.max()) + 1
+        # A symbol of its own follows each passage, so that no match runs on into the next.
+        self._places, size = np.arange(len(tokens)) + passage, len(tokens) + len(counts)
+        symbols = np.arange(size + depth, dtype=np.int32) + len(tokens)
+        symbols[self._places] = tokens.ids()
+        self._text = sliding_window_view(symbols, depth)
+        self._order = suffix_array(symbols[:size], depth)[0]
         self._slot = np.empty_like(self._order)
-        self._slot[self._order] = np.arange(len(words))
+        self._slot[self._order] = np.arange(size)
         # Entry i of table k is the earliest document among the 2**k suffixes from slot i on.
-        self._earliest = [block.documents[passage[self._order]].astype(np.int32)]
-        while 2 * (step := 2 ** (len(self._earliest) - 1)) <= len(words):
+        self._earliest = [np.repeat(block.documents.astype(np.int32), counts + 1)[self._order]]
+        while 2 * (step := 2 ** (len(self._earliest) - 1)) <= size:
             self._earliest.append(np.minimum(self._earliest[-1][:-step], self._earliest[-1][step:]))
 
     def _nearest_earlier(self, slots: np.ndarray, direction: int) -> np.ndarray:
@@ -60,12 +63,11 @@ class Reference:
 
     def longest_match(self, positions: np.ndarray) -> np.ndarray:
         """The number of words from each position on that a passage of an earlier document also has."""
-        longest = np.zeros(len(positions), np.int64)
+        places, longest = self._places[positions], np.zeros(len(positions), np.int64)
         for direction in (-1, 1):
-            slots = self._nearest_earlier(self._slot[positions], direction)
+            slots = self._nearest_earlier(self._slot[places], direction)
             sources = self._order.take(slots, mode="clip")
-            common = np.logical_and.accumulate(self._text[positions] == self._text[sources], axis=1).sum(axis=1)
-            common = np.minimum(common, np.minimum(self._remaining[positions], self._remaining[sources]))
+            common = (self._text[places] == self._text[sources]).argmin(axis=1)
             longest = np.maximum(longest, common * ((slots >= 0) & (slots < len(self._order))))
         return longest
 

@@ -51,11 +51,11 @@ def _without_repeats(docs: DataFrame, verdicts: DataFrame, windows: Windows) ->
 
 def _id_ranges(docs: DataFrame, n_batches: int) -> list[DataFrame]:
     """All documents, in at most ``n_batches`` ranges of ids with about equally many rows."""
-    cuts = sorted({int(cut) for cut in docs.approxQuantile("doc_id", [n / n_batches for n in range(1, n_batches)], 0.01)})
     doc_id, batches = F.col("doc_id"), []
-    for cut in cuts:
-        batches.append(docs.where(doc_id < min(cut, 2**63 - 1)))
-        docs = docs.where((doc_id >= min(cut, 2**63 - 1)) | doc_id.isNull())
+    quantiles = docs.agg(F.percentile_approx(doc_id, [n / n_batches for n in range(n_batches)], 100)).first()[0]
+    for cut in sorted(set(quantiles or []))[1:]:
+        batches.append(docs.where(doc_id < cut))
+        docs = docs.where((doc_id >= cut) | doc_id.isNull())
     return [*batches, docs]
 
 
