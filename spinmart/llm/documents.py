@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from spinmart.llm import arrays
+from spinmart.llm.sparse_joins import sparse_join
 from spinmart.llm.texts import Texts
 from spinmart.operators.joins import skew_join
 from spinmart.scratch import write_scratch
@@ -41,17 +42,21 @@ def spare_name() -> str:
     return f"_{uuid.uuid4().hex}"
 
 
-def attach(docs: DataFrame, facts: DataFrame, name: str, on: dict[str, Column] | None = None) -> DataFrame:
+def attach(
+    docs: DataFrame, facts: DataFrame, name: str, on: dict[str, Column] | None = None, sparse: bool = False
+) -> DataFrame:
     """Add to each row of ``docs`` its row of ``facts``, or null, as a struct column called ``name``.
 
     ``on`` gives the value in ``docs`` of each key column of ``facts``; by default the key is ``DOCUMENT``.
+    Where facts are ``sparse``, the rows without any stay out of the shuffle.
     """
     on = on or dict(zip(DOCUMENT, _key()))
     spare = {key: spare_name() for key in on}
     values = F.struct(*[column for column in facts.columns if column not in on]).alias(name)
     right = facts.select(*[F.col(key).alias(spare[key]) for key in on], values)
     left = docs.withColumns({spare[key]: value for key, value in on.items()})
-    return skew_join(left, right, list(spare.values()), "left").drop(*spare.values())
+    join = sparse_join if sparse else skew_join
+    return join(left, right, list(spare.values()), "left").drop(*spare.values())
 
 
 def unpack(rows: DataFrame, name: str) -> DataFrame:

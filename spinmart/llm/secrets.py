@@ -117,7 +117,7 @@ def scan_secrets(
     finding = F.struct("kind", "start", "end", "verdict", "n_repositories", "n_owners").alias("finding")
     in_order = F.sort_array(F.collect_set(F.struct("start", "priority", finding)))["finding"]
     name = spare_name()
-    joined = attach(docs, stored(reported.groupBy(*DOCUMENT).agg(in_order.alias("secrets"))), name)
+    joined = attach(docs, stored(reported.groupBy(*DOCUMENT).agg(in_order.alias("secrets"))), name, sparse=True)
     return joined.withColumn("secrets", F.coalesce(joined[name]["secrets"], F.array())).drop(name)
 
 
