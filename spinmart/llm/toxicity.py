@@ -22,8 +22,8 @@ _HASH_BITS = 24
 # A word's first bytes are terms too, so that its inflections share what is learnt.
 _STEM_BYTES = (4, 6)
 
-# The G statistic that a term unrelated to the label exceeds once in a thousand times.
-_SIGNIFICANT = 10.83
+# The G statistic that a term unrelated to the label exceeds once in a hundred times.
+_SIGNIFICANT = 6.63
 
 
 def _terms(texts: Texts) -> SparseRows:
@@ -112,7 +112,7 @@ def train_toxicity_model(
     n_factors: int = 8,
     n_telling_terms: int = 3000,
     n_frequent_terms: int = 500,
-    n_steps: int = 800,
+    n_steps: int = 500,
 ) -> FactorizationMachine:
     """Fit a machine to at most ``max_labelled`` of the documents that ``labels`` marks as toxic (1) or not (0).
 
@@ -133,13 +133,15 @@ def train_toxicity_model(
     factors = np.random.default_rng(0).normal(0, 0.3, (len(vocabulary), n_factors)).astype(np.float32)
     machine = FactorizationMachine(vocabulary, bias, np.zeros(len(vocabulary), np.float32), factors)
 
-    # A parameter must earn its place: its L1 penalty is that of getting a fraction of one example wrong.
-    descend(
-        [machine.bias, machine.weights, machine.factors],
-        lambda batch: machine.gradients(rows.take(batch), toxic[batch], importance[batch]),
-        len(rows),
-        rates=[0.1, 0.1, 0.05],
-        sparsity=[0, 0.5 / len(rows), 0.5 / len(rows)],
-        n_steps=n_steps,
-    )
+    # A weight is held near 0 the more firmly, the less its term shifts the share of toxic documents by itself.
+    n_with, n_toxic = (rows.weighted_sum(counted, len(vocabulary)) for counted in (np.ones(len(rows)), toxic))
+    stiffness = 0.01 / len(rows) / (np.abs(n_toxic - n_with * toxic.mean()) / (n_with + 3) + 0.01) ** 4
+
+    def gradients(batch: np.ndarray) -> list[np.ndarray]:
+        for_bias, for_weights, for_factors = machine.gradients(rows.take(batch), toxic[batch], importance[batch])
+        return [for_bias, for_weights + stiffness * machine.weights, for_factors]
+
+    # A factor must earn its place: its L1 penalty is that of getting half an example wrong.
+    parameters, sparsity = [machine.bias, machine.weights, machine.factors], [0, 0, 0.5 / len(rows)]
+    descend(parameters, gradients, len(rows), rates=[0.1, 0.1, 0.05], sparsity=sparsity, n_steps=n_steps)
     return machine
