@@ -168,12 +168,12 @@ def _featurized(examples: DataFrame, docs: DataFrame, metadata: Sequence[str]) -
 
 
 def _pseudo_labels(scores: DataFrame, confidence: float, quotas: dict[int, int], seed: int) -> DataFrame:
-    """For each view and class, distinct texts of which that view is sure and the other is not sure of the opposite."""
+    """For each view and class, distinct texts of which that view is sure, and surer than the other of the opposite."""
     lessons = []
     for teacher, learner in zip(VIEWS, reversed(VIEWS)):
         for label, quota in quotas.items():
-            sure, objects = (F.abs(F.col(f"{view}_score") - label) for view in (teacher, learner))
-            offered = scores.where((sure <= 1 - confidence) & (objects < confidence))
+            own, other = (1 - F.abs(F.col(f"{view}_score") - label) for view in (teacher, learner))
+            offered = scores.where((own >= confidence) & (own > 1 - other))
             chosen = offered.orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id").limit(quota)
             lesson = {"label": float(label), "weight": _PSEUDO_LABEL_WEIGHT, "learner": learner}
             lessons.append(chosen.select("doc_id", *[F.lit(value).alias(name) for name, value in lesson.items()]))
