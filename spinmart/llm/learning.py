@@ -111,9 +111,10 @@ def descend(
     """
     random = np.random.default_rng(0)
     means, squares = ([np.zeros_like(values) for values in parameters] for _ in range(2))
+    states = list(zip(parameters, means, squares, rates, sparsity))
     for step in range(1, n_steps + 1):
         batch = random.choice(n_rows, min(n_rows, batch_rows), replace=False)
-        for values, gradient, mean, square, rate, l1 in zip(parameters, gradients(batch), means, squares, rates, sparsity):
+        for (values, mean, square, rate, l1), gradient in zip(states, gradients(batch)):
             mean += 0.1 * (gradient - mean)
             square += 0.01 * (gradient**2 - square)
             pace = rate * (1 - (step - 1) / n_steps) / (np.sqrt(square / (1 - 0.99**step)) + 1e-4)

@@ -126,7 +126,8 @@ class PieceModel(NamedTuple):
             raise ValueError("User-defined pieces, unused pieces and pieces with unknown characters are not supported")
 
         byte_ids = {int(texts[number][1:-1], 16): number for number, kind in enumerate(kinds) if kind == _BYTE}
-        surfaces = [{_NORMAL: text, _UNKNOWN: _UNKNOWN_SURFACE}.get(kind, "").encode() for text, kind in zip(texts, kinds)]
+        surfaces = [text.encode() if kind == _NORMAL else b"" for text, kind in zip(texts, kinds)]
+        surfaces[kinds.index(_UNKNOWN)] = _UNKNOWN_SURFACE.encode()
         for byte, number in byte_ids.items():
             surfaces[number] = bytes([byte])
         matchable = np.array(sorted(ids.values(), key=surfaces.__getitem__))

@@ -82,7 +82,7 @@ def _candidates(texts: Texts) -> list[list]:
 
 def find_candidates(docs: DataFrame, repository: str, owner: str) -> DataFrame:
     """A row for each possible secret, with its document, ``repository``, ``owner``, place, ``kind`` and ``digest``."""
-    holders = [F.col(column).cast("string").alias(name) for name, column in (("repository", repository), ("owner", owner))]
+    holders = F.col(repository).alias("repository"), F.col(owner).alias("owner")
     scanned = with_text_columns(keyed(docs, *holders, "text"), _candidates, f"candidates {_CANDIDATES}")
     return scanned.select(*DOCUMENT, "repository", "owner", F.inline("candidates"))
 

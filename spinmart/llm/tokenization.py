@@ -98,7 +98,8 @@ class Tokenizer:
             for part in bounded(batch, "text", _GATHERED_BYTES):
                 texts = Texts.of(part["text"])
                 ids = _encode(model, segmenter, texts)
-                yield [ids, ids.value_lengths(), pc.equal(_decode(model, ids).cast(pa.large_binary()), texts.to_arrow())]
+                decoded = _decode(model, ids).cast(pa.large_binary())
+                yield [ids, ids.value_lengths(), pc.equal(decoded, texts.to_arrow())]
 
         columns = "token_ids array<int>, n_tokens long, round_trip boolean"
         return with_batch_columns(docs, encode, columns, [F.col("text").cast("string").alias("text")])

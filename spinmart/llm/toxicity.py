@@ -119,7 +119,8 @@ def train_toxicity_model(
     With no factors it is a plain logistic regression. Null and contradictory labels are ignored, and repeated
     rows count once. Without labels of both classes all texts get one score, which is near 0 unless all are toxic.
     """
-    sample = documents_of(labelled_sample(docs, agreed_labels(labels, label), max_labelled), docs.select("doc_id", "text"))
+    chosen = labelled_sample(docs, agreed_labels(labels, label), max_labelled)
+    sample = documents_of(chosen, docs.select("doc_id", "text"))
     featurized = with_text_columns(sample, lambda texts: [_terms(texts).to_arrow()], f"text {FEATURES}")
     examples = featurized.toArrow().sort_by("doc_id")
     toxic, importance = examples["label"].to_numpy(), examples["weight"].to_numpy()

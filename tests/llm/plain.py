@@ -73,8 +73,9 @@ def without_copied_words(corpus: Corpus, width: int) -> dict[int, tuple]:
     seen, result = set(), {}
     for doc_id, text in sorted(dict(corpus).items()):
         tokens = words(text)
-        gone = {start + n for start, window in enumerate(windows(tokens, width)) if window in seen for n in range(width)}
-        seen.update(windows(tokens, width))
+        own = windows(tokens, width)
+        gone = {start + n for start, window in enumerate(own) if window in seen for n in range(width)}
+        seen.update(own)
         result[doc_id] = len(tokens), len(gone), " ".join(word for n, word in enumerate(tokens) if n not in gone)
     return result
 

@@ -68,7 +68,8 @@ def test_without_labels_everything_is_kept_and_nothing_is_toxic(spark):
 
 def test_toxicity_scores_are_right_on_held_out_documents(spark, large_folder):
     found = by_id(queries.toxicity_scores(spark, large_folder), "predicted", "score", "held_out")
-    assert all(row == (row[1] >= 0.3, row[1], is_held_out(doc_id)) and 0 <= row[1] <= 1 for doc_id, row in found.items())
+    for doc_id, (predicted, score, held_out) in found.items():
+        assert 0 <= score <= 1 and predicted == (score >= 0.3) and held_out == is_held_out(doc_id)
     labels = stored_corpus(large_folder, "labels", "doc_id", "toxic")
     false_alarms, caught = rates(found, {doc_id: toxic for doc_id, toxic in labels if is_held_out(doc_id)})
     assert false_alarms < 0.01 and caught > 0.9
@@ -76,7 +77,8 @@ def test_toxicity_scores_are_right_on_held_out_documents(spark, large_folder):
 
 def test_held_out_labels_and_metadata_do_not_change_toxicity_scores(spark, small_folder, tmp_path):
     docs, labels = (queries.read_table(spark, small_folder, name) for name in ("documents", "labels"))
-    docs.withColumns({"lang": F.lit("xx"), "source": F.lit("")}).repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
+    docs = docs.withColumns({"lang": F.lit("xx"), "source": F.lit("")})
+    docs.repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
     flipped = F.expr("if(crc32(string(doc_id)) % 4 = 2, 1 - toxic, toxic)")
     labels.withColumn("toxic", flipped).write.parquet(f"{tmp_path}/labels.parquet")
     before, after = (by_id(queries.toxicity_scores(spark, str(folder)), "score") for folder in (small_folder, tmp_path))

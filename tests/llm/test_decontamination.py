@@ -20,7 +20,8 @@ def benchmark(spark, items):
 def test_hits_match_brute_force_in_one_scan_or_several(spark, max_broadcast_bytes):
     corpus = patchwork(5, 80)
     items = [(n, text[40:300].upper().replace(" ", ", ")) for n, (_, text) in enumerate(corpus[:12])]
-    items += [(100, items[0][1]), (20, "One!"), (21, "same line"), (21, "ab ab ab"), (None, "nul byte"), (22, "--"), (23, None)]
+    items += [(100, items[0][1]), (20, "One!"), (21, "same line"), (21, "ab ab ab")]
+    items += [(None, "nul byte"), (22, "--"), (23, None)]
     found = find_contamination(documents(spark, corpus), benchmark(spark, items), 10, max_broadcast_bytes)
     assert by_id(found, "n_words", "n_hit", "item_ids") == plain.contamination(corpus, items, 10)
     assert "Exchange" not in physical_plan(found)

@@ -14,6 +14,7 @@ from tests.llm.corpora import prose, stored_corpus
 FIRST, SECOND = (" of the ".join(prose(seed, 14).split()) for seed in (1, 2))
 KEYWORDS = prose(3, 40)
 LINKS = "<ul><li><a href=/a>Home</a><li><a href=/b>News and more</a></ul>"
+SCRAPS = [" ", *'< > </ <! <![ -- & &# ; " = / p a br div nav script article class ad x 9'.split()]
 
 PAGES = {
     "short blocks between running text stay": (
@@ -60,7 +61,7 @@ def test_block_rules(case):
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from("< > </ <! <![ -- & &# ; \" = / p a br div nav script article class ad x 9".split() + [" "])))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_any_markup_gives_trimmed_text(parts):
     text = BlockRules().main_text("".join(parts))
     assert text == " ".join(text.split())

@@ -61,8 +61,8 @@ def test_odd_rows_get_whole_results(spark, name):
     assert len(set(result.columns)) == len(result.columns) and set(docs.columns) <= set(result.columns)
     assert sorted(str(row.doc_id) for row in rows) == sorted(str(doc_id) for doc_id, _ in corpus)
     assert all(row["odd.name"] == row["variant"] == row["key"] == "mine" for row in rows)
-    nulls = {(row.doc_id, added) for row in rows for added in set(result.columns) - set(docs.columns) if row[added] is None}
-    assert nulls <= {(None, "component_id")}
+    added = set(result.columns) - set(docs.columns)
+    assert {(row.doc_id, column) for row in rows for column in added if row[column] is None} <= {(None, "component_id")}
     first, *others = [row for row in rows if row.doc_id == 20]
     assert others == [first, first]
 

@@ -46,7 +46,8 @@ def test_odd_rows_and_clashing_columns_pass_through_unharmed(spark, no_broadcast
     docs = with_clashing_columns(docs)
     *_, masked, encoded = stage_results(spark, docs, without_labels(spark, small_folder, tmp_path))
     expected = docs.where("doc_id IS DISTINCT FROM 4").replace("password: q7Lm2xVt9z", "password: [REDACTED]", "text")
-    assert masked.columns == docs.columns and sorted(masked.collect(), key=str) == sorted(set(expected.collect()), key=str)
+    assert masked.columns == docs.columns
+    assert sorted(masked.collect(), key=str) == sorted(set(expected.collect()), key=str)
     assert encoded.where("round_trip").count() == masked.count()
 
 

@@ -48,6 +48,7 @@ def test_the_query_is_exact_and_tells_junk_from_clean_documents(spark, small_fol
     assert {doc_id: row[:-1] for doc_id, row in found.items()} == {
         doc_id: plain.measures(text) for doc_id, text in stored_corpus(small_folder)
     }
-    judged = [(good, found[doc_id][-1]) for doc_id, good in stored_corpus(small_folder, "labels") if not found[doc_id][-2]]
+    labels = stored_corpus(small_folder, "labels")
+    judged = [(good, found[doc_id][-1]) for doc_id, good in labels if not found[doc_id][-2]]
     assert np.mean([kept for good, kept in judged if good]) > 0.99
     assert np.mean([kept for good, kept in judged if not good]) < 0.1
