@@ -1,6 +1,7 @@
 """Next week's plays, hour by hour, from the weekly rhythm and the growth of the weeks before.
 
-Spark reduces the log to one count per hour. The fit sees only those, 168 for each week of history.
+Spark reduces the log to one count per hour. The fit sees only those, 168 for each week that has a play,
+so the calendar bounds them. Every such week counts, though old and incomplete ones count less.
 """
 
 from __future__ import annotations
@@ -17,46 +18,52 @@ from spinmart.scratch import checkpoint
 
 WEEK_HOURS = 7 * 24
 
+# A week this much older than the latest has a quarter of its weight.
+_FADING_WEEKS = 26
 
-def forecast_week(history: np.ndarray) -> np.ndarray:
-    """The next week's 168 hourly counts, from those of earlier weeks, one row each and oldest first."""
+
+def forecast_week(history: np.ndarray, weeks: np.ndarray | None = None) -> np.ndarray:
+    """The 168 hourly counts of week 0, from a row of them for each of ``weeks``, by default those just before."""
     if not history.any():
         return np.zeros(WEEK_HOURS)
-    # Weeks from before the log began, or that it partly missed, say nothing about demand.
-    hours_with_plays = np.count_nonzero(history, axis=1)
-    weeks = np.flatnonzero(hours_with_plays >= 0.7 * hours_with_plays.max())
-    counts = history[weeks]
-    # Nor does a one-off burst.
-    typical = np.median(counts, axis=0)
-    counts = np.minimum(counts, 3 * typical + typical.mean() + 3)
+    weeks = np.arange(-len(history), 0) if weeks is None else weeks
+    # A week that the log partly missed says little about demand. Nor does a one-off burst.
+    coverage = np.count_nonzero(history, axis=1) / np.count_nonzero(history, axis=1).max()
+    weights = coverage**12 / (1 + (weeks.max() - weeks) / _FADING_WEEKS) ** 2
+    weights /= weights.sum()
+    n_weeks = 1 / (weights @ weights)
+    typical = np.quantile(history, 0.5, axis=0, weights=weights, method="inverted_cdf")
+    counts = np.minimum(history, 3 * typical + typical.mean() + 3)
 
     # An hour's own mean is noisy. The weekday's volume times the hour's share of all days is smooth
     # but may be biased. Each gets the weight that their disagreement beyond noise supports.
-    own = counts.mean(axis=0)
+    own = np.maximum(typical + weights @ (counts - typical), 0)
     by_day = own.reshape(7, 24)
     smooth = np.outer(by_day.sum(axis=1), by_day.sum(axis=0)).ravel() / own.sum()
-    noise = (counts.var(axis=0, ddof=1) if len(weeks) > 1 else own).mean() / len(weeks)
+    noise = (weights @ (counts - own) ** 2).mean() / (n_weeks - 1) if n_weeks > 1.5 else own.mean()
     disagreement = np.mean((own - smooth) ** 2)
     smoothing = min(noise / disagreement, 1.0) if disagreement else 0.0
     rhythm = smoothing * smooth + (1 - smoothing) * own
 
-    levels = counts.sum(axis=1)
-    offsets = weeks - weeks.mean()
-    growth = offsets @ (levels - levels.mean()) / (offsets @ offsets) if len(weeks) > 2 else 0.0
-    return rhythm * max(1 + growth * (len(history) - weeks.mean()) / levels.mean(), 0.0)
+    offsets = weeks - weights @ weeks
+    excess = counts.sum(axis=1) / own.sum() - 1
+    growth = weights @ (offsets * excess) / (weights @ offsets**2) if n_weeks > 2.5 else 0.0
+    # A trend is carried no further ahead than it has been seen to hold.
+    lead = min(-(weights @ weeks), 4 * np.sqrt(weights @ offsets**2))
+    return rhythm * max(1 + growth * lead, 0.0)
 
 
-def forecast_hourly_plays(events: DataFrame, cutoff: datetime, n_weeks: int = 26) -> DataFrame:
-    """The 168 hours from ``cutoff``: their plays so far, those of a week earlier, and a forecast from before it."""
-    start, end = cutoff - timedelta(weeks=n_weeks), cutoff + timedelta(weeks=1)
-    plays = events.where(is_play() & (F.col("ts") >= instant(start)) & (F.col("ts") < instant(end)))
+def forecast_hourly_plays(events: DataFrame, cutoff: datetime) -> DataFrame:
+    """The 168 hours from ``cutoff``: their plays so far, those of a week earlier, and a forecast from all before it."""
+    plays = events.where(is_play() & (F.col("ts") < instant(cutoff + timedelta(weeks=1))))
     hours_after_cutoff = slot_of(epoch_micros("ts") - epoch_micros(instant(cutoff)), HOUR)
     hourly = checkpoint(plays.groupBy(hours_after_cutoff.alias("hour")).count())
 
-    history = np.zeros(n_weeks * WEEK_HOURS)
-    for hour, count in hourly.where(F.col("hour") < 0).collect():
-        history[hour] = count
-    forecast = F.lit(forecast_week(history.reshape(n_weeks, WEEK_HOURS)).tolist())
+    hours, counts = (column.to_numpy() for column in hourly.where(F.col("hour") < 0).toArrow().columns)
+    weeks, rows = np.unique(hours // WEEK_HOURS, return_inverse=True)
+    history = np.zeros((len(weeks), WEEK_HOURS))
+    history[rows, hours % WEEK_HOURS] = counts
+    forecast = F.lit(forecast_week(history, weeks).tolist())
 
     week = events.sparkSession.range(0, WEEK_HOURS, numPartitions=1).toDF("hour")
     actual = hourly.toDF("hour", "actual_plays")

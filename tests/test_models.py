@@ -1,7 +1,7 @@
 """Models beat their simple baselines on held-out data, and never look past their cutoff."""
 
 from collections import Counter, defaultdict
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import numpy as np
 import pandas as pd
@@ -193,3 +193,13 @@ def test_the_forecast_follows_rhythm_and_growth_but_not_bursts():
     with_burst[7, 30] = 1e6
     assert np.abs(forecast_week(with_burst) - week).mean() < 2
     assert not forecast_week(np.zeros((3, 168))).any()
+
+
+def test_plays_of_any_age_shape_the_forecast(spark):
+    cutoff = datetime(2021, 1, 18)
+    hours = [cutoff - timedelta(weeks=40, hours=n + 1) for n in range(4 * 168)] + [datetime(1, 1, 1)]
+    events = frame(spark, STAGING_EVENTS, [{"page": "NextSong", "ts": hour} for hour in hours])
+    assert forecast_hourly_plays(events, cutoff).agg(F.sum("forecast_plays")).first()[0] == pytest.approx(168)
+    history = np.full((60, 168), 100.0)
+    history[:10] *= 2
+    assert forecast_week(history).sum() != pytest.approx(forecast_week(history[10:]).sum(), rel=0.01)
