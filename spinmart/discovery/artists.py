@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spinmart.discovery.sequences import nearby_plays
 from spinmart.functions.nulls import present
+from spinmart.functions.requests import SESSION
 from spinmart.maintenance.catalogue import artist_positions
+from spinmart.operators.basics import both_ways
 from spinmart.operators.communities import louvain
 from spinmart.operators.components import connected_components
 from spinmart.operators.joins import skew_join
@@ -39,12 +40,16 @@ def identity_groups(catalogue: DataFrame) -> DataFrame:
     return _grouped(artists, connected_components(links), "group")
 
 
-def scenes(facts: DataFrame, reach: int = 3) -> DataFrame:
-    """Divide the played artists into communities that are heard within ``reach`` plays of each other."""
+def scenes(facts: DataFrame) -> DataFrame:
+    """Divide the played artists into communities that are heard in the same sessions.
+
+    The graph ties each artist to each of their sessions. That links all who share a session, however far apart
+    they are played, with one edge per membership rather than one per pair.
+    """
     # Numbers join and sort faster than text, and a collision would only put two artists in one scene.
-    nodes = [F.xxhash64(f"{side}.artist_id") for side in ("play", "other")]
-    heard_together = nearby_plays(facts, reach).select(*nodes).toDF("src", "dst")
-    edges = heard_together.where(F.col("src") != F.col("dst")).groupBy("src", "dst").agg(F.count("*").alias("weight"))
+    nodes = F.xxhash64("artist_id").alias("src"), F.xxhash64(*SESSION).alias("dst")
+    memberships = facts.where(present(*SESSION)).select(*nodes).distinct()
+    edges = both_ways(memberships.withColumn("weight", F.lit(1)), ["src"], ["dst"])
     artists = facts.groupBy("artist_id").agg(F.count("*").alias("n_plays")).withColumn("node", F.xxhash64("artist_id"))
     grouped = _grouped(artists, louvain(edges), "community")
     return grouped.select("artist_id", "community_id", "community_size", "n_plays")

@@ -6,7 +6,7 @@ weights, whose sums do not depend on row order.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,16 +15,6 @@ from spinmart.operators.basics import stack
 from spinmart.operators.joins import skew_join
 from spinmart.scratch import materialize
 
-# If all nodes moved at once, two neighbours would keep trading places. Whole communities move more
-# sparingly still, because two that join a third in the same sweep are merged for good.
-_MOVING_NODES = 0.75
-_MOVING_COMMUNITIES = 0.5
-
-
-def _turns(name: str, n_sweeps: int, share: float) -> list[Column]:
-    """For each sweep, whether a node may move in it: a repeatable random choice of that share of them."""
-    return [F.pmod(F.xxhash64("node", F.lit(f"{name} {sweep}")), F.lit(100)) < 100 * share for sweep in range(n_sweeps)]
-
 
 def _labelled(edges: DataFrame, end: str, labels: DataFrame, edges_like: DataFrame) -> DataFrame:
     """Replace one end of the edges by its community."""
@@ -43,49 +33,72 @@ def _singletons(edges: DataFrame) -> DataFrame:
 
 
 def _sweep(edges: DataFrame, labels: DataFrame, total_weight: float, may_move: Column) -> DataFrame:
-    """Let nodes move to the neighbouring community that raises the modularity the most."""
+    """Let nodes move to the neighbouring community that raises the modularity the most.
+
+    Each node also tells what it added to the modularity ``before``, and what its best move ``promises``.
+    """
     ties = _labelled(edges.where(F.col("src") != F.col("dst")), "dst", labels, edges)
     ties = ties.select(F.col("src").alias("node"), "degree", F.col("dst").alias("community"), "weight")
+    own = labels.select("node", "degree", "community", F.lit(0).alias("weight"), F.lit(1).alias("is_own"))
     options = (
-        stack([ties.where(may_move), labels.withColumns({"weight": F.lit(0), "is_own": F.lit(1)})])
+        stack([ties, own])
         .groupBy("node", "degree", "community")
         .agg(F.sum("weight").alias("weight"), F.count("is_own").alias("is_own"))
     )
     volumes = labels.groupBy("community").agg(F.sum("degree").alias("volume"))
     others_there = F.col("volume") - F.col("is_own") * F.col("degree")
-    gain = F.col("weight") - F.col("degree") / total_weight * others_there
-    best = F.max(F.struct(gain, "is_own", "community"))["community"]
-    return (
+    gain = (F.col("weight") - F.col("degree") / total_weight * others_there) / total_weight
+    option = F.struct(gain.alias("gain"), "is_own", "community")
+    judged = (
         skew_join(options, volumes, ["community"], left_like=labels)
         .groupBy("node", "degree")
-        .agg(best.alias("community"))
+        .agg(F.max(option).alias("best"), F.max(F.when(F.col("is_own") == 1, option)).alias("own"))
+    )
+    return judged.select(
+        "node",
+        "degree",
+        F.when(may_move, F.col("best.community")).otherwise(F.col("own.community")).alias("community"),
+        F.col("own.gain").alias("before"),
+        (2 * (F.col("best.gain") - F.col("own.gain"))).alias("promises"),
     )
 
 
-def _settled(edges: DataFrame, labels: DataFrame, total_weight: float, turns: Sequence[Column]) -> DataFrame:
+def _settled(
+    edges: DataFrame, labels: DataFrame, total_weight: float, tolerance: float, seed: str
+) -> tuple[DataFrame, float]:
+    """The labels, and their gain, once a turn for every node promises or brings less than ``tolerance``."""
     labels = materialize(labels)
     edges = materialize(skew_join(edges, labels.select(F.col("node").alias("src"), "degree"), ["src"]))
-    for may_move in turns:
-        labels = materialize(_sweep(edges, labels, total_weight, may_move))
-    return labels
-
-
-def louvain(edges: DataFrame, sweeps_per_level: Sequence[int] = (7, 4), final_sweeps: int = 2) -> DataFrame:
+    best, scores = labels, []
+    for sweep in count():
+        # If all nodes moved at once, two neighbours would keep trading places. So random halves take turns.
+        may_move = F.pmod(F.xxhash64("node", F.lit(f"{seed} {sweep // 2}")), F.lit(2)) == sweep % 2
+        moved = materialize(_sweep(edges, labels, total_weight, may_move))
+        # Decimal sums do not depend on the order of the rows, and so neither does the moment to stop.
+        sums = moved.agg(*[F.sum(F.col(name).cast("decimal(28,24)")) for name in ("before", "promises")]).first()
+        score, promised = (float(value or 0) for value in sums)
+        best = labels if score >= max(scores, default=score) else best
+        scores.append(score)
+        stalled = sweep > 0 and sweep % 2 == 0 and max(scores) - max(scores[:-2]) < tolerance
+        if promised < tolerance or stalled:
+            return best.select("node", "degree", "community"), max(scores) - scores[0]
+        labels = moved
+
+
+def louvain(edges: DataFrame, tolerance: float = 0.005) -> DataFrame:
     """Each ``node``'s ``community``, named after some node. The number of communities follows from the graph.
 
-    Each level treats the communities of the one before as its nodes. The final sweeps let single
-    nodes leave a community that they were merged into along with others.
+    Each level treats the communities of the one before as its nodes, until one adds less than ``tolerance`` to the
+    modularity. The final sweeps let single nodes leave a community that they were merged into along with others.
     """
-    edges = materialize(edges)
+    graph = edges = materialize(edges)
     total_weight = float(edges.agg(F.sum("weight")).first()[0] or 1)
-    labels = None
-    for level, n_sweeps in enumerate(sweeps_per_level):
-        graph = edges if labels is None else materialize(_contracted(edges, labels))
-        turns = _turns(f"level {level}", n_sweeps, _MOVING_COMMUNITIES if level else _MOVING_NODES)
-        found = _settled(graph, _singletons(graph), total_weight, turns)
-        if labels is not None:
-            merged = found.select(F.col("node").alias("part"), "community")
-            found = materialize(skew_join(labels.withColumnRenamed("community", "part"), merged, ["part"]).drop("part"))
-        labels = found
-    refined = _settled(edges, labels, total_weight, _turns("final", final_sweeps, _MOVING_NODES))
-    return refined.select("node", "community")
+    found, gain = _settled(graph, _singletons(graph), total_weight, tolerance, "level 0")
+    labels = found
+    for level in count(1):
+        if gain < tolerance:
+            return _settled(edges, labels, total_weight, tolerance, "final")[0].select("node", "community")
+        graph = materialize(_contracted(graph, found))
+        found, gain = _settled(graph, _singletons(graph), total_weight, tolerance, f"level {level}")
+        merged = found.select(F.col("node").alias("part"), "community")
+        labels = materialize(skew_join(labels.withColumnRenamed("community", "part"), merged, ["part"]).drop("part"))

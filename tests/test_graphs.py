@@ -3,13 +3,16 @@
 import random
 from collections import defaultdict
 from datetime import datetime, timedelta
+from itertools import permutations
 
 import numpy as np
 import pytest
 
 from spinmart.discovery.artists import scenes
-from spinmart.discovery.queries import song_pagerank
+from spinmart.discovery.queries import artist_communities, song_pagerank
 from spinmart.models.embeddings import similar_songs, song_vectors
+from spinmart.models.queries import song_embeddings
+from spinmart.operators.communities import louvain
 from spinmart.operators.components import connected_components
 from spinmart.operators.pagerank import pagerank
 from spinmart.schemas import SONGPLAY
@@ -78,6 +81,48 @@ def test_scenes_recover_the_genres(facts_of_four_genres):
     assert groups_of(scenes(facts_of_four_genres).select("artist_id", "community_id")) == expected
 
 
+def test_artists_far_apart_in_their_sessions_share_a_scene(spark):
+    plays = []
+    for session in range(20):
+        artists = [f"opener{session % 4}", *["everywhere"] * 8, f"closer{session % 4}"]
+        for minute, artist in enumerate(artists):
+            moment = datetime(2020, 1, 1, 0, minute)
+            plays.append({"artist_id": artist, "user_id": 1, "session_id": session, "start_time": moment})
+    found = scenes(frame(spark, SONGPLAY, plays)).where("artist_id != 'everywhere'")
+    assert groups_of(found.select("artist_id", "community_id")) == [[f"closer{n}", f"opener{n}"] for n in range(4)]
+
+
+def test_a_ring_of_cliques_settles_into_its_cliques(spark):
+    cliques = [list(range(start, start + 6)) for start in range(0, 60, 6)]
+    bridges = [(clique[0], (clique[0] + 7) % 60) for clique in cliques]
+    edges = [pair for nodes in cliques + bridges for pair in permutations(nodes, 2)]
+    assert groups_of(louvain(columns(spark, "src dst weight", [(*edge, 1) for edge in edges]))) == cliques
+
+
+def test_stored_artists_share_more_sessions_within_scenes_than_by_chance(spark, small_folder):
+    scene = dict(tuples(artist_communities(spark, small_folder).select("artist_id", "community_id")))
+    assert len(scene) == run_sql(small_folder, "SELECT DISTINCT artist_id FROM past_songplay").num_rows
+    together = run_sql(
+        small_folder,
+        """WITH heard AS (SELECT DISTINCT user_id, session_id, artist_id FROM past_songplay)
+           SELECT one.artist_id, other.artist_id AS other_id
+           FROM heard AS one JOIN heard AS other USING (user_id, session_id) WHERE one.artist_id <> other_id""",
+    )
+    one, other = np.array([[scene[artist] for artist in pair] for pair in tuples(together)]).T
+    shares = np.unique(one, return_counts=True)[1] / len(one)
+    assert (one == other).mean() - shares @ shares > 0.3
+
+
+def test_stored_songs_lie_nearer_to_their_successors_than_to_others(spark, small_folder):
+    vectors = {song: np.array(vector) for song, vector, *_ in tuples(song_embeddings(spark, small_folder))}
+    assert len(vectors) == run_sql(small_folder, "SELECT DISTINCT song_id FROM past_songplay").num_rows
+    transitions = tuples(run_sql(small_folder, statement("transition_counts")))
+    pairs = [(one, other) for one, other, _ in transitions if one != other]
+    one, other = (np.array([vectors[song] for song in side]) for side in zip(*pairs))
+    shuffled = np.random.default_rng(0).permutation(other)
+    assert (one * other).sum(axis=1).mean() > (one * shuffled).sum(axis=1).mean() + 0.2
+
+
 def test_song_vectors_are_nearest_within_a_genre(facts_of_four_genres):
     vectors = song_vectors(facts_of_four_genres)
     songs, matrix = map(np.array, zip(*tuples(vectors)))
