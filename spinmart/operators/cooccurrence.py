@@ -1,8 +1,10 @@
 """Exact counts of the items that share baskets, such as the songs that share sessions.
 
 Expanding a basket into its pairs is quadratic, so it is avoided wherever the result allows. Items
-that are too rare to matter are removed first. The giant baskets are never expanded at all: each
-item records in a bit mask which of them hold it, and their part of any count is read off the masks.
+that are too rare to matter are removed first. Small baskets are expanded and counted, but *large* ones only
+propose sets, whose share of them is then looked up. A set that lies in k large baskets is proposed by the
+smallest of those, so every item can stay out of its k - 1 largest. Long baskets with little in common thus
+propose next to nothing, however many they are.
 """
 
 from __future__ import annotations
@@ -10,17 +12,18 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spinmart.functions.nulls import present
 from spinmart.operators.basics import both_ways, spread, stack
 from spinmart.operators.joins import skew_join
 from spinmart.operators.ranking import top_rows
-from spinmart.scratch import materialize
+from spinmart.scratch import materialize, write_scratch
 
 BLOCK_SIZE = 500
 
-_ITEM = ["n_baskets", "item", "mask"]
+_ITEM = ["n_baskets", "item", "kind"]
 
 
 def _suffixed(columns: Sequence[str], suffix: str) -> list[str]:
@@ -41,73 +44,98 @@ def tiled_pairs(
     sizes = members.groupBy(*group).agg(F.ceil(F.count("*") / block_size).alias("_blocks"))
     sized = skew_join(members, materialize(sizes.where(F.col("_blocks") > 1)), group, "left").fillna({"_blocks": 1})
     tile = [*group, "_row", "_column"]
-
-    def side(own: str, other: str, suffix: str) -> DataFrame:
-        own_block = F.pmod(F.xxhash64(*member), F.col("_blocks")).alias(own)
-        every_block = F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)).alias(other)
-        return spread(_as_side(sized.select(*group, *member, own_block, every_block), member, suffix), *tile)
-
-    ordered = F.struct(*_suffixed(member, "_a")) < F.struct(*_suffixed(member, "_b"))
-    pairs = side("_row", "_column", "_a").join(side("_column", "_row", "_b").hint("merge"), tile)
-    return pairs.where(ordered).drop("_row", "_column")
-
-
-def _giants_with_all(*masks: str) -> Column:
-    common = F.lit(-1)
-    for mask in masks:
-        common = common.bitwiseAND(F.col(mask))
-    return F.bit_count(common)
+    own = F.pmod(F.xxhash64(*member), F.col("_blocks"))
+    whole = F.struct(*member)
+    rows = sized.select(*group, own, F.explode(F.sequence(own, F.col("_blocks") - 1)), whole).toDF(*tile, "_one")
+    columns = sized.select(*group, F.explode(F.sequence(F.lit(0), own)), own, whole).toDF(*tile, "_other")
+    met = spread(rows, *tile).join(spread(columns, *tile).hint("merge"), tile).where("_row < _column OR _one < _other")
+    ends = {"_a": F.least("_one", "_other"), "_b": F.greatest("_one", "_other")}
+    sides = [F.col(end)[name].alias(name + end) for end in ends for name in member]
+    return met.withColumns(ends).select(*group, *sides)
 
 
 @dataclass(frozen=True)
 class _Baskets:
-    """Items in at least ``min_baskets`` baskets, and their places in all but the giant ones."""
+    """The ``items`` in at least ``min_baskets`` baskets, and their places in the ``small`` and the ``large`` ones.
+
+    Items that lie in exactly the same large baskets are of one ``kind``, which is named after the first of them.
+    """
 
     items: DataFrame
-    members: DataFrame
-    n_giants: int
+    small: DataFrame
+    large: DataFrame | None
 
     @classmethod
-    def of(cls, contents: DataFrame, min_baskets: int, max_giants: int, block_size: int) -> _Baskets:
-        large = contents.groupBy("basket").count().where(F.col("count") > block_size)
-        largest = large.orderBy(F.desc("count"), "basket").limit(max_giants)
-        name = F.to_json(F.struct("basket"))
-        giants = [giant for (giant,) in largest.select(name).collect()]
-        bit = F.coalesce(*[F.when(name == giant, 1 << place) for place, giant in enumerate(giants)], F.lit(0))
-        counted = contents.groupBy("item").agg(F.count("*").alias("n_baskets"), F.bit_or(bit).alias("mask"))
-        items = materialize(counted.where(F.col("n_baskets") >= min_baskets))
-        return cls(items, materialize(skew_join(contents.where(bit == 0), items, ["item"])), len(giants))
-
-
-def _partners_from_giants(baskets: _Baskets, min_shared: int, limit: int) -> DataFrame:
-    """The pairs that could rank although they share giant baskets alone.
-
-    Among the items that lie in a given set of giants, the rarest are the most similar to any other.
-    So each item needs only the ``limit + 1`` rarest of each such set as candidates.
+    def of(cls, contents: DataFrame, min_baskets: int, block_size: int) -> _Baskets:
+        counted = contents.groupBy("item").agg(F.count("*").alias("n_baskets")).where(F.col("n_baskets") >= min_baskets)
+        items = materialize(counted.withColumn("kind", F.lit(None).cast(contents.schema["item"].dataType)))
+        members = materialize(skew_join(contents, items, ["item"]))
+        sizes = materialize(members.groupBy("basket").agg(F.count("*").alias("size")).where(F.col("size") > block_size))
+        if sizes.isEmpty():
+            return cls(items, members, None)
+
+        sized = skew_join(members.select("basket", "item"), sizes, ["basket"], "left")
+        digest = F.struct(*[F.bit_xor(F.xxhash64(F.lit(seed), "basket")) for seed in (1, 2)]).alias("digest")
+        digests = materialize(sized.where(present("size")).groupBy("item").agg(digest))
+        kinds = skew_join(digests, digests.groupBy("digest").agg(F.min("item").alias("kind")), ["digest"])
+        items = materialize(items.drop("kind").join(kinds.drop("digest"), "item", "left"))
+        members = materialize(skew_join(sized, items, ["item"], left_like=members))
+        return cls(items, members.where(~present("size")).drop("size"), members.where(present("size")))
+
+    def proposing(self, min_baskets: int) -> DataFrame:
+        """Each item's places in large baskets, but for its ``min_baskets - 1`` largest."""
+        largest = top_rows(self.large, ["item"], [F.desc("size"), "basket"], min_baskets - 1, "place")
+        return materialize(self.large.join(largest, ["basket", "item"], "left_anti").drop("size"))
+
+    def with_large_count(self, sets: DataFrame, suffixes: Sequence[str]) -> DataFrame:
+        """Add ``n_large``, the number of large baskets that hold the kinds of all of a set's items."""
+        if self.large is None:
+            return sets.withColumn("n_large", F.lit(0))
+        sets, kinds = materialize(sets), [f"kind{suffix}" for suffix in suffixes]
+        places = self.large.where("item = kind").select("basket", "kind")
+        distinct = materialize(sets.select(*kinds).dropna().distinct())
+        held = skew_join(distinct, places.toDF("basket", kinds[0]), kinds[:1], right_skewed=True)
+        for kind in kinds[1:]:
+            held = skew_join(held, places.toDF("basket", kind), ["basket", kind], "left_semi")
+        counts = materialize(held.groupBy(*kinds).agg(F.count("*").alias("n_large")))
+        return skew_join(sets, counts, kinds, "left").fillna({"n_large": 0})
+
+
+def _partners_in_large_baskets(baskets: _Baskets, min_shared: int, limit: int, block_size: int) -> DataFrame:
+    """The pairs that could rank although they share large baskets alone.
+
+    Kinds are paired, not items. Of the items that share equally many large baskets with a kind, the rarest
+    are the most similar to any item of that kind, so only the ``limit + 1`` rarest are candidates.
     """
-    subsets = [subset for subset in range(1 << baskets.n_giants) if subset.bit_count() >= min_shared]
-    held_by = F.explode(F.filter(F.lit(subsets), lambda subset: F.col("mask").bitwiseAND(subset) == subset))
-    placed = baskets.items.withColumn("giants", held_by)
-    rarest = materialize(top_rows(placed, ["giants"], ["n_baskets", "item"], limit + 1, "place").drop("place"))
-    pairs = skew_join(_as_side(placed, _ITEM, "_a"), _as_side(rarest, _ITEM, "_b"), ["giants"])
-    return pairs.where(F.col("item_a") != F.col("item_b")).drop("giants").withColumn("count", F.lit(0))
+    proposed = tiled_pairs(baskets.proposing(min_shared).where("item = kind"), ["basket"], ["kind"], block_size)
+    alike = baskets.items.where("item = kind").select("kind", "kind").toDF("kind_a", "kind_b")
+    counted = baskets.with_large_count(proposed.drop("basket").distinct().unionByName(alike), ["_a", "_b"])
+    related = materialize(both_ways(counted.where(F.col("n_large") >= min_shared), ["kind_a"], ["kind_b"]).distinct())
 
+    def rarest(rows: DataFrame, *keys: str) -> DataFrame:
+        return materialize(top_rows(rows, keys, ["n_baskets_b", "item_b"], limit + 1, "place").drop("place"))
 
-def most_similar(
-    contents: DataFrame, limit: int, min_shared: int, max_giants: int = 8, block_size: int = BLOCK_SIZE
-) -> DataFrame:
+    placed = baskets.items.where(present("kind"))
+    delegates = rarest(_as_side(placed, _ITEM, "_b"), "kind_b")
+    partners = rarest(skew_join(related, delegates, ["kind_b"]), "kind_a", "n_large")
+    pairs = skew_join(_as_side(placed, _ITEM, "_a"), partners, ["kind_a"])
+    return pairs.where(F.col("item_a") != F.col("item_b")).withColumn("count", F.lit(0))
+
+
+def most_similar(contents: DataFrame, limit: int, min_shared: int, block_size: int = BLOCK_SIZE) -> DataFrame:
     """Each item's ``limit`` nearest by the Jaccard index of their baskets, among those sharing ``min_shared``.
 
     ``contents`` holds each ``basket`` and ``item`` once, and is read several times.
     """
-    baskets = _Baskets.of(contents, min_shared, max_giants, block_size)
+    baskets = _Baskets.of(contents, min_shared, block_size)
     first, second = _suffixed(_ITEM, "_a"), _suffixed(_ITEM, "_b")
-    counted = tiled_pairs(baskets.members, ["basket"], _ITEM, block_size).groupBy(*first, *second).count()
-    n_shared = F.col("count") + _giants_with_all("mask_a", "mask_b")
-    pairs = both_ways(counted.where(n_shared >= min_shared), first, second)
-    if baskets.n_giants >= min_shared:
-        candidates = stack([pairs, _partners_from_giants(baskets, min_shared, limit)])
-        pairs = candidates.groupBy(*first, *second).agg(F.max("count").alias("count"))
+    counted = tiled_pairs(baskets.small, ["basket"], _ITEM, block_size).groupBy(*first, *second).count()
+    hopeful = counted.where((F.col("count") >= min_shared) | present("kind_a", "kind_b"))
+    n_shared = F.col("count") + F.col("n_large")
+    pairs = both_ways(baskets.with_large_count(hopeful, ["_a", "_b"]).where(n_shared >= min_shared), first, second)
+    if baskets.large is not None:
+        candidates = stack([pairs, _partners_in_large_baskets(baskets, min_shared, limit, block_size)])
+        pairs = candidates.groupBy(*first, *second, "n_large").agg(F.max("count").alias("count"))
     scored = pairs.select(
         F.col("item_a").alias("item"),
         F.col("item_b").alias("other"),
@@ -117,28 +145,33 @@ def most_similar(
     return top_rows(scored, ["item"], [F.desc("jaccard"), "other"], limit, "rank")
 
 
-def _frequent(occurrences: DataFrame, suffixes: Sequence[str], min_baskets: int) -> DataFrame:
+def _frequent(baskets: _Baskets, occurrences: DataFrame, suffixes: Sequence[str], min_baskets: int) -> DataFrame:
+    """The sets that reach ``min_baskets`` with their occurrences in small baskets and their large ones."""
     columns = [name for suffix in suffixes for name in _suffixed(_ITEM, suffix)]
-    support = F.count("*") + _giants_with_all(*[f"mask{suffix}" for suffix in suffixes])
-    return occurrences.groupBy(*columns).agg(support.alias("support")).where(F.col("support") >= min_baskets)
+    counted = occurrences.groupBy(*columns).agg(F.count_if("is_small").alias("count"))
+    hopeful = counted.where((F.col("count") >= min_baskets) | present(*[f"kind{suffix}" for suffix in suffixes]))
+    support = (F.col("count") + F.col("n_large")).alias("support")
+    return baskets.with_large_count(hopeful, suffixes).select(*columns, support).where(F.col("support") >= min_baskets)
 
 
 def frequent_sets(contents: DataFrame, min_baskets: int, block_size: int = BLOCK_SIZE) -> DataFrame:
     """The pairs and triples in at least ``min_baskets`` baskets, as sorted ``items`` with ``support`` and ``lift``.
 
-    With fewer giants than ``min_baskets``, every frequent set shows up in an ordinary basket too.
     A triple is tried only where its rarest item forms a frequent pair with each of the other two.
     """
-    baskets = _Baskets.of(contents, min_baskets, min(min_baskets - 1, 30), block_size)
-    meetings = tiled_pairs(baskets.members, ["basket"], _ITEM, block_size)
-    pairs = materialize(_frequent(meetings, ["_a", "_b"], min_baskets))
+    baskets = _Baskets.of(contents, min_baskets, block_size)
+    members, basket = baskets.small.withColumn("is_small", F.lit(True)), ["basket", "is_small"]
+    if baskets.large is not None:
+        members = stack([members, baskets.proposing(min_baskets).withColumn("is_small", F.lit(False))])
+    meetings = write_scratch(tiled_pairs(members, basket, _ITEM, block_size))
+    pairs = materialize(_frequent(baskets, meetings, ["_a", "_b"], min_baskets))
 
     kept = skew_join(meetings, pairs.select("item_a", "item_b"), ["item_a", "item_b"], "left_semi")
     rarest = _suffixed(_ITEM, "_rarest")
     renamed = dict(zip(_suffixed(_ITEM, "_a") + _suffixed(_ITEM, "_b"), rarest + _ITEM))
     beside_rarest = kept.withColumnsRenamed(renamed)
-    extended = tiled_pairs(materialize(beside_rarest), ["basket", *rarest], _ITEM, block_size)
-    triples = _frequent(extended, ["_rarest", "_a", "_b"], min_baskets)
+    extended = tiled_pairs(materialize(beside_rarest), [*basket, *rarest], _ITEM, block_size)
+    triples = _frequent(baskets, extended, ["_rarest", "_a", "_b"], min_baskets)
 
     n_all = F.lit(contents.select("basket").distinct().count())
 

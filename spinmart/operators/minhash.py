@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,9 +21,6 @@ from spinmart.scratch import materialize, write_scratch
 # What two unrelated sets are taken to have in common, through items that nearly every set holds.
 _CHANCE_SIMILARITY = 0.03
 
-# A larger set is signed in parts, by several tasks.
-_ITEMS_PER_PART = 1000
-
 
 def banding(n_sets: int, threshold: float, recall: float) -> tuple[int, int]:
     """The number of bands and of hashes per band.
@@ -43,16 +42,30 @@ def _name_equal_sets(contents: DataFrame, min_size: int) -> DataFrame:
     return skew_join(owners, names, ["size", "digest"]).drop("digest")
 
 
+def _signatures(members: DataFrame, length: int) -> DataFrame:
+    """One row per set with its ``signature``, by one-permutation hashing (Li et al. 2012; Shrivastava 2017).
+
+    An item is hashed once, into one of ``length`` bins, and each bin keeps its least item. So a set of any size
+    shuffles no more than one signature per task. An empty bin borrows from the first filled one in its own order.
+    """
+
+    # A nested function travels by value, so executors need no install.
+    @F.pandas_udf("array<long>")
+    def densified(minima: pd.Series) -> pd.Series:
+        preference = np.random.default_rng(0).integers(1, 2**31, (length, length), np.int32)
+        np.fill_diagonal(preference, 0)
+        return minima.map(lambda items: items[preference[items % length].argmin(axis=0)])
+
+    bins = members.groupBy("set_id", "size", F.pmod("item", F.lit(length))).agg(F.min("item").alias("item"))
+    sparse = spread(bins, "set_id").groupBy("set_id", "size").agg(F.sort_array(F.collect_list("item")).alias("minima"))
+    return sparse.select("set_id", "size", densified("minima").alias("signature"))
+
+
 def _candidates(members: DataFrame, n_bands: int, band_length: int, threshold: float) -> DataFrame:
-    part = F.pmod("item", F.ceil(F.col("size") / _ITEMS_PER_PART))
-    minima = [F.min(F.xxhash64("item", F.col("band") * band_length + row)) for row in range(band_length)]
-    buckets = (
-        spread(members.withColumn("part", part), "set_id", "part")
-        .withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(n_bands - 1))))
-        .groupBy("set_id", "size", "band")
-        .agg(F.xxhash64("band", *minima).alias("bucket"))
-    )
-    pairs = tiled_pairs(write_scratch(buckets.drop("band")), ["bucket"], ["size", "set_id"])
+    signed = _signatures(members.withColumn("item", F.xxhash64("item")), n_bands * band_length)
+    bands = signed.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(n_bands - 1))))
+    bucket = F.xxhash64("band", F.slice("signature", F.col("band") * band_length + 1, band_length)).alias("bucket")
+    pairs = tiled_pairs(write_scratch(bands.select("set_id", "size", bucket)), ["bucket"], ["size", "set_id"])
     return pairs.where(F.col("size_a") / F.col("size_b") >= threshold).drop("bucket").distinct()
 
 

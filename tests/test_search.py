@@ -11,6 +11,7 @@ from itertools import combinations, permutations
 import pytest
 
 from spinmart.discovery.queries import approx_similar_listeners
+from spinmart.operators import cooccurrence
 from spinmart.operators.cooccurrence import frequent_sets, most_similar
 from spinmart.operators.edit_distance import nearest_text
 from spinmart.operators.minhash import similar_sets
@@ -94,21 +95,42 @@ def contents_of(spark, baskets):
     return columns(spark, "basket item", [(number, item) for number, items in enumerate(baskets) for item in items])
 
 
-@pytest.mark.parametrize("n_giants", [1, 3, 6])
-def test_most_similar_items_despite_giant_baskets(spark, no_broadcast, n_giants):
-    baskets = baskets_with_giants(n_giants)
+def three_most_similar(baskets):
     single = Counter(item for items in baskets for item in items)
     ranked = defaultdict(list)
     for (one, other), shared in Counter(pair for items in baskets for pair in permutations(items, 2)).items():
         if shared >= 2:
             ranked[one].append((-shared / (single[one] + single[other] - shared), other, shared))
-    expected = [
+    return sorted(
         (one, other, shared, -score, rank)
         for one, options in ranked.items()
         for rank, (score, other, shared) in enumerate(sorted(options)[:3], 1)
-    ]
-    found = most_similar(contents_of(spark, baskets), limit=3, min_shared=2, max_giants=4, block_size=8)
-    assert tuples(found) == sorted(expected)
+    )
+
+
+@pytest.mark.parametrize("n_giants", [1, 3, 6])
+def test_most_similar_items_despite_giant_baskets(spark, no_broadcast, n_giants):
+    baskets = baskets_with_giants(n_giants)
+    found = most_similar(contents_of(spark, baskets), limit=3, min_shared=2, block_size=8)
+    assert tuples(found) == three_most_similar(baskets)
+
+
+def test_many_long_baskets_with_little_in_common_make_few_pairs(spark, monkeypatch):
+    long = [[*range(100 * n, 100 * n + 103), -1, -2, -3] for n in range(50)]
+    baskets = long + [[item] for item in range(5000)] * 2
+    n_pairs, tiled_pairs = [], cooccurrence.tiled_pairs
+
+    def counting(*arguments):
+        pairs = tiled_pairs(*arguments)
+        n_pairs.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(cooccurrence, "tiled_pairs", counting)
+    contents = contents_of(spark, baskets)
+    assert tuples(most_similar(contents, limit=3, min_shared=2, block_size=50)) == three_most_similar(baskets)
+    found = frequent_sets(contents, min_baskets=3, block_size=50).drop("lift")
+    assert tuples(found) == [([-3, -2], 50), ([-3, -2, -1], 50), ([-3, -1], 50), ([-2, -1], 50)]
+    assert sum(n_pairs) < sum(map(len, long)) / 10
 
 
 @pytest.mark.parametrize("n_giants", [2, 5])
@@ -159,6 +181,17 @@ def test_similar_sets_include_copies_and_their_neighbours(spark, no_broadcast):
     assert tuples(similar_sets(contents, 0.5, min_size=10)) == expected
 
 
+def test_small_and_large_sets_right_at_the_threshold_are_found(spark):
+    sizes = [4, 20, 100] * 70
+    rows = [
+        (2 * pair + side, 1000 * pair + side * size + n)
+        for pair, size in enumerate(sizes)
+        for side in (0, 1)
+        for n in range(3 * size)
+    ]
+    assert similar_sets(columns(spark, "owner item", rows), 0.5).count() >= 0.97 * len(sizes)
+
+
 def test_nearly_all_similar_listeners_are_found_and_no_others(spark, any_folder):
     expected = set(tuples(run_sql(any_folder, statement("all_similar_listeners"))))
     found = tuples(approx_similar_listeners(spark, any_folder))
