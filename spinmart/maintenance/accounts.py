@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from spinmart.concurrency import side_by_side
 from spinmart.functions.nulls import present
 from spinmart.functions.requests import CLOSE_ACCOUNT, on_page
+from spinmart.maintenance.deletion import trim_time
 from spinmart.operators.basics import stack, sum_up
 from spinmart.operators.joins import skew_join
 from spinmart.schemas import STAGING_EVENTS
-from spinmart.scratch import checkpoint
+from spinmart.scratch import materialize
 from spinmart.sources.warehouse import Warehouse
 
 CLOSED_ACCOUNTS = "closed_accounts"
@@ -33,33 +34,29 @@ def _record_closures(warehouse: Warehouse) -> DataFrame:
 
 
 def _erase(warehouse: Warehouse, table_name: str, closed: DataFrame) -> DataFrame:
-    stored = warehouse.read(table_name)
-    per_user = stored.groupBy("user_id").count().join(closed.withColumn("is_closed", F.lit(True)), "user_id", "left")
-    before = checkpoint(
-        per_user.agg(
-            F.sum("count").alias("n_before"),
-            F.sum(F.when(F.col("is_closed"), F.col("count"))).alias("n_deleted"),
-            F.count("is_closed").alias("n_users"),
-        )
-    )
-    if before.first().n_users:
-        warehouse.replace(table_name, skew_join(stored, closed, ["user_id"], "left_anti").select(*stored.columns))
+    folders = warehouse.partition_columns(table_name)
+    placed = warehouse.read_placed(table_name).select("user_id", *folders)
+    doomed = materialize(placed.groupBy(*placed.columns).count().join(closed, "user_id", "left_semi"))
+    n_before = F.lit(placed.count()).cast("long").alias("n_before")
+    deleted = doomed.agg(n_before, F.sum("count").alias("n_deleted"), F.count_distinct("user_id").alias("n_users"))
+    warehouse.rewrite(table_name, doomed, lambda rows: skew_join(rows, closed, ["user_id"], "left_anti"))
     after = warehouse.read(table_name).agg(F.count("*").alias("n_after"))
-    return stack([before, after]).withColumn("table_name", F.lit(table_name))
+    return stack([deleted, after]).withColumn("table_name", F.lit(table_name))
 
 
 def erase_closed_accounts(warehouse: Warehouse, table_names: Sequence[str] | None = None) -> DataFrame:
-    """Rewrite tables without the users who closed their account, and count the rows.
+    """Rewrite the files that hold a user who closed their account, and count the tables' rows.
 
     By default that is every table with a ``user_id``, quarantines included. The closing requests are
     erased too, so the ids go to ``closed_accounts`` first. A restart finds them there, as does a later
-    run that meets late rows of the same users.
+    run that meets late rows of the same users. Erased facts take their rows of the time dimension along.
     """
     closed = _record_closures(warehouse)
     if table_names is None:
         others = [name for name in warehouse.tables() if name != CLOSED_ACCOUNTS]
         table_names = [name for name in others if "user_id" in warehouse.read(name).columns]
     reports = side_by_side(warehouse.spark, lambda name: _erase(warehouse, name, closed), table_names)
+    trim_time(warehouse)
     return sum_up(reports, ["table_name"], ["n_before", "n_deleted", "n_after", "n_users"])
 
 

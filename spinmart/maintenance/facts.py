@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from spinmart.functions.calendar import month_start
 from spinmart.functions.nulls import present
 from spinmart.functions.requests import SONG_NAME, is_play
+from spinmart.maintenance.deletion import trim_time
 from spinmart.operators.joins import skew_join
 from spinmart.operators.ordering import range_sorted
 from spinmart.operators.ranking import most_frequent
 from spinmart.operators.timeline import AT, nearest
 from spinmart.plans import star
 from spinmart.plans.inserts import insert
-from spinmart.schemas import SONGPLAY
+from spinmart.schemas import BATCH, SONGPLAY
 from spinmart.scratch import materialize
 from spinmart.sources.json_records import JsonSource
 from spinmart.sources.warehouse import Warehouse
@@ -51,7 +52,7 @@ def backfill(warehouse: Warehouse, events: DataFrame, catalogue: DataFrame, deli
         delivered = star.recordings(delivery.valid_rows()).select(*SONG_NAME, "song_id", "artist_id")
         known = star.recordings(catalogue).select(*SONG_NAME).distinct()
         novel = materialize(skew_join(delivered, known, SONG_NAME, "left_anti").withColumnRenamed("song", "title"))
-        insert(warehouse, SONGPLAY, star.songplay_rows(events, novel), batch_id=batch_id)
+        insert(warehouse, SONGPLAY, materialize(star.songplay_rows(events, novel)), batch_id=batch_id)
     return batch_id
 
 
@@ -93,21 +94,25 @@ def one_fact_per_play(events: DataFrame, catalogue: DataFrame) -> DataFrame:
     return chosen.withColumns(ids).select(*star.FACT_COLUMNS, "n_recordings").fillna({"n_recordings": 0})
 
 
-def distinct_facts(facts: DataFrame) -> DataFrame:
+def distinct_facts(facts: DataFrame, *carried: str) -> DataFrame:
     """One row per set of facts that differ only in their id: the smallest id, and ``n_copies``.
 
-    Facts that were repaired before bring their ``n_copies`` along.
+    Facts that were repaired before bring their ``n_copies`` along. The ``carried`` columns are the kept fact's.
     """
     copies = F.coalesce("n_copies", F.lit(1)) if "n_copies" in facts.columns else F.lit(1)
     kept = facts.groupBy(*star.FACT_COLUMNS).agg(
-        F.min("songplay_id").alias("songplay_id"), F.sum(copies).alias("n_copies")
+        F.min("songplay_id").alias("songplay_id"),
+        F.sum(copies).alias("n_copies"),
+        *[F.min_by(name, "songplay_id").alias(name) for name in carried],
     )
-    return kept.select(*SONGPLAY.columns, "n_copies")
+    return kept.select(*SONGPLAY.columns, "n_copies", *carried)
 
 
 def dedupe(warehouse: Warehouse) -> None:
-    """Replace the stored fact table by its distinct facts, in its declared order."""
-    warehouse.replace(SONGPLAY.name, range_sorted(distinct_facts(warehouse.read(SONGPLAY.name)), SONGPLAY.sort_by))
+    """Replace the stored fact table by its distinct facts, in its declared order, and drop the copies' time rows."""
+    distinct = materialize(distinct_facts(warehouse.read_placed(SONGPLAY.name), BATCH))
+    warehouse.replace(SONGPLAY.name, range_sorted(distinct, SONGPLAY.layout.sort_by))
+    trim_time(warehouse)
 
 
 def distinct_times(facts: DataFrame) -> DataFrame:

@@ -69,12 +69,17 @@ def expand_range(rows: DataFrame, name: str, first: Column, last: Column, run_le
     return stack([short, runs]).withColumn(name, numbers).drop("_first", "_last")
 
 
-def on_days_of(rows: DataFrame, column: str) -> Column:
-    """A filter for the dates, null included, that ``rows`` has in ``column``.
+def on_days_of(rows: DataFrame, column: str, max_days: int = 1000) -> Column:
+    """A filter that keeps the dates, null included, that ``rows`` has in ``column``.
 
-    The dates are fetched, as the calendar bounds them. Being literals, they prune partitions and row groups.
+    Being literals, they prune partitions and row groups. Of more than ``max_days`` only the range is fetched, so
+    the filter may keep other dates too: it spares work, and must not decide a result.
     """
-    days = {day for (day,) in rows.select(column).distinct().select(F.col(column).cast("string")).collect()}
+    date = F.col(column)
+    days = {day for (day,) in rows.select(column).distinct().select(date.cast("string")).take(max_days + 1)}
+    if len(days) > max_days:
+        first, last = rows.agg(F.min(date).cast("string"), F.max(date).cast("string")).first()
+        return F.expr(f"`{column}` BETWEEN DATE '{first}' AND DATE '{last}'") | date.isNull()
     listed = ", ".join(f"DATE '{day}'" for day in sorted(days - {None}))
     known = F.expr(f"`{column}` IN ({listed})") if listed else F.lit(False)
-    return known | F.col(column).isNull() if None in days else known
+    return known | date.isNull() if None in days else known

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
@@ -14,11 +15,20 @@ from spinmart.session import shuffle_partitions
 # ``monotonically_increasing_id`` holds the row's place within its partition in this many low bits.
 _PLACE_BITS = 33
 
+# Ranges aim at the larger number of rows, and go down to the smaller to keep all cores busy.
+_RANGE_ROWS = 4_000_000
+_LEAST_RANGE_ROWS = 25_000
+
 
 def _place_in_partition() -> Column:
     return F.monotonically_increasing_id().bitwiseAND((1 << _PLACE_BITS) - 1)
 
 
+def _array(values: Sequence[float], kind: str) -> Column:
+    """An array literal, made in one call however long it is."""
+    return F.from_json(F.lit(str(list(values))), f"array<{kind}>")
+
+
 def range_sorted(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Sort into partitions of even size whose ranges of ``order`` overlap at most at their ends.
 
@@ -28,14 +38,50 @@ def range_sorted(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return ranged.drop("_origin").sortWithinPartitions(*order)
 
 
-def sorted_with_unique_ids(rows: DataFrame, order: Sequence[Column | str], name: str, first: int = 0) -> DataFrame:
-    """Sort, and add ids of at least ``first`` that are unique but have gaps.
+@dataclass(frozen=True)
+class KeyRanges:
+    """Ranges of an integer key with about equally many rows, measured once on rows that are cheap to read.
+
+    Spark's own range partitioning samples the very rows that it deals out, and so would run a join twice.
+    """
+
+    bounds: Sequence[int]
+    n_rows: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, key: Column) -> KeyRanges:
+        most, cores = shuffle_partitions(rows.sparkSession), rows.sparkSession.sparkContext.defaultParallelism
+        grid = 8 * most
+        quantiles = F.percentile_approx(key, _array([step / grid for step in range(grid)], "double"), 2 * grid)
+        n_rows, values = rows.agg(F.count("*"), quantiles).first()
+        n_ranges = min(most, max(n_rows // _RANGE_ROWS, min(cores, n_rows // _LEAST_RANGE_ROWS), 1))
+        return cls([values[grid * number // n_ranges] if values else 0 for number in range(1, n_ranges)], n_rows)
+
+    def __len__(self) -> int:
+        return len(self.bounds) + 1
+
+    def deal(self, rows: DataFrame, key: Column) -> DataFrame:
+        """Give each range a partition. A value that fills several, or null, is shared out among them."""
+        bounds, found = _array(self.bounds, "bigint"), {"_first": F.lit(0), "_last": F.lit(0)}
+        rows = rows.withColumns({"_key": key, **found})
+        # Two binary searches, for the first and the last range that may hold the key.
+        for step in (1 << bit for bit in reversed(range(len(self.bounds).bit_length()))):
+            below, up_to = (F.get(bounds, F.col(name) + step - 1) for name in found)
+            passed = [below < F.col("_key"), up_to <= F.coalesce("_key", up_to)]
+            moves = [F.when(on, step).otherwise(0) for on in passed]
+            rows = rows.withColumns({name: F.col(name) + move for name, move in zip(found, moves)})
+        choice = F.col("_first") + F.pmod(F.spark_partition_id(), F.col("_last") - F.col("_first") + 1)
+        return rows.withColumn("_range", choice).repartitionById(len(self), "_range").drop("_key", "_range", *found)
+
+
+def with_unique_ids(rows: DataFrame, n_partitions: int, name: str, first: int = 0) -> DataFrame:
+    """Add ids of at least ``first`` that are unique but have gaps, to rows in at most ``n_partitions``.
 
     The partitions take turns at the ids, so none needs to know another's size and one pass is enough.
     """
-    stride, partition = shuffle_partitions(rows.sparkSession), F.spark_partition_id()
-    turn = F.when(partition < stride, partition).otherwise(F.raise_error("Shuffle partitions grew after planning"))
-    return range_sorted(rows, order).withColumn(name, _place_in_partition() * stride + turn + first)
+    partition = F.spark_partition_id()
+    turn = F.when(partition < n_partitions, partition).otherwise(F.raise_error("More partitions than planned"))
+    return rows.withColumn(name, _place_in_partition() * n_partitions + turn + first)
 
 
 def sorted_with_consecutive_ids(
@@ -50,5 +96,5 @@ def sorted_with_consecutive_ids(
     placed = checkpoint(range_sorted(rows, order).withColumns(places))
     sizes = dict(placed.groupBy("_partition").count().collect())
     starts = accumulate((sizes.get(partition, 0) for partition in range(max(sizes, default=0))), initial=0)
-    start = F.from_json(F.lit(str(list(starts))), "array<bigint>")[F.col("_partition")]
+    start = _array(list(starts), "bigint")[F.col("_partition")]
     return placed.withColumn(name, (start + F.col("_place")) * step + first).drop(*places)

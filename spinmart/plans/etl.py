@@ -17,9 +17,21 @@ from pyspark.sql import functions as F
 from spinmart.concurrency import side_by_side
 from spinmart.operators.basics import stack
 from spinmart.plans import star
-from spinmart.plans.inserts import insert, quarantine_name, quarantined
-from spinmart.schemas import ALL_TABLES, ARTISTS, SONGPLAY, SONGS, STAGING_EVENTS, STAGING_SONGS, TIME, USERS, Table
+from spinmart.plans.inserts import insert, quarantined
+from spinmart.schemas import (
+    ALL_TABLES,
+    ARTISTS,
+    REQUIRED,
+    SONGPLAY,
+    SONGS,
+    STAGING_EVENTS,
+    STAGING_SONGS,
+    TIME,
+    USERS,
+    Table,
+)
 from spinmart.sources.delivery import Delivery
+from spinmart.sources.json_records import JsonSource
 from spinmart.sources.warehouse import Warehouse, new_batch_id
 
 _log = logging.getLogger(__name__)
@@ -30,6 +42,7 @@ class Step(NamedTuple):
 
     table: Table
     rows: Callable[[], DataFrame]
+    rows_like: Callable[[], DataFrame | None] = lambda: None
 
 
 Phase = Sequence[Step]
@@ -52,9 +65,12 @@ def star_phases(
     def staged_songs() -> DataFrame:
         return warehouse.read(STAGING_SONGS.name) if catalogue is None else catalogue
 
+    def facts() -> DataFrame:
+        return star.songplay_rows(staged_events(), staged_songs())
+
     return [
         [
-            Step(SONGPLAY, lambda: star.songplay_rows(staged_events(), staged_songs())),
+            Step(SONGPLAY, facts, lambda: star.play_times(staged_events())),
             Step(USERS, lambda: star.user_rows(staged_events())),
             Step(SONGS, lambda: star.song_rows(staged_songs())),
             Step(ARTISTS, lambda: star.artist_rows(staged_songs())),
@@ -78,7 +94,7 @@ def run_phases(warehouse: Warehouse, phases: Sequence[Phase], run_id: str | None
 
     def run_step(step: Step) -> None:
         if not warehouse.has_batch(step.table.name, run_id):
-            insert(warehouse, step.table, step.rows(), batch_id=run_id, strict=strict)
+            insert(warehouse, step.table, step.rows(), batch_id=run_id, strict=strict, rows_like=step.rows_like())
             _log.info("Run %s committed %s", run_id, step.table.name)
 
     for phase in phases:
@@ -138,7 +154,6 @@ def reset_schema(warehouse: Warehouse) -> None:
     """Drop the seven tables with their rows and rejects, and create them empty. Other tables stay."""
     for table in ALL_TABLES:
         warehouse.drop(table.name)
-        warehouse.drop(quarantine_name(table.name))
     for table in ALL_TABLES:
         warehouse.create(table.name, table.schema)
 
@@ -153,7 +168,7 @@ def describe_tables(warehouse: Warehouse, names: Sequence[str]) -> DataFrame:
                 F.lit(number).alias("column_no"),
                 F.lit(field.name).alias("column_name"),
                 F.lit(field.dataType.simpleString().removesuffix("_ntz")).alias("data_type"),
-                F.lit(field.metadata.get("required", False)).alias("required"),
+                F.lit(field.metadata.get("comment") == REQUIRED).alias("required"),
             )
             for number, field in enumerate(stored.schema, start=1)
         ]

@@ -6,34 +6,60 @@ only what the delivery adds, and leaves the star as a reset and a full build wou
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from spinmart.functions.requests import SONG_NAME
 from spinmart.operators.basics import distinct_except
 from spinmart.plans import star
 from spinmart.plans.etl import Step, load_staging, run_phases
-from spinmart.schemas import ARTISTS, SONGPLAY, SONGS, STAGING_TABLES, TIME, USERS
+from spinmart.schemas import ARTISTS, BATCH, SONGPLAY, SONGS, STAGING_EVENTS, STAGING_SONGS, STAGING_TABLES, TIME, USERS
+from spinmart.scratch import materialize
 from spinmart.sources.delivery import Delivery
 from spinmart.sources.warehouse import Warehouse
 
+# The songs that each batch of the staged log names.
+PLAYED_SONGS = f"{STAGING_EVENTS.name}__songs"
+
+
+def _batches_that_play(warehouse: Warehouse, catalogue: DataFrame) -> set[str]:
+    """The batches of the staged log with a play of one of these songs. Each batch is read for this only once."""
+    log = STAGING_EVENTS.name
+    if unlisted := sorted(set(warehouse.batches(log)) - set(warehouse.marks(log, "listed."))):
+        plays = star.named_plays(warehouse.read_placed(log).where(F.col(BATCH).isin(unlisted)))
+        warehouse.append(PLAYED_SONGS, plays.select(*SONG_NAME, F.col(BATCH).alias("log_batch")).distinct())
+        for batch_id in unlisted:
+            warehouse.mark(log, f"listed.{batch_id}")
+    songs = star.recordings(catalogue).select(*SONG_NAME).distinct()
+    named = warehouse.read(PLAYED_SONGS).join(songs, list(SONG_NAME), "left_semi")
+    return {batch_id for (batch_id,) in named.select("log_batch").distinct().collect()}
+
 
 def extend_star(warehouse: Warehouse, delivery: Delivery, *, run_id: str | None = None, strict: bool = False) -> str:
     """Stage a delivery and append its share of every star table; return the run's id.
 
-    A stopped run is resumed by its id, which has to happen before the next delivery is added.
+    Of the earlier log, only batches that name a newly delivered song are read. A stopped run is resumed by its
+    id, which has to happen before the next delivery is added. An erasure may come in between.
     """
     run_id = load_staging(warehouse, delivery, run_id=run_id, strict=strict)
     new_events, new_songs = (warehouse.read_batch(table.name, run_id) for table in STAGING_TABLES)
-    old_events, old_songs = (warehouse.read_except_batch(table.name, run_id) for table in STAGING_TABLES)
+    others = [_batches_that_play(warehouse, new_songs), set(warehouse.batches(STAGING_SONGS.name))]
+    old_events, old_songs = (
+        warehouse.read_batches(table.name, sorted(batches - {run_id})) for table, batches in zip(STAGING_TABLES, others)
+    )
+    # Few of the earlier plays wait for one of the new songs, so their facts are kept rather than estimated.
+    late_facts = cache(lambda: materialize(star.songplay_rows(old_events, new_songs)))
 
     def new_facts() -> DataFrame:
-        of_new_plays = star.songplay_rows(new_events, old_songs.unionByName(new_songs))
-        return of_new_plays.unionByName(star.songplay_rows(old_events, new_songs))
+        return star.songplay_rows(new_events, old_songs.unionByName(new_songs)).unionByName(late_facts())
 
     def new_artists() -> DataFrame:
         return distinct_except(star.artist_descriptions(new_songs), star.artist_descriptions(old_songs))
 
     from_staging = [
-        Step(SONGPLAY, new_facts),
+        Step(SONGPLAY, new_facts, lambda: star.play_times(new_events).union(late_facts().select("start_time"))),
         Step(USERS, lambda: star.user_rows(new_events)),
         Step(SONGS, lambda: star.song_rows(new_songs)),
         Step(ARTISTS, new_artists),

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from spinmart.functions.calendar import day_of, epoch_micros
 from spinmart.operators.constraints import REJECTION, REJECTION_TYPE, require
-from spinmart.operators.ordering import range_sorted, sorted_with_consecutive_ids, sorted_with_unique_ids
+from spinmart.operators.ordering import KeyRanges, range_sorted, sorted_with_consecutive_ids, with_unique_ids
 from spinmart.schemas import Table
+from spinmart.scratch import checkpoint
 from spinmart.sources.filesystem import StoragePath
 from spinmart.sources.warehouse import Warehouse, new_batch_id
 
@@ -17,6 +19,12 @@ IS_REJECTED = "is_rejected"
 ACCEPTED_FOLDER = f"{IS_REJECTED}=false"
 REJECTED_FOLDER = f"{IS_REJECTED}=true"
 
+# A batch's ids are recorded in a mark of the form ``ids-below.<id>.<batch>``.
+_IDS_BELOW = "ids-below."
+
+# A read skips whole Parquet pages, so a small batch gets smaller ones than the usual 20,000 rows.
+_LEAST_PAGES = 128
+
 
 class RejectedRowError(Exception):
     """A strict write met a bad row, and left its table unchanged."""
@@ -37,7 +45,7 @@ class RejectedRowError(Exception):
 
 def quarantine_name(table_name: str) -> str:
     """The table that holds another's rejected rows, each with a ``rejection`` that says why."""
-    return f"{table_name}_rejects"
+    return f"{table_name}__rejects"
 
 
 def _quarantine_schema(table: Table) -> StructType:
@@ -58,23 +66,41 @@ def checked_rows(table: Table, rows: DataFrame, *extra_columns: str) -> DataFram
     return require(rows, table.required_columns).select(*values, REJECTION, verdict, *extra_columns)
 
 
-def next_id(table: Table, stored: DataFrame) -> int:
-    """The id after the greatest one in ``stored``, or 0 if there is none."""
-    greatest = stored.agg(F.max(table.identity)).first()[0]
-    return 0 if greatest is None else greatest + 1
+def next_id(warehouse: Warehouse, table: Table) -> int:
+    """The id after the greatest that the table has held, or 0 if it never held any.
 
-
-def _arranged(table: Table, rows: DataFrame, first_id: int, consecutive_ids: bool) -> DataFrame:
-    """Sort and number ``rows``. Rejected rows sort last, so that they leave no gap in the ids."""
-    order = [IS_REJECTED, *map(F.asc_nulls_last, table.sort_by)]
-    if not table.identity:
-        return range_sorted(rows, order) if table.sort_by else rows
-    if consecutive_ids:
-        order += [F.asc_nulls_last(field.name) for field in table.supplied_fields if field.name not in table.sort_by]
-        numbered = sorted_with_consecutive_ids(rows, order, table.identity, first_id).sortWithinPartitions(*order)
+    Inserts record theirs as they commit. A batch that came another way is read for it once.
+    """
+    committed = set(warehouse.batches(table.name))
+    recorded = [mark.split(".", 1) for mark in warehouse.marks(table.name, _IDS_BELOW)]
+    known = [int(bound) for bound, batch_id in recorded if bound and batch_id in committed]
+    if unrecorded := sorted(committed - {batch_id for _, batch_id in recorded}):
+        greatest = warehouse.read_batches(table.name, unrecorded).agg(F.max(table.identity)).first()[0]
+        known += [] if greatest is None else [greatest + 1]
+        for batch_id in unrecorded:
+            _record_ids(warehouse, table, batch_id, greatest)
+    return max(known, default=0)
+
+
+def _record_ids(warehouse: Warehouse, table: Table, batch_id: str, greatest: int | None) -> None:
+    warehouse.mark(table.name, f"{_IDS_BELOW}{'' if greatest is None else greatest + 1}.{batch_id}")
+
+
+def _numbered(
+    table: Table, rows: DataFrame, rows_like: DataFrame, first_id: int, consecutive: bool
+) -> tuple[DataFrame, int]:
+    """``rows`` in ranges of time and with ids for the good ones, and about how many they are."""
+    (time,) = table.layout.sort_by
+    if consecutive:
+        # Rejected rows sort last, so that they leave no gap in the ids.
+        others = [field.name for field in table.supplied_fields if field.name != time]
+        rows, order = checkpoint(rows), [IS_REJECTED, *map(F.asc_nulls_last, [time, *others])]
+        numbered, n_rows = sorted_with_consecutive_ids(rows, order, table.identity, first_id), rows.count()
     else:
-        numbered = sorted_with_unique_ids(rows, order, table.identity, max(first_id, 0))
-    return numbered.withColumn(table.identity, F.when(~F.col(IS_REJECTED), F.col(table.identity)))
+        ranges = KeyRanges.of(rows_like, epoch_micros(time))
+        ranged = ranges.deal(rows, epoch_micros(time))
+        numbered, n_rows = with_unique_ids(ranged, len(ranges), table.identity, max(first_id, 0)), ranges.n_rows
+    return numbered.withColumn(table.identity, F.when(~F.col(IS_REJECTED), F.col(table.identity))), n_rows
 
 
 def insert(
@@ -85,7 +111,7 @@ def insert(
     batch_id: str | None = None,
     strict: bool = False,
     consecutive_ids: bool = False,
-    first_id: int | None = None,
+    rows_like: DataFrame | None = None,
 ) -> None:
     """Append ``rows`` to ``table``, which is created if need be. Columns are matched by name.
 
@@ -94,22 +120,32 @@ def insert(
     An insert whose ``batch_id`` is already committed does nothing.
 
     Generated ids are unique across inserts. With ``consecutive_ids`` they also follow the stored
-    ones without gaps, ascending with the rows' values, at the price of one more pass. A caller that
-    knows the first free id passes it as ``first_id``, which saves reading the stored ones.
+    ones without gaps, ascending with the rows' values, at the price of two more passes. Where ``rows``
+    are costly, ``rows_like`` is a cheaper frame with their spread of times, from which their files are planned.
     """
     batch_id = batch_id or new_batch_id()
     warehouse.ensure(table.name, table.schema)
     if warehouse.has_batch(table.name, batch_id):
         return
-    if table.identity and first_id is None and warehouse.batches(table.name):
-        first_id = next_id(table, warehouse.read(table.name))
-    arranged = _arranged(table, checked_rows(table, rows), first_id or 0, consecutive_ids)
-    written = arranged.select(*table.columns, REJECTION, IS_REJECTED)
-    with warehouse.pending(table.name, written, [IS_REJECTED]) as folder:
+    origin = {"delivery_day": day_of("delivered_at")} if "delivered_at" in rows.columns else {}
+    checked = checked_rows(table, rows.withColumns(origin), *origin)
+    ids, options = Observation(), {}
+    if table.identity:
+        like = checked if rows_like is None else rows_like
+        checked, n_rows = _numbered(table, checked, like, next_id(warehouse, table), consecutive_ids)
+        checked = checked.observe(ids, F.max(table.identity).alias("greatest"))
+        options = {"parquet.page.row.count.limit": min(max(n_rows // _LEAST_PAGES, 100), 20_000)}
+    elif table.layout.sort_by:
+        checked = range_sorted(checked, [IS_REJECTED, *map(F.asc_nulls_last, table.layout.sort_by)])
+    written = checked.select(*table.columns, *origin, REJECTION, IS_REJECTED)
+    with warehouse.pending(table.name, written, batch_id, [IS_REJECTED], **options) as folder:
         if (folder / REJECTED_FOLDER).exists():
             if strict:
                 raise RejectedRowError.citing(warehouse.spark, table, folder / REJECTED_FOLDER)
             # The quarantine goes first: the insert counts as done only once its good rows are in.
             warehouse.ensure(quarantine_name(table.name), _quarantine_schema(table))
             warehouse.commit(quarantine_name(table.name), batch_id, folder / REJECTED_FOLDER)
+        if table.identity:
+            stored_any = (folder / ACCEPTED_FOLDER).exists()
+            _record_ids(warehouse, table, batch_id, ids.get["greatest"] if stored_any else None)
         warehouse.commit(table.name, batch_id, folder / ACCEPTED_FOLDER)

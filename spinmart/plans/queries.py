@@ -11,7 +11,7 @@ from spinmart.operators.basics import stack
 from spinmart.plans import etl, incremental, star, strict, time_layout
 from spinmart.plans.inserts import insert
 from spinmart.schemas import ARTISTS, SONGPLAY, SONGS, STAGING_TABLES, STAR_TABLES, TIME, USERS, Table
-from spinmart.scratch import checkpoint, new_folder
+from spinmart.scratch import checkpoint
 from spinmart.sources.dataset import Dataset
 from spinmart.sources.files import covered_files
 from spinmart.sources.json_records import JsonSource
@@ -27,9 +27,9 @@ def _loaded(spark: SparkSession, source: JsonSource) -> DataFrame:
     return warehouse.read(source.table.name)
 
 
-def _inserted(spark: SparkSession, table: Table, rows: DataFrame) -> DataFrame:
+def _inserted(spark: SparkSession, table: Table, rows: DataFrame, rows_like: DataFrame | None = None) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
-    insert(warehouse, table, rows)
+    insert(warehouse, table, rows, rows_like=rows_like)
     return warehouse.read(table.name)
 
 
@@ -71,7 +71,7 @@ def load_staging_strict(spark: SparkSession, folder: str) -> DataFrame:
 def build_songplay(spark: SparkSession, folder: str) -> DataFrame:
     """Build the fact table by matching every staged play to the catalogue."""
     data = Dataset(spark, folder)
-    return _inserted(spark, SONGPLAY, star.songplay_rows(data.events, data.catalogue))
+    return _inserted(spark, SONGPLAY, star.songplay_rows(data.events, data.catalogue), star.play_times(data.events))
 
 
 def build_users(spark: SparkSession, folder: str) -> DataFrame:
@@ -158,6 +158,6 @@ def append_songplay(spark: SparkSession, folder: str) -> DataFrame:
 
 def sorted_fact_range_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Store the facts in time order, and read one month back without scanning the others."""
-    store = new_folder(spark, "songplay-by-time")
-    time_layout.write_by_time(Dataset(spark, folder).facts, store)
-    return time_layout.read_time_range(spark, store, *REPORTING_MONTH)
+    warehouse = Warehouse.scratch(spark)
+    time_layout.store_facts(warehouse, Dataset(spark, folder).facts)
+    return time_layout.read_time_range(warehouse, *REPORTING_MONTH)

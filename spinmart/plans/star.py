@@ -48,6 +48,11 @@ def songplay_rows(events: DataFrame, catalogue: DataFrame) -> DataFrame:
     return matched_plays(events, catalogue).select(*FACT_COLUMNS)
 
 
+def play_times(events: DataFrame) -> DataFrame:
+    """The ``start_time`` of every play, which tells how the facts will spread over time without making them."""
+    return events.where(is_play()).select(F.col("ts").alias("start_time"))
+
+
 def user_rows(events: DataFrame) -> DataFrame:
     """One row per play by a known user, whether or not its song is listed."""
     return events.where(is_play() & present("user_id")).select(*USERS.columns)

@@ -14,9 +14,10 @@ from spinmart.functions.calendar import day_of
 from spinmart.operators.basics import stack, sum_up
 from spinmart.plans.etl import star_phases
 from spinmart.plans.inserts import ACCEPTED_FOLDER, IS_REJECTED, RejectedRowError, checked_rows, insert
+from spinmart.schemas import BATCH
 from spinmart.sources.delivery import Delivery
 from spinmart.sources.json_records import JsonSource
-from spinmart.sources.warehouse import Warehouse, batch_id_column, new_batch_id
+from spinmart.sources.warehouse import Warehouse, new_batch_id
 
 COMMITTED = "committed"
 FAILED = "failed"
@@ -45,7 +46,8 @@ def _load_clean_days(
     table = source.table
     warehouse.ensure(table.name, table.schema)
     rows = checked_rows(table, source.rows().withColumn("delivery_day", day_of("delivered_at")), "delivery_day")
-    with warehouse.pending(table.name, rows, ["delivery_day", IS_REJECTED]) as folder:
+    rows = rows.withColumn("load", F.col("delivery_day"))
+    with warehouse.pending(table.name, rows, run_id, ["load", IS_REJECTED]) as folder:
         fault = F.struct(*[f"rejection.{name}" for name in ("file_path", "line_no", "reason", "column_name")])
         days = (
             warehouse.spark.read.schema(rows.schema)
@@ -58,14 +60,14 @@ def _load_clean_days(
             if n_invalid:
                 _log.warning("The delivery of %s is not loaded. %s", day, RejectedRowError(table.name, first_fault))
             elif day not in skip:
-                warehouse.commit(table.name, f"{run_id}.{day}", folder / f"delivery_day={day}/{ACCEPTED_FOLDER}")
+                warehouse.commit(table.name, f"{run_id}.{day}", folder / f"load={day}/{ACCEPTED_FOLDER}")
     return {day: (n_records, n_invalid) for day, n_records, n_invalid, _ in days}
 
 
 def _stored_per_day(warehouse: Warehouse, table_name: str, run_id: str) -> DataFrame:
-    batch_id = batch_id_column()
+    batch_id = F.col(BATCH)
     day = F.substring_index(batch_id, ".", -1).try_cast("date")
-    stored = warehouse.read(table_name).where(batch_id == F.concat(F.lit(f"{run_id}."), day.cast("string")))
+    stored = warehouse.read_placed(table_name).where(batch_id == F.concat(F.lit(f"{run_id}."), day.cast("string")))
     counts = stored.groupBy(day.alias("delivery_day")).agg(F.count("*").alias("n_loaded"))
     return counts.withColumn("table_name", F.lit(table_name))
 
@@ -104,14 +106,14 @@ def build_star_strictly(
     steps = [step for phase in star_phases(warehouse, events, catalogue) for step in phase]
     status = COMMITTED
     reports = []
-    for step_no, (table, offer) in enumerate(steps, start=1):
+    for step_no, (table, offer, rows_like) in enumerate(steps, start=1):
         warehouse.ensure(table.name, table.schema)
         rows = offer()
         if status != COMMITTED:
             status = SKIPPED
         else:
             try:
-                insert(warehouse, table, rows, strict=True)
+                insert(warehouse, table, rows, strict=True, rows_like=rows_like())
             except RejectedRowError as error:
                 _log.warning("The star build stops. %s", error)
                 status = FAILED

@@ -1,35 +1,36 @@
-"""A copy of the fact table laid out for reading by time.
-
-Spark does not use Parquet's statistics for zoneless timestamps, so sorting alone would skip nothing.
-The copy is divided into monthly folders, and each row also carries its day, whose statistics let a
-read skip files and row groups within a month.
-"""
+"""Storing facts in time order, and reading some of their time without the rest."""
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spinmart.functions.calendar import day_of, instant, month_start
+from spinmart.functions.calendar import instant
 from spinmart.operators.ordering import range_sorted
 from spinmart.schemas import SONGPLAY
+from spinmart.sources.warehouse import Warehouse
 
 
-def write_by_time(facts: DataFrame, folder: str) -> None:
-    """Write ``facts`` to a new folder, as sorted files whose time ranges overlap at most at their ends."""
-    dated = facts.withColumns({"play_day": day_of("start_time"), "play_month": month_start("start_time")})
-    range_sorted(dated, ["play_month", "start_time"]).write.partitionBy("play_month").parquet(folder)
+def store_facts(warehouse: Warehouse, facts: DataFrame, table_name: str = SONGPLAY.name) -> None:
+    """Append facts that have their ids already, as sorted files whose times overlap at most at their ends."""
+    warehouse.append(table_name, range_sorted(facts, SONGPLAY.layout.sort_by))
 
 
-def read_time_range(spark: SparkSession, folder: str, start: datetime, end: datetime) -> DataFrame:
+def read_time_range(warehouse: Warehouse, start: datetime, end: datetime) -> DataFrame:
     """The stored facts from ``start``, included, to ``end``, excluded."""
     first_day, last_day = start.date(), (end - timedelta(microseconds=1)).date()
-    stored = spark.read.schema(SONGPLAY.schema.add("play_day", "date").add("play_month", "date")).parquet(folder)
-    return stored.where(
+    in_range = (
         F.col("play_month").between(first_day.replace(day=1), last_day)
         & F.col("play_day").between(first_day, last_day)
         & (F.col("start_time") >= instant(start))
         & (F.col("start_time") < instant(end))
-    ).select(*SONGPLAY.columns)
+    )
+    return warehouse.read_placed(SONGPLAY.name).where(in_range).select(*SONGPLAY.columns)
+
+
+def read_day(warehouse: Warehouse, day: date) -> DataFrame:
+    """The stored facts of one calendar day."""
+    start = datetime(day.year, day.month, day.day)
+    return read_time_range(warehouse, start, start + timedelta(days=1))

@@ -5,7 +5,9 @@ Timestamps carry no zone and mean UTC.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import types as T
 
@@ -17,6 +19,8 @@ WHOLE_DECIMAL = T.DecimalType(18, 0)
 DEGREES = T.DecimalType(7, 4)
 TIMESTAMP = T.TimestampNTZType()
 
+REQUIRED = "required"
+
 
 @dataclass(frozen=True)
 class Field:
@@ -28,19 +32,33 @@ class Field:
     required: bool = False
 
 
+# The folders of a table that is appended to: one for each append, and within it one for each file.
+BATCH = "batch_id"
+PART = "part_no"
+
+
+class Layout(NamedTuple):
+    """How a table's rows are put in files."""
+
+    partition_by: Sequence[str] = (BATCH, PART)
+    sort_by: Sequence[str] = ()
+    hidden: Sequence[tuple[str, str, str]] = ()
+    """Columns that are stored but not shown: each one's name, type, and value in SQL where a row brings none."""
+
+
 @dataclass(frozen=True)
 class Table:
     """One table.
 
     ``primary_key`` is audited but not enforced. ``identity`` names a column that is generated on
-    insert, and ``sort_by`` is the order in which each inserted batch is stored.
+    insert.
     """
 
     name: str
     fields: tuple[Field, ...]
     primary_key: str | None = None
     identity: str | None = None
-    sort_by: tuple[str, ...] = ()
+    layout: Layout = Layout()
 
     @property
     def columns(self) -> list[str]:
@@ -58,15 +76,26 @@ class Table:
 
     @property
     def schema(self) -> T.StructType:
-        """Parquet tables forget NOT NULL, so the rule is recorded as column metadata instead."""
+        """Parquet tables forget NOT NULL, so the rule is recorded as the column's comment instead."""
         return T.StructType(
             [
-                T.StructField(field.name, field.type, metadata={"required": True} if field.required else None)
+                T.StructField(field.name, field.type, metadata={"comment": REQUIRED} if field.required else None)
                 for field in self.fields
             ]
         )
 
 
+# Staged rows remember the day on which they came, so that a faulty delivery can be withdrawn.
+_BY_DELIVERY = Layout(hidden=(("delivery_day", "date", "NULL"),))
+
+# Spark ignores Parquet's statistics for zoneless timestamps, so sorting alone would skip nothing. Months are
+# folders, and the statistics of the day let a read skip files, row groups and pages within a month.
+_BY_TIME = Layout(
+    partition_by=(BATCH, "play_month", PART),
+    sort_by=("start_time",),
+    hidden=(("play_day", "date", "date(start_time)"), ("play_month", "date", "trunc(date(start_time), 'month')")),
+)
+
 STAGING_EVENTS = Table(
     "staging_events",
     (
@@ -89,6 +118,7 @@ STAGING_EVENTS = Table(
         Field("user_agent", TEXT, width=200),
         Field("user_id", BIGINT),
     ),
+    layout=_BY_DELIVERY,
 )
 
 STAGING_SONGS = Table(
@@ -104,6 +134,7 @@ STAGING_SONGS = Table(
         Field("duration", WHOLE_DECIMAL),
         Field("year", SMALLINT),
     ),
+    layout=_BY_DELIVERY,
 )
 
 SONGPLAY = Table(
@@ -121,7 +152,7 @@ SONGPLAY = Table(
     ),
     primary_key="songplay_id",
     identity="songplay_id",
-    sort_by=("start_time",),
+    layout=_BY_TIME,
 )
 
 USERS = Table(
@@ -134,7 +165,7 @@ USERS = Table(
         Field("level", TEXT),
     ),
     primary_key="user_id",
-    sort_by=("level",),
+    layout=Layout(sort_by=("level",)),
 )
 
 SONGS = Table(
@@ -178,3 +209,9 @@ TIME = Table(
 STAGING_TABLES = (STAGING_EVENTS, STAGING_SONGS)
 STAR_TABLES = (SONGPLAY, USERS, SONGS, ARTISTS, TIME)
 ALL_TABLES = STAGING_TABLES + STAR_TABLES
+
+
+def layout_for(columns: Sequence[str]) -> Layout:
+    """A table that begins with the columns of a declared one, as its copies and its quarantine do, takes its layout."""
+    alike = (table.layout for table in ALL_TABLES if list(columns[: len(table.fields)]) == table.columns)
+    return next(alike, Layout())

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from contextlib import closing
+from functools import cached_property
 
 from pyspark.sql import SparkSession
 
@@ -10,22 +11,30 @@ from pyspark.sql import SparkSession
 class StoragePath:
     """A file or folder on a Hadoop-compatible file system."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, within: StoragePath | None = None):
         self._spark = spark
         self._text = path.rstrip("/")
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._java_class = within._java_class if within else getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._files = within._files if within else self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    @cached_property
+    def _path(self):
+        return self._java_class(self._text or "/")
 
     def __str__(self) -> str:
         return self._text
 
     def __truediv__(self, name: str) -> StoragePath:
-        return StoragePath(self._spark, f"{self._text}/{name}")
+        return StoragePath(self._spark, f"{self._text}/{name}", within=self)
 
     def uri(self) -> str:
         """The absolute path, with its file system."""
         return self._files.makeQualified(self._path).toString()
 
+    def escaped_uri(self) -> str:
+        """The same as a proper URI, in which spaces and the like are percent-encoded."""
+        return self._files.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
@@ -35,7 +44,7 @@ class StoragePath:
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._path))
 
-    def matches(self, limit: int) -> list[str] | None:
+    def matches(self, limit: float = float("inf")) -> list[str] | None:
         """The paths that this one stands for as a glob pattern, or None if they are more than ``limit``."""
         found = self._files.globStatus(self._path) or []
         return [status.getPath().toString() for status in found] if len(found) <= limit else None

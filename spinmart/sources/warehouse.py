@@ -1,9 +1,12 @@
 """A database of managed Parquet tables in Spark's catalog, with writes that are all or nothing.
 
-A plain append can be repeated by a restart, and a plain overwrite that fails leaves its table
-empty. So an append is written aside and moved into the table as one named folder, and a
-replacement is written as a new table that then takes over the name. Both rely on an atomic folder
-rename, as HDFS and hierarchical cloud stores offer, and on one writer per table at a time.
+A plain append can be repeated by a restart, and a plain overwrite that fails loses rows. So every write
+goes aside first. An append is then moved into the table as one named partition, a replacement takes over the
+table's name, and rewritten partitions are swapped in by a plan that a restart completes. All of this relies
+on an atomic folder rename, as HDFS and hierarchical cloud stores offer, and on one writer per table at a time.
+Stored rows are only ever removed by the catalog, as dropped tables or partitions.
+
+Names with two underscores, such as ``songplay__rejects``, are kept for tables that belong to another.
 """
 
 from __future__ import annotations
@@ -11,31 +14,34 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spinmart.concurrency import side_by_side
+from spinmart.schemas import BATCH, PART, Layout, layout_for
 from spinmart.scratch import new_folder
 from spinmart.sources.filesystem import StoragePath
 
 _DEFINITION_FILE = "_table.json"
 _INCOMING = "__incoming"
 _RETIRED = "__retired"
+_PATCH = "__patch"
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+_LABEL = r"[A-Za-z0-9][\w.-]*"
 
 
-def new_batch_id() -> str:
-    return f"run-{uuid.uuid4().hex}"
+class MergedBatchError(LookupError):
+    """The rows of an append were asked for after a replacement mixed them with all others."""
 
 
-def batch_id_column() -> Column:
-    """For a row read from a table, the id of the append that stored it. A filter on it skips whole files."""
-    return F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
+def new_batch_id() -> str:
+    return f"run-{uuid.uuid4().hex}"
 
 
 def _checked(name: str, pattern: str = r"[A-Za-z]\w*") -> str:
@@ -48,19 +54,56 @@ def _quoted(text: object) -> str:
     return "'" + re.sub(r"['\\]", r"\\\g<0>", str(text)) + "'"
 
 
+def _partitions_under(folder: StoragePath, columns: Sequence[str]) -> list[str]:
+    """The relative paths, like ``a=1/b=2``, of the partitions in a folder."""
+    names = [name for name in folder.names() if name.startswith(f"{columns[0]}=")]
+    if len(columns) == 1:
+        return names
+    return [f"{name}/{rest}" for name in names for rest in _partitions_under(folder / name, columns[1:])]
+
+
+def _partition_spec(path: str) -> str:
+    pairs = [step.split("=") for step in path.split("/")]
+    values = [f"{column} = {'NULL' if value == _NULL_FOLDER else _quoted(unquote(value))}" for column, value in pairs]
+    return f"PARTITION ({', '.join(values)})"
+
+
+def _gathered(rows: DataFrame, folders: Sequence[str]) -> DataFrame:
+    """Give a small partition one file. Only adaptive execution, which stateful streams lack, can split a hot one."""
+    adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
+    return rows.hint("rebalance", *folders) if adaptive else rows.repartition(*folders)
+
+
 class _Definition(NamedTuple):
     """What it takes to register a table. It is kept in the table's folder, and marks that as a table."""
 
     schema: StructType
-    partition_by: list[str]
+    layout: Layout
 
     def to_json(self) -> str:
-        return json.dumps({"schema": self.schema.jsonValue(), "partition_by": self.partition_by})
+        return json.dumps({"schema": self.schema.jsonValue(), "layout": self.layout._asdict()})
 
     @classmethod
     def from_json(cls, text: str) -> _Definition:
         content = json.loads(text)
-        return cls(StructType.fromJson(content["schema"]), content["partition_by"])
+        return cls(StructType.fromJson(content["schema"]), Layout(**content["layout"]))
+
+    def hidden(self) -> list[Sequence[str]]:
+        folders = [(BATCH, "string", "'replacement'"), (PART, "int", "spark_partition_id()")]
+        needed = set(self.layout.partition_by) - set(self.schema.names)
+        return [*self.layout.hidden, *[column for column in folders if column[0] in needed]]
+
+    def arranged(self, rows: DataFrame, folders: Sequence[str]) -> DataFrame:
+        """``rows`` with every hidden column, each task's in the order in which they go to ``folders``."""
+        brought = rows.columns
+        lacking = [f"CAST({value} AS {kind}) AS {name}" for name, kind, value in self.hidden() if name not in brought]
+        order = [*folders, *map(F.asc_nulls_last, self.layout.sort_by)]
+        return rows.selectExpr("*", *lacking).sortWithinPartitions(*order)
+
+    def conformed(self, rows: DataFrame) -> DataFrame:
+        """The table's columns of ``rows``, in its types, and those hidden ones that they bring."""
+        brought = [rows.schema[name] for name, _, _ in self.hidden() if name in rows.columns]
+        return rows.to(StructType([*self.schema, *brought]))
 
 
 class Warehouse:
@@ -72,11 +115,16 @@ class Warehouse:
         place = f"LOCATION {_quoted(StoragePath(spark, location).uri())}" if location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` {place}")
         self.root = StoragePath(spark, unquote(spark.catalog.getDatabase(database).locationUri))
+        self._swapping: set[str] = set()
         stored = self._table_folders()
         self._attach([name for name in stored if not self.exists(name)])
         for name in stored:
             if name.endswith(_RETIRED):
                 self._settle_replacement(name.removesuffix(_RETIRED))
+            elif name.endswith(_PATCH):
+                self._apply_patch(name.removesuffix(_PATCH))
+            elif (self._folder(name) / "_pending").names():
+                spark.catalog.recoverPartitions(self.qualified(name))
 
     @classmethod
     def scratch(cls, spark: SparkSession, **tables: DataFrame) -> Warehouse:
@@ -91,30 +139,58 @@ class Warehouse:
 
     def tables(self) -> list[str]:
         """The tables that were created through a warehouse, in this session or an earlier one."""
-        return [name for name in self._table_folders() if not name.endswith((_INCOMING, _RETIRED))]
+        return [name for name in self._table_folders() if not name.endswith((_INCOMING, _RETIRED, _PATCH))]
 
     def exists(self, name: str) -> bool:
         return self.spark.catalog.tableExists(self.qualified(name))
 
+    def read_placed(self, name: str) -> DataFrame:
+        """The rows with their hidden columns too. A filter on one of those skips stored data."""
+        if name in self._swapping:
+            self._apply_patch(name)
+        rows = self.spark.table(self.qualified(name))
+        # Spark sizes a partitioned table by its files only once it has a filter to prune them with.
+        return rows.where(F.col(BATCH).isNotNull()) if PART in rows.columns else rows
+
     def read(self, name: str) -> DataFrame:
-        return self.spark.table(self.qualified(name))
+        if not self._is_own(name):
+            return self.spark.table(self.qualified(name))
+        return self.read_placed(name).select(self._definition(name).schema.names)
+
+    def partition_columns(self, name: str) -> list[str]:
+        """The columns of the placed rows that name their folder."""
+        return list(self._definition(name).layout.partition_by)
 
     def create(self, name: str, schema: StructType, partition_by: Sequence[str] = ()) -> None:
-        """Create an empty table. It is an error if the table exists."""
-        definition = _Definition(schema.toNullable(), list(partition_by))
-        self._register(name, definition)
-        (self._folder(name) / _DEFINITION_FILE).write_text(definition.to_json())
+        """Create an empty table, which takes appends unless it has a ``partition_by``. It is an error if it exists."""
+        layout = Layout(partition_by) if partition_by else layout_for(schema.names)
+        self._create(name, _Definition(schema.toNullable(), layout))
 
     def ensure(self, name: str, schema: StructType, partition_by: Sequence[str] = ()) -> None:
         """Create an empty table, or check that the existing one is laid out for such writes."""
         if not self.exists(name):
             self.create(name, schema, partition_by)
-        elif self._definition(name).partition_by != list(partition_by):
+        elif self._chosen_partitioning(name) != list(partition_by):
             raise ValueError(f"The table {name} is not partitioned by {list(partition_by)}")
 
     def drop(self, name: str) -> None:
-        """Drop a table with its data, if it exists."""
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)} PURGE")
+        """Drop a table with its data, if it exists, and with the tables that a warehouse keeps for it."""
+        for other in self.root.names():
+            if other.startswith(f"{_checked(name).lower()}__") and self._is_own(other):
+                self._drop(other)
+        self._drop(name)
+
+    def mark(self, name: str, label: str) -> None:
+        """Note a fact about a table, which lasts as long as the table does."""
+        (self._folder(name) / f"_marks/{_checked(label, _LABEL)}").make_folder()
+
+    def has_mark(self, name: str, label: str) -> bool:
+        return (self._folder(name) / f"_marks/{_checked(label, _LABEL)}").exists()
+
+    def marks(self, name: str, prefix: str = "") -> list[str]:
+        """What follows ``prefix`` in the labels that begin with it."""
+        labels = (self._folder(name) / "_marks").names()
+        return [label.removeprefix(prefix) for label in labels if label.startswith(prefix)]
 
     def has_batch(self, name: str, batch_id: str) -> bool:
         """Whether that append is committed. Its folder is the record, so rows and record cannot disagree."""
@@ -122,59 +198,71 @@ class Warehouse:
 
     def batches(self, name: str) -> list[str]:
         """The ids of the table's committed appends."""
-        return [entry for entry in self._folder(name).names() if not entry.startswith(("_", "."))]
+        return [path.removeprefix(f"{BATCH}=") for path in _partitions_under(self._folder(name), [BATCH])]
 
-    def read_batch(self, name: str, batch_id: str) -> DataFrame:
-        """The rows that one append stored."""
-        return self.spark.read.schema(self._definition(name).schema).parquet(str(self._batch_folder(name, batch_id)))
+    def read_batches(self, name: str, batch_ids: Sequence[str]) -> DataFrame:
+        """The rows that lie in the folders of some appends. No other folder is opened."""
+        chosen = f"{BATCH} IN ({', '.join(map(_quoted, batch_ids))})" if batch_ids else "false"
+        return self.read_placed(name).where(chosen).select(self._definition(name).schema.names)
 
-    def read_except_batch(self, name: str, batch_id: str) -> DataFrame:
-        """The rows that all other appends stored."""
-        return self.read(name).where(batch_id_column() != batch_id)
+    def read_batch(self, name: str, batch_id: str) -> DataFrame:
+        """What is left of the rows that one append stored."""
+        if self.has_mark(name, f"merged.{batch_id}"):
+            raise MergedBatchError(f"{name} was replaced, so the rows of {batch_id} can no longer be told apart")
+        return self.read_batches(name, [batch_id])
 
     @contextmanager
-    def pending(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> Iterator[StoragePath]:
-        """Write ``rows`` where the table's readers do not see them. What the block does not commit is discarded."""
-        folder = self._folder(name) / f"_pending/{uuid.uuid4().hex}"
+    def pending(
+        self, name: str, rows: DataFrame, batch_id: str, divide_by: Sequence[str] = (), **options: object
+    ) -> Iterator[StoragePath]:
+        """Write ``rows`` where the table's readers do not see them. What the block does not commit is discarded.
+
+        The folder goes by the batch, so a run that was killed takes its own leftovers over when it resumes.
+        """
+        definition = self._definition(name)
+        folders = [*divide_by, *definition.layout.partition_by[1:]]
+        folder = self._folder(name) / f"_pending/{_checked(batch_id, _LABEL)}"
         try:
-            rows.write.partitionBy(*partition_by).parquet(str(folder))
-            yield folder
+            writer = definition.arranged(rows, folders).drop(BATCH).write.options(**options)
+            writer.parquet(str(folder / "rows"), mode="overwrite", partitionBy=folders)
+            yield folder / "rows"
         finally:
             folder.remove()
 
     def commit(self, name: str, batch_id: str, folder: StoragePath) -> None:
         """Move pending files into the table, unless the batch is already there. A missing folder means no rows."""
-        if self.has_batch(name, batch_id):
-            return
-        if not folder.exists():
+        target = self._batch_folder(name, batch_id)
+        if not target.exists():
             folder.make_folder()
-        folder.move_to(self._batch_folder(name, batch_id))
-        self.spark.catalog.refreshTable(self.qualified(name))
+            folder.move_to(target)
+        parts = _partitions_under(target, self.partition_columns(name)[1:])
+        self._add_partitions(name, [f"{BATCH}={batch_id}/{part}" for part in parts])
 
     def append(self, name: str, rows: DataFrame, batch_id: str | None = None) -> None:
         """Append all of ``rows`` or none, at most once per ``batch_id``, creating the table if need be."""
         batch_id = batch_id or new_batch_id()
         self.ensure(name, rows.schema)
         if not self.has_batch(name, batch_id):
-            with self.pending(name, rows.to(self._definition(name).schema)) as folder:
+            with self.pending(name, self._definition(name).conformed(rows), batch_id) as folder:
                 self.commit(name, batch_id, folder)
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows``, which may be read from the table, its contents, and return them as stored.
 
-        A failure leaves the table as it was.
+        Rows that bring their ``BATCH`` stay in it. A failure leaves the table as it was.
         """
-        partition_by = self._definition(name).partition_by if self.exists(name) else []
+        partition_by = self._chosen_partitioning(name) if self.exists(name) else []
         incoming = name + _INCOMING
-        self.drop(incoming)
+        self._drop(incoming)
         try:
-            if partition_by:
-                self.write_partitions(incoming, rows, partition_by, overwrite=False)
-            else:
-                self.append(incoming, rows, "replacement")
-                # Committed appends stay on record, so that a restarted run does not repeat them.
-                for batch_id in self.batches(name):
-                    (self._folder(incoming) / batch_id).make_folder()
+            self.create(incoming, (rows if partition_by else rows.drop(BATCH)).schema, partition_by)
+            self._insert(incoming, _gathered(rows, partition_by) if partition_by else rows)
+            # Committed appends stay on record, so that a restarted run does not repeat them.
+            merged = [] if BATCH in rows.columns else [f"merged.{batch_id}" for batch_id in self.batches(name)]
+            for label in self.marks(name) + merged:
+                self.mark(incoming, label)
+            for batch_id in self.batches(name):
+                self._batch_folder(incoming, batch_id).make_folder()
             if self.exists(name):
                 self._rename(name, name + _RETIRED)
             self._rename(incoming, name)
@@ -182,37 +270,90 @@ class Warehouse:
             self._settle_replacement(name)
         return self.read(name)
 
-    def upsert(self, name: str, rows: DataFrame, key: str) -> None:
-        """Put ``rows`` in place of all stored rows with one of their keys. This rewrites the table."""
-        if self.exists(name):
-            rows = rows.unionByName(self.read(name).join(rows.select(key).distinct(), key, "left_anti"))
-        self.replace(name, rows.hint("rebalance"))
+    def rewrite(
+        self, name: str, affected: DataFrame, change: Callable[[DataFrame], DataFrame], label: str | None = None
+    ) -> None:
+        """Put ``change`` of their placed rows in place of the partitions that ``affected`` has rows in.
 
-    def write_partitions(self, name: str, rows: DataFrame, partition_by: Sequence[str], *, overwrite: bool) -> None:
-        """Add ``rows`` to a partitioned table, or overwrite just the partitions that they fall in.
-
-        Rebalancing gives a small partition one file, and splits a hot one over many tasks.
+        Other partitions are not opened, so changed rows must stay in these or start new ones. A rewrite with a
+        ``label`` happens once. Others may miss the partitions during the swap. One that was cut off is completed when
+        this object next reads the table, or when the database is opened.
         """
-        self.ensure(name, rows.schema, partition_by)
-        arranged = rows.select(*self.read(name).columns).hint("rebalance", *partition_by)
-        arranged.write.insertInto(self.qualified(name), overwrite=overwrite)
-        self.spark.catalog.refreshTable(self.qualified(name))
+        if label and self.has_mark(name, label):
+            return
+        definition, patch = self._definition(name), name + _PATCH
+        folders, sort_by, _ = definition.layout
+        path = " || '/' || ".join(f"'{column}=' || coalesce(string({column}), '{_NULL_FOLDER}')" for column in folders)
+        stale = [each for (each,) in affected.select(folders).distinct().selectExpr(path).collect()]
+        if stale:
+            rows = change(self.read_placed(name).where(f"({path}) IN ({', '.join(map(_quoted, stale))})"))
+            self._drop(patch)
+            self._create(patch, definition)
+            self._insert(patch, rows.repartition(*folders) if sort_by else _gathered(rows, folders))
+            plan = {"stale": stale, "fresh": _partitions_under(self._folder(patch), folders), "label": label}
+            (self._folder(patch) / "_draft").write_text(json.dumps(plan))
+            (self._folder(patch) / "_draft").move_to(self._folder(patch) / "_plan")
+            self._apply_patch(name)
+        elif label:
+            self.mark(name, label)
 
-    def drop_partition(self, name: str, column: str, value: object) -> None:
-        """Drop one partition with its data, if it exists."""
-        self.spark.sql(f"ALTER TABLE {self.qualified(name)} DROP IF EXISTS PARTITION (`{column}` = {_quoted(value)})")
+    def write_partitions(self, name: str, rows: DataFrame, partition_by: Sequence[str], *, overwrite: bool) -> None:
+        """Add ``rows`` to a partitioned table, or overwrite just the partitions that they fall in."""
+        self.ensure(name, rows.schema, partition_by)
+        self._insert(name, _gathered(rows, partition_by), overwrite)
+
+    def _insert(self, name: str, rows: DataFrame, overwrite: bool = False) -> None:
+        definition, table = self._definition(name), self.qualified(name)
+        arranged = definition.arranged(rows, definition.layout.partition_by)
+        arranged.select(self.spark.table(table).columns).write.insertInto(table, overwrite=overwrite)
+        self.spark.catalog.refreshTable(table)
+
+    def _add_partitions(self, name: str, paths: Sequence[str]) -> None:
+        if paths:
+            partitions = " ".join(map(_partition_spec, paths))
+            self.spark.sql(f"ALTER TABLE {self.qualified(name)} ADD IF NOT EXISTS {partitions}")
+
+    def _apply_patch(self, name: str) -> None:
+        """Swap rewritten partitions in, if their plan is complete. Every step of this may be repeated."""
+        patch = name + _PATCH
+        if not (self._folder(patch) / "_plan").exists():
+            return
+        self._swapping.add(name)
+        plan = json.loads((self._folder(patch) / "_plan").read_text())
+        if not self.has_mark(patch, "cleared"):
+            stale = ", ".join(map(_partition_spec, plan["stale"]))
+            self.spark.sql(f"ALTER TABLE {self.qualified(name)} DROP IF EXISTS {stale} PURGE")
+            self.mark(patch, "cleared")
+        for parent in {path.rpartition("/")[0] for path in plan["stale"] + plan["fresh"]}:
+            (self._folder(name) / parent).make_folder()
+        for path in _partitions_under(self._folder(patch), self.partition_columns(name)):
+            (self._folder(patch) / path).move_to(self._folder(name) / path)
+        self._add_partitions(name, plan["fresh"])
+        if plan["label"]:
+            self.mark(name, plan["label"])
+        self._drop(patch)
+        self._swapping.discard(name)
+
+    def _is_own(self, name: str) -> bool:
+        return (self.root / f"{name.lower()}/{_DEFINITION_FILE}").exists()
 
     def _table_folders(self) -> list[str]:
-        return [name for name in self.root.names() if (self.root / name / _DEFINITION_FILE).exists()]
+        return list(filter(self._is_own, self.root.names()))
 
     def _folder(self, name: str) -> StoragePath:
         return self.root / _checked(name).lower()
 
     def _batch_folder(self, name: str, batch_id: str) -> StoragePath:
-        return self._folder(name) / _checked(batch_id, r"[A-Za-z0-9][\w.-]*")
+        return self._folder(name) / f"{BATCH}={_checked(batch_id, _LABEL)}"
+
+    def _drop(self, name: str) -> None:
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)} PURGE")
 
     def _rename(self, name: str, new_name: str) -> None:
         self.spark.sql(f"ALTER TABLE {self.qualified(name)} RENAME TO {self.qualified(new_name)}")
+        # A catalog without a metastore loses track of the partitions if their path has a space or the like.
+        if self.root.uri() != self.root.escaped_uri():
+            self.spark.sql(f"REPAIR TABLE {self.qualified(new_name)} SYNC PARTITIONS")
 
     def _definition(self, name: str) -> _Definition:
         file = self._folder(name) / _DEFINITION_FILE
@@ -220,23 +361,28 @@ class Warehouse:
             raise ValueError(f"The table {name} was not created by a Warehouse, so it cannot be written to")
         return _Definition.from_json(file.read_text())
 
+    def _chosen_partitioning(self, name: str) -> list[str]:
+        folders = self.partition_columns(name)
+        return [] if PART in folders else folders
+
+    def _create(self, name: str, definition: _Definition) -> None:
+        self._register(name, definition)
+        (self._folder(name) / _DEFINITION_FILE).write_text(definition.to_json())
+
     def _register(self, name: str, definition: _Definition) -> None:
-        table, (schema, partition_by) = self.qualified(name), definition
-        if partition_by:
-            self.spark.sql(
-                f"CREATE TABLE {table} ({schema.toDDL()}) USING parquet "
-                f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({', '.join(partition_by)})"
-            )
-        else:
-            self.spark.catalog.createTable(table, source="parquet", schema=schema, recursiveFileLookup="true")
+        columns = [definition.schema.toDDL(), *[f"{column} {kind}" for column, kind, _ in definition.hidden()]]
+        self.spark.sql(
+            f"CREATE TABLE {self.qualified(name)} ({', '.join(columns)}) USING parquet "
+            f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({', '.join(definition.layout.partition_by)})"
+        )
 
     def _settle_replacement(self, name: str) -> None:
         """Let go of the earlier contents if the new ones took over the name, and else put them back."""
         if self.exists(name):
-            self.drop(name + _RETIRED)
+            self._drop(name + _RETIRED)
         elif self.exists(name + _RETIRED):
             self._rename(name + _RETIRED, name)
-        self.drop(name + _INCOMING)
+        self._drop(name + _INCOMING)
 
     def _attach(self, names: Sequence[str]) -> None:
         """Register tables that an earlier session created, since a catalog without a metastore forgets them.
@@ -249,11 +395,9 @@ class Warehouse:
         self.spark.sql(f"ALTER DATABASE `{self.database}` SET LOCATION {_quoted(elsewhere)}")
         try:
             for name in names:
-                definition = self._definition(name)
-                self._register(name, definition)
+                self._register(name, self._definition(name))
                 self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION {_quoted(self._folder(name))}")
-                if definition.partition_by:
-                    self.spark.catalog.recoverPartitions(self.qualified(name))
+                self.spark.catalog.recoverPartitions(self.qualified(name))
         finally:
             self.spark.sql(f"ALTER DATABASE `{self.database}` SET LOCATION {_quoted(self.root)}")
             elsewhere.remove()

@@ -1,7 +1,7 @@
 """Likes, joined to the plays that began shortly before them in the same session.
 
 Without a watermark, Spark's stream-stream join would hold every play ever seen as operator state.
-Here both sides go to the table ``plays_and_likes``, of which a batch reads only the days next to its own.
+Here both sides go to the table ``plays_and_likes``, of which a batch opens only the days next to its own.
 """
 
 from __future__ import annotations
@@ -15,8 +15,10 @@ from spinmart.functions.nulls import present
 from spinmart.functions.requests import LIKE, PLAY, SESSION, SONG_NAME, is_play, on_page
 from spinmart.operators.basics import expand_range, on_days_of, stack
 from spinmart.operators.joins import skew_join
+from spinmart.schemas import BATCH
 from spinmart.scratch import checkpoint
 from spinmart.sources.warehouse import Warehouse
+from spinmart.streaming.history import remember
 from spinmart.streaming.runner import each_batch
 
 LIKED_PLAYS = "liked_plays"
@@ -59,9 +61,8 @@ def pair_likes_with_plays(plays: DataFrame, likes: DataFrame, warehouse: Warehou
 
     def store(requests: DataFrame, batch_id: str) -> None:
         counted = requests.groupBy(*requests.columns).count().withColumn("day", day_of("ts"))
-        warehouse.append(PLAYS_AND_LIKES, counted.sortWithinPartitions("day"), batch_id)
-        earlier = warehouse.read_except_batch(PLAYS_AND_LIKES, batch_id)
-        pairs = checkpoint(_new_pairs(earlier, warehouse.read_batch(PLAYS_AND_LIKES, batch_id)))
+        new = remember(warehouse, PLAYS_AND_LIKES, counted, batch_id)
+        pairs = checkpoint(_new_pairs(warehouse.read(PLAYS_AND_LIKES).where(F.col(BATCH) != batch_id), new))
         copies = expand_range(pairs, "copy", F.lit(1), F.col("n_copies"))
         warehouse.append(LIKED_PLAYS, copies.select(*_PAIR_COLUMNS), batch_id)
 

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from spinmart.maintenance.events import create_event_store, store_events, unseen_events
 from spinmart.plans import star
-from spinmart.plans.inserts import insert, next_id
+from spinmart.plans.inserts import insert
 from spinmart.schemas import SONGPLAY, STAGING_EVENTS, TEXT, TIME, Field, Table
 from spinmart.sources.files import fill_cores
 from spinmart.sources.json_records import JsonSource
@@ -39,15 +39,11 @@ def dedupe_events(events: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
 
 def build_songplay(events: DataFrame, catalogue: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Match each batch of plays to a static catalogue, and append the facts and their time rows."""
-    first_id = None
 
     def store(plays: DataFrame, batch_id: str) -> None:
-        nonlocal first_id
-        insert(warehouse, SONGPLAY, star.songplay_rows(plays, catalogue), batch_id=batch_id, first_id=first_id)
-        facts = warehouse.read_batch(SONGPLAY.name, batch_id)
-        insert(warehouse, TIME, star.time_rows(facts), batch_id=batch_id)
-        # Ids grow from batch to batch, so the whole table is searched for the greatest only after a start.
-        first_id = next_id(SONGPLAY, facts) or first_id
+        facts = star.songplay_rows(plays, catalogue)
+        insert(warehouse, SONGPLAY, facts, batch_id=batch_id, rows_like=star.play_times(plays))
+        insert(warehouse, TIME, star.time_rows(warehouse.read_batch(SONGPLAY.name, batch_id)), batch_id=batch_id)
 
     for table in (SONGPLAY, TIME):
         warehouse.ensure(table.name, table.schema)

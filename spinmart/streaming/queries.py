@@ -52,19 +52,19 @@ def stream_dedupe_events(spark: SparkSession, folder: str) -> DataFrame:
 def stream_upsert_users(spark: SparkSession, folder: str) -> DataFrame:
     """Keep one current row per user, which a late event never sets back."""
     events = Dataset(spark, folder).events.select("ts", *USERS.columns)
-    return _replayed(events, totals.upsert_users, totals.LIVE_USERS)
+    return _replayed(events, totals.upsert_users, totals.LIVE_USERS).drop("bucket")
 
 
 def stream_hourly_plays(spark: SparkSession, folder: str) -> DataFrame:
     """Keep hourly totals of plays, listeners and listening time for each plan."""
     events = Dataset(spark, folder).events.select("page", "ts", "user_id", "level", "length")
-    return _replayed(events, totals.hourly_plays, totals.HOURLY_PLAYS)
+    return _replayed(events, totals.hourly_plays, totals.HOURLY_PLAYS).drop("day")
 
 
 def stream_trending_songs(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the ten most played songs of every 24-hour window."""
     events = Dataset(spark, folder).events.select("page", "ts", *SONG_NAME)
-    return _replayed(events, totals.trending_songs, totals.TRENDING_SONGS)
+    return _replayed(events, totals.trending_songs, totals.TRENDING_SONGS).drop("day")
 
 
 def stream_sessions(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from spinmart.functions.calendar import day_of, epoch_micros, from_epoch_micros, hour_start
+from spinmart.functions.calendar import DAY, HOUR, day_of, epoch_micros, from_epoch_micros, hour_start, slot_of
 from spinmart.functions.nulls import present
 from spinmart.functions.requests import SONG_NAME, is_play
 from spinmart.maintenance.users import DETAILS_BY_PRECEDENCE
@@ -16,18 +16,23 @@ from spinmart.plans.star import named_plays
 from spinmart.schemas import USERS
 from spinmart.scratch import checkpoint
 from spinmart.sources.warehouse import Warehouse
+from spinmart.streaming.history import days_near, remember, user_bucket
 from spinmart.streaming.runner import each_batch
 
 LIVE_USERS = "live_users"
 HOURLY_PLAYS = "hourly_plays"
 HOURLY_USER_PLAYS = "hourly_user_plays"
 TRENDING_SONGS = "trending_songs"
+SONG_COUNTS = "six_hourly_song_plays"
 
+_CHART_STEP = 6 * HOUR
 
-def upsert_users(events: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+
+def upsert_users(events: DataFrame, warehouse: Warehouse, n_buckets: int = 32) -> DataStreamWriter:
     """Keep one row per user in ``live_users``, with the details of their latest request by event time.
 
-    The running values are operator state, so a batch that is run again writes the same rows.
+    The running values are operator state, so a batch that is run again writes the same rows. The table is
+    divided into ``n_buckets`` by a hash of the id, and a batch rewrites only those of its users.
     """
     running = events.where(present("user_id", "ts")).groupBy("user_id").agg(
         F.max(F.struct("ts", *DETAILS_BY_PRECEDENCE)).alias("latest"),
@@ -36,76 +41,82 @@ def upsert_users(events: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     )
     details = [f"latest.{name}" for name in USERS.columns if name != "user_id"]
     users = running.select("user_id", *details, "first_seen", F.col("latest.ts").alias("last_seen"), "n_events")
-    warehouse.ensure(LIVE_USERS, users.schema)
-    return each_batch(users, lambda changed, _: warehouse.upsert(LIVE_USERS, checkpoint(changed), "user_id"), "update")
+    warehouse.ensure(LIVE_USERS, users.withColumn("bucket", F.lit(0)).schema, ["bucket"])
+    bucket = user_bucket(warehouse, LIVE_USERS, n_buckets)
+
+    def store(changed: DataFrame, _: str) -> None:
+        changed = checkpoint(changed.withColumn("bucket", bucket))
+
+        def upserted(stored: DataFrame) -> DataFrame:
+            return changed.unionByName(stored.join(changed, "user_id", "left_anti"))
+
+        warehouse.rewrite(LIVE_USERS, changed, upserted)
+
+    return each_batch(users, store, "update")
 
 
 def hourly_plays(events: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Keep plays, exact listeners and listening time per hour and plan in ``hourly_plays``.
+    """Keep plays, exact listeners and listening time per hour and plan in ``hourly_plays``, divided by ``day``.
 
-    Distinct counts do not add up, so each batch appends its totals per user to ``hourly_user_plays``,
-    and the hours that it touches are recounted from there.
+    Distinct counts do not add up, so each batch adds its totals per user to ``hourly_user_plays``,
+    and the days that it touches are recounted from there.
     """
 
     def totals(per_user: DataFrame) -> DataFrame:
-        return per_user.groupBy("hour_start", "level").agg(
+        return per_user.groupBy("hour_start", "level", "day").agg(
             F.sum("plays").alias("n_plays"),
             F.count_distinct("user_id").alias("n_users"),
             F.sum("seconds").alias("total_seconds"),
         )
 
     def store(rows: DataFrame, batch_id: str) -> None:
-        per_user = rows.groupBy("hour_start", "level", "user_id").agg(
+        per_user = rows.groupBy("hour_start", "level", "user_id", "day").agg(
             F.sum("plays").alias("plays"), F.sum("seconds").alias("seconds")
         )
-        dated = per_user.withColumn("day", day_of("hour_start")).sortWithinPartitions("day")
-        warehouse.append(HOURLY_USER_PLAYS, dated, batch_id)
-        added = warehouse.read_batch(HOURLY_USER_PLAYS, batch_id)
+        added = remember(warehouse, HOURLY_USER_PLAYS, per_user, batch_id)
         same_days = warehouse.read(HOURLY_USER_PLAYS).where(on_days_of(added, "day"))
-        # The calendar bounds the number of distinct hours.
-        same_hours = same_days.join(F.broadcast(added.select("hour_start").distinct()), "hour_start", "left_semi")
-        warehouse.upsert(HOURLY_PLAYS, checkpoint(totals(same_hours)), "hour_start")
+        warehouse.write_partitions(HOURLY_PLAYS, totals(same_days), ["day"], overwrite=True)
 
     plays = events.where(is_play() & present("ts")).select(
         hour_start("ts").alias("hour_start"),
+        day_of("ts").alias("day"),
         "level",
         "user_id",
         F.lit(1).alias("plays"),
         F.greatest(F.col("length").cast("long"), F.lit(0)).alias("seconds"),
     )
-    warehouse.ensure(HOURLY_PLAYS, totals(plays).schema)
+    warehouse.ensure(HOURLY_PLAYS, totals(plays).schema, ["day"])
     return each_batch(plays, store)
 
 
-def trending_songs(
-    events: DataFrame, warehouse: Warehouse, places: int = 10, forget_after: str | None = None
-) -> DataStreamWriter:
+def trending_songs(events: DataFrame, warehouse: Warehouse, places: int = 10) -> DataStreamWriter:
     """Keep the most played songs of every 24-hour window, in steps of six hours, in ``trending_songs``.
 
-    Counts only grow, so a window's new chart lies among its old chart and the songs just played.
-    ``forget_after``, such as "14 days", bounds the state at the price of ignoring plays that are later still.
+    Each batch adds its counts per step to ``six_hourly_song_plays``. The chart is divided by the ``day`` on
+    which a window starts, and only the days with a window that the batch falls in are ranked again.
     """
-    plays = (
-        named_plays(events)
-        .where(present("ts"))
-        .select(*SONG_NAME, F.timestamp_micros(epoch_micros("ts")).alias("played"))
-    )
-    if forget_after:
-        plays = plays.withWatermark("played", forget_after)
-    counts = (
-        plays.groupBy(F.window("played", "24 hours", "6 hours"), *SONG_NAME)
-        .agg(F.count("*").alias("n_plays"))
-        .select(from_epoch_micros(F.unix_micros("window.start")).alias("window_start"), *SONG_NAME, "n_plays")
-    )
 
-    def chart(contenders: DataFrame) -> DataFrame:
-        ranked = top_rows(contenders, ["window_start"], [F.desc("n_plays"), *SONG_NAME], places, "song_rank")
-        return ranked.select("window_start", "song_rank", *SONG_NAME, "n_plays")
+    def in_windows(counts: DataFrame) -> DataFrame:
+        first_step = F.explode(F.sequence(F.col("step") - (DAY // _CHART_STEP - 1), "step"))
+        start = from_epoch_micros(F.col("step") * _CHART_STEP)
+        return counts.withColumn("step", first_step).withColumns({"window_start": start, "day": day_of(start)})
 
-    def store(changed: DataFrame, _: str) -> None:
-        contenders = chart(changed).unionByName(warehouse.read(TRENDING_SONGS))
-        latest = contenders.groupBy("window_start", *SONG_NAME).agg(F.max("n_plays").alias("n_plays"))
-        warehouse.replace(TRENDING_SONGS, chart(latest))
+    def chart(windowed: DataFrame) -> DataFrame:
+        totals = windowed.groupBy("window_start", "day", *SONG_NAME).agg(F.sum("count").alias("n_plays"))
+        ranked = top_rows(totals, ["window_start"], [F.desc("n_plays"), *SONG_NAME], places, "song_rank")
+        return ranked.select("window_start", "song_rank", *SONG_NAME, "n_plays", "day")
 
-    warehouse.ensure(TRENDING_SONGS, chart(counts).schema)
-    return each_batch(counts, store, "update")
+    def counted(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*rows.columns).count()
+
+    def store(rows: DataFrame, batch_id: str) -> None:
+        added = remember(warehouse, SONG_COUNTS, counted(rows), batch_id)
+        counts = warehouse.read(SONG_COUNTS).where(on_days_of(days_near(added, [-1, 0, 1]), "day"))
+        # The calendar bounds the number of distinct days.
+        touched = in_windows(counts).join(F.broadcast(days_near(added, [-1, 0])), "day", "left_semi")
+        warehouse.write_partitions(TRENDING_SONGS, chart(touched), ["day"], overwrite=True)
+
+    step = slot_of(epoch_micros("ts"), _CHART_STEP).alias("step")
+    plays = named_plays(events).where(present("ts")).select(*SONG_NAME, step, day_of("ts").alias("day"))
+    warehouse.ensure(TRENDING_SONGS, chart(in_windows(counted(plays))).schema, ["day"])
+    return each_batch(plays, store)

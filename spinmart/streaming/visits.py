@@ -1,29 +1,29 @@
 """Visits: a user's requests up to a pause of over 30 minutes, kept current as requests stream in.
 
 Spark's session windows need a watermark, behind which a late request is lost. Here one may extend or
-join visits at any time. Each batch appends the visits that it adds and supersedes to ``visit_changes``,
-and the weeks of ``visits`` that it touches are then rebuilt from those changes.
+join visits at any time. ``visits`` is divided by a hash of the user and by the weeks in which a visit starts
+and ends, so a batch opens and rewrites only the parts that its requests can reach, however late they are.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from spinmart.functions.calendar import MINUTE, duration, epoch_micros, slot_of, week_start
 from spinmart.functions.nulls import present
 from spinmart.functions.requests import is_play
-from spinmart.operators.basics import on_days_of, stack
 from spinmart.scratch import checkpoint
 from spinmart.sources.warehouse import Warehouse
+from spinmart.streaming.history import user_bucket
 from spinmart.streaming.runner import each_batch
 
 VISITS = "visits"
-VISIT_CHANGES = "visit_changes"
 VISIT_COLUMNS = ["user_id", "started", "ended", "n_requests", "n_plays"]
 
 _LONGEST_PAUSE = 30 * MINUTE
+_PARTS = ["start_week", "end_week", "bucket"]
 
 
 def _combined(spans: DataFrame, group: str) -> DataFrame:
@@ -50,42 +50,39 @@ def _joined(spans: DataFrame) -> DataFrame:
     return _combined(marked.withColumn("visit_no", F.count_if("opens").over(in_order)), "visit_no")
 
 
-def _with_week(visits: DataFrame) -> DataFrame:
-    return visits.withColumn("end_week", week_start("ended"))
+def _within_reach(pieces: DataFrame) -> Column:
+    """A filter for the parts with a visit that one of ``pieces`` could join. The calendar bounds what is fetched."""
+    pause = duration(_LONGEST_PAUSE)
+    week = F.explode(F.array(week_start(F.col("started") - pause), week_start(F.col("ended") + pause)))
+    touched = pieces.select("bucket", week.alias("week")).groupBy(F.col("week").cast("string"))
+    terms = [
+        f"(start_week <= DATE '{week}' AND end_week >= DATE '{week}' AND bucket IN ({', '.join(map(str, buckets))}))"
+        for week, buckets in touched.agg(F.collect_set("bucket")).collect()
+    ]
+    return F.expr(" OR ".join(terms) or "false")
 
 
-def _netted(changes: DataFrame) -> DataFrame:
-    net = changes.groupBy(*VISIT_COLUMNS).agg(F.sum("change").alias("change"))
-    return _with_week(net.where(F.col("change") != 0))
+def track_visits(events: DataFrame, warehouse: Warehouse, n_buckets: int = 8) -> DataStreamWriter:
+    """Keep one row per visit in ``visits``. Its users are divided into ``n_buckets``."""
 
+    def placed(spans: DataFrame, bucket: Column) -> DataFrame:
+        return spans.withColumns(dict(zip(_PARTS, [week_start("started"), week_start("ended"), bucket])))
 
-def _changes(stored: DataFrame, requests: DataFrame) -> DataFrame:
-    """The visits that ``requests`` add, with a ``change`` of 1, and those that they supersede, with -1."""
-    pieces = checkpoint(_pieces(requests))
-    users = pieces.groupBy("user_id").agg((F.min("started") - duration(_LONGEST_PAUSE)).alias("reach"))
-    first_week = users.agg(week_start(F.min("reach")).cast("string")).first()[0]
-    recent = stored.where(F.col("end_week") >= F.lit(first_week).cast("date"))
-    in_reach = recent.join(users, "user_id").where(F.col("ended") >= F.col("reach")).select(*VISIT_COLUMNS)
-    joined = _joined(in_reach.unionByName(pieces))
-    return _netted(stack([joined.withColumn("change", F.lit(1)), in_reach.withColumn("change", F.lit(-1))]))
+    requests = events.where(present("user_id", "ts")).select(
+        "user_id", "ts", F.coalesce(is_play(), F.lit(False)).alias("is_play")
+    )
+    warehouse.ensure(VISITS, placed(_pieces(requests), F.lit(0)).schema, _PARTS)
+    bucket = user_bucket(warehouse, VISITS, n_buckets)
 
+    def store(batch: DataFrame, batch_id: str) -> None:
+        pieces = checkpoint(placed(_pieces(batch), bucket))
+        in_reach = warehouse.read(VISITS).where(_within_reach(pieces))
+        near = checkpoint(in_reach.join(pieces.select("user_id").distinct(), "user_id"))
+        joined = checkpoint(placed(_joined(near.unionByName(pieces)), bucket))
 
-def track_visits(events: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Keep one row per visit in ``visits``, which is divided by the week in which they end."""
+        def updated(stored: DataFrame) -> DataFrame:
+            return stored.join(near, ["user_id", "started"], "left_anti").unionByName(joined)
 
-    def store(requests: DataFrame, batch_id: str) -> None:
-        if not warehouse.has_batch(VISIT_CHANGES, batch_id):
-            changes = _changes(warehouse.read(VISITS), requests)
-            warehouse.append(VISIT_CHANGES, changes.sortWithinPartitions("end_week"), batch_id)
-        in_touched_week = on_days_of(warehouse.read_batch(VISIT_CHANGES, batch_id), "end_week")
-        touched = warehouse.read(VISIT_CHANGES).where(in_touched_week)
-        warehouse.write_partitions(VISITS, _netted(touched), ["end_week"], overwrite=True)
-        emptied = touched.groupBy("end_week").agg(F.sum("change").alias("n_visits")).where(F.col("n_visits") == 0)
-        for week, _ in emptied.collect():
-            warehouse.drop_partition(VISITS, "end_week", week)
+        warehouse.rewrite(VISITS, near.unionByName(joined), updated, label=batch_id)
 
-    requests = events.where(present("user_id", "ts")).select(
-        "user_id", "ts", F.coalesce(is_play(), F.lit(False)).alias("is_play")
-    )
-    warehouse.ensure(VISITS, _with_week(_pieces(requests)).schema, ["end_week"])
     return each_batch(requests, store)

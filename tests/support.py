@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -12,8 +14,9 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from spinmart.schemas import SONGPLAY, STAGING_EVENTS, STAGING_SONGS, USERS, Table
+from spinmart.schemas import ALL_TABLES, SONGPLAY, STAGING_EVENTS, STAGING_SONGS, USERS, Table
 from spinmart.sources.json_records import JsonSource, PathMapping
+from spinmart.sources.warehouse import Warehouse
 
 # The log's JSON keys, in the order of the staging columns that they fill.
 LOG_KEYS = (
@@ -93,3 +96,55 @@ def assert_same_rows(actual: DataFrame, expected: pa.Table) -> None:
 
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def stored_files(warehouse: Warehouse, name: str = "") -> set[Path]:
+    """The data files of a table, or of all."""
+    return set(Path(str(warehouse.root).removeprefix("file:"), name).rglob("*.parquet"))
+
+
+@contextmanager
+def unreadable(files: Iterable[Path]) -> Iterator[None]:
+    """Spoil files on purpose for the length of a block, so that any job which opens one fails."""
+    contents = {path: path.read_bytes() for path in files}
+    assert contents
+    for path, content in contents.items():
+        path.write_bytes(bytes(len(content)))
+    yield
+    for path, content in contents.items():
+        assert path.exists()
+        path.write_bytes(content)
+
+
+def scanned_rows(rows: DataFrame) -> int:
+    """How many stored rows a plain, filtered read of one table goes through."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
+
+
+def table_contents(warehouse: Warehouse) -> dict[str, list[tuple]]:
+    """The rows of the seven tables, without the facts' ids."""
+    return {table.name: tuples(warehouse.read(table.name).drop("songplay_id")) for table in ALL_TABLES}
+
+
+def assert_stored_in_order(folder: str | Path, column: str) -> None:
+    files = [pq.ParquetFile(path).read([column])[column].to_pylist() for path in Path(folder).rglob("*.parquet")]
+    runs = sorted([(value is None, value) for value in values] for values in files)
+    joined = [value for run in runs for value in run]
+    assert len(runs) > 2
+    assert joined == sorted(joined)
+
+
+@contextmanager
+def cut_off(owner: object, method: str, table_name: str) -> Iterator[None]:
+    """Expect a block to stop where it calls ``method`` for that table, as if its connection were lost."""
+    original = getattr(owner, method)
+
+    def stopping(name: str, *others: object, **options: object) -> object:
+        if name == table_name:
+            raise ConnectionError
+        return original(name, *others, **options)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(owner, method, stopping)
+        yield

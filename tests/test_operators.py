@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from spinmart.operators.basics import distinct_except, expand_range, on_days_of
 from spinmart.operators.hot_keys import HotKeys
 from spinmart.operators.joins import skew_join
-from spinmart.operators.ordering import range_sorted, sorted_with_consecutive_ids
+from spinmart.operators.ordering import KeyRanges, range_sorted, sorted_with_consecutive_ids
 from spinmart.operators.ranking import top_rows
 from spinmart.operators.timeline import first_after, greatest_before, last_before, look_along, nearest, total_before
 from spinmart.plans.star import songplay_rows
@@ -56,6 +56,15 @@ def test_identical_rows_of_a_hot_key_are_spread(spark, unmerged_partitions):
     assert largest_share(range_sorted(copies, ["key"])) < 0.22
 
 
+def test_key_ranges_share_out_a_hot_key_and_overlap_only_at_their_ends(spark):
+    rows = spark.range(0, 300_000, numPartitions=24).selectExpr("if(id % 3 = 0, 150000, nullif(id, 1)) AS key")
+    dealt = KeyRanges.of(rows, F.col("key")).deal(rows, F.col("key"))
+    spans = tuples(dealt.groupBy(F.spark_partition_id()).agg(F.min("key"), F.max("key"), F.count("*")))
+    ends = [end for _, least, greatest, _ in spans for end in (least, greatest)]
+    assert ends == sorted(ends) and len(spans) == 8
+    assert sum(span[-1] for span in spans) == 300_000 and largest_share(dealt) < 0.22
+
+
 def test_even_keys_are_not_salted(spark):
     assert HotKeys.find(spark.range(100_000), ["id"]) is None
     assert HotKeys.find(spark.range(0), ["id"]) is None
@@ -121,6 +130,7 @@ def test_a_filter_of_days_keeps_the_null_day(spark):
     rows = columns(spark, "n day", [(1, date(1, 1, 1)), (2, None), (3, date(2020, 1, 1))])
     assert tuples(rows.where(on_days_of(rows.where("n < 3"), "day")).select("n")) == [(1,), (2,)]
     assert rows.where(on_days_of(rows.limit(0), "day")).isEmpty()
+    assert rows.where(on_days_of(rows, "day", max_days=2)).count() == 3
 
 
 def test_top_rows_are_cut_before_the_shuffle(spark):

@@ -1,5 +1,6 @@
 """Streams that fail in the middle of a batch resume to the same result."""
 
+import re
 from datetime import datetime, timedelta
 
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from spinmart.schemas import STAGING_EVENTS
 from spinmart.statements import statement
 from spinmart.streaming import likes, loads, queries, runner, totals, visits
-from tests.support import assert_same_rows, frame, run_sql, tuples
+from tests.support import assert_same_rows, frame, run_sql, stored_files, tuples, unreadable
 
 
 def run_until_idle(spark, writer, checkpoint_folder):
@@ -55,8 +56,8 @@ def test_a_late_request_joins_two_visits_across_a_week(spark, warehouse):
     midnight, half_hour = datetime(2021, 1, 4), timedelta(minutes=30)
     arrivals = [{"user_id": 1, "ts": midnight + steps * half_hour, "page": "NextSong"} for steps in (-1, 1, 0)]
     runner.replay(frame(spark, STAGING_EVENTS, arrivals), lambda events: visits.track_visits(events, warehouse))
-    assert len(warehouse.batches(visits.VISIT_CHANGES)) == 3
-    stored = warehouse.read(visits.VISITS).drop("end_week")
+    assert len(warehouse.marks(visits.VISITS, "stream-")) == 3
+    stored = warehouse.read(visits.VISITS).select(visits.VISIT_COLUMNS)
     assert tuples(stored) == [(1, midnight - half_hour, midnight + half_hour, 3, 3)]
 
 
@@ -66,12 +67,37 @@ def test_streamed_facts_bring_their_time_rows_and_rejects(spark, warehouse, awkw
     of_time, of_facts = (tuples(warehouse.read(name).select("start_time")) for name in ("time", "songplay"))
     assert of_time == of_facts
     n_pairs = run_sql(awkward_folder, statement("join_inner_two_keys")).num_rows
-    assert warehouse.read("songplay").count() + warehouse.read("songplay_rejects").count() == n_pairs
-
-
-def test_a_chart_with_bounded_state_ignores_only_very_late_plays(spark, warehouse):
-    play = {"page": "NextSong", "artist_name": "Aster", "song": "Dawn"}
-    arrivals = frame(spark, STAGING_EVENTS, [play | {"ts": datetime(2021, 1, day)} for day in (20, 20, 20, 20, 1, 19)])
-    runner.replay(arrivals, lambda events: totals.trending_songs(events, warehouse, forget_after="7 days"))
-    assert warehouse.read(totals.TRENDING_SONGS).agg(F.sum("n_plays")).first()[0] == 4 * 5
+    assert warehouse.read("songplay").count() + warehouse.read("songplay__rejects").count() == n_pairs
+
+
+def pair_likes(events, warehouse):
+    return likes.pair_likes_with_plays(events.where("page = 'NextSong'"), events.where("page = 'Like'"), warehouse)
+
+
+@pytest.mark.parametrize(
+    ("job", "most_files"),
+    [
+        (totals.upsert_users, 1),
+        (totals.hourly_plays, 2),
+        (totals.trending_songs, 3),
+        (visits.track_visits, 1),
+        (pair_likes, 2),
+    ],
+)
+def test_one_late_event_opens_and_writes_only_its_own_parts(spark, warehouse, tmp_path, job, most_files):
+    def arrive(rows):
+        frame(spark, STAGING_EVENTS, rows).write.mode("append").parquet(str(tmp_path / "landing"))
+        stream = spark.readStream.schema(STAGING_EVENTS.schema).parquet(str(tmp_path / "landing"))
+        run_until_idle(spark, job(stream, warehouse), tmp_path / "progress")
+
+    play = {"page": "NextSong", "artist_name": "Aster", "song": "Dawn", "user_id": 1, "session_id": 1}
+    days = [datetime(2021, 1, 6) + timedelta(weeks=n) for n in range(6)]
+    plays = [play | {"user_id": user, "ts": day} for user in range(6) for day in days]
+    arrive(plays + [each | {"page": "Like"} for each in plays])
+    before = stored_files(warehouse)
+    user_hash = spark.range(1, 2).select(F.hash("id")).first()[0]
+    own = rf"/day=2021-01-0[56]/|end_week=2021-01-04/bucket={user_hash % 8}/|live_users/bucket={user_hash % 32}/"
+    with unreadable(path for path in before if not re.search(own, str(path))):
+        arrive([play | {"ts": days[0]}])
+    assert 0 < len(stored_files(warehouse) - before) <= most_files
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None

@@ -6,8 +6,10 @@ import pytest
 from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import functions as F
 
-from spinmart.sources.warehouse import Warehouse
-from tests.support import columns, tuples
+from spinmart.maintenance.deletion import delete_copies, delete_where
+from spinmart.sources.filesystem import StoragePath
+from spinmart.sources.warehouse import MergedBatchError, Warehouse
+from tests.support import columns, cut_off, stored_files, tuples
 
 
 class Stop(BaseException):
@@ -36,7 +38,7 @@ def test_a_batch_is_appended_once(spark, warehouse):
     for batch_id, rows in [("a", spark.range(2)), ("a", spark.range(9)), ("b", spark.range(5, 6))]:
         warehouse.append("numbers", rows, batch_id)
     assert ids(warehouse) == [0, 1, 5]
-    assert tuples(warehouse.read_batch("numbers", "b")) == tuples(warehouse.read_except_batch("numbers", "a")) == [(5,)]
+    assert tuples(warehouse.read_batch("numbers", "b")) == tuples(warehouse.read_batches("numbers", ["b"])) == [(5,)]
 
 
 def test_a_failed_append_leaves_nothing(spark, warehouse, tmp_path):
@@ -47,7 +49,7 @@ def test_a_failed_append_leaves_nothing(spark, warehouse, tmp_path):
 
 def test_pending_rows_are_not_read(spark, warehouse):
     warehouse.append("numbers", spark.range(1))
-    with warehouse.pending("numbers", spark.range(5, 9)):
+    with warehouse.pending("numbers", spark.range(5, 9), "b"):
         spark.catalog.refreshTable(warehouse.qualified("numbers"))
         assert ids(warehouse) == [0]
 
@@ -58,6 +60,41 @@ def test_a_table_is_replaced_from_itself_and_remembers_its_batches(spark, wareho
     warehouse.append("numbers", spark.range(4), "a")
     assert ids(warehouse) == [2, 3]
     assert warehouse.root.names() == ["numbers"]
+    with pytest.raises(MergedBatchError):
+        warehouse.read_batch("numbers", "a")
+
+
+def test_a_resumed_append_takes_over_what_its_killed_attempt_left(spark, warehouse, monkeypatch):
+    with monkeypatch.context() as killed, cut_off(warehouse, "commit", "numbers"):
+        killed.setattr(StoragePath, "remove", lambda folder: None)
+        warehouse.append("numbers", spark.range(0, 3, numPartitions=3), "a")
+    assert len(stored_files(warehouse)) == 3
+    warehouse.append("numbers", spark.range(0, 3, numPartitions=1), "a")
+    assert (ids(warehouse), len(stored_files(warehouse))) == ([0, 1, 2], 1)
+
+
+def test_a_deletion_rewrites_only_its_files_and_keeps_rows_in_their_batch(spark, warehouse):
+    for batch_id, start in (("a", 0), ("b", 4)):
+        warehouse.append("numbers", spark.range(start, start + 4, numPartitions=2), batch_id)
+    before = stored_files(warehouse)
+    delete_where(warehouse, "numbers", F.expr("id = 2 OR id > 3"))
+    assert (len(before & stored_files(warehouse)), len(stored_files(warehouse))) == (1, 2)
+    assert tuples(warehouse.read_batch("numbers", "a")) == [(0,), (1,), (3,)]
+    assert warehouse.batches("numbers") == ["a", "b"]
+
+
+@pytest.mark.parametrize(
+    ("method", "table"), [("mark", "numbers__patch"), ("_add_partitions", "numbers"), ("mark", "numbers")]
+)
+def test_a_labelled_deletion_that_is_cut_off_happens_exactly_once(spark, warehouse, method, table):
+    warehouse.append("numbers", spark.range(0, 8, numPartitions=4).selectExpr("id % 2 AS id"))
+    surplus = columns(spark, "id count", [(1, 3), (7, 1)])
+    with cut_off(warehouse, method, table):
+        delete_copies(warehouse, "numbers", surplus, "once")
+    reopened = Warehouse(spark, f"{warehouse.database}_again", str(warehouse.root))
+    assert ids(reopened) == [0, 0, 0, 0, 1]
+    delete_copies(reopened, "numbers", surplus, "once")
+    assert ids(reopened) == [0, 0, 0, 0, 1]
 
 
 def test_a_failed_replacement_leaves_the_earlier_rows(spark, warehouse):
