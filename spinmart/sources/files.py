@@ -1,8 +1,8 @@
 """Raw records from files under a location.
 
 A location is a path prefix: it covers every file whose path starts with it, at any depth, and it
-may end in the middle of a name. Files and folders named ``_*`` or ``.*`` are work in progress by
-Hadoop's convention, and are left out.
+may end in the middle of a name. Spark cannot read files or folders named ``_*`` or ``.*``, so a location that
+covers one is refused, unless it is one of Hadoop's own markers.
 
 Raw records have the columns ``file_path``, ``line_no``, ``delivered_at`` and ``body``.
 """
@@ -10,8 +10,9 @@ Raw records have the columns ``file_path``, ``line_no``, ``delivered_at`` and ``
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from enum import Enum
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,6 +24,13 @@ from spinmart.sources.filesystem import StoragePath
 _SMALLEST_TASK_BYTES = 256 * 1024
 _SPLIT_BYTES = 64 * 1024**2
 
+# The names under which Hadoop and Spark keep their markers, checksums and unfinished output.
+_MARKER = re.compile(r"_SUCCESS|_temporary|_spark_metadata|\..*\.crc")
+
+
+class HiddenFilesError(OSError):
+    """A location covers data that Spark would leave out without a word."""
+
 
 class Framing(Enum):
     """How a file holds its records."""
@@ -49,11 +57,30 @@ def _text_options(framing: Framing) -> dict[str, object]:
     return {"recursiveFileLookup": True, "wholetext": framing is Framing.WHOLE_FILE, "lineSep": "\n"}
 
 
+def _hidden_paths(spark: SparkSession, location: str) -> Iterator[str]:
+    """What Spark would skip under a location, but for markers. The file system searches one depth after another."""
+    folder, _, start = location.rpartition("/")
+    base = len(StoragePath(spark, folder or ".").uri()) + 1
+    above = f"{_escaped(location)}*"
+    level = above if start.startswith(("_", ".")) else None if start else f"{_escaped(location)}[_.]*"
+    while StoragePath(spark, above).matches(limit=0) is None:
+        for path in StoragePath(spark, level).matches() if level else []:
+            if not any(map(_MARKER.fullmatch, path[base:].split("/"))):
+                yield path
+        above, level = f"{above}/*", f"{above}/[_.]*"
+
+
+def _refuse_hidden_paths(spark: SparkSession, location: str) -> None:
+    if hidden := list(islice(_hidden_paths(spark, location), 20)):
+        raise HiddenFilesError(f"Spark cannot read names that start with _ or a dot: {', '.join(hidden)}")
+
+
 def _read_text(spark: SparkSession, location: str, framing: Framing) -> DataFrame:
     # Spark logs a stack trace for every pattern that it is given, so it gets the matches where they are few.
     matches = StoragePath(spark, _as_glob(location)).matches(limit=1000)
     if matches == []:
         raise FileNotFoundError(f"No path starts with {location}")
+    _refuse_hidden_paths(spark, location)
     paths = list(map(_escaped, matches)) if matches else _as_glob(location)
     return spark.read.text(paths, **_text_options(framing))
 
@@ -93,7 +120,8 @@ def read_numbered_lines(spark: SparkSession, location: str) -> DataFrame:
 
 
 def stream_records(spark: SparkSession, location: str, framing: Framing, files_per_batch: int = 1000) -> DataFrame:
-    """Read the bodies under ``location`` as a stream, as their files land."""
+    """Read the bodies under ``location`` as a stream, as their files land. Names are checked only at the start."""
+    _refuse_hidden_paths(spark, location)
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
     return reader.text(_as_glob(location), **_text_options(framing)).select(*_record_columns(framing))
 

@@ -13,13 +13,13 @@ import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spinmart.functions.conversion import converted, holds_value, is_too_wide
 from spinmart.operators.basics import with_computed_once
 from spinmart.operators.constraints import BAD_NUMBER, MALFORMED, REJECTION, TOO_WIDE, Check, accepted, reject
-from spinmart.schemas import TEXT, Table
+from spinmart.schemas import TEXT, Field, Table
 from spinmart.sources.files import is_record
 from spinmart.sources.filesystem import StoragePath
 
@@ -29,6 +29,11 @@ _PATH_STEP = r"""\['([^']*)'\]|\["([^"]*)"\]|\.([^.\[]+)|\[[0-9]+\]"""
 # value, and no body can fake that without knowing the mark.
 _END_MARK = uuid.uuid4().hex
 
+# The parser takes a number with an exponent, or of over 38 digits, as a double. The rare body that may have one
+# is parsed with a third element, a copy of itself in which every number is quoted and so keeps its own text.
+_INEXACT_NUMBER = r"[:,\[][ \t\r\n]*+-?+(?:[0-9.]{39}|[0-9.]++[eE])"
+_UP_TO_NEXT_NUMBER = r"""\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)(-?[0-9][0-9.eE+-]*+)"""
+
 
 @dataclass(frozen=True)
 class PathMapping:
@@ -91,8 +96,9 @@ class JsonSource:
         return f"{n_records}-{int(total or 0) % 2**64:016x}"
 
     def _parsed(self) -> DataFrame:
-        wrapped = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(f',"{_END_MARK}"]')))
         body = F.col("body")
+        copy = F.when(body.rlike(_INEXACT_NUMBER), F.regexp_replace(body, _UP_TO_NEXT_NUMBER, '$1"$2"')).otherwise("0")
+        wrapped = F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{_END_MARK}",'), copy, F.lit("]")))
         well_formed = (
             F.try_variant_get("wrapped", "$[1]", "string").eqNullSafe(_END_MARK)
             & (body.startswith("{") | body.rlike(r"\A[ \t\r\n]*\{"))
@@ -108,10 +114,12 @@ class JsonSource:
 
     def texts(self) -> DataFrame:
         """Each record with the table's columns as plain text. They mean something only if it is ``well_formed``."""
-        texts = [
-            F.try_variant_get("wrapped", "$[0]" + path[1:], "string").alias(name)
-            for name, path in zip(self.table.columns, self.mapping.paths)
-        ]
+
+        def text(field: Field, path: str) -> Column:
+            elements = ["$[0]"] if field.type == TEXT else ["$[2]", "$[0]"]
+            return F.coalesce(*[F.try_variant_get("wrapped", each + path[1:], "string") for each in elements])
+
+        texts = [text(field, path).alias(field.name) for field, path in zip(self.table.fields, self.mapping.paths)]
         return self._parsed().select("*", *texts).drop("wrapped")
 
     def _checks(self) -> Iterator[Check]:

@@ -1,5 +1,6 @@
 """What a raw record means: framing, conversion, widths, mappings and locations."""
 
+import re
 from datetime import datetime
 from decimal import Decimal
 
@@ -8,7 +9,7 @@ import pytest
 from spinmart.schemas import STAGING_EVENTS, STAGING_SONGS
 from spinmart.session import temporary_settings
 from spinmart.sources.delivery import log_at
-from spinmart.sources.files import Framing, read_numbered_lines, read_records
+from spinmart.sources.files import Framing, HiddenFilesError, read_numbered_lines, read_records, stream_records
 from spinmart.sources.json_records import JsonSource, PathMapping
 from tests.support import LOG_PATHS, columns, physical_plan, raw_source, tuples, write_file
 
@@ -25,6 +26,8 @@ MALFORMED = [
     '{"page":"a\tb"}',
     '{"status":NaN}',
     '{"status":01}',
+    '{"status":01e1}',
+    '{"status":1e}',
     '{"a":1,"\\u0061":2}',
     '{"extra":[{"b":1,"b":2}]}',
     '[{"page":"Home"}]',
@@ -43,6 +46,11 @@ VALUES = [
     ('{"userId":"-0.0"}', "user_id", 0),
     ('{"userId":9007199254740993.0}', "user_id", 9007199254740993),
     ('{"userId":-9223372036854775808}', "user_id", -(2**63)),
+    ('{"userId":9007199254740993e0}', "user_id", 9007199254740993),
+    ('{"userId":9.223372036854775807e18}', "user_id", 2**63 - 1),
+    ('{"length":2.1849999999999999999e2}', "length", Decimal(218)),
+    ('{"page":"\\":1e5\\\\","x":[1, -2E+3],"userId": 9007199254740993e0}', "user_id", 9007199254740993),
+    ('{"page":"\\":1e5\\\\","userId":1e0}', "page", '":1e5\\'),
     ('{"length":218.5}', "length", Decimal(219)),
     ('{"length":-0.5}', "length", Decimal(-1)),
     ('{"length":218.49999999999999999999}', "length", Decimal(218)),
@@ -65,6 +73,7 @@ FAULTS = [
     ('{"userId":[1]}', "bad_number", "user_id"),
     ('{"userId":9223372036854775808}', "bad_number", "user_id"),
     ('{"userId":"1.00000000000000000000000000000000000000001"}', "bad_number", "user_id"),
+    ('{"userId":1e-400}', "bad_number", "user_id"),
     ('{"status":40000}', "bad_number", "status"),
     ('{"length":true}', "bad_number", "length"),
     ('{"length":1e400}', "bad_number", "length"),
@@ -105,6 +114,18 @@ def test_the_first_fault_is_named(spark, any_ansi_mode):
     assert [(each["body"], each["reason"], each["column_name"]) for each in rejections] == FAULTS
 
 
+def test_a_number_means_the_same_quoted_and_unquoted(spark):
+    number = r'\{("\w+"):"?(-?[0-9][0-9.e+-]*)"?\}'
+    found = [match.groups() for body, _, _ in VALUES + FAULTS if (match := re.fullmatch(number, body))]
+
+    def outcomes(quote):
+        rows = loaded(spark, [f"{{{key}:{quote}{text}{quote}}}" for key, text in found])
+        return [row | {"body": None, "rejection": row["rejection"] and row["rejection"]["reason"]} for row in rows]
+
+    assert len(found) > 20
+    assert outcomes("") == outcomes('"')
+
+
 def test_catalogue_keys_match_by_exact_name(spark):
     (row,) = loaded(spark, ['{"Year":1999,"artist_latitude":-12.04635,"song_id":"SO1 "}'], STAGING_SONGS)
     assert (row["year"], row["artist_latitude"], row["song_id"]) == (None, Decimal("-12.0464"), "SO1")
@@ -149,13 +170,26 @@ def test_a_location_is_a_literal_prefix_at_any_depth(spark, tmp_path, prefix, co
         "log/01/3/a.json",
         "log/[0]1/a.json",
         "logs.json",
-        "log/_t/a",
+        "log/01/_SUCCESS",
+        "log/_temporary/0/_a",
     ]:
         write_file(tmp_path / name, "{}")
     records = read_records(spark, f"{tmp_path}/{prefix}", Framing.LINES)
     assert [path.split(f"{tmp_path}/")[1] for (path,) in tuples(records.select("file_path"))] == covered
 
 
+@pytest.mark.parametrize("read", [read_records, stream_records])
+@pytest.mark.parametrize(
+    ("prefix", "name", "named"),
+    [("a/", "a/_y.json", "_y.json"), ("a", "a/b/_d/z.json", "b/_d"), ("a/.", "a/.y", "a/.y"), ("", "a/b/c/.y", "c/.y")],
+)
+def test_files_that_spark_would_skip_are_named(spark, tmp_path, read, prefix, name, named):
+    for each in ("a/x.json", name):
+        write_file(tmp_path / each, "{}")
+    with pytest.raises(HiddenFilesError, match=named):
+        read(spark, f"{tmp_path}/{prefix}", Framing.LINES)
+
+
 def test_a_location_that_covers_nothing_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="absent"):
         read_records(spark, str(tmp_path / "absent"), Framing.LINES)
