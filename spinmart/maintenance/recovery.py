@@ -11,33 +11,29 @@ from pyspark.sql import functions as F
 from spinmart.functions.nulls import present
 from spinmart.functions.requests import SONG_NAME
 from spinmart.operators.basics import stack
-from spinmart.operators.joins import skew_join
 from spinmart.plans import star
 from spinmart.quality.matching import rematch_normalised
 from spinmart.reports.sessions import attribute_anonymous
 from spinmart.schemas import SONGPLAY
 from spinmart.scratch import materialize
 
-
-def _of_anonymous_plays(events: DataFrame, catalogue: DataFrame) -> DataFrame:
-    kept = ["page", "ts", *SONG_NAME, "level", "session_id", "location", "user_agent"]
-    attributed = attribute_anonymous(events, kept).withColumnRenamed("attributed_user_id", "user_id")
-    return star.songplay_rows(materialize(star.named_plays(attributed).where(present("user_id"))), catalogue)
-
-
-def _of_respelt_plays(events: DataFrame, catalogue: DataFrame) -> DataFrame:
-    certain = rematch_normalised(events, catalogue).where(F.col("n_candidates") == 1).select(*SONG_NAME, "song_id")
-    artists = catalogue.groupBy("song_id").agg(F.min("artist_id").alias("artist_id"))
-    aliases = skew_join(materialize(certain), artists, ["song_id"]).withColumnRenamed("song", "title")
-    return star.songplay_rows(events, materialize(aliases))
+_PLAY_COLUMNS = ["page", "ts", *SONG_NAME, "level", "session_id", "location", "user_agent"]
 
 
 def recovered_facts(events: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """The facts that one repair wins back, with that repair in ``recovered_by``.
+    """The facts that repairs win back, with those repairs in ``recovered_by``.
 
-    'session' gives an anonymous play the user seen nearest in its session. 'spelling' matches a play
-    to the one song from which it differs only in case, spacing or Unicode form.
+    'session' gives an anonymous play the user seen nearest in its session. 'spelling' matches a play to the one
+    song from which it differs only in case, spacing or Unicode form, and takes both ids from the matching row.
     """
-    repairs = {"session": _of_anonymous_plays(events, catalogue), "spelling": _of_respelt_plays(events, catalogue)}
-    facts = stack(rows.withColumn("recovered_by", F.lit(repair)) for repair, rows in repairs.items())
+    attributed = attribute_anonymous(events, _PLAY_COLUMNS).withColumnRenamed("attributed_user_id", "user_id")
+    attributed = materialize(star.named_plays(attributed).where(present("user_id")))
+    certain = rematch_normalised(events, catalogue).where(F.col("n_candidates") == 1)
+    aliases = materialize(certain.withColumnRenamed("song", "title"))
+    repairs = {
+        "session": (attributed, catalogue),
+        "spelling": (events, aliases),
+        "session and spelling": (attributed, aliases),
+    }
+    facts = stack(star.songplay_rows(*sides).withColumn("recovered_by", F.lit(name)) for name, sides in repairs.items())
     return facts.where(present(*SONGPLAY.required_columns))

@@ -72,18 +72,22 @@ def ambiguous_songs(events: DataFrame, catalogue: DataFrame) -> DataFrame:
 
 
 def rematch_normalised(events: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """The unmatched songs that are listed under another case, spacing or Unicode form, with the smallest such id."""
+    """The unmatched songs that are listed under another case, spacing or Unicode form, with the smallest such id.
+
+    ``artist_id`` is the smallest that the matching catalogue rows give.
+    """
 
     def with_plain_name(songs: DataFrame) -> DataFrame:
         return with_computed_once(songs, "plain_name", F.struct(*[normalised(name).alias(name) for name in SONG_NAME]))
 
+    ids = ["song_id", "artist_id"]
     missing = materialize(with_plain_name(_unlisted(_plays_per_song(events), catalogue)))
     candidates = (
         with_plain_name(recordings(catalogue).where(present("song_id")))
         .groupBy("plain_name")
-        .agg(F.min("song_id").alias("song_id"), F.count_distinct("song_id").alias("n_candidates"))
+        .agg(*[F.min(name).alias(name) for name in ids], F.count_distinct("song_id").alias("n_candidates"))
     )
-    return skew_join(missing, candidates, ["plain_name"]).select(*SONG_NAME, "song_id", "n_candidates", "n_plays")
+    return skew_join(missing, candidates, ["plain_name"]).select(*SONG_NAME, *ids, "n_candidates", "n_plays")
 
 
 def rematch_misspelt(events: DataFrame, catalogue: DataFrame, max_edits: int = 2) -> DataFrame:

@@ -83,7 +83,7 @@ def ambiguous_catalogue_keys(spark: SparkSession, folder: str) -> DataFrame:
 def rematch_normalized(spark: SparkSession, folder: str) -> DataFrame:
     """Recover the plays that miss the catalogue only by case, spacing or Unicode form."""
     data = Dataset(spark, folder)
-    return matching.rematch_normalised(data.events, data.catalogue)
+    return matching.rematch_normalised(data.events, data.catalogue).drop("artist_id")
 
 
 def rematch_misspelt_titles(spark: SparkSession, folder: str) -> DataFrame:
