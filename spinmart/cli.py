@@ -5,20 +5,25 @@ from __future__ import annotations
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import date, datetime
 
 from pyspark.sql import SparkSession
 
 from spinmart.maintenance.accounts import erase_closed_accounts
+from spinmart.maintenance.archive import archive_facts, retention_report
+from spinmart.maintenance.withdrawal import withdraw_delivery
 from spinmart.plans import etl
+from spinmart.plans.folder_sync import sync_catalogue
 from spinmart.plans.incremental import extend_star
 from spinmart.plans.inserts import RejectedRowError
 from spinmart.plans.strict import load_daily
 from spinmart.quality.deliveries import load_errors
 from spinmart.registry import named_queries
+from spinmart.reports.daily import day_report
 from spinmart.schemas import ALL_TABLES, STAGING_EVENTS
 from spinmart.session import build_session
 from spinmart.sources.delivery import Delivery, catalogue_at, log_at
-from spinmart.sources.files import Framing, stream_records
+from spinmart.sources.files import Framing, HiddenFilesError, stream_records
 from spinmart.sources.json_records import JsonSource, PathMapping
 from spinmart.sources.warehouse import Warehouse
 from spinmart.streaming import loads, runner
@@ -89,6 +94,29 @@ def _erase(args: Namespace) -> None:
     erase_closed_accounts(_warehouse(args)).orderBy("table_name").show(truncate=False)
 
 
+def _sync(args: Namespace) -> None:
+    """Load the catalogue files of a folder that no earlier run took."""
+    ledger = sync_catalogue(_warehouse(args), args.folder)
+    ledger.groupBy("run_no", "status").count().orderBy("run_no", "status", ascending=False).show(_ROWS_SHOWN)
+
+
+def _withdraw(args: Namespace) -> None:
+    """Take the records that were delivered on one day back out of all seven tables."""
+    withdraw_delivery(_warehouse(args), args.day).orderBy("table_name").show()
+
+
+def _archive(args: Namespace) -> None:
+    """Move the facts from before a cutoff to an archive."""
+    warehouse, archive = _warehouse(args), Warehouse(_session(), args.archive, args.archive_location)
+    archive_facts(warehouse, archive, args.cutoff)
+    retention_report(warehouse, archive).orderBy("play_month").show(_ROWS_SHOWN, truncate=False)
+
+
+def _day(args: Namespace) -> None:
+    """Show the most played artists of one day."""
+    day_report(_warehouse(args), args.day).orderBy("n_plays", ascending=False).show(_ROWS_SHOWN)
+
+
 def _follow(args: Namespace) -> None:
     """Load log files into landed_events as they arrive."""
     spark = _session()
@@ -141,6 +169,13 @@ def _parser() -> ArgumentParser:
     command("counts", _counts, database)
     command("errors", _errors, database, log, catalogue)
     command("erase", _erase, database)
+    command("sync", _sync, database).add_argument("--folder", required=True, help="the folder of one-object files")
+    for name, action in (("withdraw", _withdraw), ("day", _day)):
+        command(name, action, database).add_argument("--day", required=True, type=date.fromisoformat, help="YYYY-MM-DD")
+    archive = command("archive", _archive, database)
+    archive.add_argument("--archive", required=True, help="the database that takes the old facts")
+    archive.add_argument("--archive-location", help="its folder, if not Spark's default")
+    archive.add_argument("--cutoff", required=True, type=datetime.fromisoformat, help="the first moment that stays")
     follow = command("follow", _follow, database, log)
     follow.add_argument("--checkpoint", required=True, help="shared folder for the stream's progress")
     follow.add_argument("--once", action="store_true", help="stop when the files now present are loaded")
@@ -159,7 +194,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     _log.setLevel(logging.INFO)
     try:
         args.action(args)
-    except (RejectedRowError, FileNotFoundError) as error:
+    except (RejectedRowError, FileNotFoundError, HiddenFilesError) as error:
         _log.error("%s", error)
         return 1
     return 0

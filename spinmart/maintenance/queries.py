@@ -2,14 +2,22 @@
 
 from __future__ import annotations
 
+from datetime import date, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from spinmart.maintenance import accounts, catalogue, compaction, events, facts, recovery, users
-from spinmart.plans.star import FACT_COLUMNS, song_rows
-from spinmart.schemas import SONGPLAY
+from spinmart.maintenance import accounts, archive, catalogue, compaction, events, facts, recovery, users, withdrawal
+from spinmart.plans import etl
+from spinmart.plans.inserts import insert
+from spinmart.plans.star import FACT_COLUMNS, song_rows, time_rows
+from spinmart.plans.time_layout import store_facts
+from spinmart.schemas import SONGPLAY, TIME
 from spinmart.sources.dataset import Dataset
 from spinmart.sources.warehouse import Warehouse
 
+RETENTION_CUTOFF = datetime(2020, 5, 15)
+FAULTY_DELIVERY = date(2021, 2, 1)
+
 
 def upsert_users(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the staged plays into the stored users, leaving one current row per user."""
@@ -104,6 +112,22 @@ def erase_closed_accounts(spark: SparkSession, folder: str) -> DataFrame:
     return accounts.erase_closed_accounts(warehouse)
 
 
+def archive_old_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """Move the facts that are past their retention date to an archive, and account for every month."""
+    warehouse, cold_store, past = Warehouse.scratch(spark), Warehouse.scratch(spark), Dataset(spark, folder).facts
+    store_facts(warehouse, past)
+    insert(warehouse, TIME, time_rows(past))
+    archive.archive_facts(warehouse, cold_store, RETENTION_CUTOFF)
+    return archive.retention_report(warehouse, cold_store)
+
+
+def withdraw_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the whole job, take one day's delivery back out of all seven tables, and count what went."""
+    warehouse = Warehouse.scratch(spark)
+    etl.run_etl(warehouse, Dataset(spark, folder).delivery())
+    return withdrawal.withdraw_delivery(warehouse, FAULTY_DELIVERY)
+
+
 def sample_users(spark: SparkSession, folder: str) -> DataFrame:
     """Store a repeatable tenth of the users with all their rows, and count those rows."""
     data = Dataset(spark, folder)

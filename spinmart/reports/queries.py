@@ -2,12 +2,24 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from spinmart.reports import audience, charts, estimates, sessions, subscriptions, traffic
+from spinmart.plans import etl
+from spinmart.reports import audience, charts, daily, estimates, sessions, subscriptions, traffic
 from spinmart.sources.dataset import Dataset
 from spinmart.sources.warehouse import Warehouse
 
+REPORT_DAY = date(2021, 1, 14)
+
+
+def star_day_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the star, and report one day's listening per artist from it without reading the other days."""
+    data, warehouse = Dataset(spark, folder), Warehouse.scratch(spark)
+    etl.build_star(warehouse, data.events, data.catalogue)
+    return daily.day_report(warehouse, REPORT_DAY)
+
 
 def weekly_song_chart(spark: SparkSession, folder: str) -> DataFrame:
     """Chart each week's hundred most played songs."""

@@ -1,13 +1,16 @@
 """The batch job, from JSON files to the star."""
 
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from spinmart import cli
-from spinmart.plans import etl, queries, steps, strict, time_layout
+from spinmart.maintenance.accounts import erase_closed_accounts
+from spinmart.plans import etl, queries, star, steps, strict, time_layout
+from spinmart.plans.folder_sync import LEDGER, sync_catalogue
+from spinmart.plans.incremental import extend_star
 from spinmart.plans.inserts import RejectedRowError, insert, quarantined
 from spinmart.schemas import ALL_TABLES, SONGPLAY, SONGS, STAGING_EVENTS, USERS
 from spinmart.session import temporary_settings
@@ -15,7 +18,17 @@ from spinmart.sources.dataset import Dataset
 from spinmart.sources.delivery import catalogue_at, delivery_at
 from spinmart.sources.warehouse import Warehouse
 from tests.golden import ROW_COUNTS, play, write_delivery
-from tests.support import physical_plan, tuples, write_file
+from tests.support import (
+    assert_stored_in_order,
+    cut_off,
+    physical_plan,
+    scanned_rows,
+    stored_files,
+    table_contents,
+    tuples,
+    unreadable,
+    write_file,
+)
 
 ANONYMOUS_PLAY = play("Aster", "Dawn", 1541289599999, "")
 TABLE_NAMES = [table.name for table in ALL_TABLES]
@@ -36,14 +49,6 @@ def row_counts(warehouse):
     return {name: warehouse.read(name).count() if warehouse.exists(name) else 0 for name in TABLE_NAMES}
 
 
-def assert_stored_in_order(folder, column):
-    files = [pq.ParquetFile(path).read([column])[column].to_pylist() for path in Path(folder).rglob("*.parquet")]
-    runs = sorted([(value is None, value) for value in values] for values in files)
-    joined = [value for run in runs for value in run]
-    assert len(runs) > 2
-    assert joined == sorted(joined)
-
-
 def test_one_run_builds_the_expected_star(warehouse, deliver):
     etl.run_etl(warehouse, deliver(), strict=True)
     assert row_counts(warehouse) == ROW_COUNTS
@@ -70,11 +75,12 @@ def test_many_tiny_files_load_into_one(spark, warehouse, tmp_path):
 def test_a_reset_empties_its_own_tables_only(spark, warehouse, deliver):
     etl.run_etl(warehouse, deliver(more_log=[ANONYMOUS_PLAY]))
     warehouse.append("other", spark.range(3))
+    spark.range(3).write.saveAsTable(warehouse.qualified("users_rejects"))
     for _ in range(2):
         etl.reset_schema(warehouse)
     assert set(row_counts(warehouse).values()) == {0}
     assert quarantined(warehouse, SONGPLAY).isEmpty()
-    assert warehouse.read("other").count() == 3
+    assert warehouse.read("other").count() == warehouse.read("users_rejects").count() == 3
 
 
 def test_tables_are_described_from_the_catalog(spark, small_folder):
@@ -180,19 +186,86 @@ def test_users_are_stored_by_level_in_more_files_than_levels(spark, warehouse, t
     assert len(warehouse.read("users").inputFiles()) == 8
 
 
-def test_a_time_range_reads_only_its_months(spark, tmp_path, small_folder, many_files):
-    folder = str(tmp_path / "by-time")
-    time_layout.write_by_time(Dataset(spark, small_folder).facts, folder)
-    assert_stored_in_order(folder, "start_time")
-    for path in Path(folder).rglob("*.parquet"):
-        if "play_month=2020-09-01" not in str(path):
-            # Made unreadable for the test: the read below must not open this file.
-            path.write_text("not Parquet")
-    september = time_layout.read_time_range(spark, folder, *queries.REPORTING_MONTH)
-    assert {row.start_time.month for row in september.collect()} == {9}
+def test_a_time_range_reads_only_its_months(spark, warehouse, tmp_path, small_folder, many_files):
+    time_layout.store_facts(warehouse, Dataset(spark, small_folder).facts)
+    assert_stored_in_order(tmp_path, "start_time")
+    with unreadable(path for path in stored_files(warehouse) if "play_month=2020-09-01" not in path.parts):
+        september = time_layout.read_time_range(warehouse, *queries.REPORTING_MONTH)
+        assert {row.start_time.month for row in september.collect()} == {9}
     assert "PushedFilters: [IsNotNull(play_day)" in physical_plan(september)
 
 
+def test_one_day_of_the_real_fact_table_skips_most_rows(spark, warehouse, small_folder):
+    etl.run_etl(warehouse, Dataset(spark, small_folder).delivery())
+    facts, one_day = warehouse.read("songplay"), time_layout.read_day(warehouse, date(2021, 2, 3))
+    assert tuples(one_day) == tuples(facts.where("date(start_time) = '2021-02-03'")) != []
+    assert scanned_rows(one_day) < facts.count() / 5
+
+
+@pytest.mark.parametrize("threshold", ["-1", "10m"])
+@pytest.mark.parametrize("consecutive_ids", [False, True])
+def test_the_catalogue_match_runs_once(spark, warehouse, small_folder, threshold, consecutive_ids):
+    data, n_made = Dataset(spark, small_folder), spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda song_id, user_id: n_made.add(1) is None, "boolean").asNondeterministic()
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        facts = star.songplay_rows(data.events, data.catalogue).where(counted("song_id", "user_id"))
+        insert(warehouse, SONGPLAY, facts, consecutive_ids=consecutive_ids, rows_like=star.play_times(data.events))
+    assert n_made.value == warehouse.read("songplay").count() + quarantined(warehouse, SONGPLAY).count()
+
+
+@pytest.mark.parametrize("stop_at", ["songplay", "time"])
+def test_a_daily_run_that_resumes_after_an_erasure_equals_a_rebuild(spark, warehouse, tmp_path, deliver, stop_at):
+    etl.run_etl(warehouse, deliver())
+    closing = [{"page": "Close Account", "userId": 1}, play("Aster", "Dusk", 1541289600000, 2)]
+    second = delivery_at(spark, *write_delivery(tmp_path / "second", more_log=closing))
+    with cut_off(warehouse, "commit", stop_at):
+        extend_star(warehouse, second, run_id="tuesday", strict=True)
+    erase_closed_accounts(warehouse)
+    extend_star(warehouse, second, run_id="tuesday")
+
+    rebuilt = Warehouse.scratch(spark, **{name: warehouse.read(name) for name in TABLE_NAMES[:2]})
+    etl.build_star(rebuilt)
+    assert table_contents(warehouse) == table_contents(rebuilt)
+    assert warehouse.read("songplay").count() == 12
+
+
+def test_a_daily_run_opens_neither_the_facts_nor_an_unrelated_log_batch(spark, warehouse, tmp_path):
+    def extend(day, log, songs):
+        mapping = write_delivery(tmp_path / "golden")[1]
+        files = write_file(tmp_path / day / "log.json", *log), write_file(tmp_path / day / "song.json", *songs)
+        extend_star(warehouse, delivery_at(spark, files[0], mapping, files[1]), run_id=day)
+
+    song = {"song_id": "SO1", "title": "Dawn", "artist_id": "AR1", "artist_name": "Aster"}
+    extend("monday", [play("Aster", "Dawn", 1, 1)], [song])
+    extend("tuesday", [play("Aster", "Dusk", 2, 2)], [])
+    with unreadable(stored_files(warehouse, "songplay") | stored_files(warehouse, "staging_events/batch_id=monday")):
+        extend("wednesday", [], [song | {"song_id": "SO2", "title": "Dusk"}])
+    assert tuples(warehouse.read("songplay").select("songplay_id", "song_id")) == [(0, "SO1"), (1, "SO2")]
+
+
+def test_a_synced_folder_gives_every_file_one_entry_and_is_not_read_again(warehouse, tmp_path):
+    folder = tmp_path / "the 100% songs"
+    # Two of these files are broken on purpose.
+    contents = {"_a/.b.json": b'{\n"song_id": "SO1"}', "c.gz": b"{}", "d/e/f": b"", "g": b"{", "h": b'{"title":"\xff"}'}
+    for name, content in contents.items():
+        Path(write_file(folder / name)).write_bytes(content)
+    with cut_off(warehouse, "append", LEDGER):
+        sync_catalogue(warehouse, str(folder))
+    write_file(folder / "late.json", {"song_id": "SO1"})
+    with unreadable(folder / name for name in contents):
+        ledgers = [tuples(sync_catalogue(warehouse, str(folder)).drop("title")) for _ in range(3)]
+    assert ledgers[1] == ledgers[2] == [*ledgers[0], ("late.json", 2, 18, "loaded", "SO1")]
+    assert ledgers[0] == [
+        ("_a/.b.json", 1, 19, "loaded", "SO1"),
+        ("c.gz", 1, 2, "loaded", None),
+        ("d/e/f", 1, 0, "blank", None),
+        ("g", 1, 1, "invalid", None),
+        ("h", 1, 13, "invalid", None),
+    ]
+    assert tuples(warehouse.read("staging_songs").select("song_id")) == [("SO1",), ("SO1",), (None,)]
+    assert tuples(warehouse.read("staging_songs__rejects").select("rejection.file_path")) == [("g",), ("h",)]
+
+
 def test_the_command_line_runs_the_jobs(warehouse, tmp_path, capsys):
     log, mapping, catalogue = write_delivery(tmp_path / "delivery", more_log=[{"method": "POST"}])
     database = ["--database", warehouse.database]
@@ -202,6 +275,16 @@ def test_the_command_line_runs_the_jobs(warehouse, tmp_path, capsys):
     assert cli.main(["extend", *database, *sources]) == 0
     assert row_counts(warehouse) == ROW_COUNTS
 
+    assert cli.main(["day", *database, "--day", "2018-12-31"]) == 0
+    assert "Béla" in capsys.readouterr().out
+    assert cli.main(["archive", *database, "--archive", warehouse.database, "--cutoff", "2019-01-01"]) == 0
+    assert warehouse.read("time").count() == 1
+    delivered = warehouse.read_placed("staging_songs").first().delivery_day
+    assert cli.main(["withdraw", *database, "--day", str(delivered)]) == 0
+    assert set(row_counts(warehouse).values()) == {0}
+    assert cli.main(["sync", *database, "--folder", catalogue]) == 0
+    assert warehouse.read("staging_songs").count() == 5
+
     assert cli.main(["errors", *database, *sources]) == 0
     assert tuples(warehouse.read("load_errors").select("line_no", "column_name")) == [(5, "method")]
     assert cli.main(["counts", *database]) == cli.main(["list"]) == 0

@@ -1,17 +1,32 @@
 """Maintenance jobs can be repeated and restarted safely."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from spinmart.maintenance import accounts, catalogue, compaction, events, facts, queries, recovery, users
+from spinmart.maintenance import accounts, archive, catalogue, compaction, events, facts, queries, recovery, users
+from spinmart.maintenance.withdrawal import withdraw_delivery
+from spinmart.plans import etl
 from spinmart.plans.inserts import insert
-from spinmart.plans.star import song_rows
-from spinmart.schemas import SONGPLAY, STAGING_EVENTS, STAGING_SONGS
+from spinmart.plans.star import song_rows, time_rows
+from spinmart.plans.time_layout import store_facts
+from spinmart.schemas import SONGPLAY, STAGING_EVENTS, STAGING_SONGS, TIME
 from spinmart.sources.dataset import Dataset
-from tests.support import frame, raw_source, run_sql, tuples
+from spinmart.sources.delivery import Delivery
+from spinmart.sources.json_records import JsonSource
+from spinmart.sources.warehouse import Warehouse
+from tests.support import (
+    assert_stored_in_order,
+    cut_off,
+    frame,
+    raw_source,
+    run_sql,
+    stored_files,
+    table_contents,
+    tuples,
+)
 
 
 @pytest.fixture
@@ -28,6 +43,15 @@ def twice(job, read):
     return results
 
 
+def store_with_time(warehouse, rows):
+    store_facts(warehouse, rows)
+    insert(warehouse, TIME, time_rows(rows))
+
+
+def assert_time_matches_facts(warehouse):
+    assert tuples(warehouse.read("time")) == tuples(time_rows(warehouse.read("songplay")))
+
+
 def test_upserting_users_again_changes_no_values(data, warehouse):
     warehouse.append("users", data.users)
     first, second = twice(
@@ -43,7 +67,7 @@ def test_merging_a_catalogue_again_changes_no_values_and_rejects_nothing_twice(d
         lambda: catalogue.merge_catalogue(warehouse, data.raw_catalogue()),
         lambda: (
             tuples(warehouse.read("current_songs").drop("outcome")),
-            tuples(warehouse.read("current_songs_rejects").select("rejection.reason")),
+            tuples(warehouse.read("current_songs__rejects").select("rejection.reason")),
         ),
     )
     assert first == second
@@ -61,17 +85,19 @@ def test_a_backfill_applies_once_and_continues_the_ids(data, warehouse):
 
 
 def test_a_second_repair_removes_nothing(data, warehouse):
-    warehouse.append("songplay", data.facts)
+    store_with_time(warehouse, data.facts)
     first, second = twice(lambda: facts.dedupe(warehouse), lambda: tuples(warehouse.read("songplay")))
     assert first == second
-    assert sum(row[-1] for row in first) == data.facts.count()
+    assert sum(row[-1] for row in first) == data.facts.count() > len(first)
+    assert_time_matches_facts(warehouse)
 
 
-def test_only_plays_with_one_certain_repair_are_recovered(spark):
+def test_only_plays_with_certain_repairs_are_recovered(spark):
     listed = [("SO1", "Dawn"), ("SO2", "Dusk"), ("SO3", "DUSK")]
     songs = [
         {"artist_id": "AR1", "artist_name": "Aster", "song_id": song_id, "title": title} for song_id, title in listed
     ]
+    songs.append({"artist_id": "AR0", "artist_name": "Other", "song_id": "SO1", "title": "Else"})
     plays = [
         ("matched", 1, 1, "Dawn"),
         ("anonymous", None, 1, "Dawn"),
@@ -84,9 +110,10 @@ def test_only_plays_with_one_certain_repair_are_recovered(spark):
     common = {"page": "NextSong", "artist_name": "Aster", "ts": datetime(2021, 1, 1)}
     requests = [common | dict(zip(("location", "user_id", "session_id", "song"), play)) for play in plays]
     recovered = recovery.recovered_facts(frame(spark, STAGING_EVENTS, requests), frame(spark, STAGING_SONGS, songs))
-    assert tuples(recovered.select("location", "user_id", "song_id", "recovered_by")) == [
-        ("anonymous", 1, "SO1", "session"),
-        ("respelt", 1, "SO1", "spelling"),
+    assert tuples(recovered.select("location", "user_id", "song_id", "artist_id", "recovered_by")) == [
+        ("anonymous", 1, "SO1", "AR1", "session"),
+        ("both", 1, "SO1", "AR1", "session and spelling"),
+        ("respelt", 1, "SO1", "AR1", "spelling"),
     ]
 
 
@@ -101,7 +128,7 @@ def test_late_events_are_written_only_to_days_that_gain_rows(spark, warehouse):
     )
     assert before < first == second
     assert [path.split("/")[-2] for path in first - before] == ["event_day=1970-01-02"]
-    assert (warehouse.read("events_by_day").count(), warehouse.read("events_by_day_rejects").count()) == (5, 1)
+    assert (warehouse.read("events_by_day").count(), warehouse.read("events_by_day__rejects").count()) == (5, 1)
 
 
 def test_publishing_a_month_again_replaces_only_that_month(data, warehouse):
@@ -133,11 +160,61 @@ def test_erasure_finishes_after_the_closing_requests_are_gone(spark, warehouse,
 
     accounts.erase_closed_accounts(warehouse, ["staging_events"])
     deleted = dict(tuples(accounts.erase_closed_accounts(warehouse).select("table_name", "n_deleted")))
-    assert deleted == {"staging_events": 0, "events_by_day": 2, "songplay": 1, "songplay_rejects": 1, "users": 1}
+    assert deleted == {"staging_events": 0, "events_by_day": 2, "songplay": 1, "songplay__rejects": 1, "users": 1}
     files = [path for path in tmp_path.rglob("*.parquet") if accounts.CLOSED_ACCOUNTS not in path.parts]
     assert {user for path in files for user in pq.ParquetFile(path).read()["user_id"].to_pylist()} == {2, None}
 
 
+def test_erasure_leaves_other_files_alone_and_facts_in_order(spark, no_broadcast, warehouse, small_folder):
+    past = Dataset(spark, small_folder).facts
+    store_with_time(warehouse, past)
+    closed = past.groupBy("user_id").count().where("count > 5").orderBy("count", "user_id").first().user_id
+    warehouse.append("staging_events", frame(spark, STAGING_EVENTS, [{"user_id": closed, "page": "Close Account"}]))
+    before = stored_files(warehouse, "songplay")
+    clean = {path for path in before if closed not in pq.ParquetFile(path).read()["user_id"].to_pylist()}
+
+    accounts.erase_closed_accounts(warehouse)
+    assert before & stored_files(warehouse, "songplay") == clean != set()
+    assert tuples(warehouse.read("songplay")) == tuples(past.where(F.col("user_id") != closed))
+    assert_stored_in_order(min(clean).parents[2], "start_time")
+    assert_time_matches_facts(warehouse)
+
+
+def test_archiving_survives_stops_and_never_frees_an_id(spark, warehouse, small_folder):
+    past = Dataset(spark, small_folder).facts
+    past = past.withColumn("songplay_id", 10**9 - F.col("songplay_id"))
+    store_with_time(warehouse, past)
+    cutoff = tuples(past.select("start_time"))[3000][0]
+    for table in ("songplay", "time"):
+        with cut_off(warehouse, "rewrite", table):
+            archive.archive_facts(warehouse, warehouse, cutoff)
+    archive.archive_facts(warehouse, warehouse, cutoff)
+    assert tuples(warehouse.read("songplay")) == [row for row in tuples(past) if row[1] >= cutoff]
+    assert tuples(warehouse.read(archive.ARCHIVED_FACTS)) == [row for row in tuples(past) if row[1] < cutoff]
+    assert_stored_in_order(min(stored_files(warehouse, "songplay")).parents[2], "start_time")
+    assert_time_matches_facts(warehouse)
+
+    insert(warehouse, SONGPLAY, past.limit(1), batch_id="later")
+    assert warehouse.read_batch("songplay", "later").first().songplay_id == max(tuples(past))[0] + 1
+
+
+def test_a_withdrawal_with_stops_equals_a_run_over_the_other_days(spark, warehouse, small_folder):
+    delivery, day = Dataset(spark, small_folder).delivery(), date(2021, 1, 28)
+    etl.run_etl(warehouse, delivery)
+    facts_before = set(tuples(warehouse.read("songplay")))
+    for table in ("time", "staging_songs"):
+        with cut_off(warehouse, "rewrite", table):
+            withdraw_delivery(warehouse, day)
+    withdraw_delivery(warehouse, day)
+    assert tuples(withdraw_delivery(warehouse, day).select("n_removed")) == [(0,)] * 7
+
+    others = [JsonSource(source.records.where(f"date(delivered_at) != '{day}'"), source.mapping) for source in delivery]
+    rebuilt = Warehouse.scratch(spark)
+    etl.run_etl(rebuilt, Delivery(*others))
+    assert table_contents(warehouse) == table_contents(rebuilt)
+    assert set(tuples(warehouse.read("songplay"))) < facts_before
+
+
 def test_sampled_users_are_taken_whole(spark, small_folder):
     everyone = run_sql(
         small_folder,
