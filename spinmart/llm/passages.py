@@ -34,6 +34,7 @@ from spinmart.llm.documents import (
     stored,
     with_text_columns,
 )
+from spinmart.llm.sparse_joins import sparse_join
 from spinmart.llm.texts import Bytes, Texts, Tokens, span_flags, value_ids
 from spinmart.operators.joins import skew_join
 
@@ -209,9 +210,10 @@ def judge_matches(
     """
     passage = F.struct("first", "n_windows", "start", "size", "key")
     wanted = matches.where(F.col("key").isNotNull()).groupBy(*DOCUMENT).agg(F.collect_set(passage).alias("passages"))
-    texts = skew_join(keyed(docs, F.col("text").cast("string")), wanted, DOCUMENT)
+    texts = sparse_join(keyed(docs, F.col("text").cast("string")), stored(wanted), DOCUMENT)
     occurrences = map_texts(texts, partial(_passage_texts, windows), f"{_WINDOW_RUNS}, key long, text binary")
-    distinct = stored(_earliest(occurrences, "key", "text"))
+    # Storing them frees the shuffle of the documents before that of the passages begins.
+    distinct = stored(_earliest(stored(occurrences), "key", "text"))
 
     crowded = stored(distinct.groupBy("key").count().where(F.col("count") > max_block_passages).select("key"))
     in_blocks = _originals_in_blocks(skew_join(distinct, crowded, ["key"], "left_anti"), windows, find_repeats)
@@ -240,5 +242,5 @@ def with_repeats_removed(
         return remove(tokens, span_flags(matched, tokens.offsets) & ~span_flags(original, tokens.offsets))
 
     name = spare_name()
-    judged = attach(docs, verdicts, name)
+    judged = attach(docs, verdicts, name, sparse=True)
     return with_text_columns(judged, compute, columns, judged[name]["matched"], judged[name]["original"]).drop(name)

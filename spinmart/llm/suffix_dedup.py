@@ -66,6 +66,7 @@ def remove_repeated_bytes(
     index = SuffixIndex(docs.sparkSession, min_bytes=min_bytes)
     for batch in _id_ranges(docs, n_batches):
         index.add(batch)
+    index.close()
     verdicts = judge_matches(docs, index.matches(), index.windows, _later_suffixes, max_block_passages)
     return _without_repeats(docs, verdicts, index.windows)
 

@@ -24,6 +24,8 @@ from spinmart.scratch import new_folder
 from spinmart.session import shuffle_partitions, temporary_settings
 from spinmart.sources.filesystem import StoragePath
 
+_SUFFIX = "head binary, id long, variant long, first int, n_windows int, start int, size int, matched boolean"
+
 # Read each shard in one task, trust its order, and let a union pair the shards of its inputs.
 _SHARDWISE = {
     "spark.sql.sources.bucketing.enabled": "true",
@@ -100,12 +102,16 @@ class SuffixIndex:
         related = skew_join(self.matches(), latest.select("key").distinct(), ["key"], "left_semi")
         return related.unionByName(latest.where(F.col("key").isNull()))
 
+    def close(self) -> None:
+        """Free the levels that this run made, once no more batches will come. The matches stay."""
+        self._discard([level.name for level in self.levels])
+
     def read_level(self, level: Level) -> DataFrame:
         """A level's suffixes. Spark learns of the shards from a catalog entry, which is not needed afterwards."""
         table = f"suffixes_{uuid.uuid4().hex}"
         location = (self._folder / level.name).uri().replace("\\", "\\\\").replace("'", "\\'")
         self._spark.sql(
-            f"CREATE TABLE {table} ({self._read(level.name).schema.toDDL()}) USING parquet "
+            f"CREATE TABLE {table} ({_SUFFIX}) USING parquet "
             f"CLUSTERED BY (head) SORTED BY (head) INTO {self._n_shards} BUCKETS LOCATION '{location}'"
         )
         try:
