@@ -55,12 +55,13 @@ _ANY = "|".join(detector.pattern.replace("?P<secret>", "?:") for detector in DET
 _PLACEHOLDER = re.compile("example|sample|dummy|changeme|placeholder|password|your|xxxx|12345678", re.IGNORECASE)
 _MIN_BITS_PER_CHARACTER = 2.7
 
-_CANDIDATES = "array<struct<start: int, priority: int, end: int, kind: string, digest: binary, random: boolean>>"
+_CANDIDATES = "array<struct<start: int, priority: int, end: int, kind: string, digest: binary, plausible: boolean>>"
 
 
-def _looks_random(secret: str) -> bool:
+def _looks_live(kind: str, secret: str) -> bool:
+    """A person may choose a dull password, but a key that a machine made looks random."""
     entropy = -sum(n / len(secret) * math.log2(n / len(secret)) for n in Counter(secret).values())
-    return entropy >= _MIN_BITS_PER_CHARACTER and not _PLACEHOLDER.search(secret)
+    return (kind == "assign" or entropy >= _MIN_BITS_PER_CHARACTER) and not _PLACEHOLDER.search(secret)
 
 
 def _candidates_in(text: str) -> Iterator[tuple]:
@@ -69,7 +70,7 @@ def _candidates_in(text: str) -> Iterator[tuple]:
             start, end = match.span(match.lastgroup or 0)
             if end - start >= DETECTORS[kind].min_length:
                 secret = text[start:end]
-                yield start, priority, end, kind, hashlib.sha256(secret.encode()).digest(), _looks_random(secret)
+                yield start, priority, end, kind, hashlib.sha256(secret.encode()).digest(), _looks_live(kind, secret)
 
 
 def _candidates(texts: Texts) -> list[list]:
@@ -103,14 +104,14 @@ def scan_secrets(
     """Add ``secrets``: each finding's ``kind``, ``start``, ``end``, ``verdict``, ``n_repositories`` and ``n_owners``.
 
     Places count code points, and findings are in order of their start and then of ``DETECTORS``. The verdict is
-    ``example`` for a value that is copied widely enough, or else ``live`` if it looks random and ``placeholder`` if
-    not. Null and empty texts have no findings. All null owners count as one, so that they never make a secret
-    look public, and repeated rows count once; for other odd input see the package.
+    ``example`` for a value that is copied widely enough, ``placeholder`` for a stand-in such as ``changeme`` or a
+    row of zeros, and else ``live``. Null and empty texts have no findings. All null owners count as one, so that they
+    never make a secret look public, and repeated rows count once; for other odd input see the package.
     """
     candidates = stored(find_candidates(docs, repository, owner))
     counted = skew_join(candidates, stored(ownership(candidates)), ["digest"])
     copied = (F.col("n_owners") >= min_example_owners) & (F.col("n_repositories") >= min_example_repositories)
-    verdict = F.when(copied, "example").when(F.col("random"), "live").otherwise("placeholder")
+    verdict = F.when(copied, "example").when(F.col("plausible"), "live").otherwise("placeholder")
     is_base = F.col("kind").isin([kind for kind, detector in DETECTORS.items() if detector.base])
     reported = counted.withColumn("verdict", verdict).where(is_base | (F.col("verdict") == "live"))
 
@@ -131,14 +132,14 @@ def _masked(text: str, findings: list[dict], mask: str) -> str:
 
 
 def redact_secrets(scanned: DataFrame, mask: str = "[REDACTED]") -> DataFrame:
-    """Put ``mask`` in place of every finding but the examples. Overlapping findings share one, and null stays null."""
+    """Put ``mask`` in place of every live finding. Overlapping findings share one, and null stays null."""
 
     def masked(texts: Texts, findings: pa.Array) -> list[list]:
         rows = zip(texts.to_strings().to_pylist(), findings.to_pylist())
         return [[_masked(text, found, mask) if found else None for text, found in rows]]
 
-    private = F.filter("secrets", lambda finding: finding["verdict"] != "example")
+    live = F.filter("secrets", lambda finding: finding["verdict"] == "live")
     name = spare_name()
-    affected = scanned.withColumn(name, F.when(F.size(private) > 0, F.col("text")))
-    rewritten = with_text_columns(affected, masked, f"{name} string", private, text=name)
+    affected = scanned.withColumn(name, F.when(F.size(live) > 0, F.col("text")))
+    rewritten = with_text_columns(affected, masked, f"{name} string", live, text=name)
     return rewritten.withColumn("text", F.coalesce(name, "text")).drop(name)
