@@ -17,6 +17,7 @@ WITH texts AS (
            list(word) OVER (PARTITION BY doc_id, width ORDER BY place ROWS BETWEEN CURRENT ROW AND width - 1 FOLLOWING)
                AS wording
     FROM (SELECT *, unnest((SELECT list(DISTINCT width) FROM items)) AS width FROM words)
+    QUALIFY len(wording) = width
 ), hits AS (
     SELECT doc_id, count(DISTINCT hit) AS n_hit, list_sort(list_distinct(list(item_id))) AS item_ids
     FROM (SELECT *, unnest(range(place, place + width)) AS hit FROM document_windows JOIN item_windows USING (wording))
