@@ -66,9 +66,15 @@ class StoragePath:
         """Like ``remove``, but when the application ends."""
         self._files.deleteOnExit(self._path)
 
-    def read_text(self) -> str:
+    def size(self) -> int:
+        return self._files.getFileStatus(self._path).getLen()
+
+    def read_bytes(self) -> bytes:
         with closing(self._files.open(self._path)) as stream:
-            return bytes(stream.readAllBytes()).decode("utf-8")
+            return bytes(stream.readAllBytes())
+
+    def read_text(self) -> str:
+        return self.read_bytes().decode("utf-8")
 
     def write_text(self, text: str) -> None:
         with closing(self._files.create(self._path, False)) as stream:

@@ -89,7 +89,7 @@ class _Definition(NamedTuple):
         return cls(StructType.fromJson(content["schema"]), Layout(**content["layout"]))
 
     def hidden(self) -> list[Sequence[str]]:
-        folders = [(BATCH, "string", "'replacement'"), (PART, "int", "spark_partition_id()")]
+        folders = [(BATCH, "string", "NULL"), (PART, "int", "spark_partition_id()")]
         needed = set(self.layout.partition_by) - set(self.schema.names)
         return [*self.layout.hidden, *[column for column in folders if column[0] in needed]]
 
@@ -255,8 +255,13 @@ class Warehouse:
         incoming = name + _INCOMING
         self._drop(incoming)
         try:
-            self.create(incoming, (rows if partition_by else rows.drop(BATCH)).schema, partition_by)
-            self._insert(incoming, _gathered(rows, partition_by) if partition_by else rows)
+            if partition_by:
+                self.write_partitions(incoming, rows, partition_by, overwrite=False)
+            elif BATCH in rows.columns:
+                self.create(incoming, rows.drop(BATCH).schema)
+                self._insert(incoming, rows)
+            else:
+                self.append(incoming, rows)
             # Committed appends stay on record, so that a restarted run does not repeat them.
             merged = [] if BATCH in rows.columns else [f"merged.{batch_id}" for batch_id in self.batches(name)]
             for label in self.marks(name) + merged:
