@@ -92,10 +92,11 @@ def record_batch(values: Sequence, schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(columns, schema=schema)
 
 
-def bounded(batch: pa.RecordBatch, text: str, max_bytes: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into runs of rows whose ``text`` exceeds ``max_bytes`` by less than one row."""
-    offsets = arrays.offsets_of(pc.binary_length(batch[text]).fill_null(0).to_numpy())
-    cuts = np.flatnonzero(arrays.changes(offsets[:-1] // max_bytes))
+def bounded(batch: pa.RecordBatch, column: str, max_length: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into runs of rows whose texts or lists in ``column`` exceed ``max_length`` by less than one."""
+    length = pc.list_value_length if pa.types.is_list(batch[column].type) else pc.binary_length
+    offsets = arrays.offsets_of(length(batch[column]).fill_null(0).to_numpy())
+    cuts = np.flatnonzero(arrays.changes(offsets[:-1] // max_length))
     for start, end in zip(cuts, [*cuts[1:], batch.num_rows]):
         yield batch.slice(start, end - start)
 

@@ -17,6 +17,7 @@ from spinmart.llm.documents import BATCH_BYTES, bounded, with_batch_columns
 from spinmart.llm.piece_lattice import Segmenter
 from spinmart.llm.piece_model import SPACE_MARK, PieceModel
 from spinmart.llm.texts import Texts
+from spinmart.sources.filesystem import StoragePath
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
@@ -77,11 +78,10 @@ class Tokenizer:
     """The model in a file that Spark can read; by default ``DEFAULT_MODEL`` in the local folder ``$TOKENIZER_DIR``."""
 
     def __init__(self, spark: SparkSession, path: str | None = None):
-        path = path or f"file://{os.path.abspath(os.environ['TOKENIZER_DIR'])}/{DEFAULT_MODEL}"
-        files = spark.read.format("binaryFile").load(path).where(F.col("length") <= MAX_MODEL_BYTES).take(2)
-        if len(files) != 1:
-            raise ValueError(f"{path} must name one file of at most {MAX_MODEL_BYTES} bytes")
-        self._shared = spark.sparkContext.broadcast(tuple(PieceModel.parse(bytes(files[0].content))))
+        file = StoragePath(spark, path or f"file://{os.path.abspath(os.environ['TOKENIZER_DIR'])}/{DEFAULT_MODEL}")
+        if file.size() > MAX_MODEL_BYTES:
+            raise ValueError(f"{file} has more than {MAX_MODEL_BYTES} bytes")
+        self._shared = spark.sparkContext.broadcast(tuple(PieceModel.parse(file.read_bytes())))
 
     def encode(self, docs: DataFrame) -> DataFrame:
         """Add each text's ``token_ids``, ``n_tokens``, and ``round_trip``: whether decoding gives the text back.
@@ -113,6 +113,7 @@ class Tokenizer:
         shared = self._shared
 
         def decode(batch: pa.RecordBatch) -> Iterator[list]:
-            yield [_decode(PieceModel(*shared.value), batch["token_ids"])]
+            for part in bounded(batch, "token_ids"):
+                yield [_decode(PieceModel(*shared.value), part["token_ids"])]
 
         return with_batch_columns(rows, decode, "text string", [F.col("token_ids")])
