@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from spinmart.llm import arrays
 from spinmart.llm.documents import DOCUMENT, attach, keyed, map_texts, spare_name, stored, unpack, with_text_columns
 from spinmart.llm.shingles import Shingles, band_keys
+from spinmart.llm.sparse_joins import sparse_join
 from spinmart.llm.texts import Texts
 from spinmart.operators.components import connected_components
 from spinmart.operators.joins import skew_join
@@ -84,7 +85,7 @@ def _bucket_stars(nodes: DataFrame) -> DataFrame:
     members = nodes.select("node", "id", F.explode("bands").alias("bucket"))
     buckets = members.groupBy("bucket").agg(F.min_by("node", "id").alias("pivot"), F.count("*").alias("size"))
     pivots = stored(buckets.where("size > 1").drop("size"))
-    starred = skew_join(members.drop("id"), pivots, ["bucket"], left_exploded=True)
+    starred = sparse_join(members.drop("id"), pivots, ["bucket"])
     return stored(starred.where("node != pivot").select("bucket", *_pair("node", "pivot")))
 
 
@@ -140,7 +141,7 @@ def _components(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> Da
     stars = _bucket_stars(nodes)
     pairs = stored(stars.select(*_PAIR).distinct())
     candidates = stored(nodes.select("node", *DOCUMENT).join(_ends(pairs), "node"))
-    texts = skew_join(keyed(docs, F.col("text").cast("binary")), candidates, DOCUMENT)
+    texts = sparse_join(keyed(docs, F.col("text").cast("binary")), candidates, DOCUMENT)
     texts = stored(texts.dropDuplicates(DOCUMENT).select("node", "text"))
     compared = _compare(pairs, texts, similarity)
 
@@ -187,7 +188,8 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """Add ``n_shingles``, ``component_id``, the smallest id that a chain of links reaches, and ``kept``.
 
     Only the first document of each component is kept. A text without words links to nothing, not even to
-    another such text. Repeated rows are one document and share its verdict; for other odd input see the package.
+    another such text. A component of null ids alone has a null id. Repeated rows are one document and share its
+    verdict; for other odd input see the package.
     """
     name = spare_name()
     return unpack(attach(docs, _memberships(docs, similarity), name), name)
