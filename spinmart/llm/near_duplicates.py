@@ -167,10 +167,10 @@ def _components(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> Da
 
 
 def _memberships(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """One row for each distinct document: its ``n_shingles``, its ``component_id``, and whether it is ``kept``."""
+    """For each distinct document its ``n_shingles``, ``component_id`` and ``n_rows``, and whether it is ``kept``."""
     digest = F.unhex(F.sha2(F.col("text").cast("binary"), 256)).alias("digest")
-    signed = with_text_columns(keyed(docs, "doc_id", digest, "text"), similarity.sign, "n_shingles long, bands array<long>")
-    signed = stored(signed.drop("text"))
+    texts = keyed(docs, "doc_id", digest, "text")
+    signed = stored(with_text_columns(texts, similarity.sign, "n_shingles long, bands array<long>").drop("text"))
     earliest = F.min(F.struct(*DOCUMENT, "doc_id")).alias("first")
     nodes = signed.where("n_shingles > 0").groupBy("digest").agg(earliest, F.first("bands").alias("bands"))
     nodes = stored(nodes.select(F.monotonically_increasing_id().alias("node"), "digest", "first.*", "bands"))
@@ -181,7 +181,7 @@ def _memberships(docs: DataFrame, similarity: Similarity) -> DataFrame:
     own = F.struct(*DOCUMENT, "doc_id")
     leader = F.coalesce("first", own)
     verdict = [leader["doc_id"].alias("component_id"), leader.eqNullSafe(own).alias("kept")]
-    return stored(members.select(*DOCUMENT, "n_shingles", *verdict).distinct())
+    return stored(members.groupBy(*DOCUMENT, "n_shingles", *verdict).agg(F.count("*").alias("n_rows")))
 
 
 def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -192,11 +192,15 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     verdict; for other odd input see the package.
     """
     name = spare_name()
-    return unpack(attach(docs, _memberships(docs, similarity), name), name)
+    return unpack(attach(docs, _memberships(docs, similarity).drop("n_rows"), name), name)
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows that ``find_near_duplicates`` keeps, with their columns unchanged. Of repeated rows one stays."""
     name = spare_name()
-    kept = _memberships(docs, similarity).where("kept").select(*DOCUMENT, F.struct(*DOCUMENT).alias("key"))
-    return attach(docs, kept, name).where(F.col(name).isNotNull()).dropDuplicates([name]).drop(name)
+    exceptions = _memberships(docs, similarity).where("NOT kept OR n_rows > 1")
+    marked = attach(docs, exceptions.select(*DOCUMENT, "kept", F.struct(*DOCUMENT).alias("key")), name, sparse=True)
+    repeated = marked.where(marked[name]["kept"])
+    copy_no = F.row_number().over(Window.partitionBy(name).orderBy(name))
+    once = repeated.withColumn(name, copy_no).where(F.col(name) == 1)
+    return marked.where(marked[name].isNull()).drop(name).union(once.drop(name))

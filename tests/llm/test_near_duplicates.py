@@ -11,7 +11,7 @@ from spinmart.llm.near_duplicates import Similarity, drop_near_duplicates, find_
 from spinmart.llm.shingles import Shingles
 from spinmart.llm.texts import Texts
 from tests.llm import plain
-from tests.llm.corpora import ODD_TEXTS, by_id, documents, edited, prose, stored_corpus
+from tests.llm.corpora import ODD_TEXTS, by_id, documents, edited, prose, stored_corpus, with_clashing_columns
 
 RESULTS = "n_shingles", "component_id", "kept"
 
@@ -56,10 +56,10 @@ def test_large_groups_and_hot_passages_cost_few_comparisons(spark, monkeypatch):
     assert sum(n_compared) < 10 * len(corpus)
 
 
-def test_one_row_of_each_group_stays(spark):
+def test_one_row_of_each_group_stays(spark, no_broadcast):
     text = prose("stay", 100)
-    corpus = [(3, text), (3, text), (None, text), (5, f"{text} again"), (8, None), (9, None)]
-    docs = documents(spark, corpus)
+    corpus = [(3, text)] * 1000 + [(None, text), (5, f"{text} again"), (8, None), (9, None)]
+    docs = with_clashing_columns(documents(spark, corpus)).selectExpr("*", "map('a', 1) AS tags")
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns and by_id(kept, "text") == {3: (text,), 8: (None,), 9: (None,)}
 
