@@ -167,10 +167,9 @@ def frequent_sets(contents: DataFrame, min_baskets: int, block_size: int = BLOCK
     pairs = materialize(_frequent(baskets, meetings, ["_a", "_b"], min_baskets))
 
     kept = skew_join(meetings, pairs.select("item_a", "item_b"), ["item_a", "item_b"], "left_semi")
-    rarest = _suffixed(_ITEM, "_rarest")
-    renamed = dict(zip(_suffixed(_ITEM, "_a") + _suffixed(_ITEM, "_b"), rarest + _ITEM))
-    beside_rarest = kept.withColumnsRenamed(renamed)
-    extended = tiled_pairs(materialize(beside_rarest), [*basket, *rarest], _ITEM, block_size)
+    rarest = F.struct(*[F.col(f"{name}_a").alias(f"{name}_rarest") for name in _ITEM]).alias("rarest")
+    beside_rarest = kept.select(*basket, rarest, *[F.col(f"{name}_b").alias(name) for name in _ITEM])
+    extended = tiled_pairs(materialize(beside_rarest), [*basket, "rarest"], _ITEM, block_size).select("*", "rarest.*")
     triples = _frequent(baskets, extended, ["_rarest", "_a", "_b"], min_baskets)
 
     n_all = F.lit(contents.select("basket").distinct().count())
