@@ -41,6 +41,8 @@ class Element:
     tag: str = ""
     parent: Element | None = None
     depth: int = 0
+    path: int = 0
+    """A hash of the tags and classes from the root down. The paragraphs of one text tend to share it."""
     unseen: bool = False
     linked: bool = False
     furniture: bool = False
@@ -64,13 +66,16 @@ class Element:
         unseen = self.unseen or tag in _UNSEEN or hidden
         linked = self.linked or (tag == "a" and "href" in attributes)
         region = region if declared and self.region != "article" else self.region
-        return Element(tag, self, self.depth + 1, unseen, linked, furniture, sealed, region)
+        path = hash((self.path, tag, attributes.get("class")))
+        return Element(tag, self, self.depth + 1, path, unseen, linked, furniture, sealed, region)
 
 
 class TextBlock(NamedTuple):
     text: str
     link_density: float
     element: Element
+    shared_depth: int
+    """The depth of the innermost element that holds both this block and the one before."""
 
 
 class _BlockReader(HTMLParser):
@@ -81,13 +86,16 @@ class _BlockReader(HTMLParser):
         self._open: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._n_linked = 0
+        self._least_depth = 0
 
     def end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
             element = self._element
             while element.tag in _INLINE and element.parent.furniture == element.furniture:
                 element = element.parent
-            self.blocks.append(TextBlock(text, self._n_linked / (len(text) - text.count(" ")), element))
+            link_density = self._n_linked / (len(text) - text.count(" "))
+            self.blocks.append(TextBlock(text, link_density, element, min(self._least_depth, element.depth)))
+            self._least_depth = element.depth
         self._pieces, self._n_linked = [], 0
 
     def _cross(self, element: Element) -> None:
@@ -116,6 +124,7 @@ class _BlockReader(HTMLParser):
             self._cross(self._element)
             self._open[self._element.tag] -= 1
             self._element = self._element.parent
+            self._least_depth = min(self._least_depth, self._element.depth)
 
     def handle_data(self, data: str) -> None:
         if not self._element.unseen:

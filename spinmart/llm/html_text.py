@@ -8,8 +8,10 @@ declared article, whose own edges count as running text.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -30,22 +32,56 @@ STOP_WORDS = frozenset(
 _PUNCTUATION = ".,;:!?\"'()«»“”„¿¡"
 
 
-def _shared_depth(one: Element, other: Element) -> int:
-    """The depth of the innermost element that holds both."""
-    while one is not other:
-        one, other = (one.parent, other) if one.depth > other.depth else (one, other.parent)
-    return one.depth
-
-
-def _nearest_decided(labels: Sequence[bool | None], order: Sequence[int]) -> dict[int, int | None]:
-    """For each undecided block the last decided one before it, going in ``order``."""
-    nearest, last = {}, None
-    for number in order:
-        if labels[number] is None:
-            nearest[number] = last
-        else:
-            last = number
-    return nearest
+class _Neighbour(NamedTuple):
+    """A decided block as another sees it. The edge of the page is boilerplate without an element."""
+
+    label: bool
+    element: Element | None
+    shared_depth: int
+
+
+def _nearest_decided(blocks: Sequence[TextBlock], labels: Sequence[bool | None], step: int) -> list[_Neighbour]:
+    """For each block the nearest decided one before it, or after it if ``step`` is -1."""
+    nearest, last = [], _Neighbour(False, None, -1)
+    for number in range(len(blocks))[::step]:
+        if last.element:
+            between = blocks[max(number, number - step)].shared_depth
+            last = _Neighbour(last.label, last.element, min(last.shared_depth, between))
+        nearest.append(last)
+        if labels[number] is not None:
+            last = _Neighbour(labels[number], blocks[number].element, blocks[number].element.depth)
+    return nearest[::step]
+
+
+def _inherited(element: Element, before: _Neighbour, after: _Neighbour) -> bool:
+    if element.region == "article":
+        return element.tag == "p" or any(side.label or not side.element for side in (before, after))
+    if before.label == after.label:
+        return before.label
+    # At the border of the text, the neighbour that is nearer in the page's tree decides.
+    text, other = (before, after) if before.label else (after, before)
+    if element.tag == text.element.tag and element.parent is text.element.parent:
+        return True
+    if element.tag in HEADINGS and text is after:
+        return text.shared_depth >= other.shared_depth
+    return text.shared_depth > (other.shared_depth if other.element else text.element.depth - 1)
+
+
+def _strays(blocks: Sequence[TextBlock], labels: Sequence[bool | None]) -> Iterator[int]:
+    """Small amounts of running text outside the element that holds the bulk of it, such as a notice."""
+    running = {number: blocks[number].element for number, label in enumerate(labels) if label}
+    amounts = Counter()
+    for number, element in running.items():
+        amounts[element.path] += len(blocks[number].text)
+    ((path, most),) = amounts.most_common(1)
+    bulk = [number for number, element in running.items() if element.path == path]
+    first, last = bulk[0], bulk[-1]
+    depth = min([running[first].depth - 1, *[block.shared_depth for block in blocks[first + 1 : last + 1]]])
+    while first > 0 and blocks[first].shared_depth >= depth:
+        first -= 1
+    while last + 1 < len(blocks) and blocks[last + 1].shared_depth >= depth:
+        last += 1
+    return (n for n, element in running.items() if not first <= n <= last and 2 * amounts[element.path] <= most)
 
 
 @dataclass(frozen=True)
@@ -69,25 +105,11 @@ class BlockRules:
         return self.stop_word_density(block.text) >= self.min_stop_word_density or None
 
     def second_pass(self, blocks: Sequence[TextBlock], labels: Sequence[bool | None]) -> list[bool]:
-        numbers = range(len(blocks))
-        before, after = _nearest_decided(labels, numbers), _nearest_decided(labels, numbers[::-1])
-
-        def inherited(number: int) -> bool:
-            element, sides = blocks[number].element, (before[number], after[number])
-            if element.region == "article":
-                return any(side is None or labels[side] for side in sides) or element.tag == "p"
-            votes = [side is not None and labels[side] for side in sides]
-            if votes[0] == votes[1]:
-                return votes[0]
-            # At the border of the text, the neighbour that is nearer in the page's tree decides.
-            good, bad = sides if votes[0] else sides[::-1]
-            text = blocks[good].element
-            lead = _shared_depth(element, text) - (-1 if bad is None else _shared_depth(element, blocks[bad].element))
-            alike = element.tag == text.tag and element.parent is text.parent
-            heads = element.tag in HEADINGS and good > number
-            return alike or (lead >= 0 and heads) or (lead > 0 and bad is not None)
-
-        return [inherited(number) if label is None else label for number, label in enumerate(labels)]
+        sides = zip(*[_nearest_decided(blocks, labels, step) for step in (1, -1)])
+        return [
+            _inherited(block.element, *neighbours) if label is None else label
+            for block, label, neighbours in zip(blocks, labels, sides)
+        ]
 
     def main_text(self, html: str) -> str:
         """The page's blocks of main text, joined by one space."""
@@ -99,6 +121,9 @@ class BlockRules:
         # A page that is short, or in a language without known stop words, still has a longest block.
         anchor = max(usable, key=lambda n: (bool(blocks[n].element.region), bool(labels[n]), len(blocks[n].text)))
         labels[anchor] = True
+        if blocks[anchor].element.region != "article":
+            for number in _strays(blocks, labels):
+                labels[number] = True if number == anchor else None
         if region := blocks[anchor].element.region:
             inside = [n for n, block in enumerate(blocks) if block.element.region in (region, "article")]
             blocks, labels = [blocks[n] for n in inside], [labels[n] for n in inside]

@@ -27,6 +27,15 @@ PAGES = {
         f"<div>{LINKS}<p>Log in</div><div><h1>Title</h1><p>Start.<p>{FIRST}<p>End.</div><div>Buy now</div>{LINKS}",
         f"Title Start. {FIRST} End.",
     ),
+    "stray running text goes without any hint in the markup": (
+        f"<div class=x1>{SECOND}</div>{LINKS}<div class=x2>{f'<p>{FIRST}' * 4}<blockquote>{SECOND}</blockquote></div>"
+        f"<div class=x3><div><b>Ann</b><p>{SECOND}</div></div>{LINKS}",
+        f"{FIRST} " * 4 + SECOND,
+    ),
+    "text goes on after an interruption": (
+        f"<div><div><p>{FIRST}<p>{FIRST}<p>{FIRST}</div>{LINKS}<div><p>{SECOND}<p>End.</div></div>{LINKS}",
+        f"{FIRST} " * 3 + f"{SECOND} End.",
+    ),
     "furniture goes however well it is written": (
         f"<header>{SECOND}</header><div class='cookieNotice'>{SECOND}</div><p>{FIRST}</p><aside>{SECOND}</aside>"
         f"<form>{SECOND}<input></form><div id=comments><article>{SECOND}</article></div><footer>{SECOND}",
@@ -51,6 +60,7 @@ PAGES = {
     "a short page has its one paragraph": (f"{LINKS}<p>Just this.</p>", "Just this."),
     "a page of links has no text": (LINKS, ""),
     "deep nesting is no obstacle": ("<div><b>" * 20_000 + FIRST + "</i>" * 20_000, FIRST),
+    "nor are many unclosed blocks": (f"<article><p>{FIRST}" + "<div>x" * 20_000, FIRST + " x" * 20_000),
 }
 
 
