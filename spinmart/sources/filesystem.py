@@ -42,12 +42,19 @@ class StoragePath:
         """What the folder holds, or nothing if there is no such folder."""
         if not self.exists():
             return []
-        return sorted(status.getPath().getName() for status in self._files.listStatus(self._path))
+        return sorted(path.rpartition("/")[2] for path in self._paths_of(self._files.listStatus(self._path)))
 
     def matches(self, limit: float = float("inf")) -> list[str] | None:
         """The paths that this one stands for as a glob pattern, or None if they are more than ``limit``."""
         found = self._files.globStatus(self._path) or []
-        return [status.getPath().toString() for status in found] if len(found) <= limit else None
+        return self._paths_of(found) if len(found) <= limit else None
+
+    def _paths_of(self, statuses) -> list[str]:
+        """The paths in a listing, fetched from the JVM in one call however many they are."""
+        if not statuses:
+            return []
+        paths = getattr(self._spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        return getattr(self._spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0").split("\0")
 
     def make_folder(self) -> None:
         if not self._files.mkdirs(self._path):
