@@ -33,7 +33,11 @@ _PAIR = ["src", "dst"]
 
 @dataclass(frozen=True)
 class Similarity:
-    """Texts link if their sets of ``width``-word shingles have a Jaccard similarity of ``threshold`` or more."""
+    """Texts link if their sets of ``width``-word shingles have a Jaccard similarity of ``threshold`` or more.
+
+    Two texts exactly at the threshold share no band with a chance of ``(1 - threshold ** band_rows) ** n_bands``,
+    which by default is 5 in 100 million.
+    """
 
     width: int = 5
     threshold: float = 0.8
@@ -44,10 +48,6 @@ class Similarity:
         if not 0 < self.threshold <= 1 or self.n_bands % 2:
             raise ValueError("The threshold must be in (0, 1], and half of the bands are of minima, half of maxima")
 
-    def miss_chance(self) -> float:
-        """The chance that two texts exactly at the threshold share no band: 5 in 100 million by default."""
-        return (1 - self.threshold**self.band_rows) ** self.n_bands
-
     def sign(self, texts: Texts) -> list:
         shingles = Shingles(texts, self.width)
         keys = band_keys(shingles.min_max_signatures(self.n_bands * self.band_rows // 2), self.n_bands)
