@@ -24,6 +24,10 @@ from spinmart.session import temporary_settings
 # Working arrays take tens of bytes per byte of text. At this size they stay in the processor's cache.
 BATCH_BYTES = 256 * 1024
 
+# How much Spark hands to Python at a time. Its default, 16 times this, is buffered several times over off the heap.
+TRANSFER_BYTES = 4 * 1024 * 1024
+_TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 # The columns that tell documents apart and put them in order, even where ids repeat or are null.
 DOCUMENT = ["id", "variant"]
 
@@ -101,19 +105,29 @@ def bounded(batch: pa.RecordBatch, column: str, max_length: int = BATCH_BYTES) -
         yield batch.slice(start, end - start)
 
 
+def _limit_transfers(spark: SparkSession) -> None:
+    """Set ``TRANSFER_BYTES`` for the session, unless it has a limit of its own. Spark reads it when a job runs."""
+    if spark.conf.get(_TRANSFER_SETTING, None) is None:
+        spark.conf.set(_TRANSFER_SETTING, str(TRANSFER_BYTES))
+
+
 def with_batch_columns(
-    rows: DataFrame, compute: Callable[[pa.RecordBatch], Iterator[Sequence]], columns: str, inputs: Sequence[Column]
+    rows: DataFrame,
+    compute: Callable[[Iterator[pa.RecordBatch]], Iterator[Sequence]],
+    columns: str,
+    inputs: Sequence[Column],
 ) -> DataFrame:
-    """Add ``columns``, whose values ``compute`` yields for one run of rows after another.
+    """Add ``columns``, whose values ``compute`` yields for one run of a task's rows after another.
 
     Only ``inputs`` leave the JVM, and nothing is shuffled.
     """
+    _limit_transfers(rows.sparkSession)
     schema = arrow_schema(columns)
 
     def text_columns(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            for values in compute(pa.RecordBatch.from_struct_array(batch)):
-                yield record_batch(values, schema).to_struct_array()
+        for values in compute(map(pa.RecordBatch.from_struct_array, batches)):
+            yield record_batch(values, schema).to_struct_array()
+        pa.default_memory_pool().release_unused()
 
     # Spark would otherwise evaluate the function a second time for a filter on its result.
     function = F.arrow_udf(text_columns, StructType.fromDDL(columns)).asNondeterministic()
@@ -122,18 +136,14 @@ def with_batch_columns(
 
 
 def with_text_columns(
-    docs: DataFrame,
-    compute: Callable[..., Sequence],
-    columns: str,
-    *more: Column,
-    text: str = "text",
-    batch_bytes: int = BATCH_BYTES,
+    docs: DataFrame, compute: Callable[..., Sequence], columns: str, *more: Column, text: str = "text"
 ) -> DataFrame:
     """Add ``columns``, which ``compute`` returns for a bounded batch of ``Texts`` and the arrays of ``more``."""
 
-    def in_parts(batch: pa.RecordBatch) -> Iterator[Sequence]:
-        for part in bounded(batch, "text", batch_bytes):
-            yield compute(Texts.of(part["text"]), *part.columns[1:])
+    def in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
+        for batch in batches:
+            for part in bounded(batch, "text"):
+                yield compute(Texts.of(part["text"]), *part.columns[1:])
 
     inputs = [F.col(text).cast("string").alias("text"), *[value.alias(f"more{n}") for n, value in enumerate(more)]]
     return with_batch_columns(docs, in_parts, columns, inputs)
@@ -143,12 +153,14 @@ def map_texts(
     rows: DataFrame, compute: Callable[[pa.RecordBatch], Sequence], columns: str, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Any number of new rows, with ``columns``, for each batch of ``rows`` with a bounded amount of ``text``."""
+    _limit_transfers(rows.sparkSession)
     schema = arrow_schema(columns)
 
     def new_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in bounded(batch, "text", batch_bytes):
                 yield record_batch(compute(part), schema)
+        pa.default_memory_pool().release_unused()
 
     # Plans show the step under this name.
     new_rows.__name__ = getattr(compute, "func", compute).__name__

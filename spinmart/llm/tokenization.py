@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spinmart.llm import arrays
-from spinmart.llm.documents import BATCH_BYTES, bounded, with_batch_columns
+from spinmart.llm.documents import TRANSFER_BYTES, bounded, with_batch_columns
 from spinmart.llm.piece_lattice import Segmenter
 from spinmart.llm.piece_model import SPACE_MARK, PieceModel
 from spinmart.llm.texts import Texts
@@ -24,9 +24,6 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 # A larger file is no tokenizer, and is not fetched or broadcast.
 MAX_MODEL_BYTES = 64 * 1024 * 1024
 
-# The words of this much text are gathered, so that each distinct one is matched only once.
-_GATHERED_BYTES = 32 * BATCH_BYTES
-
 
 def _normalised(model: PieceModel, texts: Texts) -> Texts:
     strings = texts.to_strings()
@@ -39,6 +36,7 @@ def _normalised(model: PieceModel, texts: Texts) -> Texts:
 
 
 def _encode(model: PieceModel, segmenter: Segmenter, texts: Texts) -> pa.Array:
+    """Each text's ids. No piece crosses the start of a word, so the batch's text is indexed with each word once."""
     texts = _normalised(model, texts)
     is_space = texts.data == ord(" ")
     opens_word = is_space & arrays.changes(is_space) & model.splits_at_spaces
@@ -92,14 +90,15 @@ class Tokenizer:
         """
         shared = self._shared
 
-        def encode(batch: pa.RecordBatch) -> Iterator[list]:
+        def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
             model = PieceModel(*shared.value)
             segmenter = Segmenter(model)
-            for part in bounded(batch, "text", _GATHERED_BYTES):
-                texts = Texts.of(part["text"])
-                ids = _encode(model, segmenter, texts)
-                decoded = _decode(model, ids).cast(pa.large_binary())
-                yield [ids, ids.value_lengths(), pc.equal(decoded, texts.to_arrow())]
+            for batch in batches:
+                for gathered in bounded(batch, "text", TRANSFER_BYTES):
+                    ids = _encode(model, segmenter, Texts.of(gathered["text"]))
+                    for part in bounded(gathered.append_column("ids", ids), "text"):
+                        round_trip = pc.equal(_decode(model, part["ids"]), part["text"].fill_null(""))
+                        yield [part["ids"], part["ids"].value_lengths(), round_trip]
 
         columns = "token_ids array<int>, n_tokens long, round_trip boolean"
         return with_batch_columns(docs, encode, columns, [F.col("text").cast("string").alias("text")])
@@ -112,8 +111,9 @@ class Tokenizer:
         """
         shared = self._shared
 
-        def decode(batch: pa.RecordBatch) -> Iterator[list]:
-            for part in bounded(batch, "token_ids"):
-                yield [_decode(PieceModel(*shared.value), part["token_ids"])]
+        def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+            for batch in batches:
+                for part in bounded(batch, "token_ids"):
+                    yield [_decode(PieceModel(*shared.value), part["token_ids"])]
 
         return with_batch_columns(rows, decode, "text string", [F.col("token_ids")])
