@@ -17,13 +17,14 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spinmart.llm import arrays
 from spinmart.llm.documents import (
     BATCH_BYTES,
     DOCUMENT,
+    TRANSFER_BYTES,
     arrow_schema,
     attach,
     bounded,
@@ -44,9 +45,6 @@ PLACE = [*DOCUMENT, "first", "n_windows", "start", "size"]
 _PASSAGES = "id long, variant long, first int, n_windows int, start int, size int, head binary"
 _WINDOW_RUNS = "id long, variant long, first int, n_windows int"
 
-# Equal heads are combined within this much text, so a hot head is shuffled once per such stretch.
-_COMBINED_BYTES = 16 * 1024 * 1024
-
 # A head with more distinct passages than this is split into single windows, so that blocks stay bounded.
 MAX_BLOCK_PASSAGES = 2000
 
@@ -125,11 +123,17 @@ def cut_passages(docs: DataFrame, windows: Windows) -> DataFrame:
     """Every passage's ``PLACE`` and ``head``. Each window of each document is in exactly one of them.
 
     A passage that repeats an earlier one of its own document has a null head. ``matched`` marks those, and
-    passages whose head recurs nearby. Of the latter only one ``leads``, and need be sought elsewhere.
+    passages whose head recurs nearby. Of the latter only one ``leads``, and need be sought elsewhere, so a hot head
+    is shuffled once in some megabytes of text.
     """
     columns = f"{_PASSAGES}, matched boolean, leads boolean"
     texts = keyed(docs, F.col("text").cast("string"))
-    return map_texts(texts, partial(_cut_and_combine, windows), columns, _COMBINED_BYTES)
+    return map_texts(texts, partial(_cut_and_combine, windows), columns, TRANSFER_BYTES)
+
+
+def with_twins_matched(leading: DataFrame) -> DataFrame:
+    """Sort leading passages by their heads, and mark as ``matched`` those that then have an equal neighbour."""
+    return leading.withColumn("matched", F.col("matched") | (F.count("*").over(Window.partitionBy("head")) > 1))
 
 
 def as_matches(passages: DataFrame) -> DataFrame:
@@ -209,8 +213,9 @@ def judge_matches(
     Naming the originals, and not the repeats, means that the copies of a hot passage need never be looked up again.
     """
     passage = F.struct("first", "n_windows", "start", "size", "key")
-    wanted = matches.where(F.col("key").isNotNull()).groupBy(*DOCUMENT).agg(F.collect_set(passage).alias("passages"))
-    texts = sparse_join(keyed(docs, F.col("text").cast("string")), stored(wanted), DOCUMENT)
+    by_document = stored(matches.groupBy(*DOCUMENT).agg(F.collect_set(passage).alias("passages")))
+    wanted = by_document.withColumn("passages", F.filter("passages", lambda each: each["key"].isNotNull()))
+    texts = sparse_join(keyed(docs, F.col("text").cast("string")), wanted, DOCUMENT)
     occurrences = map_texts(texts, partial(_passage_texts, windows), f"{_WINDOW_RUNS}, key long, text binary")
     # Storing them frees the shuffle of the documents before that of the passages begins.
     distinct = stored(_earliest(stored(occurrences), "key", "text"))
@@ -225,11 +230,12 @@ def judge_matches(
     )
     originals = in_blocks.unionByName(_earliest(split, "text").drop("text"))
 
-    span = F.struct(F.col("first").alias("start"), (F.col("first") + F.col("n_windows")).alias("end"))
-    marks = matches.select(*DOCUMENT, span.alias("matched")).unionByName(
-        originals.select(*DOCUMENT, span.alias("original")), allowMissingColumns=True
-    )
-    return stored(marks.groupBy(*DOCUMENT).agg(*[F.collect_set(name).alias(name) for name in ("matched", "original")]))
+    def span(run: Column) -> Column:
+        return F.struct(run["first"].alias("start"), (run["first"] + run["n_windows"]).alias("end"))
+
+    originals = originals.groupBy(*DOCUMENT).agg(F.collect_list(span(F.struct("first", "n_windows"))).alias("original"))
+    matched = by_document.select(*DOCUMENT, F.transform("passages", span).alias("matched"))
+    return stored(matched.join(originals, DOCUMENT, "left"))
 
 
 def with_repeats_removed(

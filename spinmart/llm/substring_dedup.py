@@ -12,8 +12,7 @@ from functools import partial
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from spinmart.llm import arrays
 from spinmart.llm.documents import stored
@@ -25,6 +24,7 @@ from spinmart.llm.passages import (
     cut_passages,
     judge_matches,
     with_repeats_removed,
+    with_twins_matched,
 )
 from spinmart.llm.suffixes import suffix_array
 from spinmart.llm.texts import SPANS, Tokens, Words
@@ -139,7 +139,7 @@ def remove_copied_passages(
     """
     windows = Windows(Words, min_words)
     passages = stored(cut_passages(docs, windows))
-    leading = passages.where("leads").withColumn("twin", F.count("*").over(Window.partitionBy("head")) > 1)
-    matches = stored(as_matches(passages.where("matched")).union(as_matches(leading.where("twin AND NOT matched"))))
+    leading = with_twins_matched(passages.where("leads"))
+    matches = as_matches(passages.where("NOT leads").union(leading.where("matched")))
     verdicts = judge_matches(docs, matches, windows, copied_windows, max_block_passages)
     return with_repeats_removed(docs, verdicts, windows, partial(_remove, min_words), _COLUMNS)

@@ -13,11 +13,11 @@ import uuid
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spinmart.llm.documents import compact_writes
-from spinmart.llm.passages import PLACE, Windows, as_matches, cut_passages
+from spinmart.llm.passages import PLACE, Windows, as_matches, cut_passages, with_twins_matched
 from spinmart.llm.texts import Bytes
 from spinmart.operators.joins import skew_join
 from spinmart.scratch import new_folder
@@ -41,8 +41,8 @@ class Level(NamedTuple):
 
 
 def merge_scan(suffixes: DataFrame, others: DataFrame) -> DataFrame:
-    """The suffixes that begin like one of ``others``, found by reading two sorted arrays side by side."""
-    return suffixes.join(others.hint("merge"), "head", "left_semi")
+    """The unmatched suffixes that begin like one of ``others``, found by reading two sorted arrays side by side."""
+    return suffixes.where("NOT matched").join(others.hint("merge"), "head", "left_semi")
 
 
 class SuffixIndex:
@@ -78,14 +78,13 @@ class SuffixIndex:
             levels = self._merged_levels()
             unsorted = self._write(cut_passages(batch, self.windows), "passages")
             passages = self._read(unsorted)
-            leading = passages.where("leads").select("head", *PLACE, "matched")
-            newest = self._write_level(leading.repartition(self._n_shards, "head"), 1)
+            leading = passages.where("leads").select("head", *PLACE, "matched").repartition(self._n_shards, "head")
+            newest = self._write_level(with_twins_matched(leading), 1)
 
             suffixes = self.read_level(newest)
-            has_twin = F.count("*").over(Window.partitionBy("head")) > 1
-            found = [passages.where("matched"), suffixes.withColumn("twin", has_twin).where("twin AND NOT matched")]
+            found = [passages.where("NOT leads"), suffixes.where("matched")]
             for older in map(self.read_level, levels):
-                found += [merge_scan(suffixes.where("NOT matched"), older), merge_scan(older.where("NOT matched"), suffixes)]
+                found += [merge_scan(suffixes, older), merge_scan(older, suffixes)]
             matches = self._write(reduce(DataFrame.unionByName, map(as_matches, found)), "matches")
 
         superseded = [level.name for level in self.levels if level not in levels]
