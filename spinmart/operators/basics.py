@@ -16,6 +16,11 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), frames)
 
 
+def array_literal(values: Sequence[float], kind: str) -> Column:
+    """An array of numbers of the SQL type ``kind``, made in one call however long it is."""
+    return F.from_json(F.lit(str(list(values))), f"array<{kind}>")
+
+
 def distinct_except(rows: DataFrame, others: DataFrame) -> DataFrame:
     """One copy of each row that equals none of ``others``, with nulls equal.
 

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spinmart.operators.basics import array_literal
 from spinmart.session import shuffle_partitions
 
 # The sample only decides how rows are spread over tasks, never which rows are returned.
@@ -47,10 +48,11 @@ class HotKeys:
         return F.xxhash64(*self.keys).isin(list(self.pieces))
 
     def _with_pieces(self, rows: DataFrame) -> DataFrame:
-        table = pa.table({"_key_hash": list(self.pieces), "_pieces": list(self.pieces.values())})
-        pieces = F.broadcast(rows.sparkSession.createDataFrame(table))
-        hashed = rows.withColumn("_key_hash", F.xxhash64(*self.keys))
-        return hashed.join(pieces, "_key_hash", "left").fillna({"_pieces": 1}).drop("_key_hash")
+        """Add each row's number of ``_pieces``. Only hot rows search the list, in which the hottest come first."""
+        hashes, counts = zip(*sorted(self.pieces.items(), key=lambda entry: -entry[1]))
+        place = F.array_position(array_literal(hashes, "bigint"), F.xxhash64(*self.keys)).cast("int")
+        pieces = F.when(self.is_hot(), F.get(array_literal(counts, "bigint"), place - 1))
+        return rows.withColumn("_pieces", F.coalesce(pieces, F.lit(1)))
 
     def scatter(self, rows: DataFrame, salt: str) -> DataFrame:
         """Give each row one piece of its key.
@@ -58,7 +60,8 @@ class HotKeys:
         The piece depends on the row's values and input partition but not on row order, so a retried
         task repeats its choice, and identical rows from different partitions still part.
         """
-        choice = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), F.col("_pieces"))
+        hashable = [f"`{name.replace('`', '``')}`" for name, kind in rows.dtypes if not re.search("map<|variant", kind)]
+        choice = F.pmod(F.xxhash64(*hashable, F.spark_partition_id()), F.col("_pieces"))
         return self._with_pieces(rows).withColumn(salt, choice).drop("_pieces")
 
     def replicate(self, rows: DataFrame, salt: str) -> DataFrame:

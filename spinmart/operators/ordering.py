@@ -9,6 +9,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spinmart.operators.basics import array_literal
 from spinmart.scratch import checkpoint
 from spinmart.session import shuffle_partitions
 
@@ -24,11 +25,6 @@ def _place_in_partition() -> Column:
     return F.monotonically_increasing_id().bitwiseAND((1 << _PLACE_BITS) - 1)
 
 
-def _array(values: Sequence[float], kind: str) -> Column:
-    """An array literal, made in one call however long it is."""
-    return F.from_json(F.lit(str(list(values))), f"array<{kind}>")
-
-
 def range_sorted(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Sort into partitions of even size whose ranges of ``order`` overlap at most at their ends.
 
@@ -52,7 +48,7 @@ class KeyRanges:
     def of(cls, rows: DataFrame, key: Column) -> KeyRanges:
         most, cores = shuffle_partitions(rows.sparkSession), rows.sparkSession.sparkContext.defaultParallelism
         grid = 8 * most
-        quantiles = F.percentile_approx(key, _array([step / grid for step in range(grid)], "double"), 2 * grid)
+        quantiles = F.percentile_approx(key, array_literal([step / grid for step in range(grid)], "double"), 2 * grid)
         n_rows, values = rows.agg(F.count("*"), quantiles).first()
         n_ranges = min(most, max(n_rows // _RANGE_ROWS, min(cores, n_rows // _LEAST_RANGE_ROWS), 1))
         return cls([values[grid * number // n_ranges] if values else 0 for number in range(1, n_ranges)], n_rows)
@@ -62,7 +58,7 @@ class KeyRanges:
 
     def deal(self, rows: DataFrame, key: Column) -> DataFrame:
         """Give each range a partition. A value that fills several, or null, is shared out among them."""
-        bounds, found = _array(self.bounds, "bigint"), {"_first": F.lit(0), "_last": F.lit(0)}
+        bounds, found = array_literal(self.bounds, "bigint"), {"_first": F.lit(0), "_last": F.lit(0)}
         rows = rows.withColumns({"_key": key, **found})
         # Two binary searches, for the first and the last range that may hold the key.
         for step in (1 << bit for bit in reversed(range(len(self.bounds).bit_length()))):
@@ -96,5 +92,5 @@ def sorted_with_consecutive_ids(
     placed = checkpoint(range_sorted(rows, order).withColumns(places))
     sizes = dict(placed.groupBy("_partition").count().collect())
     starts = accumulate((sizes.get(partition, 0) for partition in range(max(sizes, default=0))), initial=0)
-    start = _array(list(starts), "bigint")[F.col("_partition")]
+    start = array_literal(list(starts), "bigint")[F.col("_partition")]
     return placed.withColumn(name, (start + F.col("_place")) * step + first).drop(*places)
