@@ -17,9 +17,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spinmart.llm import arrays
-from spinmart.llm.documents import spare_name, stored, with_text_columns
+from spinmart.llm.documents import map_texts, spare_name, stored, with_text_columns
 from spinmart.llm.texts import NOT_ALPHANUMERIC, SPANS, Texts, Words, span_flags
 
+# Pieces of a long item land in parts at random, so they are made small enough to fill them evenly.
+_PIECES_PER_PART = 16
+
 
 def _normalised_words(texts: Texts) -> Words:
     return Words(texts.lower(), NOT_ALPHANUMERIC)
@@ -102,19 +105,36 @@ def _scan(index: Broadcast, texts: Texts, earlier_hits: pa.Array) -> list:
     return [words.counts(), arrays.totals(hit, words.offsets), hits, found]
 
 
-def _bounded_parts(benchmark: DataFrame, max_bytes: int) -> list[DataFrame]:
+def _overlapping_pieces(width: int, piece_bytes: int, items: pa.RecordBatch) -> list[pa.Array]:
+    """Cut items into pieces of about ``piece_bytes``, which have the same ids and together the same windows."""
+    words = Words(_normalised_words(Texts.of(items["text"])).joined(), b" ")
+    counts = words.counts()
+    widths = np.clip(counts, 1, width)
+    firsts = arrays.ranges(words.offsets[:-1], counts - widths + 1)
+    item = arrays.owners(words.offsets, firsts)
+    opening = np.flatnonzero(arrays.changes(item) | arrays.changes(words.starts[firsts] // piece_bytes))
+    item, n_windows = item[opening], np.diff(opening, append=len(firsts))
+    return [items["item_id"].take(item), words.slices(firsts[opening], n_windows + widths[item] - 1).to_strings()]
+
+
+def _bounded_parts(benchmark: DataFrame, width: int, max_bytes: int) -> list[DataFrame]:
     """The distinct items, in as many parts as it takes for each to be measured at ``max_bytes`` or less."""
     items = benchmark.select(F.col("item_id").cast("string"), "text").where(F.col("text") != "").distinct()
     size = F.octet_length("text") + F.coalesce(F.octet_length("item_id"), F.lit(0))
-    n_parts = 1
+    n_parts, is_cut = 1, False
     while True:
         part = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_parts))
         sizes = items.groupBy(part.alias("part")).agg(F.sum(size).alias("total"), F.max(size).alias("most")).collect()
-        if any(row.most > max_bytes for row in sizes):
-            raise ValueError(f"A single benchmark item has more than max_broadcast_bytes={max_bytes}")
         if all(row.total <= max_bytes for row in sizes):
             return [items.where(part == row.part) for row in sizes] or [items]
-        n_parts = max(n_parts + 1, n_parts * max(row.total for row in sizes) // max_bytes)
+        if all(row.most <= max_bytes for row in sizes):
+            n_parts = max(n_parts + 1, n_parts * max(row.total for row in sizes) // max_bytes)
+        elif is_cut:
+            raise ValueError(f"A single benchmark item has words too long for max_broadcast_bytes={max_bytes}")
+        else:
+            cut = partial(_overlapping_pieces, width, max_bytes // _PIECES_PER_PART + 1)
+            pieces = map_texts(items.where(size > max_bytes), cut, "item_id string, text string")
+            items, is_cut = stored(items.where(size <= max_bytes).union(pieces).distinct()), True
 
 
 def find_contamination(
@@ -124,7 +144,8 @@ def find_contamination(
 
     A word is hit if it lies in a run of ``width`` words that an item of ``benchmark`` (``item_id``, ``text``) has
     too, or in the whole of a shorter item. At most ``max_broadcast_bytes`` of items are broadcast at a time, in an
-    index about ten times that size; a larger benchmark takes one scan for each part.
+    index about ten times that size; a larger benchmark takes one scan for each part. A longer item is cut into
+    overlapping pieces, and is refused only if ``width`` of its words nearly fill a broadcast by themselves.
 
     Null and empty texts are clean, and items without words match nothing. Items with one id count as one, and
     one without an id makes hits but is not listed; for other odd input see the package.
@@ -132,7 +153,7 @@ def find_contamination(
     new_ids = spare_name()
     columns = f"n_words long, n_hit long, hits {SPANS}, {new_ids} array<string>"
     found = docs.withColumns({"hits": F.lit(None).cast(SPANS), "item_ids": F.array().cast("array<string>")})
-    for number, items in enumerate(_bounded_parts(benchmark, max_broadcast_bytes)):
+    for number, items in enumerate(_bounded_parts(benchmark, width, max_broadcast_bytes)):
         index = docs.sparkSession.sparkContext.broadcast(_index(items.toArrow(), width))
         found = with_text_columns(stored(found) if number else found, partial(_scan, index), columns, F.col("hits"))
         found = found.withColumn("item_ids", F.array_sort(F.array_compact(F.array_union("item_ids", new_ids))))

@@ -8,7 +8,7 @@ from spinmart.llm import queries
 from spinmart.llm.decontamination import WindowSet, cut_contamination, drop_contaminated, find_contamination
 from spinmart.llm.texts import Texts, Words
 from tests.llm import plain
-from tests.llm.corpora import by_id, documents, patchwork, stored_corpus, table_of
+from tests.llm.corpora import by_id, documents, patchwork, prose, stored_corpus, table_of
 from tests.support import physical_plan
 
 
@@ -27,6 +27,15 @@ def test_hits_match_brute_force_in_one_scan_or_several(spark, max_broadcast_byte
     assert "Exchange" not in physical_plan(found)
 
 
+def test_an_item_larger_than_a_broadcast_keeps_all_its_windows_and_gains_none(spark):
+    words = prose("long item", 400).split()
+    items = [(1, ", ".join(words)), (2, "round we go " * 900), (3, "far" + "." * 5000 + "apart"), (4, "-" * 5000)]
+    texts = [" ".join(words[first : first + n_words]) for n_words in (9, 10) for first in range(len(words))]
+    corpus = list(enumerate([*texts, "we go round " * 4, "round we go", "so far apart", "far"]))
+    found = find_contamination(documents(spark, corpus), benchmark(spark, items), max_broadcast_bytes=2500)
+    assert by_id(found, "n_words", "n_hit", "item_ids") == plain.contamination(corpus, items, 10)
+
+
 def test_equal_hashes_alone_are_no_hit():
     items, text = (Words(Texts.of(pa.array([content]))) for content in ("a b c", "x y a b"))
     windows = WindowSet.of(items, items.windows(2), 2)
@@ -41,7 +50,7 @@ def test_spans_or_whole_documents_can_be_removed(spark):
     assert set(by_id(drop_contaminated(found))) == {2, 3}
 
 
-def test_an_empty_benchmark_hits_nothing_and_an_oversized_item_is_refused(spark):
+def test_an_empty_benchmark_hits_nothing_and_an_oversized_word_is_refused(spark):
     docs = documents(spark, [(1, "some words")])
     assert by_id(find_contamination(docs, benchmark(spark, [])), "n_words", "contaminated") == {1: (2, False)}
     with pytest.raises(ValueError, match="single benchmark item"):
