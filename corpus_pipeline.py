@@ -8,26 +8,17 @@ An empty table stays empty, and nulls, repeated rows and odd texts fare as ``spi
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from spinmart.llm.decontamination import drop_contaminated, find_contamination
+from spinmart.llm import cleaning
 from spinmart.llm.documents import stored
 from spinmart.llm.near_duplicates import drop_near_duplicates
-from spinmart.llm.quality_classifier import train_quality_model
 from spinmart.llm.queries import read_table
-from spinmart.llm.secrets import redact_secrets, scan_secrets
 from spinmart.llm.tokenization import Tokenizer
 
 
-def _packed(docs: DataFrame, *inputs: str) -> DataFrame:
-    """An operator's ``inputs`` beside the whole ``row``, where no result column can replace one of the same name."""
-    return docs.select("doc_id", "text", *inputs, F.struct("*").alias("row"))
-
-
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Co-train the quality classifier on these documents, and drop those it rejects. Without labels all stay."""
-    model = train_quality_model(docs, read_table(spark, sf_dir, "labels"))
-    return model.score(_packed(docs, *model.metadata)).where("kept").select("row.*")
+    return cleaning.keep_good_documents(docs, read_table(spark, sf_dir, "labels"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,16 +28,12 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that share ten words in a row with a benchmark item, or the whole of a shorter one."""
-    return drop_contaminated(find_contamination(_packed(docs), read_table(spark, sf_dir, "benchmark"))).select("row.*")
+    return cleaning.keep_uncontaminated_documents(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask every secret that is not a widely copied example, and correct ``n_chars`` where the text changed."""
-    redacted = redact_secrets(scan_secrets(_packed(docs, "source")))
-    row = F.col("row")
-    length = F.length("text").cast(docs.schema["n_chars"].dataType)
-    changed = row.withField("text", F.col("text")).withField("n_chars", length)
-    return redacted.select(F.when(F.col("text") != row["text"], changed).otherwise(row).alias("row")).select("row.*")
+    return cleaning.mask_live_secrets(docs)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
