@@ -9,11 +9,12 @@ from __future__ import annotations
 from dataclasses import astuple, dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spinmart.llm import arrays
-from spinmart.llm.documents import with_text_columns
+from spinmart.llm.documents import stored, with_text_columns
 from spinmart.llm.learning import FEATURES, SparseRows, agreed_labels, descend, documents_of, labelled_sample, sigmoid
 from spinmart.llm.texts import NOT_ALPHANUMERIC, Texts, Words
 
@@ -37,17 +38,19 @@ def _terms(texts: Texts) -> SparseRows:
     return SparseRows.count_hashes(np.concatenate(docs), np.concatenate(hashes), len(texts), _HASH_BITS)
 
 
-def _vocabulary(rows: SparseRows, labels: np.ndarray, n_telling: int, n_frequent: int) -> np.ndarray:
+def _vocabulary(sample: DataFrame, labels: np.ndarray, n_telling: int, n_frequent: int) -> np.ndarray:
     """The terms that get parameters: those that tell most by themselves, and frequent ones, which may tell in pairs."""
-    terms, inverse, n_with = np.unique(rows.indices, return_inverse=True, return_counts=True)
-    n_toxic = np.bincount(inverse, np.repeat(labels, np.diff(rows.offsets)), len(terms))
-    evidence = np.zeros(len(terms))
-    for size, toxic in ((n_with, n_toxic), (len(rows) - n_with, labels.sum() - n_toxic)):
-        for seen, share in ((toxic, labels.mean()), (size - toxic, 1 - labels.mean())):
-            evidence += 2 * seen * np.log((seen + 1e-9) / (size * share + 1e-9))
-    telling = np.argsort(-evidence, kind="stable")[:n_telling]
-    frequent = np.argsort(-n_with, kind="stable")[:n_frequent]
-    return terms[np.union1d(telling[evidence[telling] >= _SIGNIFICANT], frequent)]
+    terms = with_text_columns(sample, lambda texts: [_terms(texts).to_arrow()], f"text {FEATURES}")
+    by_term = terms.select("label", F.explode("text.indices").alias("term")).groupBy("term")
+    counts = stored(by_term.agg(F.count("*").alias("n_with"), F.sum("label").alias("n_toxic")))
+    n_with, n_toxic, evidence = F.col("n_with"), F.col("n_toxic"), F.lit(0.0)
+    all_toxic, toxic_share = float(labels.sum()), float(labels.mean())
+    for size, toxic in ((n_with, n_toxic), (len(labels) - n_with, all_toxic - n_toxic)):
+        for seen, share in ((toxic, toxic_share), (size - toxic, 1 - toxic_share)):
+            evidence += 2 * seen * F.log((seen + 1e-9) / (size * share + 1e-9))
+    telling = counts.where(evidence >= _SIGNIFICANT).orderBy(evidence.desc(), "term").limit(n_telling)
+    frequent = counts.orderBy(n_with.desc(), "term").limit(n_frequent)
+    return np.unique(telling.union(frequent).toArrow()["term"].to_numpy())
 
 
 def _known(rows: SparseRows, vocabulary: np.ndarray) -> SparseRows:
@@ -103,6 +106,32 @@ class FactorizationMachine:
         return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
+def _prior_log_odds(examples: pa.Table) -> np.ndarray:
+    toxic, importance = examples["label"].to_numpy(), examples["weight"].to_numpy()
+    return np.log([(importance @ toxic + 0.01) / (importance @ (1 - toxic) + 1)], dtype=np.float32)
+
+
+def _fit(examples: pa.Table, vocabulary: np.ndarray, n_factors: int, n_steps: int) -> FactorizationMachine:
+    """Fit to examples whose ``text`` has been reduced to its places in ``vocabulary``."""
+    rows, bias = SparseRows.from_arrow(examples["text"]), _prior_log_odds(examples)
+    toxic, importance = examples["label"].to_numpy(), examples["weight"].to_numpy()
+    factors = np.random.default_rng(0).normal(0, 0.3, (len(vocabulary), n_factors)).astype(np.float32)
+    machine = FactorizationMachine(vocabulary, bias, np.zeros(len(vocabulary), np.float32), factors)
+
+    # A weight is held near 0 the more firmly, the less its term shifts the share of toxic documents by itself.
+    n_with, n_toxic = (rows.weighted_sum(counted, len(vocabulary)) for counted in (np.ones(len(rows)), toxic))
+    stiffness = 0.01 / len(rows) / (np.abs(n_toxic - n_with * toxic.mean()) / (n_with + 3) + 0.01) ** 4
+
+    def gradients(batch: np.ndarray) -> list[np.ndarray]:
+        for_bias, for_weights, for_factors = machine.gradients(rows.take(batch), toxic[batch], importance[batch])
+        return [for_bias, for_weights + stiffness * machine.weights, for_factors]
+
+    # A factor must earn its place: its L1 penalty is that of getting half an example wrong.
+    parameters, sparsity = [machine.bias, machine.weights, machine.factors], [0, 0, 0.5 / len(rows)]
+    descend(parameters, gradients, len(rows), rates=[0.1, 0.1, 0.05], sparsity=sparsity, n_steps=n_steps)
+    return machine
+
+
 def train_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
@@ -116,33 +145,20 @@ def train_toxicity_model(
 ) -> FactorizationMachine:
     """Fit a machine to at most ``max_labelled`` of the documents that ``labels`` marks as toxic (1) or not (0).
 
+    Terms are counted and chosen in Spark. Only the chosen ones are fetched for the fit, at most
+    ``n_telling_terms + n_frequent_terms`` of a document, however long it is.
+
     With no factors it is a plain logistic regression. Null and contradictory labels are ignored, and repeated
     rows count once. Without labels of both classes all texts get one score, which is near 0 unless all are toxic.
     """
     chosen = labelled_sample(docs, agreed_labels(labels, label), max_labelled)
-    sample = documents_of(chosen, docs.select("doc_id", "text"))
-    featurized = with_text_columns(sample, lambda texts: [_terms(texts).to_arrow()], f"text {FEATURES}")
-    examples = featurized.toArrow().sort_by("doc_id")
-    toxic, importance = examples["label"].to_numpy(), examples["weight"].to_numpy()
-    bias = np.log([(importance @ toxic + 0.01) / (importance @ (1 - toxic) + 1)], dtype=np.float32)
+    sample = stored(documents_of(chosen, docs.select("doc_id", "text")))
+    marks = chosen.toArrow()
+    toxic = marks["label"].to_numpy()
     if len(np.unique(toxic)) < 2:
-        return FactorizationMachine(np.zeros(0, np.int32), bias, np.zeros(0), np.zeros((0, n_factors)))
-
-    rows = SparseRows.from_arrow(examples["text"])
-    vocabulary = _vocabulary(rows, toxic, n_telling_terms, n_frequent_terms)
-    rows = _known(rows, vocabulary)
-    factors = np.random.default_rng(0).normal(0, 0.3, (len(vocabulary), n_factors)).astype(np.float32)
-    machine = FactorizationMachine(vocabulary, bias, np.zeros(len(vocabulary), np.float32), factors)
+        no_terms = np.zeros(0, np.int32)
+        return FactorizationMachine(no_terms, _prior_log_odds(marks), np.zeros(0), np.zeros((0, n_factors)))
 
-    # A weight is held near 0 the more firmly, the less its term shifts the share of toxic documents by itself.
-    n_with, n_toxic = (rows.weighted_sum(counted, len(vocabulary)) for counted in (np.ones(len(rows)), toxic))
-    stiffness = 0.01 / len(rows) / (np.abs(n_toxic - n_with * toxic.mean()) / (n_with + 3) + 0.01) ** 4
-
-    def gradients(batch: np.ndarray) -> list[np.ndarray]:
-        for_bias, for_weights, for_factors = machine.gradients(rows.take(batch), toxic[batch], importance[batch])
-        return [for_bias, for_weights + stiffness * machine.weights, for_factors]
-
-    # A factor must earn its place: its L1 penalty is that of getting half an example wrong.
-    parameters, sparsity = [machine.bias, machine.weights, machine.factors], [0, 0, 0.5 / len(rows)]
-    descend(parameters, gradients, len(rows), rates=[0.1, 0.1, 0.05], sparsity=sparsity, n_steps=n_steps)
-    return machine
+    vocabulary = _vocabulary(sample, toxic, n_telling_terms, n_frequent_terms)
+    known = with_text_columns(sample, lambda texts: [_known(_terms(texts), vocabulary).to_arrow()], f"text {FEATURES}")
+    return _fit(known.toArrow().sort_by("doc_id"), vocabulary, n_factors, n_steps)

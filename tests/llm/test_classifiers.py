@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from spinmart.llm import queries
+from spinmart.llm import queries, toxicity
 from spinmart.llm.learning import agreed_labels, labelled_sample
 from spinmart.llm.quality_classifier import train_quality_model
 from spinmart.llm.toxicity import train_toxicity_model
@@ -85,6 +85,21 @@ def test_held_out_labels_and_metadata_do_not_change_toxicity_scores(spark, small
     assert before == after
 
 
+def test_a_long_labelled_text_is_read_whole_but_only_its_chosen_terms_are_fetched(spark, monkeypatch):
+    # The rude word is made up for the test, and stands at the very end of its texts.
+    docs = documents(spark, [(n, prose(n, 3000) + " twiggy" * (n % 2)) for n in range(20)])
+    labels, fetched, fit = {n: n % 2 for n in range(20)}, [], toxicity._fit
+
+    def watched(examples, *others):
+        fetched.extend(len(row["indices"]) for row in examples["text"].to_pylist())
+        return fit(examples, *others)
+
+    monkeypatch.setattr(toxicity, "_fit", watched)
+    model = train_toxicity_model(docs, label_table(spark, "toxic", labels), n_telling_terms=5, n_frequent_terms=10)
+    assert len(fetched) == 20 and max(fetched) <= 15
+    assert rates(by_id(model.score(docs), "predicted"), labels) == [0, 1]
+
+
 def test_factors_learn_pairs_that_weights_alone_cannot(spark):
     # Invented groups and slurs: each word insults one group, and is harmless beside the other.
     chance, truth, corpus = random.Random(0), {}, []
