@@ -48,8 +48,11 @@ def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
 
 def covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
     """Which of ``size`` positions lie in at least one of the ranges."""
-    depth = np.bincount(starts, minlength=size + 1) - np.bincount(ends, minlength=size + 1)
-    return np.cumsum(depth[:size]) > 0
+    order = np.argsort(starts, kind="stable")
+    bounds = np.column_stack([starts[order], ends[order]]).ravel()
+    # A range that begins inside an earlier one leaves a gap of no length.
+    lengths = np.diff(np.maximum.accumulate(np.minimum(bounds, size)), prepend=0, append=size)
+    return np.repeat(np.arange(len(lengths)) % 2 == 1, lengths)
 
 
 def runs(flags: np.ndarray, breaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -98,7 +101,10 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
 
     def combine(left: np.ndarray, right: np.ndarray) -> np.ndarray:
         stirred = left * multiplier
-        return (stirred ^ (stirred >> 4 * hashes.itemsize) ^ right) * multiplier
+        stirred ^= stirred >> 4 * hashes.itemsize
+        stirred ^= right
+        stirred *= multiplier
+        return stirred
 
     return fold_windows(hashes, width, combine)
 

@@ -5,13 +5,13 @@ hash (a minimizer; Roberts et al. 2004). The choice depends on nothing but the w
 have equal heads. Neighbouring windows mostly share their anchor, and together they form a *passage*.
 
 A passage whose head occurs nowhere else cannot hold a repeated window. The others are *matches*. Only
-their text is shuffled, once per distinct passage, into blocks that an operator compares token by token.
+their text is shuffled, into blocks whose distinct passages an operator compares token by token.
 Hashes thus decide what is compared, never what is equal.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -48,6 +48,9 @@ _WINDOW_RUNS = "id long, variant long, first int, n_windows int"
 # A head with more distinct passages than this is split into single windows, so that blocks stay bounded.
 MAX_BLOCK_PASSAGES = 2000
 
+_BLOCK_BYTES = 4 * BATCH_BYTES
+_CORPUS_ORDER = [(name, "ascending") for name in [*DOCUMENT, "first"]]
+
 
 @dataclass(frozen=True)
 class Windows:
@@ -90,7 +93,9 @@ def _cut(windows: Windows, docs: pa.RecordBatch) -> list[pa.Array]:
     """The ``_PASSAGES`` of some documents."""
     tokens = windows.tokens(Texts.of(docs["text"]))
     hashes = arrays.window_hashes(tokens.hashes(), windows.head)
-    ranked = hashes.astype(np.uint64) << 32 | np.arange(len(hashes), dtype=np.uint64)
+    ranked = hashes.astype(np.uint64)
+    ranked <<= 32
+    ranked |= np.arange(len(hashes), dtype=np.uint64)
     starts = tokens.windows(windows.width)
     anchors = arrays.fold_windows(ranked, windows.width - windows.head + 1, np.minimum).astype(np.uint32)[starts]
     opening = np.flatnonzero(arrays.changes(anchors))
@@ -169,34 +174,44 @@ def _earliest(occurrences: DataFrame, *keys: str) -> DataFrame:
     return occurrences.groupBy(*keys).agg(earliest).select("earliest.*", *keys)
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
     """Regroup passages that are sorted by ``key`` into blocks of bounded size that cut no key in two."""
     pending = []
     for batch in batches:
-        for part in bounded(batch, "text", 4 * BATCH_BYTES):
+        for part in bounded(batch, "text", block_bytes):
             rows = pa.concat_batches([*pending, part])
             keys = rows["key"].to_numpy()
             cut = int(np.searchsorted(keys, keys[-1]))
             pending = [rows.slice(cut)]
-            yield rows.slice(0, cut)
+            if cut:
+                yield rows.slice(0, cut)
     yield from pending
 
 
-def _originals_in_blocks(passages: DataFrame, windows: Windows, find_repeats: FindRepeats) -> DataFrame:
+def _without_copies(rows: pa.RecordBatch) -> pa.RecordBatch:
+    """The earliest occurrence of each passage, still sorted by ``key``."""
+    rows = rows.sort_by([("key", "ascending"), *_CORPUS_ORDER])
+    return rows.filter(arrays.first_seen(value_ids(rows["text"])))
+
+
+def _originals_in_blocks(
+    passages: DataFrame, windows: Windows, find_repeats: FindRepeats, block_bytes: int
+) -> DataFrame:
     schema = arrow_schema(_WINDOW_RUNS)
 
+    def compare(rows: pa.RecordBatch) -> pa.RecordBatch:
+        rows = rows.sort_by(_CORPUS_ORDER)
+        tokens = windows.tokens(Texts.of(rows["text"]))
+        documents = np.cumsum(np.any([arrays.changes(rows[name].to_numpy()) for name in DOCUMENT], axis=0))
+        original = np.zeros(len(tokens), bool)
+        original[tokens.windows(windows.width)] = ~find_repeats(Block(tokens, documents), windows.width)
+        return record_batch(_window_runs(rows, tokens, *arrays.runs(original, tokens.offsets)), schema)
+
     def compare_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _blocks(batches):
+        for rows in map(_without_copies, _blocks(batches, _BLOCK_BYTES)):
             rivalled = arrays.recurring(value_ids(rows["key"]))
-            yield record_batch(rows.filter(~rivalled).select(schema.names).columns, schema)
-            if rivalled.any():
-                rows = rows.filter(rivalled).sort_by([(name, "ascending") for name in [*DOCUMENT, "first"]])
-                tokens = windows.tokens(Texts.of(rows["text"]))
-                documents = np.cumsum(arrays.changes(arrays.pair_ids(*[value_ids(rows[name]) for name in DOCUMENT])))
-                repeats = find_repeats(Block(tokens, documents), windows.width)
-                original = np.zeros(len(tokens), bool)
-                original[tokens.windows(windows.width)] = ~repeats
-                yield record_batch(_window_runs(rows, tokens, *arrays.runs(original, tokens.offsets)), schema)
+            alone = record_batch(rows.filter(~rivalled).select(schema.names).columns, schema)
+            yield pa.concat_batches([alone, *map(compare, _blocks([rows.filter(rivalled)], block_bytes))])
 
     return passages.repartition("key").sortWithinPartitions("key").mapInArrow(compare_blocks, _WINDOW_RUNS)
 
@@ -207,10 +222,12 @@ def judge_matches(
     windows: Windows,
     find_repeats: FindRepeats,
     max_block_passages: int = MAX_BLOCK_PASSAGES,
+    block_bytes: int = _BLOCK_BYTES,
 ) -> DataFrame:
     """For each document with matches, the ranges of windows that are ``matched``, and of those the ``original`` ones.
 
     Naming the originals, and not the repeats, means that the copies of a hot passage need never be looked up again.
+    ``find_repeats`` is given about ``block_bytes`` of text at a time.
     """
     passage = F.struct("first", "n_windows", "start", "size", "key")
     by_document = stored(matches.groupBy(*DOCUMENT).agg(F.collect_set(passage).alias("passages")))
@@ -218,10 +235,18 @@ def judge_matches(
     texts = sparse_join(keyed(docs, F.col("text").cast("string")), wanted, DOCUMENT)
     occurrences = map_texts(texts, partial(_passage_texts, windows), f"{_WINDOW_RUNS}, key long, text binary")
     # Storing them frees the shuffle of the documents before that of the passages begins.
-    distinct = stored(_earliest(stored(occurrences), "key", "text"))
-
-    crowded = stored(distinct.groupBy("key").count().where(F.col("count") > max_block_passages).select("key"))
-    in_blocks = _originals_in_blocks(skew_join(distinct, crowded, ["key"], "left_anti"), windows, find_repeats)
+    occurrences = stored(occurrences)
+
+    def keys_beyond_a_block(passages: DataFrame) -> DataFrame:
+        return stored(passages.groupBy("key").count().where(F.col("count") > max_block_passages).select("key"))
+
+    # Only the copies under a frequent head need a shuffle of their own to be combined. The others meet in their block.
+    frequent = keys_beyond_a_block(occurrences)
+    distinct = stored(_earliest(skew_join(occurrences, frequent, ["key"], "left_semi"), "key", "text"))
+    crowded = keys_beyond_a_block(distinct)
+    rare = skew_join(occurrences, frequent, ["key"], "left_anti")
+    fitting = rare.unionByName(skew_join(distinct, crowded, ["key"], "left_anti"))
+    in_blocks = _originals_in_blocks(fitting, windows, find_repeats, block_bytes)
     split = map_texts(
         skew_join(distinct, crowded, ["key"], "left_semi"),
         partial(_single_windows, windows),

@@ -13,18 +13,20 @@ import uuid
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spinmart.llm.documents import compact_writes
-from spinmart.llm.passages import PLACE, Windows, as_matches, cut_passages, with_twins_matched
+from spinmart.llm.documents import DOCUMENT, compact_writes
+from spinmart.llm.passages import Windows, as_matches, cut_passages
 from spinmart.llm.texts import Bytes
 from spinmart.operators.joins import skew_join
 from spinmart.scratch import new_folder
 from spinmart.session import shuffle_partitions, temporary_settings
 from spinmart.sources.filesystem import StoragePath
 
-_SUFFIX = "head binary, id long, variant long, first int, n_windows int, start int, size int, matched boolean"
+# Of a batch's suffixes with one head, each but the first ``follows``.
+_SUFFIX = "head binary, id long, variant long, first int, n_windows int, matched boolean, follows boolean"
+_PASSAGE = ["head", *DOCUMENT, "first", "n_windows", "matched"]
 
 # Read each shard in one task, trust its order, and let a union pair the shards of its inputs.
 _SHARDWISE = {
@@ -34,15 +36,32 @@ _SHARDWISE = {
     "spark.sql.unionOutputPartitioning": "true",
 }
 
+# Heads hardly repeat, so a dictionary of them is wasted work. So is compressing files that last for one batch.
+_LEVEL_OPTIONS = {"parquet.enable.dictionary": "false", "parquet.compression.codec.zstd.level": "1"}
+_UNSORTED_OPTIONS = {"parquet.enable.dictionary": "false", "compression": "none"}
+
 
 class Level(NamedTuple):
     name: str
     n_batches: int
 
 
+def _with_runs_marked(leading: DataFrame) -> DataFrame:
+    """Sort suffixes by their heads. Mark those with an equal neighbour as ``matched``, and which one ``follows``."""
+    run = Window.partitionBy("head").orderBy("head")
+    follows, followed = (F.lag(F.lit(True), step, False).over(run) for step in (1, -1))
+    return leading.withColumns({"matched": F.col("matched") | follows | followed, "follows": follows})
+
+
 def merge_scan(suffixes: DataFrame, others: DataFrame) -> DataFrame:
-    """The unmatched suffixes that begin like one of ``others``, found by reading two sorted arrays side by side."""
-    return suffixes.where("NOT matched").join(others.hint("merge"), "head", "left_semi")
+    """The unmatched suffixes of either sorted array that begin like one of the other, from one pass over both.
+
+    One suffix stands for its batch's whole run of equal heads, so a hot head makes no more pairs than any other.
+    """
+    one, other = (level.where("follows IS NOT TRUE") for level in (suffixes, others))
+    pairs = one.alias("one").join(other.alias("other").hint("merge"), "head")
+    both = F.array(*[F.struct(*[f"{side}.{name}" for name in _PASSAGE]) for side in ("one", "other")])
+    return pairs.select(F.inline(both)).where("NOT matched")
 
 
 class SuffixIndex:
@@ -76,16 +95,18 @@ class SuffixIndex:
         """
         with compact_writes(self._spark), temporary_settings(self._spark, _SHARDWISE):
             levels = self._merged_levels()
-            unsorted = self._write(cut_passages(batch, self.windows), "passages")
+            cut = cut_passages(batch, self.windows).select(*_PASSAGE, "leads")
+            unsorted = self._write(cut, "passages", **_UNSORTED_OPTIONS)
             passages = self._read(unsorted)
-            leading = passages.where("leads").select("head", *PLACE, "matched").repartition(self._n_shards, "head")
-            newest = self._write_level(with_twins_matched(leading), 1)
+            leading = passages.where("leads").select(_PASSAGE).repartition(self._n_shards, "head")
+            newest = self._write_level(_with_runs_marked(leading), 1)
 
             suffixes = self.read_level(newest)
             found = [passages.where("NOT leads"), suffixes.where("matched")]
-            for older in map(self.read_level, levels):
-                found += [merge_scan(suffixes, older), merge_scan(older, suffixes)]
-            matches = self._write(reduce(DataFrame.unionByName, map(as_matches, found)), "matches")
+            found += [merge_scan(older, suffixes) for older in map(self.read_level, levels)]
+            in_bytes = {"start": F.col("first"), "size": F.col("n_windows") + self.windows.width - 1}
+            placed = [as_matches(rows.withColumns(in_bytes)) for rows in found]
+            matches = self._write(reduce(DataFrame.unionByName, placed), "matches", **_LEVEL_OPTIONS)
 
         superseded = [level.name for level in self.levels if level not in levels]
         self._commit([*levels, newest], [*self._matches, matches])
@@ -133,9 +154,9 @@ class SuffixIndex:
         self._made_here.add(name)
         return name
 
-    def _write(self, rows: DataFrame, kind: str) -> str:
+    def _write(self, rows: DataFrame, kind: str, **options: str) -> str:
         name = self._new_name(kind)
-        rows.write.parquet(str(self._folder / name))
+        rows.write.options(**options).parquet(str(self._folder / name))
         return name
 
     def _read(self, *names: str) -> DataFrame:
@@ -143,7 +164,7 @@ class SuffixIndex:
 
     def _write_level(self, suffixes: DataFrame, n_batches: int) -> Level:
         name = self._new_name("level")
-        writer = suffixes.write.format("parquet").option("parquet.enable.dictionary", "false")
+        writer = suffixes.write.format("parquet").options(**_LEVEL_OPTIONS)
         writer.bucketBy(self._n_shards, "head").sortBy("head").saveAsTable(name, path=(self._folder / name).uri())
         self._spark.sql(f"DROP TABLE {name}")
         return Level(name, n_batches)

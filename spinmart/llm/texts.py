@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 
 from spinmart.llm import arrays
 
@@ -79,7 +80,14 @@ class Texts:
 
     def slices(self, starts: np.ndarray, ends: np.ndarray) -> Texts:
         """Ranges of ``data``, as texts of their own."""
-        return Texts(self.data[arrays.ranges(starts, ends - starts)], arrays.offsets_of(ends - starts))
+        lengths = ends - starts
+        offsets, longest = arrays.offsets_of(lengths), int(lengths.max(initial=0))
+        if not 0 < longest * len(lengths) <= 4 * offsets[-1]:
+            return Texts(self.data[arrays.ranges(starts, lengths)], offsets)
+        # Ranges of about one length are copied as the rows of a table, which takes no index for each byte.
+        table = sliding_window_view(np.concatenate([self.data, np.zeros(longest, np.uint8)]), longest)[starts]
+        kept = table.ravel() if table.size == offsets[-1] else table[np.arange(longest) < lengths[:, None]]
+        return Texts(kept, offsets)
 
     def spans(self, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
         """Ascending ranges of ``data`` as a column of ``SPANS``, each counted from the start of its text."""

@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from spinmart.llm import queries
+from spinmart.llm import arrays, queries, suffix_dedup
 from spinmart.llm.passages import Block, Windows, cut_passages
 from spinmart.llm.substring_dedup import Reference, copied_windows, greedy_factors, remove_copied_passages
 from spinmart.llm.suffix_dedup import add_and_remove_repeated_bytes, remove_repeated_bytes
@@ -92,6 +92,37 @@ def test_a_standing_index_merges_equal_levels_and_survives_reopening(spark, tmp_
     assert "SortMergeJoin" in plan and "Exchange" not in plan
 
 
+def test_one_scan_finds_the_matches_of_both_levels_and_a_hot_head_once(spark):
+    shared, hot = prose("shared", 40), prose("hot", 40)
+    index = SuffixIndex(spark, n_shards=2)
+    index.add(documents(spark, [(1, shared), *[(n, hot) for n in range(2, 20)]]).repartition(4))
+    index.add(documents(spark, [(20, shared), (21, hot)]))
+    found = merge_scan(*map(index.read_level, index.levels)).select("id", "first").collect()
+    assert {row.id for row in found} == {1, 20, 21}
+    assert len(found) == len(set(found))
+
+
+def test_passages_that_share_only_a_head_are_not_sorted(monkeypatch):
+    sizes = []
+
+    def counting(symbols, depth):
+        sizes.append(len(symbols))
+        return suffix_array(symbols, depth)
+
+    monkeypatch.setattr(suffix_dedup, "suffix_array", counting)
+    block = Block(Bytes(Texts.of(pa.array(["1abcd2", "34ab56", "7abcd8"]))), np.arange(3))
+    assert np.flatnonzero(suffix_dedup._later_suffixes(block, 4)).tolist() == [7]
+    assert sizes == [12]
+
+
+@settings(deadline=None)
+@given(st.lists(st.lists(st.integers(0, 30), min_size=2, max_size=2).map(sorted)))
+def test_ranges_in_any_order_are_covered_and_copied(ranges):
+    text, (starts, ends) = bytes(range(30)), np.array(ranges, np.int64).reshape(-1, 2).T
+    assert arrays.covered(starts, ends, 30).tolist() == [any(a <= n < b for a, b in ranges) for n in range(30)]
+    assert Texts.of(pa.array([text])).slices(starts, ends).to_arrow().to_pylist() == [text[a:b] for a, b in ranges]
+
+
 def test_loops_and_hot_passages_do_not_swell_the_index(spark):
     loops = cut_passages(documents(spark, [(1, "a" * 50_000), (2, "round and " * 5000)]), Windows(Bytes, 100))
     assert loops.count() <= 10
