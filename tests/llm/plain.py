@@ -45,7 +45,7 @@ def base_secrets(text: str | None) -> list[tuple[str, int, int]]:
         ("hex", r"[0-9a-f]+", 0, 32),
     ]
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, pattern, group, least in patterns
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
