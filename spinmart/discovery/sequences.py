@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spinmart.functions.calendar import epoch_micros
@@ -14,6 +14,8 @@ from spinmart.operators.ranking import top_rows
 from spinmart.operators.timeline import AT, Look, first_after, look_along, total_before
 from spinmart.scratch import materialize
 
+_STRETCH_PLAYS = 1000
+
 
 def _plays(facts: DataFrame, columns: list[str], **looks: Look) -> DataFrame:
     """One ``play`` per session and instant, the smallest of its facts, with ``looks`` along the session."""
@@ -23,15 +25,26 @@ def _plays(facts: DataFrame, columns: list[str], **looks: Look) -> DataFrame:
     return look_along(plays, SESSION, rows_like=in_session, **looks).drop(AT)
 
 
-def nearby_plays(facts: DataFrame, reach: int) -> DataFrame:
-    """Each ``play`` with every ``other`` at most ``reach`` plays before or after it in its session.
+def placed_plays(facts: DataFrame) -> DataFrame:
+    """Each ``play`` of a ``song_id`` and ``artist_id``, its session and ``position``, and whether it is ``alone``."""
+    looks = {"position": total_before(F.lit(1)), "next_at": first_after(F.col(AT))}
+    plays = _plays(facts, ["song_id", "artist_id"], **looks)
+    return plays.withColumn("alone", (F.col("position") == 0) & F.col("next_at").isNull()).drop("next_at")
+
+
+def nearby_plays(plays: DataFrame, reach: int) -> DataFrame:
+    """Each placed ``play``, of any type, with every ``other`` at most ``reach`` plays from it in its session.
 
-    Both are structs of ``song_id`` and ``artist_id``. The result grows with the plays, however long a session is.
+    A session is cut into stretches that overlap by the reach, so a play is shuffled about once, and the result
+    grows with the plays, however long a session is.
     """
-    numbered = materialize(_plays(facts, ["song_id", "artist_id"], position=total_before(F.lit(1))))
-    ahead = numbered.withColumn("position", F.explode(F.sequence(F.col("position") + 1, F.col("position") + reach)))
-    pairs = ahead.join(numbered.withColumnRenamed("play", "other"), [*SESSION, "position"])
-    return both_ways(pairs.select("play", "other"), ["play"], ["other"])
+    position, length = F.col("position"), max(_STRETCH_PLAYS, reach)
+    own, earlier = F.floor(position / length), F.floor(F.greatest(position - reach, F.lit(0)) / length)
+    in_order = Window.partitionBy(*SESSION, "stretch").orderBy("position")
+    ahead = F.collect_list("play").over(in_order.rowsBetween(1, reach))
+    followed = plays.withColumn("stretch", F.explode(F.sequence(earlier, own))).withColumn("ahead", ahead)
+    pairs = followed.where(F.col("stretch") == own).select("play", F.explode("ahead").alias("other"))
+    return both_ways(pairs, ["play"], ["other"])
 
 
 def transition_counts(facts: DataFrame) -> DataFrame:

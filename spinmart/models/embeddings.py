@@ -12,48 +12,62 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spinmart.discovery.sequences import nearby_plays
+from spinmart.discovery.sequences import nearby_plays, placed_plays
 from spinmart.operators.basics import stack
 from spinmart.operators.joins import skew_join
 from spinmart.operators.ordering import sorted_with_consecutive_ids
 from spinmart.scratch import materialize
 
-_PAIRS_PER_BLOCK = 5_000_000
+# Every iteration sends each vector to each block that needs it. So there are more blocks only once these are full,
+# at some hundreds of megabytes.
+_PAIRS_PER_BLOCK = 16_000_000
 
 
 def _dot(left: Column, right: Column) -> Column:
     return F.aggregate(F.zip_with(left, right, lambda x, y: x * y), F.lit(0.0), lambda total, term: total + term)
 
 
-def _context_counts(facts: DataFrame, reach: int) -> DataFrame:
-    """How often each song is near each song and artist.
+def _numbered(rows: DataFrame, column: str) -> DataFrame:
+    """The distinct values of a column, with their ``<column>_no`` in sorted order."""
+    distinct = materialize(rows.select(column).distinct())
+    return materialize(sorted_with_consecutive_ids(distinct, [column], f"{column}_no"))
 
-    Most songs have few plays, and artists tie those to the rest. A song is always near its own
-    artist, so one that was only ever played alone has a place too.
-    """
-
-    def artist(column: str) -> Column:
-        return F.concat(F.lit("artist "), column)
 
-    around = F.explode(F.array(F.concat(F.lit("song "), "other.song_id"), artist("other.artist_id")))
-    neighbours = nearby_plays(facts, reach).select("play.song_id", around.alias("context"))
-    own = facts.select("song_id", artist("artist_id").alias("context"))
-    return stack([neighbours, own]).groupBy("song_id", "context").count()
+def _context_counts(facts: DataFrame, songs: DataFrame, reach: int) -> DataFrame:
+    """How often each of the numbered ``songs`` is near each song and artist, which have a ``context_no``.
 
-
-def _numbered(counts: DataFrame, column: str) -> DataFrame:
-    totals = counts.groupBy(column).agg(F.sum("count").alias(f"{column}_total"))
-    return materialize(sorted_with_consecutive_ids(totals, [column], f"{column}_no"))
+    Most songs have few plays, and artists tie those to the rest. A song is always near its own
+    artist, so one that was only ever played alone has a place too. Ids give way to numbers before plays are paired,
+    since there are many times more pairs than plays.
+    """
+    as_song, as_artist = (F.concat(F.lit(f"{kind} "), f"play.{kind}_id") for kind in ("song", "artist"))
+    plays = materialize(placed_plays(facts).where(~F.col("alone")).drop("alone"))
+    recordings = materialize(facts.groupBy(F.struct("song_id", "artist_id").alias("play")).count())
+    named = stack([plays.select(as_song.alias("context")), recordings.select(as_artist.alias("context"))])
+    contexts = _numbered(named, "context")
+
+    coded = skew_join(recordings.withColumn("song_id", F.col("play.song_id")), songs, ["song_id"], "left")
+    for name, context in {"as_song": as_song, "as_artist": as_artist}.items():
+        like = recordings.select(context.alias("context"))
+        coded = skew_join(coded.withColumn("context", context), contexts, ["context"], "left", left_like=like)
+        coded = coded.withColumnRenamed("context_no", name)
+    coded = materialize(coded.select("play", "count", F.struct("song_id_no", "as_song", "as_artist").alias("code")))
+
+    plays = skew_join(plays, coded.drop("count"), ["play"]).withColumn("play", F.col("code")).drop("code")
+    around = F.explode(F.array("other.as_song", "other.as_artist")).alias("context_no")
+    neighbours = nearby_plays(plays, reach).select("play.song_id_no", around, F.lit(1).alias("count"))
+    own = coded.select("code.song_id_no", F.col("code.as_artist").alias("context_no"), "count")
+    return stack([neighbours, own]).dropna().groupBy("song_id_no", "context_no").agg(F.sum("count").alias("count"))
 
 
 def song_vectors(facts: DataFrame, dimensions: int = 24, reach: int = 3, iterations: int = 5) -> DataFrame:
     """One ``vector`` of unit length per played song, so that a dot product is a cosine similarity."""
-    counts = materialize(_context_counts(facts, reach))
+    songs = _numbered(facts, "song_id")
+    # The factorisation keeps this order in the blocks that it shuffles, which then compress well.
+    counts = materialize(_context_counts(facts, songs, reach).sortWithinPartitions("context_no", "song_id_no"))
     n_pairs = counts.count()
     if not n_pairs:
-        return counts.select("song_id", F.array().cast("array<float>").alias("vector"))
-    songs, contexts = _numbered(counts, "song_id"), _numbered(counts, "context")
-    numbered = skew_join(skew_join(counts, songs, ["song_id"]), contexts, ["context"], left_like=counts)
+        return songs.limit(0).select("song_id", F.array().cast("array<float>").alias("vector"))
 
     n_blocks = max(math.ceil(n_pairs / _PAIRS_PER_BLOCK), min(facts.sparkSession.sparkContext.defaultParallelism, 8))
     factorisation = ALS(
@@ -67,7 +81,7 @@ def song_vectors(facts: DataFrame, dimensions: int = 24, reach: int = 3, iterati
         numUserBlocks=n_blocks,
         numItemBlocks=n_blocks,
         seed=0,
-    ).fit(numbered.select("context_no", "song_id_no", F.log1p("count").alias("rating")))
+    ).fit(counts.select("context_no", "song_id_no", F.log1p("count").alias("rating")))
 
     factors = factorisation.itemFactors.toDF("song_id_no", "factors")
     measured = factors.withColumn("norm", F.greatest(F.sqrt(_dot(F.col("factors"), F.col("factors"))), F.lit(1e-30)))

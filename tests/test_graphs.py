@@ -1,15 +1,17 @@
 """Components, PageRank and communities."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 from itertools import permutations
 
 import numpy as np
 import pytest
 
+from spinmart.discovery import sequences
 from spinmart.discovery.artists import scenes
 from spinmart.discovery.queries import artist_communities, song_pagerank
+from spinmart.models import embeddings
 from spinmart.models.embeddings import similar_songs, song_vectors
 from spinmart.models.queries import song_embeddings
 from spinmart.operators.communities import louvain
@@ -132,3 +134,20 @@ def test_song_vectors_are_nearest_within_a_genre(facts_of_four_genres):
     genres = np.array([song[0] for song in songs])
     assert (genres[np.argsort(-similarity)[:, 1:11]] == genres[:, None]).mean() > 0.9
     assert {song[0] for song, _ in tuples(similar_songs(vectors, "B3-1", 5))} == {"B"}
+
+
+def test_neighbours_are_counted_as_numbers_across_the_stretches_of_a_session(spark, monkeypatch):
+    monkeypatch.setattr(sequences, "_STRETCH_PLAYS", 4)
+    order = [1 + n * n % 5 for n in range(14)]
+    play = {"song_id": "S0", "artist_id": "A", "user_id": 1, "session_id": 0, "start_time": datetime(2020, 1, 1)}
+    plays = [play] + [
+        play | {"song_id": f"S{song}", "session_id": 1, "start_time": datetime(2020, 1, 1, 0, minute)}
+        for minute, song in enumerate(order)
+    ]
+    songs = columns(spark, "song_id song_id_no", [(f"S{n}", n) for n in range(6)])
+    context_no = {song: number for number, song in enumerate(sorted(set(order)), 1)}
+    expected = Counter((song, 0) for song in [0, *order])
+    near = [(order[a], order[b]) for a, b in permutations(range(14), 2) if abs(a - b) <= 3]
+    expected += Counter((song, context) for song, other in near for context in (0, context_no[other]))
+    counts = embeddings._context_counts(frame(spark, SONGPLAY, plays), songs, 3)
+    assert tuples(counts) == sorted((*pair, count) for pair, count in expected.items())
