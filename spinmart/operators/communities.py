@@ -13,7 +13,15 @@ from pyspark.sql import functions as F
 
 from spinmart.operators.basics import stack
 from spinmart.operators.joins import skew_join
-from spinmart.scratch import materialize
+from spinmart.scratch import checkpoint, materialize, write_scratch
+from spinmart.session import shuffle_partitions, temporary_settings
+
+# A node is handled in one piece for each so much of its degree, so that no task gets all the edges of a hub.
+_PIECE_DEGREE = 20_000
+
+# Tasks aim at the larger number of edges, and go down to the smaller to keep all cores busy.
+_TASK_EDGES = 2_000_000
+_LEAST_TASK_EDGES = 25_000
 
 
 def _labelled(edges: DataFrame, end: str, labels: DataFrame, edges_like: DataFrame) -> DataFrame:
@@ -32,29 +40,63 @@ def _singletons(edges: DataFrame) -> DataFrame:
     return degrees.withColumn("community", F.col("node"))
 
 
-def _sweep(edges: DataFrame, labels: DataFrame, total_weight: float, may_move: Column) -> DataFrame:
-    """Let nodes move to the neighbouring community that raises the modularity the most.
+def _n_pieces(degree: str) -> Column:
+    return F.floor(F.col(degree) / _PIECE_DEGREE) + 1
 
-    Each node also tells what it added to the modularity ``before``, and what its best move ``promises``.
+
+def _neighbour_lists(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """For each ``piece`` of each node ``dst`` the ``neighbours`` to tell its community. It is one, without a weight.
+
+    The lists stay partitioned and sorted as a join needs them, so no sweep shuffles them again.
     """
-    ties = _labelled(edges.where(F.col("src") != F.col("dst")), "dst", labels, edges)
-    ties = ties.select(F.col("src").alias("node"), "degree", F.col("dst").alias("community"), "weight")
-    own = labels.select("node", "degree", "community", F.lit(0).alias("weight"), F.lit(1).alias("is_own"))
+    spark, n_edges = edges.sparkSession, edges.count()
+    cores = min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+    # Spark does not count a single partition as hashed.
+    n_tasks = max(n_edges // _TASK_EDGES, min(cores, n_edges // _LEAST_TASK_EDGES), 2)
+    degrees = nodes.select("node", "degree")
+    links = edges.where(F.col("src") != F.col("dst")).withColumnRenamed("src", "node")
+    hubs = write_scratch(degrees.where(_n_pieces("degree") > 1).toDF("dst", "hub_degree"))
+    ties = skew_join(skew_join(links, degrees, ["node"]), hubs, ["dst"], "left", left_like=links)
+    ties = stack([ties, degrees.withColumn("dst", F.col("node"))])
+    ties = ties.withColumn("piece", F.coalesce(F.pmod(F.xxhash64("node"), _n_pieces("hub_degree")), F.lit(0)))
+    neighbours = F.collect_list(F.struct("node", "degree", "weight")).alias("neighbours")
+    # A checkpoint of an adaptive plan forgets how its rows are partitioned.
+    with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        lists = ties.repartition(n_tasks, "dst", "piece").groupBy("dst", "piece").agg(neighbours)
+        return checkpoint(lists.sortWithinPartitions("dst", "piece"))
+
+
+def _choices(lists: DataFrame, labels: DataFrame, total_weight: float) -> DataFrame:
+    """Each node's ``best`` and ``own`` community, from one shuffle of the edges. A hub has a row for each piece."""
+    volumes = labels.groupBy("community").agg(F.sum("degree").alias("volume"))
+    pieces = F.explode(F.sequence(F.lit(0), _n_pieces("degree") - 1)).alias("piece")
+    news = skew_join(labels, volumes, ["community"]).select(F.col("node").alias("dst"), pieces, "community", "volume")
+    ties = lists.join(news.hint("merge"), ["dst", "piece"]).select("volume", "community", F.inline("neighbours"))
     options = (
-        stack([ties, own])
-        .groupBy("node", "degree", "community")
-        .agg(F.sum("weight").alias("weight"), F.count("is_own").alias("is_own"))
+        ties.withColumn("piece", F.pmod(F.xxhash64("community"), _n_pieces("degree")))
+        .repartition("node", "piece")
+        .groupBy("node", "piece", "degree", "community", "volume")
+        .agg(F.sum("weight").alias("weight"), F.count_if(F.isnull("weight")).alias("is_own"))
     )
-    volumes = labels.groupBy("community").agg(F.sum("degree").alias("volume"))
     others_there = F.col("volume") - F.col("is_own") * F.col("degree")
-    gain = (F.col("weight") - F.col("degree") / total_weight * others_there) / total_weight
+    gain = (F.coalesce("weight", F.lit(0)) - F.col("degree") / total_weight * others_there) / total_weight
     option = F.struct(gain.alias("gain"), "is_own", "community")
-    judged = (
-        skew_join(options, volumes, ["community"], left_like=labels)
-        .groupBy("node", "degree")
-        .agg(F.max(option).alias("best"), F.max(F.when(F.col("is_own") == 1, option)).alias("own"))
-    )
-    return judged.select(
+    own = F.when(F.col("is_own") == 1, option)
+    return options.groupBy("node", "piece", "degree").agg(F.max(option).alias("best"), F.max(own).alias("own"))
+
+
+def _with_hubs_combined(choices: DataFrame) -> DataFrame:
+    is_hub = _n_pieces("degree") > 1
+    hubs = choices.where(is_hub).groupBy("node", "degree").agg(F.max("best").alias("best"), F.max("own").alias("own"))
+    return stack([choices.where(~is_hub), write_scratch(hubs)])
+
+
+def _moved(choices: DataFrame, may_move: Column) -> DataFrame:
+    """Let nodes move to the neighbouring community that raises the modularity the most.
+
+    Each node also tells what it added to the modularity ``before``, and what its best move ``promises``.
+    """
+    return choices.select(
         "node",
         "degree",
         F.when(may_move, F.col("best.community")).otherwise(F.col("own.community")).alias("community"),
@@ -64,16 +106,16 @@ def _sweep(edges: DataFrame, labels: DataFrame, total_weight: float, may_move: C
 
 
 def _settled(
-    edges: DataFrame, labels: DataFrame, total_weight: float, tolerance: float, seed: str
+    lists: DataFrame, labels: DataFrame, total_weight: float, tolerance: float, seed: str
 ) -> tuple[DataFrame, float]:
     """The labels, and their gain, once a turn for every node promises or brings less than ``tolerance``."""
-    labels = materialize(labels)
-    edges = materialize(skew_join(edges, labels.select(F.col("node").alias("src"), "degree"), ["src"]))
+    has_hubs = not labels.where(_n_pieces("degree") > 1).isEmpty()
     best, scores = labels, []
     for sweep in count():
         # If all nodes moved at once, two neighbours would keep trading places. So random halves take turns.
         may_move = F.pmod(F.xxhash64("node", F.lit(f"{seed} {sweep // 2}")), F.lit(2)) == sweep % 2
-        moved = materialize(_sweep(edges, labels, total_weight, may_move))
+        choices = write_scratch(_choices(lists, labels, total_weight).drop("piece"))
+        moved = _moved(_with_hubs_combined(choices) if has_hubs else choices, may_move)
         # Decimal sums do not depend on the order of the rows, and so neither does the moment to stop.
         sums = moved.agg(*[F.sum(F.col(name).cast("decimal(28,24)")) for name in ("before", "promises")]).first()
         score, promised = (float(value or 0) for value in sums)
@@ -93,12 +135,15 @@ def louvain(edges: DataFrame, tolerance: float = 0.005) -> DataFrame:
     """
     graph = edges = materialize(edges)
     total_weight = float(edges.agg(F.sum("weight")).first()[0] or 1)
-    found, gain = _settled(graph, _singletons(graph), total_weight, tolerance, "level 0")
+    nodes = materialize(_singletons(edges))
+    lists = _neighbour_lists(edges, nodes)
+    found, gain = _settled(lists, nodes, total_weight, tolerance, "level 0")
     labels = found
     for level in count(1):
         if gain < tolerance:
-            return _settled(edges, labels, total_weight, tolerance, "final")[0].select("node", "community")
+            return _settled(lists, labels, total_weight, tolerance, "final")[0].select("node", "community")
         graph = materialize(_contracted(graph, found))
-        found, gain = _settled(graph, _singletons(graph), total_weight, tolerance, f"level {level}")
+        nodes = materialize(_singletons(graph))
+        found, gain = _settled(_neighbour_lists(graph, nodes), nodes, total_weight, tolerance, f"level {level}")
         merged = found.select(F.col("node").alias("part"), "community")
         labels = materialize(skew_join(labels.withColumnRenamed("community", "part"), merged, ["part"]).drop("part"))
