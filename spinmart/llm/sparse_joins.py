@@ -1,36 +1,17 @@
-"""Joins in which few rows find a partner, done without shuffling all the others.
-
-The partners' keys go into a Bloom filter of bounded size, which is broadcast. A row that fails it has no
-partner. Past some tens of millions of keys the filter fills up and passes every row, which changes only the cost.
-"""
+"""Joins in which few rows find a partner, done without shuffling all the others."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from spinmart.operators.joins import skew_join
-
-_MAX_FILTER_WORDS = 2**20
-_KEYS_PER_WORD = 6
-
-
-def _sifted(rows: DataFrame, partners: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """The rows that may have a partner, and those that have none. Each key sets three bits of one 64-bit word."""
-    n_words = min(partners.count() // _KEYS_PER_WORD + 1, _MAX_FILTER_WORDS)
-    word = F.pmod(F.xxhash64(*keys), F.lit(n_words))
-    bits = F.expr(" | ".join(f"shiftleft(1L, hash({', '.join(keys)}) >> {shift})" for shift in (0, 8, 16)))
-    # Named after a key, these columns can clash with no other.
-    place, filled = f"{keys[0]}_word", f"{keys[0]}_bits"
-    words = F.broadcast(partners.groupBy(word.alias(place)).agg(F.bit_or(bits).alias(filled)))
-    passes = (word == F.col(place)) & (F.col(filled).bitwiseAND(bits) == bits)
-    return rows.join(words, passes, "left_semi"), rows.join(words, passes, "left_anti")
+from spinmart.operators.sifting import sifted
 
 
 def sparse_join(rows: DataFrame, partners: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An ``inner`` or ``left`` join. ``partners`` is read several times, and for a left join so is ``rows``."""
-    hopeful, others = _sifted(rows, partners, keys)
+    hopeful, others = sifted(rows, partners, keys)
     joined = skew_join(hopeful, partners, keys, how, left_exploded=True)
     return joined.unionByName(others, allowMissingColumns=True) if how == "left" else joined

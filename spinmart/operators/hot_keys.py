@@ -19,6 +19,11 @@ _SAMPLE_FRACTION = 0.02
 _PIECES_PER_PARTITION = 16
 
 
+def sampled_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``count`` of each ``key_hash`` in a sample of ``rows``."""
+    return rows.select(*keys).sample(_SAMPLE_FRACTION, seed=0).groupBy(F.xxhash64(*keys).alias("key_hash")).count()
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The number of ``pieces`` for the hash of each hot key.
@@ -33,8 +38,7 @@ class HotKeys:
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
         """Look for hot keys in a sample of ``rows``; None if there are none."""
-        sample = rows.select(*keys).sample(_SAMPLE_FRACTION, seed=0)
-        counts = sample.groupBy(F.xxhash64(*keys).alias("key_hash")).count()
+        counts = sampled_counts(rows, keys)
         total = counts.agg(F.sum("count")).scalar()
         loads = counts.withColumn("partitions", F.col("count") / total * shuffle_partitions(rows.sparkSession))
         hot = loads.where((F.col("partitions") > 0.5) & (F.col("count") > 1))

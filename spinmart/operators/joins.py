@@ -12,9 +12,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spinmart.operators.hot_keys import HotKeys
+from spinmart.operators.hot_keys import HotKeys, sampled_counts
+from spinmart.operators.sifting import sifted
+from spinmart.scratch import write_scratch
 from spinmart.sizes import fits_broadcast
 
+# These bound what is broadcast of a large table. They decide how a row is joined, never whether.
+_POPULAR_KEYS = 30_000
+_MAX_POPULAR_PARTNERS = 16
+
 
 def skew_join(
     left: DataFrame,
@@ -52,3 +58,27 @@ def skew_join(
     if left_exploded:
         left = left.hint("merge")
     return left.join(right, [*keys, *salts], how).drop(*salts)
+
+
+def popular_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join for a left side that is cheap to read and has most of its rows under few keys.
+
+    The partners of the most frequent keys are broadcast, however large the right side is. Of the other rows, only those
+    that may have a partner are shuffled, salted on both sides.
+    """
+    if fits_broadcast(right):
+        return skew_join(left, right, keys)
+    key_hash = F.xxhash64(*keys)
+
+    def having(rows: DataFrame, hashes: DataFrame, how: str = "left_semi") -> DataFrame:
+        return rows.join(F.broadcast(hashes.toDF("_key_hash")), key_hash == F.col("_key_hash"), how)
+
+    frequent = sampled_counts(left, keys).orderBy(F.desc("count"), "key_hash").limit(_POPULAR_KEYS).select("key_hash")
+    frequent = write_scratch(frequent)
+    partners = having(right, frequent).groupBy(key_hash.alias("key_hash")).count()
+    ambiguous = partners.where(F.col("count") > _MAX_POPULAR_PARTNERS)
+    popular = write_scratch(frequent.join(F.broadcast(ambiguous), "key_hash", "left_anti"))
+    others = having(right, popular, "left_anti")
+    hopeful, _ = sifted(having(left, popular, "left_anti"), others, keys)
+    rest = skew_join(hopeful, others, keys, right_skewed=True)
+    return left.join(F.broadcast(having(right, popular)), list(keys)).unionByName(rest)

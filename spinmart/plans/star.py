@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from spinmart.functions.calendar import calendar_parts
 from spinmart.functions.nulls import present
 from spinmart.functions.requests import SONG_NAME, is_play
-from spinmart.operators.joins import skew_join
+from spinmart.operators.joins import popular_join
 from spinmart.schemas import SONGPLAY, SONGS, USERS
 
 FACT_COLUMNS = [field.name for field in SONGPLAY.supplied_fields]
@@ -40,7 +40,7 @@ def matched_plays(events: DataFrame, catalogue: DataFrame) -> DataFrame:
     An unlisted song gives no row, and a song with two recordings gives two.
     """
     listed = recordings(catalogue).select(*SONG_NAME, "song_id", "artist_id")
-    return skew_join(play_details(named_plays(events)), listed, SONG_NAME, right_skewed=True)
+    return popular_join(play_details(named_plays(events)), listed, SONG_NAME)
 
 
 def songplay_rows(events: DataFrame, catalogue: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from spinmart.operators.basics import distinct_except, expand_range, on_days_of
 from spinmart.operators.hot_keys import HotKeys
-from spinmart.operators.joins import skew_join
+from spinmart.operators.joins import popular_join, skew_join
 from spinmart.operators.ordering import KeyRanges, range_sorted, sorted_with_consecutive_ids
 from spinmart.operators.ranking import top_rows
 from spinmart.operators.timeline import first_after, greatest_before, last_before, look_along, nearest, total_before
@@ -49,6 +49,18 @@ def test_both_sides_can_be_salted(spark, no_broadcast):
     assert tuples(salted) == tuples(left.join(right, "key"))
 
 
+def test_popular_keys_are_joined_without_a_shuffle_and_no_row_is_lost(spark, no_broadcast):
+    left = skewed(spark).union(skewed(spark, 3000, hot_key=7))
+    right = spark.range(4050).selectExpr("if(id < 4000, nullif(id % 3000, 5), 7) AS key", "id AS value")
+    joined = popular_join(left, right, ["key"])
+    assert tuples(joined) == tuples(left.join(right, "key"))
+
+    with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        placed = popular_join(skewed(spark).withColumn("task", F.spark_partition_id()), right, ["key"])
+        rows = tuples(placed.select("key", F.col("task") == F.spark_partition_id()))
+    assert {stayed for key, stayed in rows if key == 0} == {True}
+
+
 def test_identical_rows_of_a_hot_key_are_spread(spark, unmerged_partitions):
     copies, right = skewed(spark).drop("id"), spark.range(5000).toDF("key")
     assert largest_share(copies.join(right, "key")) > 0.33
