@@ -15,6 +15,7 @@ from spinmart.operators.ranking import top_rows
 from spinmart.plans.star import named_plays
 from spinmart.schemas import USERS
 from spinmart.scratch import checkpoint
+from spinmart.session import shuffle_partitions, temporary_settings
 from spinmart.sources.warehouse import Warehouse
 from spinmart.streaming.history import days_near, remember, user_bucket
 from spinmart.streaming.runner import each_batch
@@ -27,6 +28,10 @@ SONG_COUNTS = "six_hourly_song_plays"
 
 _CHART_STEP = 6 * HOUR
 
+# A task holds its plays or counts in memory, the latter once for each of their windows.
+_TASK_PLAYS = 1_000_000
+_TASK_COUNTS = 100_000
+
 
 def upsert_users(events: DataFrame, warehouse: Warehouse, n_buckets: int = 32) -> DataStreamWriter:
     """Keep one row per user in ``live_users``, with the details of their latest request by event time.
@@ -94,6 +99,7 @@ def trending_songs(events: DataFrame, warehouse: Warehouse, places: int = 10) ->
 
     Each batch adds its counts per step to ``six_hourly_song_plays``. The chart is divided by the ``day`` on
     which a window starts, and only the days with a window that the batch falls in are ranked again.
+    A stream's partitions are fixed at its start, so both steps take more tasks where a batch is too large for them.
     """
 
     def in_windows(counts: DataFrame) -> DataFrame:
@@ -110,8 +116,14 @@ def trending_songs(events: DataFrame, warehouse: Warehouse, places: int = 10) ->
         return rows.groupBy(*rows.columns).count()
 
     def store(rows: DataFrame, batch_id: str) -> None:
-        added = remember(warehouse, SONG_COUNTS, counted(rows), batch_id)
+        spark = rows.sparkSession
+        least_tasks = shuffle_partitions(spark)
+        n_tasks = max(least_tasks, rows.count() // _TASK_PLAYS)
+        with temporary_settings(spark, {"spark.sql.shuffle.partitions": str(n_tasks)}):
+            added = remember(warehouse, SONG_COUNTS, counted(rows), batch_id)
         counts = warehouse.read(SONG_COUNTS).where(on_days_of(days_near(added, [-1, 0, 1]), "day"))
+        # With all counts of a song in one task, its windows are summed there, and only leaders are shuffled again.
+        counts = counts.repartition(max(least_tasks, counts.count() // _TASK_COUNTS), *SONG_NAME)
         # The calendar bounds the number of distinct days.
         touched = in_windows(counts).join(F.broadcast(days_near(added, [-1, 0])), "day", "left_semi")
         warehouse.write_partitions(TRENDING_SONGS, chart(touched), ["day"], overwrite=True)

@@ -101,3 +101,23 @@ def test_one_late_event_opens_and_writes_only_its_own_parts(spark, warehouse, tm
         arrive([play | {"ts": days[0]}])
     assert 0 < len(stored_files(warehouse) - before) <= most_files
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_a_large_batch_is_ranked_in_more_tasks_than_the_stream_has_partitions(spark, warehouse, tmp_path, monkeypatch):
+    n_tasks, top_rows = [], totals.top_rows
+
+    def counting_tasks(rows, *others):
+        if not rows.isStreaming:
+            n_tasks.append(rows.rdd.getNumPartitions())
+        return top_rows(rows, *others)
+
+    monkeypatch.setattr(totals, "top_rows", counting_tasks)
+    monkeypatch.setattr(totals, "_TASK_COUNTS", 5)
+    play = {"page": "NextSong", "artist_name": "Aster", "ts": datetime(2021, 1, 6)}
+    plays = [play | {"song": f"No. {n}"} for n in range(1, 31) for _ in range(n)]
+    frame(spark, STAGING_EVENTS, plays).write.parquet(str(tmp_path / "landing"))
+    stream = spark.readStream.schema(STAGING_EVENTS.schema).parquet(str(tmp_path / "landing"))
+    run_until_idle(spark, totals.trending_songs(stream, warehouse), tmp_path / "progress")
+    assert n_tasks == [6]
+    chart = warehouse.read(totals.TRENDING_SONGS).select("song_rank", "song", "n_plays")
+    assert tuples(chart) == [(rank, f"No. {31 - rank}", 31 - rank) for rank in range(1, 11) for _ in range(4)]
